@@ -28,4 +28,5 @@ def parse_integer(text: Column | str) -> Column:
 def parse_date(text: Column | str, date_format: str = DATE_FORMAT) -> Column:
     """The text as a date, if it names a real day of the years 1 to 9999 in the given format."""
     date = F.try_to_date(F.trim(text), date_format)
-    return F.when(F.year(date).between(1, 9999), date)
+    # The parser also takes year 0, and years of any length that come with a sign.
+    return F.when((F.year(date) > 0) & ~F.contains(text, F.lit("+")), date)

@@ -12,6 +12,7 @@ input is read more than once, so materialize it first if it is costly or not det
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,6 @@ DEFAULT_LARGE_GROUP_ROWS = 50_000
 MAX_SLICED_GROUPS = 10_000
 MAX_FENCES = 131_071
 
-_SLICES_PER_LARGE_GROUP = 8
 _SLICE = "_slice"
 _LEAD_IN = "_lead_in"
 
@@ -97,11 +97,10 @@ class _Fences:
 
     @classmethod
     def draw(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "_Fences | None":
-        limit = large_group_rows(rows)
         large = (
             rows.groupBy(*group)
             .agg(F.count("*").alias("_size"))
-            .where(f"_size > {limit}")
+            .where(f"_size > {large_group_rows(rows)}")
             .orderBy(F.desc("_size"))
             .take(MAX_SLICED_GROUPS)
         )
@@ -109,7 +108,7 @@ class _Fences:
             return None
 
         large_rows = sum(row["_size"] for row in large)
-        wanted = min(large_rows * _SLICES_PER_LARGE_GROUP // limit, large_rows, MAX_FENCES // 2)
+        wanted = min(isqrt(large_rows), MAX_FENCES // 2)
         key = F.struct(*group, *order)
         sample = rows.where(_among(large, group)).sample(wanted / large_rows, 0).limit(2 * wanted)
         fence = F.struct(key.alias("key"), F.struct("*").alias("row"))

@@ -39,6 +39,7 @@ class Replay:
         self._files = Files(rows.sparkSession)
         self.folder = new_folder(rows.sparkSession, "replay")
         self.inbox = f"{self.folder}/inbox"
+        self._waiting = f"{self.folder}/waiting"
         self._files.make_folder(self.inbox)
 
         timed = rows.withColumn("_second", F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970', {arrival})"))
@@ -47,8 +48,11 @@ class Replay:
             *([text_column] if text_column else rows.columns),
             F.format_string("%06d", class_of("_second", cuts).cast("int")).alias("delivery"),
         )
-        writer = numbered.write.partitionBy("delivery").format("text" if text_column else "parquet")
-        writer.save(f"{self.folder}/waiting")
+        kind = "text" if text_column else "parquet"
+        numbered.write.save(self._waiting, kind, partitionBy="delivery")
+        if not cuts:
+            # Even an empty table makes one delivery, so that the jobs create their empty outputs.
+            numbered.drop("delivery").write.save(f"{self._waiting}/delivery=empty", kind)
 
     def stream(self) -> DataFrame:
         """The Parquet deliveries in the inbox, as a stream."""
@@ -57,7 +61,7 @@ class Replay:
 
     def run(self, *writers: DataStreamWriter) -> None:
         """Make each delivery one batch. The jobs stop after it and restart for the next."""
-        for delivery in self._files.names(f"{self.folder}/waiting"):
+        for delivery in self._files.names(self._waiting):
             arrived = f"{self.inbox}/{delivery.replace('=', '-')}"
-            self._files.move(f"{self.folder}/waiting/{delivery}", arrived)
+            self._files.move(f"{self._waiting}/{delivery}", arrived)
             catch_up(writers, f"{self.folder}/checkpoints")

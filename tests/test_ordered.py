@@ -1,0 +1,65 @@
+"""Sliced windows give the results of plain ones, and do spread a large group."""
+
+from itertools import accumulate, groupby
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from panelcast.operators.ordered import (
+    LARGE_GROUP_SETTING,
+    with_previous,
+    with_rank,
+    with_running_totals,
+)
+from panelcast.runtime import small_table
+
+GROUPS = st.sampled_from([None, "a", "a", "a", "b"])
+TIMES = st.sampled_from([None, -1.5, -0.0, 0.0, 0.0, 2.0, float("inf")])
+ROWS = st.lists(st.tuples(GROUPS, TIMES, st.integers(0, 9)), min_size=12, max_size=60)
+
+
+@settings(
+    max_examples=8,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=[HealthCheck.function_scoped_fixture],
+)
+@given(values=ROWS, limit=st.sampled_from([1, 10, 20]))
+def test_slicing_is_exact_for_any_rows_and_limit(spark, tiny_groups, values, limit):
+    spark.conf.set(LARGE_GROUP_SETTING, str(limit))
+    rows = [{"id": at, "key": k, "time": t, "value": v} for at, (k, t, v) in enumerate(values)]
+    table = small_table(spark, rows, "id int, key string, time double, value bigint")
+
+    rows.sort(key=lambda row: (row["key"] or "", row["time"] is not None, row["time"] or 0, row["id"]))
+    previous, totals = {}, {}
+    for _, group in groupby(rows, lambda row: row["key"]):
+        ids, amounts = zip(*((row["id"], row["value"]) for row in group))
+        previous |= zip(ids, (None, *ids))
+        totals |= zip(ids, accumulate(amounts))
+
+    lagged = with_previous(table, ["key"], ["time", "id"], ["id"])
+    summed = with_running_totals(table, ["key"], ["time", "id"], {"total": "value"})
+    assert sorted(lagged.select("id", "lag_id").collect()) == sorted(previous.items())
+    assert sorted(summed.select("id", "total").collect()) == sorted(totals.items())
+
+
+def test_a_whole_table_can_be_ranked(spark, tiny_groups):
+    ranked = with_rank(spark.range(500).withColumn("reversed", -F.col("id")), [], ["reversed"])
+    assert ranked.count() == ranked.where("rank = 500 - id").count() == 500
+
+
+def test_one_day_of_one_key_is_spread_over_all_tasks(spark):
+    rows = spark.range(400_000).selectExpr("id", "999 AS stn", "DATE'2020-01-01' AS obs_date")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        lagged = with_previous(rows, ["stn"], ["obs_date", "id"], ["id"])
+        tasks = lagged.groupBy(F.spark_partition_id()).agg(
+            F.count("*").alias("size"), F.expr("count_if(lag_id = id - 1) AS paired")
+        )
+        tasks = tasks.collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(task.size for task in tasks) == sum(task.paired for task in tasks) + 1 == 400_000
+    assert len(tasks) == 8 and max(task.size for task in tasks) < 400_000 / 3
