@@ -7,16 +7,17 @@ trees, one per group, grow in the same passes.
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.labels import class_of, wet_label
 from panelcast.models.explain import commonest_class, feature_name
 from panelcast.models.preparation import feature_columns
 from panelcast.models.settings import TREE, ModelSettings
-from panelcast.operators.ordered import with_running_totals
+from panelcast.operators.ordered import large_groups, with_running_totals
 from panelcast.operators.quantiles import exact_classes
 from panelcast.runtime import materialize, materialized, small_table
 from panelcast.schema import TARGET
@@ -38,6 +39,8 @@ def grow_trees(
     to the node after it. `feature`, `threshold` and `gain` are null on leaves. Among equal gains the
     first feature wins, then the lowest threshold.
     """
+    if settings.impurity != "gini" or settings.max_depth < 1:
+        raise ValueError("exact trees need Gini impurity and a depth of at least 1")
     node = [*by, "node_no"]
     at_root = labelled.select(*by, F.lit(1).alias("node_no"), "label", *features)
     counts = F.array(*(F.expr(f"count_if(label = {label})") for label in range(n_labels)))
@@ -45,14 +48,17 @@ def grow_trees(
 
     with materialized(at_root) as rows:
         roots = materialize(rows.groupBy(*node).agg(counts.alias("class_counts")))
-        levels = []
-        for _ in range(max(settings.max_depth, 1)):
-            with materialized(_value_counts(rows, node, features, n_labels)) as values:
-                candidates = _candidate_splits(values, node, n_labels, settings.min_child_rows)
+        levels, crowded = [], True
+        for _ in range(settings.max_depth):
+            values = _value_counts(rows, node, features, n_labels)
+            # Once no node has many distinct values, no deeper one has, and the check can be left out.
+            with materialized(values) if crowded else nullcontext(values) as values:
+                large = large_groups(values, [*node, "feature_no"]) if crowded else []
+                candidates = _candidate_splits(values, node, n_labels, settings.min_child_rows, large)
                 levels.append(materialize(_best(candidates, node).where(worthwhile)))
-            rows = _descend(rows, levels[-1], node, features)
+            rows, crowded = _descend(rows, levels[-1], node, features), bool(large)
 
-    splits = reduce(DataFrame.unionByName, levels).where(F.lit(settings.max_depth > 0))
+    splits = reduce(DataFrame.unionByName, levels)
     children = splits.selectExpr(
         *by,
         "stack(2, 2 * node_no, left_counts, 2 * node_no + 1, right_counts) AS (node_no, class_counts)",
@@ -119,38 +125,38 @@ def _value_counts(
 
 
 def _candidate_splits(
-    values: DataFrame, node: Sequence[str], n_labels: int, min_child_rows: int
+    values: DataFrame,
+    node: Sequence[str],
+    n_labels: int,
+    min_child_rows: int,
+    large: Sequence[Row] | None = None,
 ) -> DataFrame:
     """Both sides' class counts and the Gini gain of each threshold that leaves them enough rows."""
     feature = [*node, "feature_no"]
-    labels = range(n_labels)
+    counts = [f"n_{label}" for label in range(n_labels)]
+    left = [f"{n}_so_far" for n in counts]
+    right = [f"({n}_total - {n}_so_far)" for n in counts]
+    whole = [f"{n}_total" for n in counts]
 
-    def each(template: str, joiner: str = " + ") -> str:
-        return joiner.join(template.format(label) for label in labels)
+    def size(side: Sequence[str]) -> str:
+        return f"({' + '.join(side)})"
+
+    def purity(side: Sequence[str]) -> str:
+        """The side's rows times 1 minus its Gini impurity."""
+        return f"{size([f'pow({n}, 2)' for n in side])} / greatest({size(side)}, 1)"
 
-    totals = values.groupBy(*feature).agg(*(F.expr(f"sum(n_{k}) AS all_{k}") for k in labels))
-    running = with_running_totals(values, feature, ["threshold"], {f"left_{k}": f"n_{k}" for k in labels})
-    # A side's Gini impurity is 1 minus its squared class shares; the ones cancel in the gain.
-    purity_after = (
-        f"try_divide({each('pow(left_{0}, 2)')}, left_rows)"
-        f" + try_divide({each('pow(all_{0} - left_{0}, 2)')}, right_rows)"
-    )
-    purity_before = f"({each('pow(all_{0}, 2)')}) / (left_rows + right_rows)"
     return (
-        running.join(totals, feature)
-        .selectExpr(
-            "*", f"{each('left_{0}')} AS left_rows", f"{each('all_{0} - left_{0}')} AS right_rows"
-        )
-        .where(f"least(left_rows, right_rows) >= {max(min_child_rows, 1)}")
+        with_running_totals(values, feature, ["threshold"], counts, large)
         .selectExpr(
             *feature,
             "threshold",
-            "left_rows",
-            "right_rows",
-            f"array({each('left_{0}', ', ')}) AS left_counts",
-            f"array({each('all_{0} - left_{0}', ', ')}) AS right_counts",
-            f"({purity_after} - {purity_before}) / (left_rows + right_rows) AS gain",
+            f"{size(left)} AS left_rows",
+            f"{size(right)} AS right_rows",
+            f"array({', '.join(left)}) AS left_counts",
+            f"array({', '.join(right)}) AS right_counts",
+            f"({purity(left)} + {purity(right)} - {purity(whole)}) / {size(whole)} AS gain",
         )
+        .where(f"least(left_rows, right_rows) >= {max(min_child_rows, 1)}")
     )
 
 

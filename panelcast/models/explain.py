@@ -25,7 +25,7 @@ def node_listing(registry: ModelRegistry) -> DataFrame:
     """All nodes with features by name, and with nulls in the columns that do not apply to a node."""
     splits = F.col("left_no") >= 0
     split_only = ("left_no", "right_no", "threshold", "gain")
-    return registry.described_nodes().withColumns(
+    return registry.nodes.withColumns(
         {
             **{name: F.when(splits, F.col(name)) for name in split_only},
             "feature": feature_name(registry.features),
@@ -42,15 +42,14 @@ def feature_importance(registry: ModelRegistry) -> DataFrame:
     a model's sums are scaled to 1. A model without splits gives every feature 0.
     """
     tree, model = Window.partitionBy("model_id", "tree_no"), Window.partitionBy("model_id")
-    unused = registry.models.select(
+    unused = registry.model_ids().select(
         "model_id",
         F.lit(0).alias("tree_no"),
         F.explode(F.lit(list(range(len(registry.features))))).alias("feature_no"),
         F.lit(0.0).alias("removed"),
     )
     return (
-        registry.described_nodes()
-        .where("left_no >= 0")
+        registry.nodes.where("left_no >= 0")
         .selectExpr("model_id", "tree_no", "feature_no", "gain * n_rows AS removed")
         .unionByName(unused)
         .groupBy("model_id", "tree_no", "feature_no")
@@ -86,8 +85,7 @@ def leaf_rules(registry: ModelRegistry) -> DataFrame:
 
     return (
         registry.of_kind("tree", "forest")
-        .described_nodes()
-        .groupBy("model_id", "tree_no")
+        .nodes.groupBy("model_id", "tree_no")
         .applyInArrow(
             rules_of_tree,
             "model_id bigint, tree_no int, node_no int, depth int, rule string, prediction double",

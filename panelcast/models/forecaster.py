@@ -26,7 +26,6 @@ from panelcast.models.trees import Ensemble
 from panelcast.operators.splitting import DEFAULT_SEED, TEST, TRAIN
 from panelcast.runtime import scratch_path, small_table
 from panelcast.schema import TARGET
-from panelcast.sources.tables import SCHEMAS
 
 _MODEL_CLASSES = {
     "tree": DecisionTreeClassificationModel,
@@ -169,10 +168,10 @@ class Forecaster:
         """The trees as arrays."""
         with scratch_path(self.spark) as path:
             self.classifier.save(path)
-            nodes = self._registry(path, 0, self.settings.kind).described_nodes().toArrow()
+            nodes = self._registry(path, model_id=0).nodes.toArrow()
         return Ensemble.all_from(nodes)[0]
 
-    def save(self, path: str, model_id: int = 0, name: str | None = None) -> ModelRegistry:
+    def save(self, path: str, model_id: int = 0) -> ModelRegistry:
         """Save to a new folder, and return the saved model in the table form of a registry.
 
         The description is written last, so a folder that has one is complete.
@@ -180,7 +179,7 @@ class Forecaster:
         self.classifier.save(f"{path}/classifier")
         description = {"preparation": asdict(self.preparation), "settings": asdict(self.settings)}
         Files(self.spark).publish_text(f"{path}/forecaster.json", json.dumps(description, indent=2))
-        return self._registry(f"{path}/classifier", model_id, name or self.settings.kind)
+        return self._registry(f"{path}/classifier", model_id)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forecaster":
@@ -191,7 +190,7 @@ class Forecaster:
         classifier = _MODEL_CLASSES[settings.kind].load(f"{path}/classifier")
         return cls(spark, preparation, settings, classifier)
 
-    def _registry(self, saved_at: str, model_id: int, name: str) -> ModelRegistry:
+    def _registry(self, saved_at: str, model_id: int) -> ModelRegistry:
         kind = self.settings.kind
         reader = self.spark.read
         if kind == "tree":
@@ -214,12 +213,10 @@ class Forecaster:
             f"cast(if({boosted}, array(), impurityStats) AS array<bigint>) AS class_counts",
             f"if({boosted} AND leftChild < 0, prediction, 0D) AS leaf_value",
         )
-        model = {
-            "model_id": model_id,
-            "model_name": name,
-            "kind": kind,
-            "cuts": self.preparation.cuts,
-            "tree_weights": [1.0] if kind == "tree" else self.classifier.treeWeights,
+        weights = [1.0] if kind == "tree" else self.classifier.treeWeights
+        described = {
+            "kind": F.lit(kind),
+            "cuts": F.lit([float(cut) for cut in self.preparation.cuts]),
+            "weight": F.get(F.lit(weights), "tree_no"),
         }
-        models = small_table(self.spark, [model], SCHEMAS["tree_models"])
-        return ModelRegistry(models, nodes, self.preparation.features)
+        return ModelRegistry(nodes.withColumns(described), self.preparation.features)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.models.settings import TERCILES, Classes, FixedClasses
-from panelcast.operators.quantiles import SKETCH_ERROR, even_shares
+from panelcast.operators.quantiles import even_shares, sketched_quantiles
 from panelcast.schema import LAG_PREFIX, TARGET
 
 log = logging.getLogger(__name__)
@@ -96,7 +96,7 @@ def _chosen(table: DataFrame, features: Sequence[str] | None) -> tuple[str, ...]
 
 
 def _quantile_cuts(train: DataFrame, num_classes: int, target: str) -> tuple[float, ...]:
-    found = train.approxQuantile(target, [0.0, *even_shares(num_classes)], SKETCH_ERROR)
+    found = sketched_quantiles(train, target, [0.0, *even_shares(num_classes)])
     if not found:
         raise ValueError("there are no training rows")
     least, *quantiles = found

@@ -32,27 +32,31 @@ ROWS_PER_BLOCK = 500_000
 
 @dataclass(frozen=True)
 class ModelRegistry:
-    """Stored models, and the feature columns that their `feature_no` counts."""
+    """Stored models, and the feature columns that their `feature_no` counts.
+
+    Each row of `nodes` also holds its model's `kind` and `cuts` and its tree's `weight`.
+    """
 
-    models: DataFrame
     nodes: DataFrame
     features: tuple[str, ...] = FEATURES
     max_broadcast_nodes: int = MAX_BROADCAST_NODES
 
+    @classmethod
+    def from_tables(cls, models: DataFrame, nodes: DataFrame) -> "ModelRegistry":
+        joined = nodes.join(models.select("model_id", "kind", "cuts", "tree_weights"), "model_id")
+        weighted = joined.withColumn("weight", F.expr("tree_weights[tree_no]"))
+        return cls(weighted.drop("node_id", "tree_weights"))
+
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "ModelRegistry":
-        return cls(*(read_table(spark, data_dir, name) for name in ("tree_models", "tree_nodes")))
+        models = read_table(spark, data_dir, "tree_models")
+        return cls.from_tables(models, read_table(spark, data_dir, "tree_nodes"))
 
     def of_kind(self, *kinds: str) -> "ModelRegistry":
-        return replace(self, models=self.models.where(F.col("kind").isin(*kinds)))
-
-    def described_nodes(self) -> DataFrame:
-        """The models' nodes, each with its model's `kind` and `cuts` and its tree's `weight`."""
-        return (
-            self.nodes.join(self.models.select("model_id", "kind", "cuts", "tree_weights"), "model_id")
-            .withColumn("weight", F.expr("tree_weights[tree_no]"))
-            .drop("tree_weights")
-        )
+        return replace(self, nodes=self.nodes.where(F.col("kind").isin(*kinds)))
+
+    def model_ids(self) -> DataFrame:
+        return self.nodes.where("tree_no = 0 AND node_no = 0").select("model_id")
 
     def apply(
         self, rows: DataFrame, columns: Sequence[str], kernel: Kernel, schema: str
@@ -74,7 +78,7 @@ class ModelRegistry:
                     result = pa.record_batch(dict(kernel(model, batch, matrix)))
                     yield result.add_column(0, "model_id", pa.repeat(model.model_id, len(result)))
 
-        nodes = self.described_nodes().limit(self.max_broadcast_nodes + 1).toArrow()
+        nodes = self.nodes.limit(self.max_broadcast_nodes + 1).toArrow()
         if len(nodes) <= self.max_broadcast_nodes:
             shared = rows.sparkSession.sparkContext.broadcast(nodes)
             return rows.select(*needed).mapInArrow(lambda part: run(shared.value, part), schema)
@@ -88,11 +92,11 @@ class ModelRegistry:
     def _blocks_with_models(self, rows: DataFrame, needed: Sequence[str]):
         n_blocks = max(ceil(rows.count() / ROWS_PER_BLOCK), 1)
         block = F.pmod(F.hash(*rows.columns), F.lit(n_blocks)).alias("block")
-        model_ids = self.models.agg(F.collect_list("model_id")).scalar().alias("model_ids")
+        model_ids = self.model_ids().agg(F.collect_list("model_id")).scalar().alias("model_ids")
         row_side = rows.select(*needed, block, model_ids).select(
             *needed, "block", F.explode("model_ids").alias("model_id")
         )
-        node_side = self.described_nodes().withColumn(
+        node_side = self.nodes.withColumn(
             "block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
         )
         return row_side.groupBy("model_id", "block").cogroup(node_side.groupBy("model_id", "block"))

@@ -18,7 +18,7 @@ from panelcast.models.preparation import feature_columns
 from panelcast.models.settings import TREE, ModelSettings
 from panelcast.models.trees import feature_matrix
 from panelcast.operators.ordered import large_group_rows
-from panelcast.operators.quantiles import SKETCH_ACCURACY, even_shares
+from panelcast.operators.quantiles import even_shares, sketch
 from panelcast.runtime import materialize
 
 _NODE_COLUMNS = (
@@ -70,7 +70,7 @@ def _grow_by_levels(rows: DataFrame, features: Sequence[str], settings: ModelSet
     """Raise each value to its bin's upper border, so that exact growth tries only the borders."""
     shares = [*even_shares(settings.max_bins), 1.0]
     borders = rows.groupBy("stn").agg(
-        *(F.percentile_approx(name, shares, SKETCH_ACCURACY).alias(f"{name}_borders") for name in features)
+        *(sketch(name, shares).alias(f"{name}_borders") for name in features)
     )
     binned = rows.join(materialize(borders), "stn").selectExpr(
         "stn",

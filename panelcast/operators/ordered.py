@@ -1,10 +1,10 @@
 """Window operations that stay balanced when one group holds much of the table.
 
 A plain window sends a whole group to one task. Here a large group is first cut into consecutive
-slices at a bounded random sample of its own rows, the *fences*, and the window runs per slice. Each
-slice gets one extra *lead-in* row that stands for everything before it: the fence itself for a lag,
-or the total so far for a running sum. The rows are still shuffled once, and the result is exact
-wherever the fences fall. Without large groups the plan is the plain window.
+slices at a bounded number of its own rows, the *fences*, and the window runs per slice. Each slice
+gets one extra *lead-in* row that stands for everything before it: the fence itself for a lag, or the
+total so far for a running sum. Every row is kept and shuffled once, and the result is exact wherever
+the fences fall. Without large groups the plan is the plain window.
 
 The `order` columns must identify a row within its group. They sort ascending, nulls first. The
 input is read more than once, so materialize it first if it is costly or not deterministic.
@@ -12,9 +12,8 @@ input is read more than once, so materialize it first if it is costly or not det
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import isqrt
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.runtime import materialize
@@ -26,10 +25,11 @@ DEFAULT_LARGE_GROUP_ROWS = 50_000
 # These two bound what is gathered in one place. They affect the balance, never the result: a group
 # outside the 10,000 largest holds under a ten-thousandth of the table and is left whole.
 MAX_SLICED_GROUPS = 10_000
-MAX_FENCES = 131_071
+MAX_FENCES = 32_767
 
-_SLICE = "_slice"
-_LEAD_IN = "_lead_in"
+_SLICES_PER_TASK = 8
+_DRAWS_PER_FENCE = 4
+_SLICE, _LEAD_IN = "_slice", "_lead_in"
 
 
 def large_group_rows(rows: DataFrame) -> int:
@@ -37,93 +37,110 @@ def large_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS)))
 
 
+def large_groups(rows: DataFrame, group: Sequence[str]) -> list[Row]:
+    """The keys and `group_rows` of the groups that need slicing, from a pass over the keys alone."""
+    return (
+        rows.groupBy(*group)
+        .agg(F.count("*").alias("group_rows"))
+        .where(f"group_rows > {large_group_rows(rows)}")
+        .orderBy(F.desc("group_rows"))
+        .take(MAX_SLICED_GROUPS)
+    )
+
+
 def with_previous(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Add `lag_<column>`: its value on the row just before in the group, null on the first row."""
-    fences = _Fences.draw(rows, group, order)
-    if fences is None:
-        window = Window.partitionBy(*group).orderBy(*order)
-        return rows.withColumns({lagged(name): F.lag(name).over(window) for name in columns})
 
-    window = _slice_window(group, order)
-    return _over_slices(
-        fences.assign(rows),
-        fences.rows(),
-        {lagged(name): F.lag(name).over(window) for name in columns},
-    )
+    def lags(window: WindowSpec) -> dict[str, Column]:
+        return {lagged(name): F.lag(name).over(window) for name in columns}
+
+    large = large_groups(rows, group)
+    if not large:
+        return rows.withColumns(lags(Window.partitionBy(*group).orderBy(*order)))
+    fences = _Fences.draw(rows, group, order, large)
+    return _over_slices(fences.assign(rows), fences.rows(), lags(_slice_window(group, order)))
 
 
 def with_running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], totals: Mapping[str, str]
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    large: Sequence[Row] | None = None,
 ) -> DataFrame:
-    """Add, for each `new name: column`, the column's sum up to and including the row."""
-    fences = _Fences.draw(rows, group, order)
-    if fences is None:
+    """Add `<column>_so_far`, its sum up to and with the row, and `<column>_total` for the group.
+
+    A caller that already knows the `large_groups` can pass them as `large` to save that pass.
+    """
+
+    def so_far(window: WindowSpec) -> dict[str, Column]:
+        up_to_row = window.rowsBetween(Window.unboundedPreceding, 0)
+        return {f"{name}_so_far": F.sum(name).over(up_to_row) for name in columns}
+
+    def totals(window: WindowSpec, summed: str = "{}") -> dict[str, Column]:
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return {f"{name}_total": F.sum(summed.format(name)).over(whole) for name in columns}
+
+    large = large_groups(rows, group) if large is None else large
+    if not large:
         window = Window.partitionBy(*group).orderBy(*order)
-        so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-        return rows.withColumns({new: F.sum(name).over(so_far) for new, name in totals.items()})
+        return rows.withColumns(so_far(window) | totals(window))
 
-    summed = sorted(set(totals.values()))
-    sliced = fences.assign(rows)
-    earlier = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
+    sliced = _Fences.draw(rows, group, order, large).assign(rows)
+    slices = Window.partitionBy(*group).orderBy(_SLICE)
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    lead_ins = (
         sliced.groupBy(*group, _SLICE)
-        .agg(*(F.sum(name).alias(name) for name in summed))
-        .withColumns({name: F.sum(name).over(earlier) for name in summed})
-        .dropna(how="all", subset=summed)
-    )
-    so_far = _slice_window(group, order).rowsBetween(Window.unboundedPreceding, 0)
-    return _over_slices(
-        sliced, carried, {new: F.sum(name).over(so_far) for new, name in totals.items()}
+        .agg(*(F.sum(name).alias(name) for name in columns))
+        .withColumns({name: F.sum(name).over(earlier) for name in columns} | totals(slices))
     )
+    window = _slice_window(group, order)
+    return _over_slices(sliced, lead_ins, so_far(window) | totals(window, summed="{}_total"))
 
 
-def with_rank(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "rank"
-) -> DataFrame:
-    """Add the row's position in its group, from 1, as a bigint."""
-    counted = rows.withColumn("_one", F.lit(1))
-    return with_running_totals(counted, group, order, {name: "_one"}).drop("_one")
+def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `rank`, the row's position in its group from 1, as a bigint."""
+    counted = with_running_totals(rows.withColumn("_one", F.lit(1)), group, order, ["_one"])
+    return counted.select(*rows.columns, F.col("_one_so_far").alias("rank"))
 
 
 @dataclass(frozen=True)
 class _Fences:
-    """Sampled rows in sort order. Slice i holds the rows after fence i, up to and with fence i + 1."""
+    """Evenly spaced rows in sort order. Slice i is the rows after fence i, through fence i + 1."""
 
     table: DataFrame
     key: Column
     at_most: int
 
     @classmethod
-    def draw(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "_Fences | None":
-        large = (
-            rows.groupBy(*group)
-            .agg(F.count("*").alias("_size"))
-            .where(f"_size > {large_group_rows(rows)}")
-            .orderBy(F.desc("_size"))
-            .take(MAX_SLICED_GROUPS)
-        )
-        if not large:
-            return None
+    def draw(
+        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], large: Sequence[Row]
+    ) -> "_Fences":
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        at_most = min(n_tasks * _SLICES_PER_TASK - 1, MAX_FENCES)
+        n_draws = at_most * _DRAWS_PER_FENCE
+        share = min(n_draws / sum(row.group_rows for row in large), 1.0)
+        drawn = rows.where(_among(large, group)).sample(share, seed=0).limit(2 * n_draws)
 
-        large_rows = sum(row["_size"] for row in large)
-        wanted = min(isqrt(large_rows), MAX_FENCES // 2)
         key = F.struct(*group, *order)
-        sample = rows.where(_among(large, group)).sample(wanted / large_rows, 0).limit(2 * wanted)
         fence = F.struct(key.alias("key"), F.struct("*").alias("row"))
-        table = sample.agg(F.sort_array(F.collect_list(fence)).alias("fences"))
-        return cls(materialize(table), key, 2 * wanted)
+        table = drawn.agg(F.sort_array(F.collect_list(fence)).alias("drawn")).selectExpr(
+            f"filter(drawn, (fence, at) -> (at + 1) % ceil(size(drawn) / {at_most}) = 0) AS fences"
+        )
+        # Written down, so that a task that is run again sees the same fences as the others did.
+        return cls(materialize(table), key, at_most)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice, the number of fences before it, by an unrolled binary search."""
         keys = self.table.select("fences.key").scalar()
-        rows = rows.withColumn(_SLICE, F.lit(0))
+        rows = rows.withColumns({"_key": self.key, _SLICE: F.lit(0)})
         for bit in reversed(range(self.at_most.bit_length())):
-            probe = F.col(_SLICE) + (1 << bit)
-            passed = F.try_element_at(keys, probe) < self.key
+            probe = F.col(_SLICE).bitwiseOR(1 << bit)
+            passed = F.try_element_at(keys, probe) < F.col("_key")
             rows = rows.withColumn(_SLICE, F.when(passed, probe).otherwise(F.col(_SLICE)))
-        return rows
+        return rows.drop("_key")
 
     def rows(self) -> DataFrame:
         """The fences as table rows, each in the slice that follows it."""
@@ -141,7 +158,7 @@ def _among(groups: Sequence[Row], group: Sequence[str]) -> Column:
     return keep
 
 
-def _slice_window(group: Sequence[str], order: Sequence[str]):
+def _slice_window(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*group, _SLICE).orderBy(F.desc(_LEAD_IN), *order)
 
 

@@ -4,17 +4,19 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.ordered import with_running_totals
 from panelcast.runtime import materialized, small_table
 from panelcast.schema import TARGET
 
-# Sketched quantiles are promised within 0.001 of the asked rank. The sketches run at half of that,
-# which leaves room for merging partial sketches.
-SKETCH_ERROR = 0.0005
-SKETCH_ACCURACY = round(1 / SKETCH_ERROR)
+# Sketched quantiles are promised within a thousandth of the asked rank. The sketches are twice as
+# accurate, which leaves room for merging partial ones.
+SKETCH_ACCURACY = 2_000
+
+# One task merges the partial sketches of a whole table, so their number is kept bounded.
+MAX_PARTIAL_SKETCHES = 10_000
 
 
 def even_shares(n_parts: int) -> list[float]:
@@ -24,27 +26,35 @@ def even_shares(n_parts: int) -> list[float]:
     return [i / n_parts for i in range(1, n_parts)]
 
 
+def sketch(column: str, shares: Sequence[float]) -> Column:
+    """An aggregate: for each share, a value of the column at about that rank."""
+    listed = ", ".join(f"{share}D" for share in shares)
+    return F.expr(f"percentile_approx(`{column}`, array({listed}), {SKETCH_ACCURACY})")
+
+
+def sketched_quantiles(table: DataFrame, column: str, shares: Sequence[float]) -> list[float]:
+    """The sketched quantiles of a whole column; none if it has no values."""
+    bounded = table.coalesce(MAX_PARTIAL_SKETCHES)
+    return bounded.approxQuantile(column, list(shares), 1 / SKETCH_ACCURACY)
+
+
 def bin_borders(table: DataFrame, columns: Sequence[str], n_bins: int = 32) -> DataFrame:
     """The sketched borders of equally filled bins of each column. Equal borders are all kept."""
-    borders = table.approxQuantile(list(columns), even_shares(n_bins), SKETCH_ERROR)
-    n_rows = table.count()
-    return small_table(
-        table.sparkSession,
-        (
-            {"feature": name, "border_no": number, "n_rows": n_rows, "border": border}
-            for name, values in zip(columns, borders)
-            for number, border in enumerate(values, start=1)
-        ),
-        "feature string, border_no int, n_rows bigint, border double",
+    sketches = (sketch(name, even_shares(n_bins)).alias(name) for name in columns)
+    return (
+        table.coalesce(MAX_PARTIAL_SKETCHES)
+        .agg(F.count("*").alias("n_rows"), *sketches)
+        .unpivot("n_rows", list(columns), "feature", "borders")
+        .select("feature", "n_rows", F.posexplode("borders"))
+        .selectExpr("feature", "pos + 1 AS border_no", "n_rows", "col AS border")
     )
 
 
 def terciles_by(table: DataFrame, by: Sequence[str], column: str = TARGET) -> DataFrame:
     """Sketched terciles per group. Sketches are built before the shuffle, so size does not skew."""
-    cuts = F.percentile_approx(column, even_shares(3), SKETCH_ACCURACY)
     return (
         table.groupBy(*by)
-        .agg(F.count(column).alias("n_rows"), cuts.alias("cuts"))
+        .agg(F.count(column).alias("n_rows"), sketch(column, even_shares(3)).alias("cuts"))
         .selectExpr(*by, "n_rows", "cuts[0] AS lower_cut", "cuts[1] AS upper_cut")
     )
 
@@ -53,8 +63,8 @@ def terciles_by(table: DataFrame, by: Sequence[str], column: str = TARGET) -> Da
 class ExactClasses:
     """Distinct rising cuts and the number of rows in each class; both are empty without rows."""
 
-    cuts: tuple[float, ...]
-    sizes: tuple[int, ...]
+    cuts: tuple[float, ...] = ()
+    sizes: tuple[int, ...] = ()
 
 
 def exact_classes(
@@ -64,24 +74,20 @@ def exact_classes(
 
     Works on the counts of the distinct values, so the rows themselves are never sorted.
     """
-    wanted = [(k, i) for k in class_counts for i in range(1, len(even_shares(k)) + 1)]
+    classes = dict.fromkeys(class_counts, ExactClasses())
+    wanted = ", ".join(f"({k}, {i})" for k in classes for i, _ in enumerate(even_shares(k), 1))
     counts = table.select(F.col(column).alias("value")).dropna().groupBy("value").count()
     with materialized(counts) as values:
-        total = values.agg(F.sum("count")).first()[0]
-        if total is None:
-            return {k: ExactClasses((), ()) for k, _ in wanted}
-        positions = ", ".join(f"({k}, {-(-i * total // k)}L)" for k, i in wanted)
         found = (
-            with_running_totals(values, [], ["value"], {"through": "count"})
-            .selectExpr("*", "through - count AS below", f"inline(array({positions})) AS (k, at)")
-            .where("below < at AND at <= through")
+            with_running_totals(values, [], ["value"], ["count"])
+            .selectExpr("*", "count_so_far - count AS below", f"inline(array({wanted})) AS (k, i)")
+            .where("below * k < i * count_total AND i * count_total <= count_so_far * k")
             .collect()
         )
 
-    classes = {}
-    for k in dict(wanted):
+    for k in {row.k for row in found}:
         cuts, below = zip(*sorted({(row.value, row.below) for row in found if row.k == k}))
-        sizes = tuple(end - start for start, end in pairwise([0, *below, total]))
+        sizes = tuple(end - start for start, end in pairwise([0, *below, found[0].count_total]))
         classes[k] = ExactClasses(cuts, sizes)
     return classes
 

@@ -1,10 +1,13 @@
 """Bringing a stored forecast table up to date without rebuilding it.
 
 A new observation, however late, can affect only two pairs: its own and that of the row after it.
-So only the months around new rows are paired again, and only the files that hold a changed pair are
-rewritten.
+So only the months around new rows are shuffled and paired again, and only the files that hold an
+outdated pair are rewritten.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,64 +23,76 @@ _VALUES = [name for name in STATIONS.forecast_columns if name != "obs_id"]
 def refresh(table: StoredTable, observations: DataFrame, is_new: Column) -> DataFrame:
     """Make the table equal to a full rebuild from `observations`, and return the changes.
 
-    `observations` holds all rows, old and new. `is_new` must mark at least those that the table does
-    not reflect yet. Marking more is harmless, so repeating a refresh changes nothing.
+    `observations` holds all rows, old and new. `is_new` must mark at least those that the table
+    does not reflect yet. Marking more is harmless, so repeating a refresh changes nothing.
+
+    A `delete` holds the values that were stored; an `insert` or `update` holds the new ones.
     """
-    with materialized(rows_near_new(observations, is_new)) as nearby:
-        changes = materialize(find_changes(table.read(), nearby))
-    apply_changes(table, changes)
+    with affected_pairs(observations, is_new) as affected:
+        stored = table.read(table.partitions_of(affected))
+        changes = materialize(_compare(stored, affected))
+    _exchange(table, changes.where("change_type != 'insert'"), changes.where("change_type != 'delete'"))
     return changes
 
 
-def rows_near_new(observations: DataFrame, is_new: Column) -> DataFrame:
-    """The rows of each station month that has a new row, and of the station's months beside it.
+def add_batch(table: StoredTable, observations: DataFrame, in_batch: Column, batch_id: int) -> None:
+    """Like `refresh` for rows known to be new, which need not be compared with the stored ones."""
+    with affected_pairs(observations, in_batch) as affected:
+        _exchange(table, affected.where("NOT is_new"), affected.where("is_pair"), batch_id)
+
+
+@contextmanager
+def affected_pairs(observations: DataFrame, is_new: Column) -> Iterator[DataFrame]:
+    """The new rows and the rows just after them, lagged, with the flags `is_new` and `is_pair`."""
+    month = F.trunc("obs_date", "month").alias("month")
+    rows = observations.where(has_keys()).select("obs_id", *KEYS, *MEASURES, month, is_new.alias("is_new"))
+    with materialized(months_near_new(rows)) as months:
+        # The span of the months lets the scan skip files that the join would only read and drop.
+        span = months.selectExpr("min(month)", "last_day(max(month))").first()
+        nearby = rows.where(F.col("obs_date").between(*span)).join(months, ["stn", "month"], "left_semi")
+        affected = (
+            pair_with_previous(nearby, also_lag=["is_new"])
+            .where("is_new OR lag_is_new")
+            .select(*STATIONS.forecast_columns, "is_new", "is_pair")
+        )
+        with materialized(affected) as stored:
+            yield stored
+
 
-    Months without rows are skipped over, so both neighbours of every new row are included.
+def months_near_new(rows: DataFrame) -> DataFrame:
+    """Each `stn` and `month` that has a new row, and the station's months just beside it.
+
+    Months without rows are skipped over, so both neighbours of every new row are covered.
     """
-    rows = observations.where(has_keys()).select(
-        "obs_id", *KEYS, *MEASURES, is_new.alias("is_new"), F.trunc("obs_date", "month").alias("month")
-    )
     beside = Window.partitionBy("stn").orderBy("month").rowsBetween(-1, 1)
-    months = (
+    return (
         rows.groupBy("stn", "month")
         .agg(F.max("is_new").alias("has_new"))
         .withColumn("near_new", F.max("has_new").over(beside))
         .where("near_new")
+        .select("stn", "month")
     )
-    return rows.join(months, ["stn", "month"], "left_semi").drop("month")
-
 
-def find_changes(stored: DataFrame, nearby: DataFrame) -> DataFrame:
-    """One `insert`, `update` or `delete` per pair that the new rows among `nearby` change.
 
-    A delete holds the stored values, the other two the new ones.
-    """
-    affected = (
-        pair_with_previous(nearby, also_lag=["is_new"])
-        .where("is_new OR lag_is_new")
-        .select("obs_id", F.when(F.col("is_pair"), F.struct(*_VALUES)).alias("new"))
-    )
+def _compare(stored: DataFrame, affected: DataFrame) -> DataFrame:
+    # Narrowed by a semi-join first, so that a small refresh does not shuffle the stored table.
+    old = stored.join(affected, "obs_id", "left_semi").select("obs_id", F.struct(*_VALUES).alias("old"))
+    new = affected.select("obs_id", F.when(F.col("is_pair"), F.struct(*_VALUES)).alias("new"))
+    change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     return (
-        affected.join(stored.select("obs_id", F.struct(*_VALUES).alias("old")), "obs_id", "left")
+        new.join(old, "obs_id", "left")
         .where("new IS DISTINCT FROM old")
-        .selectExpr(
-            "obs_id",
-            """CASE WHEN old IS NULL THEN 'insert'
-                    WHEN new IS NULL THEN 'delete'
-                    ELSE 'update' END AS change_type""",
-            "coalesce(new, old) AS row",
-        )
+        .select("obs_id", change_type.alias("change_type"), F.coalesce("new", "old").alias("row"))
         .select("obs_id", "change_type", "row.*")
     )
 
 
-def apply_changes(table: StoredTable, changes: DataFrame, batch_id: int | None = None) -> None:
-    """Apply inserts, updates and deletes in one commit."""
-    outdated = changes.where("change_type != 'insert'")
-    current = changes.where("change_type != 'delete'").drop("change_type")
-    table.merge(
-        outdated,
-        ["obs_id"],
-        lambda stored: stored.join(outdated, "obs_id", "left_anti").unionByName(current),
-        batch_id,
-    )
+def _exchange(
+    table: StoredTable, outdated: DataFrame, current: DataFrame, batch_id: int | None = None
+) -> None:
+    """Remove the pairs with an outdated `obs_id` and add the current ones, in one commit."""
+
+    def resolve(stored: DataFrame) -> DataFrame:
+        return stored.join(outdated, "obs_id", "left_anti").unionByName(current.select(stored.columns))
+
+    table.merge(outdated, ["obs_id"], resolve, batch_id)

@@ -74,7 +74,8 @@ def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged model's monthly metrics over a stream that may deliver a row twice."""
     replay = Replay(read_table(spark, data_dir, "forecast_log"), "logged_at")
     table = StoredTable(spark, f"{replay.folder}/monthly-metrics")
-    replay.run(monitoring.keep_monthly_metrics(replay.stream(), table))
+    cells = StoredTable(spark, f"{replay.folder}/monthly-cells")
+    replay.run(monitoring.keep_monthly_metrics(replay.stream(), cells, table))
     return table.read()
 
 

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from panelcast.functions.labels import wet_label
 from panelcast.functions.missing import negative_to_null
 from panelcast.operators.cleaning import drop_incomplete, usable_observations
-from panelcast.operators.metrics import confusion_cells, weighted_metrics
-from panelcast.operators.quantiles import SKETCH_ACCURACY
+from panelcast.operators.metrics import weighted_metrics
+from panelcast.operators.quantiles import sketch
 from panelcast.schema import TARGET
 from panelcast.sources.stored_table import StoredTable
 
@@ -37,10 +37,7 @@ def label_cuts(observations: DataFrame, class_counts: Sequence[int] = (2, 3)) ->
     cuts = ", ".join(f"{k}, {cut_no}, n_rows, cuts[{at}]" for at, (k, cut_no) in enumerate(wanted))
     return (
         observations.select(negative_to_null(TARGET).alias(TARGET))
-        .agg(
-            F.count(TARGET).alias("n_rows"),
-            F.percentile_approx(TARGET, shares, SKETCH_ACCURACY).alias("cuts"),
-        )
+        .agg(F.count(TARGET).alias("n_rows"), sketch(TARGET, shares).alias("cuts"))
         .where("n_rows > 0")
         .selectExpr(f"stack({len(wanted)}, {cuts}) AS (num_classes, cut_no, n_rows, cut)")
     )
@@ -53,17 +50,36 @@ def keep_summary(summary: DataFrame, table: StoredTable) -> DataStreamWriter:
     )
 
 
-def keep_monthly_metrics(forecasts: DataFrame, table: StoredTable) -> DataStreamWriter:
-    """Keep each model's metrics per month. Rows with the same `forecast_id` count once.
+def keep_monthly_metrics(
+    forecasts: DataFrame, cells: StoredTable, table: StoredTable
+) -> DataStreamWriter:
+    """Keep each model's metrics per month in `table`, and the counts behind them in `cells`.
 
-    A copy may come at any later time, so every id stays in the state. For a large log, set
-    `spark.sql.streaming.stateStore.providerClass` to the RocksDB provider, which keeps it on disk.
+    Rows with the same `forecast_id` count once. A copy may come at any later time, so every id stays
+    in the state. For a large log, set `spark.sql.streaming.stateStore.providerClass` to the RocksDB
+    provider, which keeps the state on disk.
     """
     group = ["model_name", "month_start"]
-    entries = forecasts.selectExpr(
-        "forecast_id", "model_name", "trunc(obs_date, 'month') AS month_start", "label", "prediction"
+    cell = [*group, "label", "prediction"]
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        if cells.has_batch(batch_id):
+            # Already counted, but the state is saved only if the batch is read to its end.
+            batch.write.format("noop").mode("append").save()
+        else:
+            counts = batch.where("is_first").select(*cell, F.lit(1).alias("n_rows"))
+            counts = counts.unionByName(cells.read()) if cells.exists() else counts
+            cells.replace(counts.groupBy(*cell).agg(F.sum("n_rows").alias("n_rows")), batch_id)
+        table.replace(weighted_metrics(cells.read().repartition(*group), group), batch_id)
+
+    # An aggregate stands in for dropDuplicates, which would send all copies of a row to one task.
+    # Within a stream the current time is the batch's own, so it tells the batch of a first arrival.
+    entries = forecasts.withColumns(
+        {"month_start": F.trunc("obs_date", "month"), "batch_time": F.current_timestamp()}
     )
-    cells = confusion_cells(drop_incomplete(entries).dropDuplicates(["forecast_id"]), group)
-    return cells.writeStream.outputMode("complete").foreachBatch(
-        lambda rows, batch_id: table.replace(weighted_metrics(rows.repartition(*group), group))
+    arrivals = (
+        drop_incomplete(entries, cell)
+        .groupBy("forecast_id", *cell)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_first"))
     )
+    return arrivals.writeStream.outputMode("update").foreachBatch(update)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from panelcast.files import Files
 from panelcast.functions.labels import class_of
-from panelcast.operators.quantiles import even_shares
+from panelcast.operators.quantiles import even_shares, sketched_quantiles
 from panelcast.runtime import new_folder
 
 
@@ -43,7 +43,7 @@ class Replay:
         self._files.make_folder(self.inbox)
 
         timed = rows.withColumn("_second", F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970', {arrival})"))
-        cuts = timed.approxQuantile("_second", even_shares(n_deliveries), 0.01)
+        cuts = sketched_quantiles(timed, "_second", even_shares(n_deliveries))
         numbered = timed.select(
             *([text_column] if text_column else rows.columns),
             F.format_string("%06d", class_of("_second", cuts).cast("int")).alias("delivery"),

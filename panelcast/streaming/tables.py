@@ -7,8 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from panelcast.operators.cleaning import usable_observations
 from panelcast.operators.lagging import forecast_table
 from panelcast.operators.versions import newest_per_key
-from panelcast.plans.refresh import apply_changes, find_changes, rows_near_new
-from panelcast.runtime import materialized
+from panelcast.plans.refresh import add_batch
 from panelcast.schema import KEYS, MEASURES
 from panelcast.sources.stored_table import StoredTable
 
@@ -44,14 +43,10 @@ def keep_forecast_table(
         if table.has_batch(batch_id):
             return
         history.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        if not table.exists():
+        if table.exists():
+            add_batch(table, history.read(), F.col("batch_id") == batch_id, batch_id)
+        else:
             table.replace(forecast_table(history.read()), batch_id)
-            return
-        with (
-            materialized(rows_near_new(history.read(), F.col("batch_id") == batch_id)) as nearby,
-            materialized(find_changes(table.read(), nearby)) as changes,
-        ):
-            apply_changes(table, changes, batch_id)
 
     rows = usable_observations(observations).select("obs_id", *KEYS, *MEASURES)
     return rows.writeStream.foreachBatch(update)

@@ -26,23 +26,23 @@ ROWS = st.lists(st.tuples(GROUPS, TIMES, st.integers(0, 9)), min_size=12, max_si
     derandomize=True,
     suppress_health_check=[HealthCheck.function_scoped_fixture],
 )
-@given(values=ROWS, limit=st.sampled_from([1, 10, 20]))
-def test_slicing_is_exact_for_any_rows_and_limit(spark, tiny_groups, values, limit):
+@given(values=ROWS, copies=st.sampled_from([1, 7, 30]), limit=st.sampled_from([1, 10, 100]))
+def test_slicing_is_exact_for_any_rows_and_limit(spark, tiny_groups, values, copies, limit):
     spark.conf.set(LARGE_GROUP_SETTING, str(limit))
-    rows = [{"id": at, "key": k, "time": t, "value": v} for at, (k, t, v) in enumerate(values)]
+    rows = [{"id": at, "key": k, "time": t, "value": v} for at, (k, t, v) in enumerate(values * copies)]
     table = small_table(spark, rows, "id int, key string, time double, value bigint")
 
     rows.sort(key=lambda row: (row["key"] or "", row["time"] is not None, row["time"] or 0, row["id"]))
-    previous, totals = {}, {}
+    previous, totals = {}, []
     for _, group in groupby(rows, lambda row: row["key"]):
         ids, amounts = zip(*((row["id"], row["value"]) for row in group))
         previous |= zip(ids, (None, *ids))
-        totals |= zip(ids, accumulate(amounts))
+        totals += [(*pair, sum(amounts)) for pair in zip(ids, accumulate(amounts))]
 
     lagged = with_previous(table, ["key"], ["time", "id"], ["id"])
-    summed = with_running_totals(table, ["key"], ["time", "id"], {"total": "value"})
+    summed = with_running_totals(table, ["key"], ["time", "id"], ["value"])
     assert sorted(lagged.select("id", "lag_id").collect()) == sorted(previous.items())
-    assert sorted(summed.select("id", "total").collect()) == sorted(totals.items())
+    assert sorted(summed.select("id", "value_so_far", "value_total").collect()) == sorted(totals)
 
 
 def test_a_whole_table_can_be_ranked(spark, tiny_groups):

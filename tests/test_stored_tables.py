@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from panelcast.files import Files
 from panelcast.operators.lagging import forecast_table
 from panelcast.plans import exports
-from panelcast.plans.refresh import refresh, rows_near_new
+from panelcast.plans.refresh import affected_pairs, refresh
 from panelcast.queries.inputs import after_first_load, observations
 from panelcast.sources.stored_table import BY_MONTH, BY_YEAR, StoredTable
 from panelcast.sources.tables import read_table
 from tests.checks import assert_matches_sql, assert_same_rows, records
-from tests.made_up import export_line, frame, observation, text_line
+from tests.made_up import day, export_line, frame, observation, text_line
 
 
 @pytest.fixture
@@ -127,7 +127,8 @@ def test_a_refresh_equals_a_rebuild_also_after_a_stop_and_when_repeated(
     assert_matches_sql(table.read(), "forecast_table", awkward_dir)
 
 
-def test_a_refresh_pairs_only_the_months_around_a_new_row(spark):
+def test_a_new_row_affects_itself_and_its_successor_across_any_gap(spark):
     days = {1: (260, 1), 2: (260, 100), 3: (260, 400), 4: (260, 800), 5: (260, 900), 6: (270, 400)}
     rows = frame(spark, "daily_obs", [observation(obs_id, *key) for obs_id, key in days.items()])
-    assert {row.obs_id for row in rows_near_new(rows, F.col("obs_id") == 3).collect()} == {2, 3, 4}
+    with affected_pairs(rows, F.col("obs_id") == 3) as affected:
+        assert dict(affected.select("obs_id", "lag_obs_date").collect()) == {3: day(100), 4: day(400)}

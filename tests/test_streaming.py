@@ -43,8 +43,8 @@ def weekly_counts(spark, data_dir, replay):
 
 
 def monthly_metrics(spark, data_dir, replay):
-    table = StoredTable(spark, f"{replay.folder}/out")
-    return table, monitoring.keep_monthly_metrics(replay.stream(), table)
+    cells, table = (StoredTable(spark, f"{replay.folder}/{name}") for name in ("cells", "out"))
+    return table, monitoring.keep_monthly_metrics(replay.stream(), cells, table)
 
 
 @pytest.mark.parametrize(
