@@ -58,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("paths", nargs="+", help="station text files, folders or globs")
     files.add_argument("--date-format", default=DATE_FORMAT, help="default: %(default)s")
 
-    parser = argparse.ArgumentParser(prog="panelcast", description="Forecast precipitation classes.")
+    parser = argparse.ArgumentParser("panelcast", description="Forecast precipitation classes.")
     commands = parser.add_subparsers(required=True)
 
     analyse = commands.add_parser("analyse", parents=[files], help="fit models and report on them")

@@ -61,7 +61,7 @@ class Files:
 
 
 class ScratchFolder(Files):
-    """A newly made folder under `parent` that is removed on request or when the application ends."""
+    """A new folder under `parent` that is removed on request or when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark)

@@ -1,13 +1,12 @@
 """Gini trees grown from exact counts, so that the same rows always give the same tree.
 
 MLlib takes its thresholds from a sample, which depends on the partitioning. Here every value of
-every feature is a candidate. Each level is one pass that counts classes per node, feature and value;
-the counts are combined before the shuffle, and the rows themselves are not sorted. Any number of
-trees, one per group, grow in the same passes.
+every feature is a candidate. Each level is one pass that counts classes per node, feature and
+value; the counts are combined before the shuffle, and the rows themselves are not sorted. Any
+number of trees, one per group, grow in the same passes.
 """
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, Window
@@ -17,7 +16,7 @@ from panelcast.functions.labels import class_of, wet_label
 from panelcast.models.explain import commonest_class, feature_name
 from panelcast.models.preparation import feature_columns
 from panelcast.models.settings import TREE, ModelSettings
-from panelcast.operators.ordered import large_groups, with_running_totals
+from panelcast.operators.ordered import large_groups, with_count_below, with_running_totals
 from panelcast.operators.quantiles import exact_classes
 from panelcast.runtime import materialize, materialized, small_table
 from panelcast.schema import TARGET
@@ -32,51 +31,42 @@ def grow_trees(
     features: Sequence[str],
     n_labels: int,
     settings: ModelSettings = TREE,
+    borders: DataFrame | None = None,
 ) -> DataFrame:
     """The nodes of one unpruned tree per group of `by`, or of a single tree if `by` is empty.
 
     The root is `node_no` 1. Rows at or below a node's `threshold` go to node 2 * node_no and others
-    to the node after it. `feature`, `threshold` and `gain` are null on leaves. Among equal gains the
-    first feature wins, then the lowest threshold.
+    to the node after it. `feature`, `threshold` and `gain` are null on leaves. Among equal gains
+    the first feature wins, then the lowest threshold.
+
+    `borders` may limit the thresholds. It holds, per group and `feature_no`, the rising `borders`
+    of at most `max_bins` bins, of which the last is the greatest value.
     """
     if settings.impurity != "gini" or settings.max_depth < 1:
         raise ValueError("exact trees need Gini impurity and a depth of at least 1")
     node = [*by, "node_no"]
     at_root = labelled.select(*by, F.lit(1).alias("node_no"), "label", *features)
     counts = F.array(*(F.expr(f"count_if(label = {label})") for label in range(n_labels)))
-    worthwhile = (F.col("gain") > GAIN_TOLERANCE) & (F.col("gain") >= settings.min_info_gain)
+
+    def choose_splits(values: DataFrame, large: Sequence[Row]) -> DataFrame:
+        candidates = _candidate_splits(values, node, n_labels, settings.min_child_rows, large)
+        useful = candidates.where(f"gain > 0 AND gain >= {settings.min_info_gain}D")
+        return materialize(_best(useful, node).where(F.col("greatest") > GAIN_TOLERANCE))
 
     with materialized(at_root) as rows:
         roots = materialize(rows.groupBy(*node).agg(counts.alias("class_counts")))
-        levels, crowded = [], True
-        for _ in range(settings.max_depth):
-            values = _value_counts(rows, node, features, n_labels)
-            # Once no node has many distinct values, no deeper one has, and the check can be left out.
-            with materialized(values) if crowded else nullcontext(values) as values:
-                large = large_groups(values, [*node, "feature_no"]) if crowded else []
-                candidates = _candidate_splits(values, node, n_labels, settings.min_child_rows, large)
-                levels.append(materialize(_best(candidates, node).where(worthwhile)))
-            rows, crowded = _descend(rows, levels[-1], node, features), bool(large)
-
-    splits = reduce(DataFrame.unionByName, levels)
-    children = splits.selectExpr(
-        *by,
-        "stack(2, 2 * node_no, left_counts, 2 * node_no + 1, right_counts) AS (node_no, class_counts)",
-    )
-    return (
-        roots.unionByName(children)
-        .join(splits, node, "left")
-        .select(
-            *node,
-            F.expr("length(bin(node_no)) - 1 AS depth"),
-            feature_name(features).alias("feature"),
-            "threshold",
-            "gain",
-            "class_counts",
-            F.expr("aggregate(class_counts, 0L, (total, n) -> total + n) AS n_rows"),
-            commonest_class().alias("prediction"),
-        )
-    )
+        levels, large = [], []
+        for depth in range(settings.max_depth):
+            values = _value_counts(rows, node, features, n_labels, borders, settings.max_bins)
+            # A child has no more distinct values than its parent, so the check can stop for good.
+            if depth == 0 or large:
+                with materialized(values) as stored:
+                    large = large_groups(stored, [*node, "feature_no"])
+                    levels.append(choose_splits(stored, large))
+            else:
+                levels.append(choose_splits(values, large))
+            rows = _descend(rows, levels[-1], node, features)
+    return _list_nodes(roots, reduce(DataFrame.unionByName, levels), by, features)
 
 
 def reproducible_tree(
@@ -113,14 +103,22 @@ def best_wet_dry_splits(table: DataFrame, min_child_rows: int = TREE.min_child_r
 
 
 def _value_counts(
-    rows: DataFrame, node: Sequence[str], features: Sequence[str], n_labels: int
+    rows: DataFrame,
+    node: Sequence[str],
+    features: Sequence[str],
+    n_labels: int,
+    borders: DataFrame | None = None,
+    max_bins: int = TREE.max_bins,
 ) -> DataFrame:
-    """`n_<label>` for every value, here called `threshold`, of every feature in every node."""
-    values = F.posexplode(F.array(*features)).alias("feature_no", "threshold")
-    return (
-        rows.select(*node, "label", values)
-        .groupBy(*node, "feature_no", "threshold")
-        .agg(*(F.expr(f"count_if(label = {label}) AS n_{label}") for label in range(n_labels)))
+    """`n_<label>` per node, feature and `threshold`: a value, or the upper border of its bin."""
+    spread = F.posexplode(F.array(*features)).alias("feature_no", "threshold")
+    values = rows.select(*node, "label", spread)
+    if borders is not None:
+        values = values.join(borders, borders.drop("borders").columns)
+        values = with_count_below(values, "threshold", F.col("borders"), max_bins - 1, "bin")
+        values = values.withColumn("threshold", F.get("borders", "bin"))
+    return values.groupBy(*node, "feature_no", "threshold").agg(
+        *(F.expr(f"count_if(label = {label}) AS n_{label}") for label in range(n_labels))
     )
 
 
@@ -161,9 +159,9 @@ def _candidate_splits(
 
 
 def _best(candidates: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, the first feature and lowest threshold among the greatest gains."""
+    """Per group, the first feature and lowest threshold whose gain is as good as the `greatest`."""
     group = Window.partitionBy(*by)
-    # Spark applies a rank limit before the shuffle, so only the near-best candidates meet in a task.
+    # Spark applies a rank limit before the shuffle, so only near-best candidates meet in a task.
     band = F.dense_rank().over(group.orderBy(F.floor(F.col("gain") / (2 * GAIN_TOLERANCE)).desc()))
     return (
         candidates.withColumn("band", band)
@@ -172,7 +170,7 @@ def _best(candidates: DataFrame, by: Sequence[str]) -> DataFrame:
         .where(F.col("gain") >= F.col("greatest") - GAIN_TOLERANCE)
         .withColumn("place", F.row_number().over(group.orderBy("feature_no", "threshold")))
         .where("place = 1")
-        .select(*candidates.columns)
+        .drop("band", "place")
     )
 
 
@@ -184,3 +182,27 @@ def _descend(
     child = F.expr(f"2 * node_no + int(CASE feature_no {cases} END > threshold)")
     tests = splits.select(*node, "feature_no", "threshold")
     return rows.join(tests, list(node)).withColumn("node_no", child).select(*rows.columns)
+
+
+def _list_nodes(
+    roots: DataFrame, splits: DataFrame, by: Sequence[str], features: Sequence[str]
+) -> DataFrame:
+    """The roots and the children of all splits, each with its own split if it has one."""
+    children = splits.selectExpr(
+        *by, "stack(2, 2 * node_no, left_counts, 2 * node_no + 1, right_counts)"
+    )
+    return (
+        roots.union(children)
+        .join(splits, [*by, "node_no"], "left")
+        .select(
+            *by,
+            "node_no",
+            F.expr("length(bin(node_no)) - 1 AS depth"),
+            feature_name(features).alias("feature"),
+            "threshold",
+            "gain",
+            "class_counts",
+            F.expr("aggregate(class_counts, 0L, (total, n) -> total + n) AS n_rows"),
+            commonest_class().alias("prediction"),
+        )
+    )

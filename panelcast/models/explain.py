@@ -22,7 +22,7 @@ def commonest_class(counts: str = "class_counts") -> Column:
 
 
 def node_listing(registry: ModelRegistry) -> DataFrame:
-    """All nodes with features by name, and with nulls in the columns that do not apply to a node."""
+    """All nodes, with features by name and with nulls in the columns that do not apply."""
     splits = F.col("left_no") >= 0
     split_only = ("left_no", "right_no", "threshold", "gain")
     return registry.nodes.withColumns(

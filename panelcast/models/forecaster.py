@@ -81,7 +81,8 @@ class Forecaster:
     ) -> "Forecaster":
         """Learn the cuts and the model from `train`, a forecast table that is cheap to reread."""
         settings.check_class_count(classes.num_classes)
-        return cls.fit_with(train, settings, Preparation.fit(train, classes, features, target), seed)
+        preparation = Preparation.fit(train, classes, features, target)
+        return cls.fit_with(train, settings, preparation, seed)
 
     @classmethod
     def fit_with(
@@ -99,7 +100,7 @@ class Forecaster:
         return cls(train.sparkSession, preparation, settings, classifier)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `probability` (one entry per class), `prediction`, and `label` if the target is there.
+        """Add `probability` (one entry per class), `prediction` and, given the target, `label`.
 
         A single tree also adds `leaf_no`, counted from the left, and a boosted model its `margin`.
         """
@@ -118,7 +119,8 @@ class Forecaster:
     def classify(self, rows: DataFrame) -> DataFrame:
         """Like `predict`, but quicker, because it adds only `prediction` and `label`."""
         unwanted = {self.classifier.rawPredictionCol: "", self.classifier.probabilityCol: ""}
-        return self.classifier.transform(self.preparation.transform(rows), unwanted).drop("features")
+        scored = self.classifier.transform(self.preparation.transform(rows), unwanted)
+        return scored.drop("features")
 
     def evaluate(self, rows: DataFrame) -> Confusion:
         return Confusion.of(self.classify(rows), self.preparation.n_labels)
@@ -134,12 +136,13 @@ class Forecaster:
 
     def importance_table(self) -> DataFrame:
         """The features by falling importance, ties by name."""
-        pairs = sorted(zip(self.importances, self.preparation.features), key=lambda p: (-p[0], p[1]))
+        importance = dict(zip(self.preparation.features, self.importances))
+        ranked = sorted(importance, key=lambda feature: (-importance[feature], feature))
         return small_table(
             self.spark,
             (
-                {"feature": feature, "importance": importance, "rank": rank}
-                for rank, (importance, feature) in enumerate(pairs, start=1)
+                {"feature": feature, "importance": importance[feature], "rank": rank}
+                for rank, feature in enumerate(ranked, start=1)
             ),
             "feature string, importance double, rank int",
         )

@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.files import Files
 from panelcast.models.trees import Ensemble, feature_matrix
 from panelcast.schema import FEATURES
-from panelcast.sources.tables import read_table
+from panelcast.sources.tables import read_table, table_path
 
 # Gets a model, a batch of rows and their feature matrix; gives the output columns in schema order.
 Kernel = Callable[[Ensemble, pa.RecordBatch, np.ndarray], Mapping[str, Any]]
@@ -52,6 +53,29 @@ class ModelRegistry:
         models = read_table(spark, data_dir, "tree_models")
         return cls.from_tables(models, read_table(spark, data_dir, "tree_nodes"))
 
+    def publish(self, data_dir: str, name: str) -> None:
+        """Add these models, under a name, to the two tables of a folder. Their ids must be new.
+
+        The nodes go first, so readers see a model only once all of it is there.
+        """
+        spark = self.nodes.sparkSession
+        nodes_path, models_path = (table_path(data_dir, t) for t in ("tree_nodes", "tree_models"))
+        if Files(spark).exists(nodes_path):
+            known = read_table(spark, data_dir, "tree_nodes")
+            ids = [row.model_id for row in self.model_ids().collect()]
+            if not known.where(F.col("model_id").isin(ids)).isEmpty():
+                raise ValueError(f"one of the model ids {ids} is already in use in {data_dir}")
+
+        node_id = F.xxhash64("model_id", "tree_no", "node_no").alias("node_id")
+        nodes = self.nodes.select(node_id, "*").drop("kind", "cuts", "weight")
+        nodes.write.mode("append").parquet(nodes_path)
+        models = (
+            self.nodes.where("node_no = 0")
+            .groupBy("model_id", F.lit(name).alias("model_name"), "kind", "cuts")
+            .agg(F.expr("sort_array(collect_list((tree_no, weight))).weight AS tree_weights"))
+        )
+        models.write.mode("append").parquet(models_path)
+
     def of_kind(self, *kinds: str) -> "ModelRegistry":
         return replace(self, nodes=self.nodes.where(F.col("kind").isin(*kinds)))
 

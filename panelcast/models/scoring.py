@@ -78,7 +78,8 @@ def yearly_metrics(registry: ModelRegistry, table: DataFrame) -> DataFrame:
     def cells(model: Ensemble, batch: pa.RecordBatch, rows: np.ndarray) -> dict:
         years, year_no = np.unique(np.asarray(batch.column("obs_year")), return_inverse=True)
         shape = (len(years), len(model.cuts) + 1, len(model.cuts) + 1)
-        outcome = (year_no, model.labels(batch.column(TARGET)), model.predictions(model.score(rows)))
+        predictions = model.predictions(model.score(rows))
+        outcome = (year_no, model.labels(batch.column(TARGET)), predictions)
         counts = np.bincount(np.ravel_multi_index(outcome, shape))
         year_no, label, prediction = np.unravel_index(np.flatnonzero(counts), shape)
         return {

@@ -189,7 +189,7 @@ class Search:
     def run(
         cls, train: DataFrame, grid: Grid, classes: Classes = TERCILES, seed: int = DEFAULT_SEED
     ) -> "Search":
-        """Learn the cuts and all candidates from one part of `train`, and score them on the other."""
+        """Learn the cuts and all candidates on one part of `train`, and score them on the other."""
         inner, holdout = grid.divide(train, seed)
         preparation = Preparation.fit(inner, classes)
         fitted = fit_families(inner, grid.candidates(), preparation, seed)
@@ -198,7 +198,8 @@ class Search:
     @property
     def ranking(self) -> list[int]:
         """Candidate ids from best to worst; ties go to the earlier candidate."""
-        return sorted(self.results, key=lambda number: (-(self.results[number].accuracy or 0), number))
+        accuracy = {number: result.accuracy or 0 for number, result in self.results.items()}
+        return sorted(accuracy, key=lambda number: (-accuracy[number], number))
 
     @property
     def best_settings(self) -> ModelSettings:
@@ -209,7 +210,7 @@ class Search:
         return self.results[self.ranking[0]]
 
     def scores(self, top: int | None = None) -> DataFrame:
-        """One row per candidate with its settings, accuracy and rank; only the `top` ones if given."""
+        """Each candidate, or each of the `top` best, with its settings, accuracy and rank."""
         candidates = self.grid.candidates()
         return small_table(
             self.spark,

@@ -49,9 +49,9 @@ def station_trees(table: DataFrame, settings: ModelSettings = TREE) -> DataFrame
     if large.isEmpty():
         nodes = _grow_in_tasks(rows, features, settings)
     else:
-        nodes = _grow_in_tasks(rows.join(large, "stn", "left_anti"), features, settings).unionByName(
-            _grow_by_levels(rows.join(large, "stn", "left_semi"), features, settings)
-        )
+        ordinary = _grow_in_tasks(rows.join(large, "stn", "left_anti"), features, settings)
+        spread = _grow_by_levels(rows.join(large, "stn", "left_semi"), features, settings)
+        nodes = ordinary.unionByName(spread)
     # The growers number nodes from 1, with the children of n at 2n and 2n + 1.
     return nodes.selectExpr(
         "stn",
@@ -67,17 +67,13 @@ def station_trees(table: DataFrame, settings: ModelSettings = TREE) -> DataFrame
 
 
 def _grow_by_levels(rows: DataFrame, features: Sequence[str], settings: ModelSettings) -> DataFrame:
-    """Raise each value to its bin's upper border, so that exact growth tries only the borders."""
     shares = [*even_shares(settings.max_bins), 1.0]
-    borders = rows.groupBy("stn").agg(
-        *(sketch(name, shares).alias(f"{name}_borders") for name in features)
+    borders = materialize(
+        rows.groupBy("stn")
+        .agg(F.array(*(sketch(name, shares) for name in features)).alias("sketches"))
+        .select("stn", F.posexplode("sketches").alias("feature_no", "borders"))
     )
-    binned = rows.join(materialize(borders), "stn").selectExpr(
-        "stn",
-        "label",
-        *(f"filter({name}_borders, border -> border >= {name})[0] AS {name}" for name in features),
-    )
-    return grow_trees(binned, ["stn"], features, 2, settings).selectExpr(
+    return grow_trees(rows, ["stn"], features, 2, settings, borders).selectExpr(
         "stn", "node_no", "feature", "threshold", "n_rows", "class_counts[1] AS wet_rows"
     )
 

@@ -59,7 +59,8 @@ class Tree:
             number, parent, depth = pending.pop()
             node = {**by_number.pop(number), "parent": parent, "depth": depth}
             if node["left_no"] >= 0:
-                pending += [(node[side], len(visited), depth + 1) for side in ("right_no", "left_no")]
+                pending.append((node["right_no"], len(visited), depth + 1))
+                pending.append((node["left_no"], len(visited), depth + 1))
             visited.append(node)
 
         position = {node["node_no"]: at for at, node in enumerate(visited)}
@@ -130,7 +131,8 @@ class Tree:
         for node, parent in enumerate(self.parent[1:], start=1):
             test = "<=" if node == parent + 1 else ">"
             threshold = np.format_float_positional(self.threshold[parent] + 0.0, trim="0")
-            paths.append([*paths[parent], f"{features[self.feature_no[parent]]} {test} {threshold}"])
+            feature = features[self.feature_no[parent]]
+            paths.append([*paths[parent], f"{feature} {test} {threshold}"])
         return [
             {
                 "leaf_no": leaf_no,
@@ -155,7 +157,7 @@ class Ensemble:
 
     @classmethod
     def all_from(cls, nodes: pa.Table) -> list["Ensemble"]:
-        """The models in a node table whose rows also hold `kind`, `cuts` and the tree's `weight`."""
+        """The models that the nodes of a registry make up."""
         grouped = defaultdict(lambda: defaultdict(list))
         for node in nodes.to_pylist():
             grouped[node["model_id"]][node["tree_no"]].append(node)

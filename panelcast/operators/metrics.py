@@ -57,7 +57,7 @@ def per_class_metrics(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             {
                 "class_precision": _share("correct_rows", "predicted_rows"),
                 "class_recall": _share("correct_rows", "true_rows"),
-                "class_f1": _share(F.expr("2 * correct_rows"), F.expr("true_rows + predicted_rows")),
+                "class_f1": F.expr("2 * correct_rows / greatest(true_rows + predicted_rows, 1)"),
             }
         )
     )

@@ -2,9 +2,9 @@
 
 A plain window sends a whole group to one task. Here a large group is first cut into consecutive
 slices at a bounded number of its own rows, the *fences*, and the window runs per slice. Each slice
-gets one extra *lead-in* row that stands for everything before it: the fence itself for a lag, or the
-total so far for a running sum. Every row is kept and shuffled once, and the result is exact wherever
-the fences fall. Without large groups the plan is the plain window.
+gets one extra *lead-in* row that stands for everything before it: the fence itself for a lag, or
+the total so far for a running sum. Every row is kept and shuffled once, and the result is exact
+wherever the fences fall. Without large groups the plan is the plain window.
 
 The `order` columns must identify a row within its group. They sort ascending, nulls first. The
 input is read more than once, so materialize it first if it is costly or not deterministic.
@@ -38,7 +38,7 @@ def large_group_rows(rows: DataFrame) -> int:
 
 
 def large_groups(rows: DataFrame, group: Sequence[str]) -> list[Row]:
-    """The keys and `group_rows` of the groups that need slicing, from a pass over the keys alone."""
+    """The keys and `group_rows` of the groups that need slicing, from a pass over the keys."""
     return (
         rows.groupBy(*group)
         .agg(F.count("*").alias("group_rows"))
@@ -106,6 +106,21 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Da
     return counted.select(*rows.columns, F.col("_one_so_far").alias("rank"))
 
 
+def with_count_below(
+    rows: DataFrame, column: str, rising: Column, max_length: int, name: str
+) -> DataFrame:
+    """Add `name`: how many entries of the sorted array `rising` lie below the column's value.
+
+    A binary search, unrolled into one projection per step so that it stays in generated code.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(max_length.bit_length())):
+        probe = F.col(name).bitwiseOR(1 << bit)
+        passed = F.try_element_at(rising, probe) < F.col(column)
+        rows = rows.withColumn(name, F.when(passed, probe).otherwise(F.col(name)))
+    return rows
+
+
 @dataclass(frozen=True)
 class _Fences:
     """Evenly spaced rows in sort order. Slice i is the rows after fence i, through fence i + 1."""
@@ -133,14 +148,10 @@ class _Fences:
         return cls(materialize(table), key, at_most)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice, the number of fences before it, by an unrolled binary search."""
+        """Add each row's slice, which is the number of fences before it."""
         keys = self.table.select("fences.key").scalar()
-        rows = rows.withColumns({"_key": self.key, _SLICE: F.lit(0)})
-        for bit in reversed(range(self.at_most.bit_length())):
-            probe = F.col(_SLICE).bitwiseOR(1 << bit)
-            passed = F.try_element_at(keys, probe) < F.col("_key")
-            rows = rows.withColumn(_SLICE, F.when(passed, probe).otherwise(F.col(_SLICE)))
-        return rows.drop("_key")
+        keyed = rows.withColumn("_key", self.key)
+        return with_count_below(keyed, "_key", keys, self.at_most, _SLICE).drop("_key")
 
     def rows(self) -> DataFrame:
         """The fences as table rows, each in the slice that follows it."""

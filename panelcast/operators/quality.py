@@ -28,7 +28,7 @@ def repeated_station_days(observations: DataFrame) -> DataFrame:
 
 def station_coverage(observations: DataFrame) -> DataFrame:
     """Each station's period of record and its gaps, the runs of days without any row."""
-    # Reduced to one row per day first, so the calendar bounds the window of even the busiest station.
+    # Reduced to one row per day first, so the calendar bounds even the busiest station's window.
     days = observations.where(has_keys()).groupBy(*KEYS).count()
     day_before = F.lag("obs_date").over(Window.partitionBy("stn").orderBy("obs_date"))
     gap = F.coalesce(F.datediff("obs_date", day_before) - 1, F.lit(0)).cast("bigint")

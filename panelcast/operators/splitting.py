@@ -67,7 +67,8 @@ def with_keyed_split(
     """Set `bucket` and `split` from the keys alone, so that other tools can reproduce the split."""
     _check_share(train_share)
     bucketed = rows.withColumn("bucket", digest_bucket(keys, seed))
-    return bucketed.withColumn("split", _side(F.col("bucket") < round(train_share * DIGEST_BUCKETS)))
+    is_train = F.col("bucket") < round(train_share * DIGEST_BUCKETS)
+    return bucketed.withColumn("split", _side(is_train))
 
 
 def with_entity_split(

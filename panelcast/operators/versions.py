@@ -12,8 +12,8 @@ def newest_per_key(
     """Per key, the whole row that is greatest by `order`, nulls included.
 
     The `summed` columns are added up over all rows of the key instead. This is an aggregate rather
-    than a window, so a key with very many versions is reduced before the shuffle, and applying it to
-    partial results gives the same as applying it once.
+    than a window, so a key with very many versions is reduced before the shuffle, and applying it
+    to partial results gives the same as applying it once.
     """
     taken = [name for name in rows.columns if name not in (*keys, *summed)]
     return (

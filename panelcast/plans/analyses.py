@@ -46,7 +46,8 @@ class Analysis:
 
     def with_classes(self, classes: int | Classes) -> "Analysis":
         """The same analysis for other classes; a number stands for so many quantile classes."""
-        return replace(self, classes=QuantileClasses(classes) if isinstance(classes, int) else classes)
+        chosen = QuantileClasses(classes) if isinstance(classes, int) else classes
+        return replace(self, classes=chosen)
 
 
 DECISION_TREE = Analysis("decision_tree_report", TREE, TERCILES)
@@ -95,8 +96,8 @@ class Report:
         )
 
     @cached_property
-    def tables(self) -> dict[str, DataFrame]:
-        """The sections of the report. A search describes its winner and leaves the test rows alone."""
+    def sections(self) -> dict[str, DataFrame]:
+        """The report as tables. A search describes its winner and leaves the test rows alone."""
         importances = self.forecaster.importance_table()
         if self.search is None:
             return {"metrics": self.metrics().drop("importances"), "importances": importances}
@@ -107,14 +108,10 @@ class Report:
             "rules": self.forecaster.rule_table(),
         }
 
-    def show(self) -> None:
-        for section, table in self.tables.items():
-            show(f"{self.analysis.name}: {section}", table)
-
     def save(self, folder: str) -> None:
         """Write the sections as Parquet tables, and the model, under a new folder."""
-        for section, table in self.tables.items():
-            table.coalesce(1).write.parquet(f"{folder}/{section}")
+        for title, section in self.sections.items():
+            section.coalesce(1).write.parquet(f"{folder}/{title}")
         self.forecaster.save(f"{folder}/model")
 
 
@@ -124,20 +121,14 @@ def show(title: str, table: DataFrame) -> None:
     table.show(_ALL_ROWS, truncate=False)
 
 
-def run_analyses(
-    table: DataFrame, analyses: Sequence[Analysis], seed: int = DEFAULT_SEED
-) -> list[Report]:
-    """Split a stored forecast table once, 70/30, and run every analysis on the same train rows."""
-    rows = with_random_split(table, seed=seed)
+def run_analysis(rows: DataFrame, analysis: Analysis, seed: int = DEFAULT_SEED) -> Report:
+    """Fit or search on the train side of a stored forecast table that has a `split` column."""
     train, _ = sides(rows)
-
-    def run(analysis: Analysis) -> Report:
-        if isinstance(analysis.model, Grid):
-            search, winner = tune(train, analysis.model, analysis.classes, seed)
-            return Report(analysis, rows, winner, search)
-        return Report(analysis, rows, Forecaster.fit(train, analysis.model, analysis.classes, seed=seed))
-
-    return in_parallel(table.sparkSession, run, analyses)
+    if isinstance(analysis.model, Grid):
+        search, winner = tune(train, analysis.model, analysis.classes, seed)
+        return Report(analysis, rows, winner, search)
+    model = Forecaster.fit(train, analysis.model, analysis.classes, seed=seed)
+    return Report(analysis, rows, model)
 
 
 def analyse_files(
@@ -148,15 +139,21 @@ def analyse_files(
     date_format: str = DATE_FORMAT,
     verbose: bool = True,
 ) -> list[Report]:
-    """Read station text files once and run the analyses on them.
+    """Read station text files once, split them 70/30, and run every analysis on that same split.
 
-    If `verbose`, print ten rows of the forecast table and then every report.
+    If `verbose`, print ten rows of the forecast table and then the sections of every report.
     """
     table = materialize(read_forecast_table(spark, paths, date_format))
+    rows = with_random_split(table, seed=seed)
     if verbose:
         show("forecast table: first rows", preview(table).drop("obs_id"))
-    reports = run_analyses(table, analyses, seed)
-    if verbose:
-        for report in reports:
-            report.show()
-    return reports
+
+    def run(analysis: Analysis) -> tuple[Report, dict[str, DataFrame]]:
+        report = run_analysis(rows, analysis, seed)
+        return report, report.sections if verbose else {}
+
+    finished = in_parallel(spark, run, analyses)
+    for report, sections in finished:
+        for title, section in sections.items():
+            show(f"{report.analysis.name}: {title}", section)
+    return [report for report, _ in finished]

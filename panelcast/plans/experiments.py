@@ -33,7 +33,7 @@ def yearly_backtest(
     classes: Classes = TERCILES,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """True forecast skill: each year is tested with cuts and a model from the earlier years alone."""
+    """True forecast skill: each year is tested with cuts and a model from earlier years alone."""
     year = F.year("obs_date")
     with materialized(table) as rows:
         sizes = dict(rows.groupBy(year).count().collect())
@@ -100,7 +100,8 @@ def class_count_sweep(
     return small_table(
         table.sparkSession,
         results,
-        f"num_classes int, table_rows bigint, test_rows bigint, cuts array<double>, {SUMMARY_SCHEMA}",
+        "num_classes int, table_rows bigint, test_rows bigint, "
+        f"cuts array<double>, {SUMMARY_SCHEMA}",
     )
 
 
@@ -185,17 +186,17 @@ def feature_elimination(
     classes: Classes = TERCILES,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Which sensors the forecast needs: refit again and again without the least important feature."""
+    """Which sensors the forecast needs: refit repeatedly without the least important feature."""
     with materialized(table) as rows:
         table_rows = rows.count()
         train, test = train_test_split(rows, seed=seed)
         preparation = Preparation.fit(train, classes)
-        models = []
-        while preparation.features:
-            models.append(Forecaster.fit_with(train, settings, preparation, seed))
-            dropped = _least_important_first(models[-1])[0]
+        models = [Forecaster.fit_with(train, settings, preparation, seed)]
+        while len(preparation.features) > 1:
+            dropped = _least_important(models[-1])
             remaining = tuple(name for name in preparation.features if name != dropped)
             preparation = replace(preparation, features=remaining)
+            models.append(Forecaster.fit_with(train, settings, preparation, seed))
         confusions = in_parallel(table.sparkSession, lambda model: model.evaluate(test), models)
     return small_table(
         table.sparkSession,
@@ -204,7 +205,7 @@ def feature_elimination(
                 "n_features": len(model.preparation.features),
                 "features": model.preparation.features,
                 "importances": model.importances,
-                "dropped_feature": None if model is models[-1] else _least_important_first(model)[0],
+                "dropped_feature": None if model is models[-1] else _least_important(model),
                 "table_rows": table_rows,
                 "majority_share": confusion.majority_share,
                 "accuracy": confusion.accuracy,
@@ -216,7 +217,7 @@ def feature_elimination(
     )
 
 
-def _least_important_first(model: Forecaster) -> list[str]:
-    """The model's features by rising importance; among equals, the last listed comes first."""
+def _least_important(model: Forecaster) -> str:
+    """The model's least important feature, the last listed on ties."""
     importance = dict(zip(model.preparation.features, model.importances))
-    return sorted(reversed(importance), key=importance.get)
+    return min(reversed(importance), key=importance.get)

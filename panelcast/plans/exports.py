@@ -1,6 +1,7 @@
 """Jobs on delivered station exports: checking them, archiving them and merging their revisions."""
 
 import hashlib
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,13 +44,17 @@ def validate_files(lines: DataFrame, quarantine: str, date_format: str = DATE_FO
     `first_width` is the field count of a file's first data line, which shows a changed layout.
     """
     faulty = F.col("kind").isin(*FAULTS)
-    checked = materialize(
-        classify_lines(lines, date_format).select(
-            "file_name", "line_id", "width", "kind", F.when(faulty, F.col("line_text")).alias("line_text")
-        )
+    verdicts = classify_lines(lines, date_format).select(
+        "file_name",
+        "line_id",
+        "width",
+        "kind",
+        F.when(faulty, F.col("line_text")).alias("line_text"),
     )
-    rejected = checked.where(faulty).selectExpr("file_name", "line_id", "kind AS reason", "line_text")
-    rejected.write.parquet(quarantine)
+    checked = materialize(verdicts)
+    checked.where(faulty).selectExpr(
+        "file_name", "line_id", "kind AS reason", "line_text"
+    ).write.parquet(quarantine)
     return checked.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
         *(F.expr(f"count_if(kind = '{kind}') AS {kind}_lines") for kind in LINE_KINDS),
@@ -67,7 +72,8 @@ def load_archive(
     """Convert text files into the typed, unmasked 41-field archive, stored by `obs_year`.
 
     A load replaces the years that it brings, all at once, and leaves other years alone. Lines with
-    a bad key go to the quarantine table, where they replace those of an earlier load of the same paths.
+    a bad key go to the quarantine table, where they replace those of an earlier load of the same
+    paths.
     """
     load_id = int(hashlib.sha256(repr(paths).encode()).hexdigest()[:15], 16)
     rejected = station_text.bad_key_lines(spark.read.text(paths), date_format)
@@ -90,10 +96,9 @@ def merge_delivery(table: StoredTable, lines: DataFrame, date_format: str = DATE
     version = ["received_at", "line_id"]
     typed = daily_table(station_text.data_lines(lines), ["file_name", *version], date_format)
     rows = typed.where(has_keys())
-    if not table.exists():
-        table.replace(newest_per_key(rows, KEYS, version))
-        return
-    with materialized(rows) as delivery:
-        table.merge(
-            delivery, KEYS, lambda stored: newest_per_key(stored.unionByName(delivery), KEYS, version)
-        )
+    newest = partial(newest_per_key, keys=KEYS, order=version)
+    if table.exists():
+        with materialized(rows) as delivery:
+            table.merge(delivery, KEYS, lambda stored: newest(stored.unionByName(delivery)))
+    else:
+        table.replace(newest(rows))

@@ -31,7 +31,8 @@ def refresh(table: StoredTable, observations: DataFrame, is_new: Column) -> Data
     with affected_pairs(observations, is_new) as affected:
         stored = table.read(table.partitions_of(affected))
         changes = materialize(_compare(stored, affected))
-    _exchange(table, changes.where("change_type != 'insert'"), changes.where("change_type != 'delete'"))
+    outdated = changes.where("change_type != 'insert'")
+    _exchange(table, outdated, current=changes.where("change_type != 'delete'"))
     return changes
 
 
@@ -45,11 +46,13 @@ def add_batch(table: StoredTable, observations: DataFrame, in_batch: Column, bat
 def affected_pairs(observations: DataFrame, is_new: Column) -> Iterator[DataFrame]:
     """The new rows and the rows just after them, lagged, with the flags `is_new` and `is_pair`."""
     month = F.trunc("obs_date", "month").alias("month")
-    rows = observations.where(has_keys()).select("obs_id", *KEYS, *MEASURES, month, is_new.alias("is_new"))
+    keyed = observations.where(has_keys())
+    rows = keyed.select("obs_id", *KEYS, *MEASURES, month, is_new.alias("is_new"))
     with materialized(months_near_new(rows)) as months:
         # The span of the months lets the scan skip files that the join would only read and drop.
         span = months.selectExpr("min(month)", "last_day(max(month))").first()
-        nearby = rows.where(F.col("obs_date").between(*span)).join(months, ["stn", "month"], "left_semi")
+        in_span = rows.where(F.col("obs_date").between(*span))
+        nearby = in_span.join(months, ["stn", "month"], "left_semi")
         affected = (
             pair_with_previous(nearby, also_lag=["is_new"])
             .where("is_new OR lag_is_new")
@@ -76,9 +79,12 @@ def months_near_new(rows: DataFrame) -> DataFrame:
 
 def _compare(stored: DataFrame, affected: DataFrame) -> DataFrame:
     # Narrowed by a semi-join first, so that a small refresh does not shuffle the stored table.
-    old = stored.join(affected, "obs_id", "left_semi").select("obs_id", F.struct(*_VALUES).alias("old"))
+    narrowed = stored.join(affected, "obs_id", "left_semi")
+    old = narrowed.select("obs_id", F.struct(*_VALUES).alias("old"))
     new = affected.select("obs_id", F.when(F.col("is_pair"), F.struct(*_VALUES)).alias("new"))
-    change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    change_type = (
+        F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    )
     return (
         new.join(old, "obs_id", "left")
         .where("new IS DISTINCT FROM old")
@@ -93,6 +99,7 @@ def _exchange(
     """Remove the pairs with an outdated `obs_id` and add the current ones, in one commit."""
 
     def resolve(stored: DataFrame) -> DataFrame:
-        return stored.join(outdated, "obs_id", "left_anti").unionByName(current.select(stored.columns))
+        kept = stored.join(outdated, "obs_id", "left_anti")
+        return kept.unionByName(current.select(stored.columns))
 
     table.merge(outdated, ["obs_id"], resolve, batch_id)

@@ -57,7 +57,8 @@ class ResumableSearch:
 
     def scores(self) -> DataFrame:
         """The recorded candidates with the attempt that scored them, ranked by accuracy."""
-        rows = sorted(self._recorded_rows(), key=lambda r: (-(r["accuracy"] or 0), r["candidate_id"]))
+        rows = self._recorded_rows()
+        rows.sort(key=lambda row: (-(row["accuracy"] or 0), row["candidate_id"]))
         return small_table(
             self._spark,
             (row | {"rank": rank} for rank, row in enumerate(rows, start=1)),

@@ -1,7 +1,7 @@
 """Jobs that split, label and summarise the forecast table ahead of training."""
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.labels import wet_label
@@ -16,8 +16,9 @@ from panelcast.runtime import materialize
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast table divided at random into 70% train and 30% test."""
-    tagged = splitting.with_random_split(feed_table(spark, data_dir))
-    return tagged.select("obs_id", "stn", "obs_date", "rh", "split")
+    rows = feed_table(spark, data_dir).select("obs_id", "stn", "obs_date", "rh")
+    train, test = splitting.train_test_split(rows)
+    return train.unionByName(test)
 
 
 def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,5 +86,5 @@ def _terciles(rows: DataFrame, features: list[str] | None = None) -> Preparation
     return Preparation.fit(rows, WET_DRY if rows.isEmpty() else TERCILES, features)
 
 
-def _cuts(fitted: Preparation):
+def _cuts(fitted: Preparation) -> Column:
     return F.lit(list(fitted.cuts)).alias("cuts")

@@ -3,7 +3,6 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast.plans import analyses
 from panelcast.plans.analyses import Analysis, Report, analyse_files
@@ -40,10 +39,9 @@ def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_all_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five analyses on one read and one split, with their final models compared on test."""
     reports = analyse_files(spark, export_folder(spark, data_dir), analyses.ALL_ANALYSES)
-    return (
-        _all_metrics(reports)
-        .where("split = 'test'")
-        .selectExpr("analysis", "num_classes", "table_rows", "n_rows AS test_rows", "cuts", *_QUALITY)
+    on_test = _all_metrics(reports).where("split = 'test'")
+    return on_test.selectExpr(
+        "analysis", "num_classes", "table_rows", "n_rows AS test_rows", "cuts", *_QUALITY
     )
 
 
@@ -51,9 +49,8 @@ def wet_dry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree, forest and boosting on the fixed wet/dry label, compared on one split."""
     reports = analyse_files(spark, export_folder(spark, data_dir), analyses.WET_DRY_ANALYSES)
     wet_rows = sum(confusion.class_sizes[1] for confusion in reports[0].confusions.values())
-    return _all_metrics(reports).selectExpr(
-        "analysis AS model", "split", "table_rows", f"{wet_rows}L AS table_wet_rows", "n_rows", *_QUALITY
-    )
+    sizes = ("table_rows", f"{wet_rows}L AS table_wet_rows", "n_rows")
+    return _all_metrics(reports).selectExpr("analysis AS model", "split", *sizes, *_QUALITY)
 
 
 def _model_report(spark: SparkSession, data_dir: str, analysis: Analysis) -> DataFrame:

@@ -1,7 +1,7 @@
 WITH per_tree AS (
     SELECT model_id, feature_no,
-           sum(gain * n_rows) / nullif(sum(sum(gain * n_rows)) OVER (PARTITION BY model_id, tree_no), 0)
-           AS score
+           sum(gain * n_rows)
+           / nullif(sum(sum(gain * n_rows)) OVER (PARTITION BY model_id, tree_no), 0) AS score
     FROM tree_nodes
     WHERE left_no >= 0
     GROUP BY model_id, tree_no, feature_no
@@ -14,5 +14,6 @@ WITH per_tree AS (
     GROUP BY model_id, feature
 )
 SELECT *,
-       (row_number() OVER (PARTITION BY model_id ORDER BY importance DESC, feature))::INTEGER AS rank
+       (row_number() OVER (PARTITION BY model_id ORDER BY importance DESC, feature))::INTEGER
+       AS rank
 FROM per_model

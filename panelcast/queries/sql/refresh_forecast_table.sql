@@ -6,7 +6,8 @@ WITH first_load AS (
     SELECT * FROM {forecast_table}
 )
 SELECT obs_id,
-       CASE WHEN obs_id IN (SELECT obs_id FROM before) THEN 'update' ELSE 'insert' END AS change_type,
+       CASE WHEN obs_id IN (SELECT obs_id FROM before) THEN 'update' ELSE 'insert' END
+       AS change_type,
        * EXCLUDE (obs_id)
 FROM (SELECT * FROM after EXCEPT SELECT * FROM before)
 UNION ALL

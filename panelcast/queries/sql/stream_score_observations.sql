@@ -1,5 +1,6 @@
 WITH model_input AS MATERIALIZED (
-    SELECT obs_id, stn, obs_date, [ddvec, fhvec, fg, tg, sq, sp, q, pg, ng, ug, ev24, rh] AS features
+    SELECT obs_id, stn, obs_date,
+           [ddvec, fhvec, fg, tg, sq, sp, q, pg, ng, ug, ev24, rh] AS features
     FROM {keyed_observations}
     WHERE COLUMNS(*) IS NOT NULL
 )

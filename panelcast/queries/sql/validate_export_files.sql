@@ -7,7 +7,9 @@ WITH keys AS (
                 WHEN len(f) <> 41 THEN 'wrong_width'
                 WHEN bad_key THEN 'bad_key'
                 WHEN NOT list_bool_and([
-                    regexp_full_match(text, ' *([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)? *')
+                    regexp_full_match(
+                        text, ' *([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)? *'
+                    )
                     FOR text IN [ddvec, fhvec, fg, tg, sq, sp, q, pg, ng, ug, ev24, rh]
                 ]) THEN 'bad_measure'
                 ELSE 'good' END AS kind

@@ -12,7 +12,8 @@ from panelcast.streaming.replay import Replay
 
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table that arriving text files are appended to; bad keys go to a quarantine."""
-    replay = Replay(read_table(spark, data_dir, "export_lines"), "received_at", text_column="line_text")
+    lines = read_table(spark, data_dir, "export_lines")
+    replay = Replay(lines, "received_at", text_column="line_text")
     replay.run(
         ingest.append_daily_rows(spark, replay.inbox, f"{replay.folder}/daily"),
         ingest.quarantine_bad_keys(spark, replay.inbox, f"{replay.folder}/quarantine"),

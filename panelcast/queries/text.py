@@ -51,7 +51,7 @@ def load_station_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_export_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest version of each station day, after later deliveries are merged into a first load."""
+    """The newest version of each station day, after merging later deliveries into a first load."""
     lines = read_table(spark, data_dir, "export_lines")
     table = StoredTable(spark, new_folder(spark, "daily-table"), BY_YEAR)
     exports.merge_delivery(table, lines.where(~after_first_load()))

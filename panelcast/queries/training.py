@@ -48,7 +48,7 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leaf, class probabilities and class of every train and test row, from a tree fitted on train."""
+    """Leaf, probabilities and class of every train and test row, from a tree fitted on train."""
     scored = _predictions(spark, data_dir, TREE, TERCILES)
     return scored.select(*_ROW, "leaf_no", "probability", "prediction")
 
@@ -69,10 +69,10 @@ def train_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text files scored by a wet/dry forest that was trained on the feed, saved and loaded."""
     folder = new_folder(spark, "wet-dry-forest")
     Forecaster.fit(stored_feed_table(spark, data_dir), FOREST, WET_DRY).save(f"{folder}/model")
-    scored = score_files(spark, f"{folder}/model", export_folder(spark, data_dir), f"{folder}/scored")
-    return scored.selectExpr(
-        "stn", "obs_date", "lag_obs_date", "rh", "label", "probability[1] AS wet_probability", "prediction"
-    )
+    files = export_folder(spark, data_dir)
+    scored = score_files(spark, f"{folder}/model", files, f"{folder}/scored")
+    pair = ("stn", "obs_date", "lag_obs_date", "rh", "label")
+    return scored.selectExpr(*pair, "probability[1] AS wet_probability", "prediction")
 
 
 def tuning_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def tuned_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tuned_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features as ranked by the forest search's refitted winner, with its settings and score."""
+    """The features ranked by the forest search's refitted winner, with its settings and score."""
     table = stored_feed_table(spark, data_dir)
     search, winner = _tuned(table, FOREST_GRID)
     described = {

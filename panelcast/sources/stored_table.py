@@ -72,7 +72,8 @@ class StoredTable:
         """The partitions that the rows fall in; None, meaning everything, without partitioning."""
         if self.partitioning is None:
             return None
-        return {row[0] for row in rows.selectExpr(self.partitioning.expression).distinct().collect()}
+        values = rows.selectExpr(self.partitioning.expression).distinct()
+        return {row[0] for row in values.collect()}
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         if not self.has_batch(batch_id):
@@ -102,8 +103,8 @@ class StoredTable:
     ) -> None:
         """Rewrite only the files that hold one of the incoming keys.
 
-        `resolve` gets the rows of those files and returns what takes their place, new rows included.
-        A key must always fall in the same partition. `incoming` is read several times.
+        `resolve` gets the rows of those files and returns what takes their place, new rows
+        included. A key must always fall in the same partition. `incoming` is read several times.
         """
         if self.has_batch(batch_id):
             return

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables, metrics and forecasts current.
 
-Each job returns a `DataStreamWriter`; the caller adds a checkpoint location and a trigger and starts
-it. No job uses a watermark, because rows arrive up to years late and must still count. After a stop
-or a failure, a job restarted from its checkpoint loses and doubles nothing.
+Each job returns a `DataStreamWriter`; the caller adds a checkpoint location and a trigger and
+starts it. No job uses a watermark, because rows arrive up to years late and must still count. After
+a stop or a failure, a job restarted from its checkpoint loses and doubles nothing.
 """

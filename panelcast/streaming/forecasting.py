@@ -38,9 +38,9 @@ def append_retrained_forecasts(
 ) -> DataStreamWriter:
     """Append a wet/dry forecast per complete observation, from the model of its year of arrival.
 
-    A year's model is trained when its first row arrives, on everything received in earlier years, so
-    batches must come in order of `received_at`. The history and the models are kept under `folder`.
-    Without training rows the prediction is null.
+    A year's model is trained when its first row arrives, on everything received in earlier years,
+    so batches must come in order of `received_at`. The history and the models are kept under
+    `folder`. Without training rows the prediction is null.
     """
     history = StoredTable(table.spark, f"{folder}/history", BY_ARRIVAL_YEAR)
     models = YearlyModels(history, f"{folder}/models", settings)
@@ -50,9 +50,11 @@ def append_retrained_forecasts(
             return
         history.append(batch, batch_id)
         years = sorted(history.partitions_of(batch))
-        in_use = in_parallel(table.spark, models.for_year, years) or [YearModel(0, 0, None)]
+        # A batch without rows is committed too, and takes its columns from an untrained model.
+        in_use = in_parallel(table.spark, models.for_year, years) or [YearModel(year=0)]
         complete = as_next_day_features(batch.where(all_present(MEASURES)))
-        table.append(reduce(DataFrame.union, (model.forecast(complete) for model in in_use)), batch_id)
+        forecasts = reduce(DataFrame.union, (model.forecast(complete) for model in in_use))
+        table.append(forecasts, batch_id)
 
     rows = usable_observations(observations).selectExpr(
         "obs_id", *KEYS, *MEASURES, "year(received_at) AS model_year"
@@ -62,9 +64,11 @@ def append_retrained_forecasts(
 
 @dataclass(frozen=True)
 class YearModel:
+    """The model of one year of arrival. There is no forecaster if there was nothing to train on."""
+
     year: int
-    train_rows: int
-    forecaster: Forecaster | None
+    train_rows: int = 0
+    forecaster: Forecaster | None = None
 
     def forecast(self, rows: DataFrame) -> DataFrame:
         """Forecasts for those of the rows that arrived in this model's year."""
@@ -74,7 +78,9 @@ class YearModel:
         else:
             scored = self.forecaster.classify(own)
         train_rows = F.lit(self.train_rows).cast("bigint").alias("train_rows")
-        return scored.select("obs_id", "stn", "forecast_date", "model_year", train_rows, "prediction")
+        return scored.select(
+            "obs_id", "stn", "forecast_date", "model_year", train_rows, "prediction"
+        )
 
 
 class YearlyModels:
@@ -97,7 +103,7 @@ class YearlyModels:
         with materialized(forecast_table(earlier)) as train:
             train_rows = train.count()
             forecaster = Forecaster.fit(train, self._settings, WET_DRY) if train_rows else None
-        # Saved under a new name and recorded afterwards, so a stopped save leaves nothing in the way.
+        # Saved under a new name and recorded afterwards, so a stopped save is never in the way.
         name = f"{year}-{uuid.uuid4().hex}" if forecaster else None
         if forecaster:
             forecaster.save(f"{self._folder}/{name}")
@@ -106,6 +112,7 @@ class YearlyModels:
 
     def _load(self, year: int, record: str) -> YearModel:
         saved = json.loads(self._files.read_text(record))
-        name = saved["model"]
-        forecaster = Forecaster.load(self._history.spark, f"{self._folder}/{name}") if name else None
+        if saved["model"] is None:
+            return YearModel(year)
+        forecaster = Forecaster.load(self._history.spark, f"{self._folder}/{saved['model']}")
         return YearModel(year, saved["train_rows"], forecaster)

@@ -1,25 +1,30 @@
-"""Watching a folder for station text files."""
+"""Watching a folder for arriving files."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from panelcast.functions.parsing import DATE_FORMAT
 from panelcast.operators.cleaning import daily_table, has_keys
 from panelcast.sources.station_text import CSV_OPTIONS, RAW_SCHEMA, bad_key_lines
 
 
+def inbox_reader(spark: SparkSession) -> DataStreamReader:
+    """Reads every file under a folder. By default Spark skips files dated over a week back."""
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
 def append_daily_rows(
     spark: SparkSession, inbox: str, table_path: str, date_format: str = DATE_FORMAT
 ) -> DataStreamWriter:
-    """Append the typed rows that have both keys to a Parquet table, each file exactly once."""
-    raw = spark.readStream.schema(RAW_SCHEMA).options(**CSV_OPTIONS)
-    rows = daily_table(raw.csv(inbox, recursiveFileLookup=True), date_format=date_format)
-    return rows.where(has_keys()).writeStream.format("parquet").option("path", table_path)
+    """Append the typed rows of station text files that have both keys to a Parquet table."""
+    raw = inbox_reader(spark).schema(RAW_SCHEMA).options(**CSV_OPTIONS).csv(inbox)
+    rows = daily_table(raw, date_format=date_format).where(has_keys())
+    return rows.writeStream.format("parquet").option("path", table_path)
 
 
 def quarantine_bad_keys(
     spark: SparkSession, inbox: str, quarantine_path: str, date_format: str = DATE_FORMAT
 ) -> DataStreamWriter:
     """Append the lines that `append_daily_rows` leaves out, as they were written, to a table."""
-    rejected = bad_key_lines(spark.readStream.text(inbox, recursiveFileLookup=True), date_format)
+    rejected = bad_key_lines(inbox_reader(spark).text(inbox), date_format)
     return rejected.writeStream.format("parquet").option("path", quarantine_path)

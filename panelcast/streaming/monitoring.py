@@ -55,9 +55,9 @@ def keep_monthly_metrics(
 ) -> DataStreamWriter:
     """Keep each model's metrics per month in `table`, and the counts behind them in `cells`.
 
-    Rows with the same `forecast_id` count once. A copy may come at any later time, so every id stays
-    in the state. For a large log, set `spark.sql.streaming.stateStore.providerClass` to the RocksDB
-    provider, which keeps the state on disk.
+    Rows with the same `forecast_id` count once. A copy may come at any later time, so every id
+    stays in the state. For a large log, set `spark.sql.streaming.stateStore.providerClass` to the
+    RocksDB provider, which keeps the state on disk.
     """
     group = ["model_name", "month_start"]
     cell = [*group, "label", "prediction"]

@@ -1,4 +1,4 @@
-"""Backfilling: feeding a stored table to a streaming job in the order in which its rows arrived."""
+"""Backfilling: feeding a stored table to streaming jobs in the order in which its rows arrived."""
 
 from collections.abc import Iterable
 
@@ -10,6 +10,7 @@ from panelcast.files import Files
 from panelcast.functions.labels import class_of
 from panelcast.operators.quantiles import even_shares, sketched_quantiles
 from panelcast.runtime import new_folder
+from panelcast.streaming.ingest import inbox_reader
 
 
 def catch_up(writers: Iterable[DataStreamWriter], checkpoints: str) -> None:
@@ -17,8 +18,8 @@ def catch_up(writers: Iterable[DataStreamWriter], checkpoints: str) -> None:
     queries = []
     try:
         for number, writer in enumerate(writers):
-            writer = writer.option("checkpointLocation", f"{checkpoints}/{number}")
-            queries.append(writer.trigger(availableNow=True).start())
+            resuming = writer.option("checkpointLocation", f"{checkpoints}/{number}")
+            queries.append(resuming.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:
@@ -27,7 +28,7 @@ def catch_up(writers: Iterable[DataStreamWriter], checkpoints: str) -> None:
 
 
 class Replay:
-    """A table cut by arrival time into deliveries of about equal size, to be put in `inbox` in turn.
+    """A table cut by `arrival` time into deliveries of about equal size, to enter `inbox` in turn.
 
     With `text_column`, the deliveries are text files of that column; otherwise they are Parquet.
     """
@@ -42,26 +43,24 @@ class Replay:
         self._waiting = f"{self.folder}/waiting"
         self._files.make_folder(self.inbox)
 
-        timed = rows.withColumn("_second", F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970', {arrival})"))
+        second = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01'"), F.col(arrival))
+        timed = rows.withColumn("_second", second)
         cuts = sketched_quantiles(timed, "_second", even_shares(n_deliveries))
-        numbered = timed.select(
-            *([text_column] if text_column else rows.columns),
-            F.format_string("%06d", class_of("_second", cuts).cast("int")).alias("delivery"),
-        )
-        kind = "text" if text_column else "parquet"
-        numbered.write.save(self._waiting, kind, partitionBy="delivery")
-        if not cuts:
+        delivery = class_of("_second", cuts).cast("int").alias("delivery")
+        columns, kind = ([text_column], "text") if text_column else (rows.columns, "parquet")
+        if cuts:
+            timed.select(*columns, delivery).write.save(self._waiting, kind, partitionBy="delivery")
+        else:
             # Even an empty table makes one delivery, so that the jobs create their empty outputs.
-            numbered.drop("delivery").write.save(f"{self._waiting}/delivery=empty", kind)
+            rows.select(*columns).write.save(f"{self._waiting}/delivery=0", kind)
 
     def stream(self) -> DataFrame:
         """The Parquet deliveries in the inbox, as a stream."""
-        reader = self._rows.sparkSession.readStream.schema(self._rows.schema)
-        return reader.parquet(self.inbox, recursiveFileLookup=True)
+        return inbox_reader(self._rows.sparkSession).schema(self._rows.schema).parquet(self.inbox)
 
     def run(self, *writers: DataStreamWriter) -> None:
-        """Make each delivery one batch. The jobs stop after it and restart for the next."""
-        for delivery in self._files.names(self._waiting):
-            arrived = f"{self.inbox}/{delivery.replace('=', '-')}"
-            self._files.move(f"{self._waiting}/{delivery}", arrived)
+        """Make each waiting delivery one batch. The jobs stop after it and restart for the next."""
+        waiting = (int(name.partition("=")[2]) for name in self._files.names(self._waiting))
+        for number in sorted(waiting):
+            self._files.move(f"{self._waiting}/delivery={number}", f"{self.inbox}/{number}")
             catch_up(writers, f"{self.folder}/checkpoints")

@@ -62,7 +62,7 @@ def _close(left, right):
 def assert_same_rows(actual, expected):
     """Equal rows, given as dicts, in any order; doubles may differ by rounding alone."""
     assert len(actual) == len(expected)
-    sides = [sorted((list(row.values()) for row in rows), key=_sort_key) for rows in (actual, expected)]
+    sides = [sorted(([*r.values()] for r in rows), key=_sort_key) for rows in (actual, expected)]
     assert [pair for pair in zip(*sides) if not _close(*pair)][:3] == []
 
 

@@ -8,6 +8,8 @@ from tests import made_up
 
 pytest.register_assert_rewrite("tests.checks")
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +17,10 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Test jobs are too short to gain from the optimizing compiler or from call-site tracking.
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -33,7 +39,7 @@ def data_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    """Small made-up tables full of nulls, repeats, ties and bad text, with one very busy station."""
+    """Small made-up tables full of nulls, repeats, ties and bad text, with one busy station."""
     return made_up.write_tables(tmp_path_factory.mktemp("awkward"), made_up.awkward_tables())
 
 

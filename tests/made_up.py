@@ -95,7 +95,8 @@ def _feed(rng):
             measures["rh"] = max(0.0, 14 - pressure + rng.choice([-2, 0, 0.05, 0.1, 3]))
             pressure = measures["pg"]
             if rng.random() < 0.08:
-                measures[rng.choice([*MEASURES, "rh", "rh"])] = rng.choice([None, nan, -1.0, -9999.0])
+                spoilt = rng.choice([None, nan, -1.0, -9999.0])
+                measures[rng.choice([*MEASURES, "rh", "rh"])] = spoilt
             delay = rng.choice([1] * 9 + [500])
             arrival = datetime.combine(day((day_no or 0) + delay), datetime.min.time())
             rows.append(observation(next(ids), stn, day_no, arrival, **measures))
@@ -123,13 +124,15 @@ def _lines(rng, feed):
     texts += [text_line(stn, 20220109) for stn in ("0260", "+260", "S260", "260.0", 2**63, '"260')]
     dates = (20220230, "2022-01-11", 2022011, "+202201011", "00000101", " 20220111 ", 15821010)
     texts += [text_line(260, obs_date) for obs_date in dates]
-    numbers = ("+14", "1e2", ".5", "5.", "12mm", "12d", "0x1p3", "−12", "1 2", "Infinity", "~" * 5000)
+    numbers = (*"+14 1e2 .5 5. 12mm 12d 0x1p3 −12".split(), "1 2", "Infinity", "~" * 5000)
     texts += [text_line(280, 20220101 + at, tg=text) for at, text in enumerate(numbers)]
     rng.shuffle(texts)
 
     names = ["a.txt", "A.txt", "a (copy) [2].txt"]
     times = [datetime(2023, 6, 1), datetime(2024, 1, 1), datetime(2024, 6, 1)]
-    lines = [export_line(at, text, rng.choice(names), rng.choice(times)) for at, text in enumerate(texts)]
+    lines = [
+        export_line(at, text, rng.choice(names), rng.choice(times)) for at, text in enumerate(texts)
+    ]
     return [*lines, export_line(-1, "# nothing but a comment", "notes.txt")]
 
 
@@ -163,7 +166,9 @@ def _models(rng):
     models, nodes = [], []
     for model_id, (kind, cuts, depths) in enumerate(shapes, start=2**33):
         weights = [0.1 if kind == "boosted" and tree_no else 1.0 for tree_no in range(len(depths))]
-        models.append(dict(model_id=model_id, model_name=kind, kind=kind, cuts=cuts, tree_weights=weights))
+        models.append(
+            dict(model_id=model_id, model_name=kind, kind=kind, cuts=cuts, tree_weights=weights)
+        )
         n_classes = 0 if kind == "boosted" else len(cuts) + 1
         for tree_no, depth in enumerate(depths):
             tree = {"model_id": model_id, "tree_no": tree_no}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelcast.models import explain, scoring
 from panelcast.models.forecaster import Forecaster
+from panelcast.models.registry import ModelRegistry
 from panelcast.models.settings import BOOSTED, FOREST, HALVES, TERCILES, TREE, WET_DRY
 from panelcast.queries.inputs import stored_feed_table
 from tests.checks import assert_same_rows, records
@@ -50,13 +51,18 @@ def test_a_lone_leaf_has_no_importances_and_an_empty_rule(obvious):
 )
 def test_parameters_are_reported_with_their_defaults(obvious, settings, expected):
     reported = dict(Forecaster.fit(obvious, settings, WET_DRY).parameter_table().collect())
-    assert (expected | {"maxDepth": "5", "maxBins": "32", "maxMemoryInMB": "256"}).items() <= reported.items()
+    defaults = {"maxDepth": "5", "maxBins": "32", "maxMemoryInMB": "256"}
+    assert (expected | defaults).items() <= reported.items()
 
 
 @pytest.mark.parametrize("settings", SMALL_MODELS, ids=lambda settings: settings.kind)
 def test_saved_and_registered_models_predict_like_the_fitted_one(spark, table, tmp_path, settings):
     model = Forecaster.fit(table, settings, HALVES)
-    registry = model.save(str(tmp_path / "model"))
+    saved = model.save(str(tmp_path / "model"), model_id=7)
+    saved.publish(str(tmp_path), "spring")
+    with pytest.raises(ValueError, match="already in use"):
+        saved.publish(str(tmp_path), "summer")
+    registry = ModelRegistry.read(spark, str(tmp_path))
     columns = ["obs_id", "label", "probability", "prediction"]
     expected = records(model.predict(table).select(columns))
 

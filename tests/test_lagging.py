@@ -46,8 +46,9 @@ def test_every_row_has_one_outcome(spark):
 
 def test_other_tables_can_name_their_own_column_roles(spark):
     panel = Panel("shop", "week", "entry", ("visits", "sales"), target="sales")
-    rows = [{"shop": "a", "week": n, "entry": n, "visits": n * 2.0, "sales": n - 1.0} for n in range(3)]
-    table = small_table(spark, rows, "shop string, week int, entry int, visits double, sales double")
+    rows = [dict(shop="a", week=n, entry=n, visits=n * 2.0, sales=n - 1.0) for n in range(3)]
+    schema = "shop string, week int, entry int, visits double, sales double"
+    table = small_table(spark, rows, schema)
     assert lagging.forecast_table(table, panel).collect() == [(2, 2, "a", 1, 2.0, 0.0, 1.0)]
 
 

@@ -29,10 +29,10 @@ ROWS = st.lists(st.tuples(GROUPS, TIMES, st.integers(0, 9)), min_size=12, max_si
 @given(values=ROWS, copies=st.sampled_from([1, 7, 30]), limit=st.sampled_from([1, 10, 100]))
 def test_slicing_is_exact_for_any_rows_and_limit(spark, tiny_groups, values, copies, limit):
     spark.conf.set(LARGE_GROUP_SETTING, str(limit))
-    rows = [{"id": at, "key": k, "time": t, "value": v} for at, (k, t, v) in enumerate(values * copies)]
+    rows = [dict(id=at, key=k, time=t, value=v) for at, (k, t, v) in enumerate(values * copies)]
     table = small_table(spark, rows, "id int, key string, time double, value bigint")
 
-    rows.sort(key=lambda row: (row["key"] or "", row["time"] is not None, row["time"] or 0, row["id"]))
+    rows.sort(key=lambda r: (r["key"] or "", r["time"] is not None, r["time"] or 0, r["id"]))
     previous, totals = {}, []
     for _, group in groupby(rows, lambda row: row["key"]):
         ids, amounts = zip(*((row["id"], row["value"]) for row in group))

@@ -24,7 +24,7 @@ def parsed(spark, parser, cases):
 
 def test_only_plain_decimal_numbers_are_read(spark):
     cases = {"   12 ": 12, "+14": 14, "-.5": -0.5, "5.": 5, "1e2": 100, "1E-2": 0.01}
-    junk = ["", "  ", "NaN", "inf", "12mm", "12d", "0x1p3", "−12", "1 2", "3..5", ".", "1e", "\t1", "١"]
+    junk = ["", "  ", "1 2", "\t1", *"NaN inf 12mm 12d 0x1p3 −12 3..5 . 1e ١".split()]
     cases |= dict.fromkeys([*junk, "1" * 20_000 + "x", None])
     assert parsed(spark, parse_decimal, cases) == cases
 
@@ -37,7 +37,7 @@ def test_stations_are_64_bit_integers(spark):
 
 def test_dates_must_be_real_and_of_eight_digits(spark):
     cases = {" 20200229 ": date(2020, 2, 29), "99991231": date(9999, 12, 31)}
-    junk = ["20210229", "2021-02-01", "2021021", "202102011", "+202102011", "+20210201", "+020210201"]
+    junk = "20210229 2021-02-01 2021021 202102011 +202102011 +20210201 +020210201".split()
     cases |= dict.fromkeys([*junk, "-20210201", "00000101", "Date"])
     assert parsed(spark, parse_date, cases) == cases
 

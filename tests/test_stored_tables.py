@@ -92,7 +92,8 @@ def test_deliveries_merge_in_any_order_twice_and_after_a_stop(
 def test_a_load_replaces_its_own_years_and_bad_lines(spark, tmp_path):
     def load(name, *lines):
         (tmp_path / name).write_text("\n".join(lines))
-        archive = exports.load_archive(spark, f"{tmp_path}/{name}", f"{tmp_path}/a", f"{tmp_path}/q")
+        folders = f"{tmp_path}/a", f"{tmp_path}/q"
+        archive = exports.load_archive(spark, f"{tmp_path}/{name}", *folders)
         rejected = StoredTable(spark, f"{tmp_path}/q", exports.BY_LOAD).read()
         return sorted(archive.read().select("obs_year", "rh").collect()), rejected.count()
 
@@ -108,7 +109,8 @@ def test_validation_quarantines_each_faulty_line_with_its_reason(spark, tmp_path
     counts = exports.validate_files(lines, f"{tmp_path}/bad").collect()
     assert counts == [("daily.txt", 6, 1, 1, 1, 1, 1, 1, 2)]
     assert sorted(spark.read.parquet(f"{tmp_path}/bad").collect()) == [
-        ("daily.txt", number, reason, texts[number]) for number, reason in enumerate(exports.FAULTS, 2)
+        ("daily.txt", number, reason, texts[number])
+        for number, reason in enumerate(exports.FAULTS, start=2)
     ]
 
 
@@ -131,4 +133,5 @@ def test_a_new_row_affects_itself_and_its_successor_across_any_gap(spark):
     days = {1: (260, 1), 2: (260, 100), 3: (260, 400), 4: (260, 800), 5: (260, 900), 6: (270, 400)}
     rows = frame(spark, "daily_obs", [observation(obs_id, *key) for obs_id, key in days.items()])
     with affected_pairs(rows, F.col("obs_id") == 3) as affected:
-        assert dict(affected.select("obs_id", "lag_obs_date").collect()) == {3: day(100), 4: day(400)}
+        previous_days = dict(affected.select("obs_id", "lag_obs_date").collect())
+    assert previous_days == {3: day(100), 4: day(400)}

@@ -120,7 +120,8 @@ def test_each_year_is_forecast_by_a_model_of_what_arrived_before_it(spark, any_d
     rows["complete"] = rows[list(MEASURES)].notna().all(axis=1)
 
     complete = rows[rows.complete]
-    assert sorted(zip(result.obs_id, result.model_year)) == sorted(zip(complete.obs_id, complete.year))
+    expected = sorted(zip(complete.obs_id, complete.year))
+    assert sorted(zip(result.obs_id, result.model_year)) == expected
     for year, issued in result.groupby("model_year"):
         train_rows = len(followed_by_complete_row(rows[rows.year < year]))
         assert set(issued.train_rows) == {train_rows}
