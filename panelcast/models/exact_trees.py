@@ -16,8 +16,9 @@ from panelcast.functions.labels import class_of, wet_label
 from panelcast.models.explain import commonest_class, feature_name
 from panelcast.models.preparation import feature_columns
 from panelcast.models.settings import TREE, ModelSettings
-from panelcast.operators.ordered import large_groups, with_count_below, with_running_totals
+from panelcast.operators.ordered import with_count_below, with_running_totals
 from panelcast.operators.quantiles import exact_classes
+from panelcast.operators.skew import join_lookup, large_groups
 from panelcast.runtime import materialize, materialized, small_table
 from panelcast.schema import TARGET
 
@@ -56,16 +57,17 @@ def grow_trees(
     with materialized(at_root) as rows:
         roots = materialize(rows.groupBy(*node).agg(counts.alias("class_counts")))
         levels, large = [], []
-        for depth in range(settings.max_depth):
+        for _ in range(settings.max_depth):
+            if levels:
+                rows = _descend(rows, levels[-1], node, features)
             values = _value_counts(rows, node, features, n_labels, borders, settings.max_bins)
-            # A child has no more distinct values than its parent, so the check can stop for good.
-            if depth == 0 or large:
+            if levels and not large:
+                # No parent had many distinct values, so no child has, and the check is left out.
+                levels.append(choose_splits(values, large))
+            else:
                 with materialized(values) as stored:
                     large = large_groups(stored, [*node, "feature_no"])
                     levels.append(choose_splits(stored, large))
-            else:
-                levels.append(choose_splits(values, large))
-            rows = _descend(rows, levels[-1], node, features)
     return _list_nodes(roots, reduce(DataFrame.unionByName, levels), by, features)
 
 
@@ -114,7 +116,7 @@ def _value_counts(
     spread = F.posexplode(F.array(*features)).alias("feature_no", "threshold")
     values = rows.select(*node, "label", spread)
     if borders is not None:
-        values = values.join(borders, borders.drop("borders").columns)
+        values = join_lookup(values, borders, borders.drop("borders").columns)
         values = with_count_below(values, "threshold", F.col("borders"), max_bins - 1, "bin")
         values = values.withColumn("threshold", F.get("borders", "bin"))
     return values.groupBy(*node, "feature_no", "threshold").agg(
@@ -181,7 +183,7 @@ def _descend(
     cases = " ".join(f"WHEN {number} THEN `{name}`" for number, name in enumerate(features))
     child = F.expr(f"2 * node_no + int(CASE feature_no {cases} END > threshold)")
     tests = splits.select(*node, "feature_no", "threshold")
-    return rows.join(tests, list(node)).withColumn("node_no", child).select(*rows.columns)
+    return join_lookup(rows, tests, node).withColumn("node_no", child).select(*rows.columns)
 
 
 def _list_nodes(

@@ -1,9 +1,9 @@
 """Tree models kept as two plain tables, and the way to run all of them over a large table.
 
-`models` has one row per model: `model_id`, `kind`, the class `cuts` and one weight per tree in
-`tree_weights`. `nodes` has one row per `model_id`, `tree_no` and `node_no`, where node 0 is a root:
-`left_no`, `right_no` and `feature_no` (all -1 on a leaf), `threshold`, `gain`, `n_rows`, and either
-`class_counts` or, in a boosted model, `leaf_value`.
+`tree_models` has one row per model: `model_id`, `kind`, the class `cuts` and one weight per tree in
+`tree_weights`. `tree_nodes` has one row per `model_id`, `tree_no` and `node_no`, where node 0 is a
+root: `left_no`, `right_no` and `feature_no` (all -1 on a leaf), `threshold`, `gain`, `n_rows`, and
+either `class_counts` or, in a boosted model, `leaf_value`.
 
 Rows are sent through the trees with NumPy on Arrow batches. Written as nested SQL conditions, a few
 thousand nodes already exceed the JVM's method size and take seconds to plan.
@@ -11,11 +11,13 @@ thousand nodes already exceed the JVM's method size and take seconds to plan.
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from math import ceil
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,9 +104,8 @@ class ModelRegistry:
                     result = pa.record_batch(dict(kernel(model, batch, matrix)))
                     yield result.add_column(0, "model_id", pa.repeat(model.model_id, len(result)))
 
-        nodes = self.nodes.limit(self.max_broadcast_nodes + 1).toArrow()
-        if len(nodes) <= self.max_broadcast_nodes:
-            shared = rows.sparkSession.sparkContext.broadcast(nodes)
+        shared = self._broadcast
+        if shared is not None:
             return rows.select(*needed).mapInArrow(lambda part: run(shared.value, part), schema)
 
         def run_block(block: pa.Table, model: pa.Table) -> pa.Table:
@@ -113,7 +114,16 @@ class ModelRegistry:
 
         return self._blocks_with_models(rows, needed).applyInArrow(run_block, schema)
 
+    @cached_property
+    def _broadcast(self) -> Broadcast | None:
+        """The nodes as a broadcast, or None if there are too many."""
+        nodes = self.nodes.limit(self.max_broadcast_nodes + 1).toArrow()
+        if len(nodes) > self.max_broadcast_nodes:
+            return None
+        return self.nodes.sparkSession.sparkContext.broadcast(nodes)
+
     def _blocks_with_models(self, rows: DataFrame, needed: Sequence[str]):
+        """Groups that each hold one model's nodes and one block of rows."""
         n_blocks = max(ceil(rows.count() / ROWS_PER_BLOCK), 1)
         block = F.pmod(F.hash(*rows.columns), F.lit(n_blocks)).alias("block")
         model_ids = self.model_ids().agg(F.collect_list("model_id")).scalar().alias("model_ids")

@@ -17,8 +17,8 @@ from panelcast.models.exact_trees import GAIN_TOLERANCE, grow_trees
 from panelcast.models.preparation import feature_columns
 from panelcast.models.settings import TREE, ModelSettings
 from panelcast.models.trees import feature_matrix
-from panelcast.operators.ordered import large_group_rows
 from panelcast.operators.quantiles import even_shares, sketch
+from panelcast.operators.skew import join_lookup, large_group_rows
 from panelcast.runtime import materialize
 
 _NODE_COLUMNS = (
@@ -49,9 +49,10 @@ def station_trees(table: DataFrame, settings: ModelSettings = TREE) -> DataFrame
     if large.isEmpty():
         nodes = _grow_in_tasks(rows, features, settings)
     else:
-        ordinary = _grow_in_tasks(rows.join(large, "stn", "left_anti"), features, settings)
-        spread = _grow_by_levels(rows.join(large, "stn", "left_semi"), features, settings)
-        nodes = ordinary.unionByName(spread)
+        of_ordinary = join_lookup(rows, large, ["stn"], "left_anti")
+        of_large = join_lookup(rows, large, ["stn"], "left_semi")
+        nodes = _grow_in_tasks(of_ordinary, features, settings)
+        nodes = nodes.unionByName(_grow_by_levels(of_large, features, settings))
     # The growers number nodes from 1, with the children of n at 2n and 2n + 1.
     return nodes.selectExpr(
         "stn",

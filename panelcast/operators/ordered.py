@@ -16,15 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from panelcast.operators.skew import large_groups, shuffle_tasks
 from panelcast.runtime import materialize
 from panelcast.schema import lagged
 
-LARGE_GROUP_SETTING = "spark.panelcast.largeGroupRows"
-DEFAULT_LARGE_GROUP_ROWS = 50_000
-
-# These two bound what is gathered in one place. They affect the balance, never the result: a group
-# outside the 10,000 largest holds under a ten-thousandth of the table and is left whole.
-MAX_SLICED_GROUPS = 10_000
+# Bounds what is gathered in one place. It affects the balance, never the result.
 MAX_FENCES = 32_767
 
 _SLICES_PER_TASK = 8
@@ -32,22 +28,6 @@ _DRAWS_PER_FENCE = 4
 _SLICE, _LEAD_IN = "_slice", "_lead_in"
 
 
-def large_group_rows(rows: DataFrame) -> int:
-    """The number of rows above which a group is not given to a single task."""
-    return int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS)))
-
-
-def large_groups(rows: DataFrame, group: Sequence[str]) -> list[Row]:
-    """The keys and `group_rows` of the groups that need slicing, from a pass over the keys."""
-    return (
-        rows.groupBy(*group)
-        .agg(F.count("*").alias("group_rows"))
-        .where(f"group_rows > {large_group_rows(rows)}")
-        .orderBy(F.desc("group_rows"))
-        .take(MAX_SLICED_GROUPS)
-    )
-
-
 def with_previous(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
@@ -133,8 +113,7 @@ class _Fences:
     def draw(
         cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], large: Sequence[Row]
     ) -> "_Fences":
-        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        at_most = min(n_tasks * _SLICES_PER_TASK - 1, MAX_FENCES)
+        at_most = min(shuffle_tasks(rows) * _SLICES_PER_TASK - 1, MAX_FENCES)
         n_draws = at_most * _DRAWS_PER_FENCE
         share = min(n_draws / sum(row.group_rows for row in large), 1.0)
         drawn = rows.where(_among(large, group)).sample(share, seed=0).limit(2 * n_draws)

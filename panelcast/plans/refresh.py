@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.cleaning import has_keys
 from panelcast.operators.lagging import pair_with_previous
+from panelcast.operators.skew import join_lookup
 from panelcast.runtime import materialize, materialized
 from panelcast.schema import KEYS, MEASURES, STATIONS
 from panelcast.sources.stored_table import StoredTable
@@ -52,7 +53,7 @@ def affected_pairs(observations: DataFrame, is_new: Column) -> Iterator[DataFram
         # The span of the months lets the scan skip files that the join would only read and drop.
         span = months.selectExpr("min(month)", "last_day(max(month))").first()
         in_span = rows.where(F.col("obs_date").between(*span))
-        nearby = in_span.join(months, ["stn", "month"], "left_semi")
+        nearby = join_lookup(in_span, months, ["stn", "month"], "left_semi")
         affected = (
             pair_with_previous(nearby, also_lag=["is_new"])
             .where("is_new OR lag_is_new")

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from panelcast.operators.ordered import LARGE_GROUP_SETTING
+from panelcast.operators.skew import LARGE_GROUP_SETTING
 from tests import made_up
 
 pytest.register_assert_rewrite("tests.checks")

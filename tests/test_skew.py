@@ -1,18 +1,16 @@
-"""Sliced windows give the results of plain ones, and do spread a large group."""
+"""Sliced windows and salted joins give the results of plain ones, and do spread a large group."""
 
 from itertools import accumulate, groupby
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from panelcast.operators.ordered import (
-    LARGE_GROUP_SETTING,
-    with_previous,
-    with_rank,
-    with_running_totals,
-)
+from panelcast.operators import skew
+from panelcast.operators.ordered import with_previous, with_rank, with_running_totals
 from panelcast.runtime import small_table
+from tests.checks import assert_same_rows, plan_of, records
 
 GROUPS = st.sampled_from([None, "a", "a", "a", "b"])
 TIMES = st.sampled_from([None, -1.5, -0.0, 0.0, 0.0, 2.0, float("inf")])
@@ -28,7 +26,7 @@ ROWS = st.lists(st.tuples(GROUPS, TIMES, st.integers(0, 9)), min_size=12, max_si
 )
 @given(values=ROWS, copies=st.sampled_from([1, 7, 30]), limit=st.sampled_from([1, 10, 100]))
 def test_slicing_is_exact_for_any_rows_and_limit(spark, tiny_groups, values, copies, limit):
-    spark.conf.set(LARGE_GROUP_SETTING, str(limit))
+    spark.conf.set(skew.LARGE_GROUP_SETTING, str(limit))
     rows = [dict(id=at, key=k, time=t, value=v) for at, (k, t, v) in enumerate(values * copies)]
     table = small_table(spark, rows, "id int, key string, time double, value bigint")
 
@@ -63,3 +61,15 @@ def test_one_day_of_one_key_is_spread_over_all_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(task.size for task in tasks) == sum(task.paired for task in tasks) + 1 == 400_000
     assert len(tasks) == 8 and max(task.size for task in tasks) < 400_000 / 3
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_is_joined_with_salt(spark, tiny_groups, monkeypatch, how):
+    rows = spark.range(600).selectExpr("nullif(if(id < 400, id % 2, id % 9), 8) AS key", "id")
+    lookup = spark.range(1, 6).selectExpr("id AS key", "-id AS value")
+    assert "_salt" not in plan_of(skew.join_lookup(rows, lookup, ["key"], how))
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 4)
+    salted = skew.join_lookup(rows, lookup, ["key"], how)
+    assert "_salt" in plan_of(salted)
+    assert_same_rows(records(salted), records(rows.join(lookup, "key", how)))
