@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelcast.operators.skew import large_groups, shuffle_tasks
+from panelcast.operators.skew import large_group_rows, large_groups, shuffle_tasks
 from panelcast.runtime import materialize
 from panelcast.schema import lagged
 
@@ -113,9 +113,11 @@ class _Fences:
     def draw(
         cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], large: Sequence[Row]
     ) -> "_Fences":
-        at_most = min(shuffle_tasks(rows) * _SLICES_PER_TASK - 1, MAX_FENCES)
+        large_rows = sum(row.group_rows for row in large)
+        tasks_to_fill = min(shuffle_tasks(rows), 2 * large_rows // large_group_rows(rows))
+        at_most = min(tasks_to_fill * _SLICES_PER_TASK - 1, MAX_FENCES)
         n_draws = at_most * _DRAWS_PER_FENCE
-        share = min(n_draws / sum(row.group_rows for row in large), 1.0)
+        share = min(n_draws / large_rows, 1.0)
         drawn = rows.where(_among(large, group)).sample(share, seed=0).limit(2 * n_draws)
 
         key = F.struct(*group, *order)
