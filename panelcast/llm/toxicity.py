@@ -7,6 +7,7 @@ only document labels. It has to put the blame somewhere, and so learns to locate
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -145,20 +146,8 @@ class ToxicityModel:
         at which it `start`s. Sentences end at `.`, `!`, `?`, a line break or the 64th word. A null
         or empty text has the lowest score that the model gives.
         """
-        return per_text(text, self._assess, _VERDICT)
-
-    def _assess(self, texts: Texts) -> pa.Array:
-        bags, starts, ends = _read_bags(texts, self.stems)
-        own, total = (-np.expm1(-hazard) for hazard in bags.hazards(self.weights, self.bias))
-        guilty = own >= OFFENDING_SCORE
-        quoted = texts.excerpts(starts[guilty], ends[guilty])
-        sentences = struct_array(
-            start=(starts - texts.offsets[bags.doc])[guilty],
-            text=pa.array([quote.decode(errors="replace") for quote in quoted], pa.string()),
-            score=own[guilty],
-        )
-        offending = lists_by_row(bags.doc[guilty], len(texts), sentences)
-        return struct_array(score=total, offending=offending)
+        kernel = partial(_assess, stems=self.stems, weights=self.weights, bias=self.bias)
+        return per_text(text, kernel, _VERDICT)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -171,6 +160,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return found.select("doc_id", "found.*")
 
 
+def _assess(texts: Texts, stems: np.ndarray, weights: np.ndarray, bias: float) -> pa.Array:
+    bags, starts, ends = _read_bags(texts, stems)
+    own, total = (-np.expm1(-hazard) for hazard in bags.hazards(weights, bias))
+    guilty = own >= OFFENDING_SCORE
+    quoted = texts.excerpts(starts[guilty], ends[guilty])
+    sentences = struct_array(
+        start=(starts - texts.offsets[bags.doc])[guilty],
+        text=pa.array([quote.decode(errors="replace") for quote in quoted], pa.string()),
+        score=own[guilty],
+    )
+    offending = lists_by_row(bags.doc[guilty], len(texts), sentences)
+    return struct_array(score=total, offending=offending)
+
+
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows_per_class: int) -> DataFrame:
     known = stored(
         labels.groupBy("doc_id")
