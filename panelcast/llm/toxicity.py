@@ -46,10 +46,11 @@ _STEM_LETTERS = range(3, 13)
 # A stem is a candidate if it is this many times as common in toxic documents as in clean ones.
 _MIN_LIFT = 3.0
 
-# The first fit drops the stems that explain no more than one document. The second one frees the
-# others from most of that penalty, so that a single offending word can flag a document.
-_SELECTING_PENALTY = 1.2
-_FINAL_PENALTY = 0.02
+# The first fit drops the stems that explain little beside the others. The second one frees the rest
+# from most of that penalty, so that a single offending word can flag a document.
+_SELECTING_PENALTY = 0.5
+_FINAL_PENALTY = 0.05
+_FIRST_WEIGHT = 1.0
 _STEPS = 400
 _STEP_SIZE = 0.3
 _BIAS_RANGE = (-12.0, 0.0)
@@ -87,7 +88,8 @@ def fit_noisy_or(
     bags: Bags, toxic: np.ndarray, usable: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
     """Non-negative weights for the `usable` stems and a bias, by L1-penalised likelihood (Adam)."""
-    values = np.append(np.zeros(len(usable)), np.mean(_BIAS_RANGE))
+    # From zero weights no sentence stands out, and the penalty would keep it that way.
+    values = np.append(np.where(usable, _FIRST_WEIGHT, 0), np.mean(_BIAS_RANGE))
     lowest = np.append(np.zeros(len(usable)), _BIAS_RANGE[0])
     highest = np.append(np.where(usable, np.inf, 0), _BIAS_RANGE[1])
     n_plain = bags.n_sentences + 1 - np.bincount(bags.doc, minlength=len(toxic))
@@ -269,18 +271,18 @@ def _sentence_offsets(texts: Texts, words: Words) -> np.ndarray:
 
 
 def _stems(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The word and hash of every beginning of a run of letters; the run's end counts as one."""
+    """The word and hash of every beginning of a run of letters; a whole run is a stem apart."""
     letters, word = spell(vocabulary)
     at = np.flatnonzero((letters[:-1] == 0) & (letters[1:] != 0))
     hashes = np.full(len(at), SPREAD)
     words, stems = [], []
     for length in range(1, _STEM_LETTERS.stop):
-        letter = letters[at + length]
-        hashes = (hashes + letter) * CHAIN
+        hashes = (hashes + letters[at + length]) * CHAIN
+        goes_on = letters[at + length + 1] != 0
         if length in _STEM_LETTERS:
             words.append(word[at])
-            stems.append(hashes)
-        at, hashes = at[letter != 0], hashes[letter != 0]
+            stems.append(hashes + goes_on)
+        at, hashes = at[goes_on], hashes[goes_on]
     return np.concatenate(words), np.concatenate(stems).view(np.int64)
 
 
