@@ -3,6 +3,9 @@
 A sentence's chance of being toxic is logistic in the word stems that it holds, and a document's is
 the noisy-or of its sentences: one minus the product of their chances of being clean. Training sees
 only document labels. It has to put the blame somewhere, and so learns to locate the sentences.
+
+Labels that no sentence explains go to one *leak* per document. A sentence without a telling stem
+adds nothing, so a clean text does not become toxic by being long.
 """
 
 from collections.abc import Iterable, Iterator
@@ -48,14 +51,19 @@ _MIN_LIFT = 3.0
 
 # The first fit drops the stems that explain little beside the others. The second one frees the rest
 # from most of that penalty, so that a single offending word can flag a document.
-_SELECTING_PENALTY = 0.5
-_FINAL_PENALTY = 0.05
+_SELECTING_PENALTY = 1.5
+_FINAL_PENALTY = 0.01
 _FIRST_WEIGHT = 1.0
 _STEPS = 400
 _STEP_SIZE = 0.3
-_BIAS_RANGE = (-12.0, 0.0)
 
-_BAG = "struct<n_sentences: bigint, sentence: array<int>, stem: array<int>>"
+# The logit that a sentence's stems add to.
+_PLAIN_LOGIT = -6.0
+
+# Bounds of the leak's logit. With few labels, a larger leak would explain them all away.
+_LEAK_RANGE = (-12.0, -5.0)
+
+_BAG = "struct<sentence: array<int>, stem: array<int>>"
 _VERDICT = (
     "struct<score: double, offending: array<struct<start: bigint, text: string, score: double>>>"
 )
@@ -68,40 +76,37 @@ class Bags:
     `doc` is the document of each such sentence, and (`sentence`, `stem`) are the stems in them.
     """
 
-    n_sentences: np.ndarray
+    n_docs: int
     doc: np.ndarray
     sentence: np.ndarray
     stem: np.ndarray
 
-    def hazards(self, weights: np.ndarray, bias: float) -> tuple[np.ndarray, np.ndarray]:
-        """Minus the log of the chance of being clean, for each listed sentence and each document.
+    def logits(self, weights: np.ndarray) -> np.ndarray:
+        return _PLAIN_LOGIT + np.bincount(self.sentence, weights[self.stem], len(self.doc))
 
-        Every document has one plain sentence more than its text, which gives an empty one a score.
-        """
-        logits = bias + np.bincount(self.sentence, weights[self.stem], len(self.doc))
-        own, plain = np.logaddexp(0, logits), np.logaddexp(0, bias)
-        raised = np.bincount(self.doc, own - plain, len(self.n_sentences))
-        return own, (self.n_sentences + 1) * plain + raised
+    def hazards(self, logits: np.ndarray, leak: float) -> tuple[np.ndarray, np.ndarray]:
+        """Minus the log of the chance of being clean, for each listed sentence and document."""
+        own = np.logaddexp(0, logits) - np.logaddexp(0, _PLAIN_LOGIT)
+        return own, np.logaddexp(0, leak) + np.bincount(self.doc, own, self.n_docs)
 
 
 def fit_noisy_or(
     bags: Bags, toxic: np.ndarray, usable: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
-    """Non-negative weights for the `usable` stems and a bias, by L1-penalised likelihood (Adam)."""
+    """Non-negative weights for the `usable` stems, and the leak: Adam with an elastic-net penalty."""
     # From zero weights no sentence stands out, and the penalty would keep it that way.
-    values = np.append(np.where(usable, _FIRST_WEIGHT, 0), np.mean(_BIAS_RANGE))
-    lowest = np.append(np.zeros(len(usable)), _BIAS_RANGE[0])
-    highest = np.append(np.where(usable, np.inf, 0), _BIAS_RANGE[1])
-    n_plain = bags.n_sentences + 1 - np.bincount(bags.doc, minlength=len(toxic))
+    values = np.append(np.where(usable, _FIRST_WEIGHT, 0), np.mean(_LEAK_RANGE))
+    lowest = np.append(np.zeros(len(usable)), _LEAK_RANGE[0])
+    highest = np.append(np.where(usable, np.inf, 0), _LEAK_RANGE[1])
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(_STEPS):
-        own, total = bags.hazards(values[:-1], values[-1])
+        weights, leak = values[:-1], values[-1]
+        logits = bags.logits(weights)
+        _, total = bags.hazards(logits, leak)
         by_doc = np.where(toxic, np.exp(-total) / np.expm1(-total), 1.0)
-        by_sentence = by_doc[bags.doc] * -np.expm1(-own)
-        gradient = np.append(
-            np.bincount(bags.stem, by_sentence[bags.sentence], len(usable)) + penalty,
-            by_sentence.sum() + (by_doc * n_plain).sum() / (1 + np.exp(-values[-1])),
-        )
+        by_sentence = by_doc[bags.doc] / (1 + np.exp(-logits))
+        by_stem = np.bincount(bags.stem, by_sentence[bags.sentence], len(usable))
+        gradient = np.append(by_stem + penalty * (1 + weights), by_doc.sum() / (1 + np.exp(-leak)))
         mean, square = 0.8 * mean + 0.2 * gradient, 0.95 * square + 0.05 * gradient**2
         step_size = _STEP_SIZE * (1 - step / _STEPS)
         values = np.clip(values - step_size * mean / (np.sqrt(square) + 1e-9), lowest, highest)
@@ -110,11 +115,11 @@ def fit_noisy_or(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted hashes of word stems, what each adds to a sentence's logit, and the plain logit."""
+    """Sorted hashes of word stems, what each adds to a sentence's logit, and the leak's logit."""
 
     stems: np.ndarray
     weights: np.ndarray
-    bias: float
+    leak: float
 
     @classmethod
     def fit(
@@ -137,19 +142,18 @@ class ToxicityModel:
         stems = _telling_stems(sample, max_stems)
         bags, toxic = _gather_bags(sample, stems)
         weights, _ = fit_noisy_or(bags, toxic, np.ones(len(stems), bool), _SELECTING_PENALTY)
-        weights, bias = fit_noisy_or(bags, toxic, weights > 0, _FINAL_PENALTY)
-        bias = bias if toxic.any() else _BIAS_RANGE[0]
-        return cls(stems[weights > 0], weights[weights > 0], bias)
+        weights, leak = fit_noisy_or(bags, toxic, weights > 0, _FINAL_PENALTY)
+        leak = leak if toxic.any() else _LEAK_RANGE[0]
+        return cls(stems[weights > 0], weights[weights > 0], leak)
 
     def assess(self, text: Column) -> Column:
         """A struct of a whole text's `score`, from 0 to 1, and its `offending` sentences.
 
         Those are the sentences that score at least one half on their own, each with the UTF-8 byte
         at which it `start`s. Sentences end at `.`, `!`, `?`, a line break or the 64th word. A null
-        or empty text has the lowest score that the model gives.
+        or empty text has the lowest score that the model gives, as has a clean one however long.
         """
-        kernel = partial(_assess, stems=self.stems, weights=self.weights, bias=self.bias)
-        return per_text(text, kernel, _VERDICT)
+        return per_text(text, partial(_assess, **vars(self)), _VERDICT)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -162,9 +166,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return found.select("doc_id", "found.*")
 
 
-def _assess(texts: Texts, stems: np.ndarray, weights: np.ndarray, bias: float) -> pa.Array:
+def _assess(texts: Texts, stems: np.ndarray, weights: np.ndarray, leak: float) -> pa.Array:
     bags, starts, ends = _read_bags(texts, stems)
-    own, total = (-np.expm1(-hazard) for hazard in bags.hazards(weights, bias))
+    own, total = (-np.expm1(-hazard) for hazard in bags.hazards(bags.logits(weights), leak))
     guilty = own >= OFFENDING_SCORE
     quoted = texts.excerpts(starts[guilty], ends[guilty])
     sentences = struct_array(
@@ -231,15 +235,14 @@ def _gather_bags(sample: DataFrame, stems: np.ndarray) -> tuple[Bags, np.ndarray
             lists_by_row(bags.doc[bags.sentence], len(texts), pa.array(values, pa.int32()))
             for values in (bags.sentence, bags.stem)
         )
-        return struct_array(n_sentences=bags.n_sentences, sentence=sentence, stem=stem)
+        return struct_array(sentence=sentence, stem=stem)
 
     described = sample.withColumn("bag", per_text(F.col("text"), describe, _BAG))
     table = described.select("doc_id", "toxic", "bag.*").toArrow().sort_by("doc_id")
     sentence, stem = (table[name].combine_chunks() for name in ("sentence", "stem"))
     doc = owners(sentence.value_lengths().to_numpy())
     heads = run_heads(doc) | run_heads(sentence.flatten().to_numpy())
-    n_sentences = table["n_sentences"].to_numpy()
-    bags = Bags(n_sentences, doc[heads], np.cumsum(heads) - 1, stem.flatten().to_numpy())
+    bags = Bags(len(table), doc[heads], np.cumsum(heads) - 1, stem.flatten().to_numpy())
     return bags, table["toxic"].to_numpy()
 
 
@@ -255,8 +258,7 @@ def _read_bags(texts: Texts, stems: np.ndarray) -> tuple[Bags, np.ndarray, np.nd
     sentence, stem = _distinct_pairs(owner_at(sentences, use), stem)
     heads = run_heads(sentence)
     first, last = sentences[sentence[heads]], sentences[sentence[heads] + 1] - 1
-    n_sentences = np.diff(np.searchsorted(sentences, words.offsets))
-    bags = Bags(n_sentences, owner_at(words.offsets, first), np.cumsum(heads) - 1, stem)
+    bags = Bags(len(texts), owner_at(words.offsets, first), np.cumsum(heads) - 1, stem)
     return bags, words.starts[first], words.ends[last]
 
 

@@ -35,7 +35,7 @@ def test_items_are_caught_as_written_and_with_other_values(spark):
     refilled = QUESTION.format("Chen", "Dara", "3.5", "forty", "km", "Chen", "Dara", "3.5", "he")
     texts = [ITEM, refilled, ITEM.upper(), ITEM.lower().replace(" ", " |\n")]
     texts = [f"{prose(rng, 30)} {text} {prose(rng, 30)}" for text in texts]
-    whole = {"coverage": 1.0, "n_words": 31, "item_id": 0}
+    whole = {"coverage": 1.0, "n_words": len(ITEM.split()), "item_id": 0}
     expected = [[whole | {"n_changed": n_changed}] for n_changed in (0, 11, 0, 0)]
     assert matches(spark, texts, ITEM, SHORT_ITEM) == expected
 

@@ -1,6 +1,7 @@
 from math import inf, nan, sqrt
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -84,8 +85,14 @@ def test_an_empty_table_gives_no_rows_and_impossible_settings_are_refused(spark)
             CollisionSearch(**options)
 
 
-def test_the_job_equals_comparing_all_pairs(spark, data_dir):
-    table = pq.read_table(f"{data_dir}/embeddings.parquet").to_pydict()
-    expected = by_all_pairs(table["vec_id"], np.array(table["embedding"]), table["label"])
-    assert tally(records(queries.embedding_dedup(spark, data_dir))) == tally(expected)
+def test_the_job_equals_comparing_all_pairs(spark, data_dir, tmp_path):
+    given = pq.read_table(f"{data_dir}/embeddings.parquet").to_pandas()
+    nudged = given.embedding.map(lambda vector: vector + np.roll(vector, 1) / 4)
+    near_copies = given.assign(vec_id=-1 - given.vec_id, embedding=nudged)[::7]
+    table = pd.concat([given, near_copies], ignore_index=True)
+    table.to_parquet(tmp_path / "embeddings.parquet")
+
+    matrix = np.stack(table.embedding).astype(float)
+    expected = by_all_pairs(list(table.vec_id), matrix, list(table.label))
+    assert tally(records(queries.embedding_dedup(spark, str(tmp_path)))) == tally(expected)
     assert any(row["n_links"] for row in expected)
