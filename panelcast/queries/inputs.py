@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.lagging import forecast_table
-from panelcast.runtime import materialize, new_folder
+from panelcast.runtime import materialize, temporary_path
 from panelcast.sources.station_text import write_text_files
 from panelcast.sources.tables import read_table
 
@@ -31,6 +31,6 @@ def stored_feed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_folder(spark: SparkSession, data_dir: str) -> str:
-    """A new folder that holds the delivered lines as text files."""
+    """A new folder that holds the delivered lines as text files until the application ends."""
     lines = read_table(spark, data_dir, "export_lines")
-    return write_text_files(lines, new_folder(spark, "exports"))
+    return write_text_files(lines, temporary_path(spark))

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Semaphore
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ DEFAULT_PARALLELISM = 6
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_FIT_SLOTS: dict[int, Semaphore] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives each of them.
@@ -42,6 +45,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder; what is written there goes when the application ends."""
+    return f"{ScratchFolder(spark, shared_folder(spark)).path}/data"
+
+
 @contextmanager
 def scratch_path(spark: SparkSession) -> Iterator[str]:
     """An unused path in the shared folder; what is written there is removed after the block."""
@@ -64,8 +72,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the copy survives lost executors and is always read in the same order, which
     seeded sampling relies on. Later passes read only the columns that they use.
     """
-    spark = rows.sparkSession
-    return write_and_read(rows, f"{ScratchFolder(spark, shared_folder(spark)).path}/data")
+    return write_and_read(rows, temporary_path(rows.sparkSession))
 
 
 @contextmanager
@@ -83,6 +90,25 @@ def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.table(columns), fields)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of Spark's own settings for the length of the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def fit_slot(spark: SparkSession) -> Semaphore:
+    """What a fit holds while it runs. Each caches its rows, so nested pools share one limit."""
+    limit = _concurrent_fits(spark)
+    return _FIT_SLOTS.setdefault(limit, Semaphore(limit))
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -90,8 +116,11 @@ def in_parallel(
 
     A tree fit is a chain of short jobs; overlapping independent fits keeps the executors busy.
     """
-    workers = int(spark.conf.get(PARALLELISM_SETTING, str(DEFAULT_PARALLELISM)))
-    with ThreadPoolExecutor(workers) as pool:
+    with ThreadPoolExecutor(_concurrent_fits(spark)) as pool:
         # Wrapped per item, because each wrapper owns one mutable copy of the job properties.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def _concurrent_fits(spark: SparkSession) -> int:
+    return int(spark.conf.get(PARALLELISM_SETTING, str(DEFAULT_PARALLELISM)))
