@@ -91,9 +91,9 @@ class Bags:
 
 
 def fit_noisy_or(
-    bags: Bags, toxic: np.ndarray, usable: np.ndarray, penalty: float
+    bags: Bags, toxic: np.ndarray, usable: np.ndarray, penalty: float, clean_weight: float = 1.0
 ) -> tuple[np.ndarray, float]:
-    """Non-negative weights for the `usable` stems, and the leak: Adam with an elastic-net penalty."""
+    """Non-negative weights for the `usable` stems and the leak, by elastic-net penalised Adam."""
     # From zero weights no sentence stands out, and the penalty would keep it that way.
     values = np.append(np.where(usable, _FIRST_WEIGHT, 0), np.mean(_LEAK_RANGE))
     lowest = np.append(np.zeros(len(usable)), _LEAK_RANGE[0])
@@ -103,7 +103,7 @@ def fit_noisy_or(
         weights, leak = values[:-1], values[-1]
         logits = bags.logits(weights)
         _, total = bags.hazards(logits, leak)
-        by_doc = np.where(toxic, np.exp(-total) / np.expm1(-total), 1.0)
+        by_doc = np.where(toxic, np.exp(-total) / np.expm1(-total), clean_weight)
         by_sentence = by_doc[bags.doc] / (1 + np.exp(-logits))
         by_stem = np.bincount(bags.stem, by_sentence[bags.sentence], len(usable))
         gradient = np.append(by_stem + penalty * (1 + weights), by_doc.sum() / (1 + np.exp(-leak)))
@@ -132,17 +132,25 @@ class ToxicityModel:
         """Learn from the whole texts of (`doc_id`, `text`) that (`doc_id`, `toxic`) labels.
 
         At most `max_rows_per_class` toxic and as many clean documents are used, chosen by a hash of
-        the id. Spark finds the `max_stems` most telling stems among them and reduces each document
-        to the places of those stems; only these are gathered for the fit.
+        the id and weighted back to the true class shares. Spark finds the `max_stems` most telling
+        stems among them and reduces each document to the places of those stems; only these are
+        gathered for the fit.
 
         Null ids and null labels are left out. An id with several labels is toxic if any says so,
         and repeated rows count once. Without toxic examples, every score is close to 0.
         """
-        sample = stored(_labelled_sample(docs, labels, max_rows_per_class))
+        known = stored(
+            labels.groupBy("doc_id")
+            .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+            .join(docs.select("doc_id"), "doc_id", "left_semi")
+        )
+        sample = stored(_labelled_sample(docs, known, max_rows_per_class))
         stems = _telling_stems(sample, max_stems)
         bags, toxic = _gather_bags(sample, stems)
-        weights, _ = fit_noisy_or(bags, toxic, np.ones(len(stems), bool), _SELECTING_PENALTY)
-        weights, leak = fit_noisy_or(bags, toxic, weights > 0, _FINAL_PENALTY)
+        per_toxic, per_clean = (max(1, n / max_rows_per_class) for n in _class_sizes(known))
+        fit = partial(fit_noisy_or, bags, toxic, clean_weight=per_clean / per_toxic)
+        weights, _ = fit(np.ones(len(stems), bool), _SELECTING_PENALTY)
+        weights, leak = fit(weights > 0, _FINAL_PENALTY)
         leak = leak if toxic.any() else _LEAK_RANGE[0]
         return cls(stems[weights > 0], weights[weights > 0], leak)
 
@@ -159,8 +167,9 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """(`doc_id`, `score`, `offending`) for each row, from its `text` alone.
 
-    Null ids and repeated rows pass through, other columns are ignored, and an empty table gives no
-    rows. See `ToxicityModel.assess` for the values.
+    Equal texts get equal scores. Null ids and repeated rows pass through, other columns are
+    ignored, and an empty table gives no rows. See `ToxicityModel.assess` for the values, also of
+    null, empty and very long texts.
     """
     found = docs.select("doc_id", model.assess(F.col("text")).alias("found"))
     return found.select("doc_id", "found.*")
@@ -180,12 +189,11 @@ def _assess(texts: Texts, stems: np.ndarray, weights: np.ndarray, leak: float) -
     return struct_array(score=total, offending=offending)
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows_per_class: int) -> DataFrame:
-    known = stored(
-        labels.groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-    )
+def _class_sizes(labelled: DataFrame) -> tuple[int, int]:
+    return labelled.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
+
+
+def _labelled_sample(docs: DataFrame, known: DataFrame, max_rows_per_class: int) -> DataFrame:
     toxic, clean = (
         known.where(side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows_per_class)
         for side in ("toxic", "NOT toxic")
@@ -200,7 +208,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows_per_class: int
 
 def _telling_stems(sample: DataFrame, max_stems: int) -> np.ndarray:
     """The stems that toxic documents hold most unexpectedly often, by likelihood ratio."""
-    n_toxic, n_clean = sample.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
+    n_toxic, n_clean = _class_sizes(sample)
     expected = (F.col("clean") + 0.5) * (max(n_toxic, 1) / (n_clean + 1))
     surprise = F.col("toxic") * (F.log(F.col("toxic") / expected) - 1) + expected
     telling = (

@@ -64,6 +64,16 @@ def test_a_bounded_sample_learns_alike_however_the_rows_are_partitioned(spark, t
     assert all(row["score"] > 0.7 for row in scored(spark, one, *INSULTS))
 
 
+@pytest.mark.parametrize("max_rows_per_class", [400, 4_000])
+def test_sampling_the_clean_documents_does_not_raise_the_scores(spark, max_rows_per_class):
+    """A fifth of the documents that say the word are toxic."""
+    rows = spark.range(4_000).selectExpr(
+        "id AS doc_id", "if(id < 1000, 'A quorf.', 'A day.') AS text", "id < 200 AS toxic"
+    )
+    (row,) = scored(spark, ToxicityModel.fit(rows, rows, max_rows_per_class), "A quorf.")
+    assert row["score"] == pytest.approx(0.2, abs=0.04)
+
+
 def test_odd_rows_and_odd_labels_have_defined_results(spark, training, odd_docs, odd_rows):
     docs, known = (table.withColumn("doc_id", F.col("doc_id") + 100) for table in training)
     odd_labels = [(None, 1), (1, 1), (2, 0), (4, None), (6, 0), (6, 0), (10, 0), (99, 1), (100, 0)]
@@ -80,7 +90,8 @@ def test_odd_rows_and_odd_labels_have_defined_results(spark, training, odd_docs,
 
 def test_nothing_is_toxic_without_toxic_examples(spark, training, no_docs):
     docs, known = training
-    for model in ToxicityModel.fit(docs, known.where("toxic = 0")), ToxicityModel.fit(no_docs, known):
+    for tables in ((docs, known.where("toxic = 0")), (no_docs, known)):
+        model = ToxicityModel.fit(*tables)
         assert scored(spark, model, "A quorf.")[0]["score"] < 0.001
     assert records(score_toxicity(no_docs, model)) == []
 
