@@ -31,7 +31,7 @@ _SPACE = ["label", "n_dimensions"]
 
 @dataclass(frozen=True)
 class CollisionSearch:
-    """Finds a pair whose cosine is just `min_cosine` with the chance `recall`, nearer ones likelier."""
+    """Finds a pair at just `min_cosine` with the chance `recall`, and nearer ones more surely."""
 
     min_cosine: float = 0.93
     recall: float = 0.999
@@ -85,7 +85,7 @@ class CollisionSearch:
         return counts
 
     def _project(self, units: np.ndarray, n_directions: int, stream: int) -> np.ndarray:
-        """Both factors lie on a binary grid, which makes the sums exact and so alike in all tasks."""
+        """Both factors lie on a binary grid, so the sums are exact and alike in all tasks."""
         random = np.random.default_rng([self.seed, stream])
         directions = np.rint(random.standard_normal((units.shape[1], n_directions)) * 2**12)
         return np.rint(units * 2**24) @ directions / 2**36
@@ -94,11 +94,11 @@ class CollisionSearch:
 def embedding_components(
     vectors: DataFrame, search: CollisionSearch = CollisionSearch()
 ) -> DataFrame:
-    """(`vec_id`, `n_links`, `component_id`, `kept`) for each row of (`vec_id`, `embedding`, `label`).
+    """(`vec_id`, `n_links`, `component_id`, `kept`) per row of (`vec_id`, `embedding`, `label`).
 
-    Vectors of equal label and length link if the search finds them and their cosine, in double
-    precision, reaches its threshold. `n_links` counts the other rows linked directly, `component_id`
-    is the smallest id that links lead to, and `kept` says whether that is the row's own.
+    Vectors of equal label and length, however long, link if the search finds them and their cosine,
+    in double precision, reaches its threshold. `n_links` counts the other rows linked directly,
+    `component_id` is the smallest id that links lead to, and `kept` says whether that is the row's.
 
     Equal vectors are searched once and always link, so repeated rows link with each other. A row
     links with nothing if its label is null, or if its vector is null, empty, zero or has a null or
@@ -148,7 +148,7 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _search_cells(classes: DataFrame, search: CollisionSearch) -> DataFrame:
-    """Per tile and linked `node`: the rows that it links with there, and an `other` in its reach."""
+    """Per tile and linked `node`: the rows that it links with there, and an `other` in reach."""
 
     def deal(vectors: pa.Array, n_bits: pa.Array) -> pa.Array:
         kinds = np.column_stack([vectors.value_lengths().to_numpy(), n_bits.to_numpy()])
@@ -174,9 +174,12 @@ def _search_cells(classes: DataFrame, search: CollisionSearch) -> DataFrame:
     dealt = stored(sized.fillna({"n_bits": 0}).withColumn("cells", cells))
     placed = dealt.select("*", F.posexplode("cells").alias("deal", "cell")).drop("cells")
     cell = [*_SPACE, "deal", "cell"]
+    tile = [*cell, "low_block", "high_block"]
     return (
         with_tiles(placed, cell, "node", search.cell_rows)
-        .groupBy(*cell, "low_block", "high_block")
+        # The rows may be partitioned by cell already, which would leave its tiles in one task.
+        .repartition(*tile)
+        .groupBy(tile)
         .applyInArrow(link, "node bigint, other bigint, n_links bigint")
     )
 

@@ -6,26 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.batches import text_bytes
-from panelcast.runtime import materialize
+from panelcast.runtime import materialize, session_settings
 
 ROW_KEY = ["row_id", "row_hash"]
 
 _LAST_ID = 2**63 - 1
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PHASE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """End a phase: write its rows to the shared folder and have Spark drop its shuffle files.
+    """Run a phase: write its rows to the shared folder and have Spark drop its shuffle files.
 
-    Later phases survive lost executors, and a job needs the disk of its largest phase only.
+    Later phases survive lost executors, and a job needs the shuffle space of one phase at a time.
+    Whatever the session's settings, a hot key of any join in the phase is split over many tasks.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with session_settings(rows.sparkSession, _PHASE_SETTINGS):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def row_key() -> list[Column]:

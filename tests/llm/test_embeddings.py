@@ -4,10 +4,11 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from panelcast.llm import queries
+from panelcast.llm import embeddings, queries
 from panelcast.llm.embeddings import CollisionSearch, embedding_components
-from panelcast.runtime import small_table
+from panelcast.runtime import session_settings, small_table
 from tests.checks import records
 from tests.llm.brute_force import component_ids
 from tests.llm.made_up import tally, with_clashing_columns
@@ -64,6 +65,20 @@ def test_a_crowd_of_near_copies_is_tiled_and_each_link_counts_once(spark):
     assert tally(records(found)) == tally(by_all_pairs(ids, matrix, labels))
 
 
+def test_the_tiles_of_one_crowded_cell_are_spread_over_the_tasks(spark):
+    crowd = spark.range(400).selectExpr(
+        "id AS node", "1L AS n_rows", "0 AS label", "array(1D, id / 1e9) AS embedding"
+    )
+    plain_shuffles = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, plain_shuffles):
+        links = embeddings._search_cells(crowd, CollisionSearch(cell_rows=50))
+        per_task = [n for _, n in links.groupBy(F.spark_partition_id()).sum("n_links").collect()]
+    assert sum(per_task) == 400 * 399 and max(per_task) < sum(per_task) / 3
+
+
 def test_odd_rows_have_defined_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2
     lone = [(n, vector, 1) for n, vector in enumerate(unusable)]
