@@ -4,6 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# The functions that run in Python workers travel with their tasks, so executors need NumPy, PyArrow,
-# xxhash and tokenizers but not this package.
+# The functions that run in Python workers travel with their tasks, so executors need NumPy,
+# PyArrow, xxhash and tokenizers but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -60,9 +60,10 @@ def benchmark_matches(
     matter. `contaminated` says whether it holds any, and `matches` lists them, best first, as
     (`coverage` of the item, `n_words` matched, `n_changed` slots, `item_id`).
 
-    Texts and items that are null or shorter than `window` words match nothing. Null ids pass
-    through, repeated rows each get their result, and repeated items count once. Other columns are
-    ignored. An empty benchmark flags nothing, and an empty table gives no rows.
+    Texts and items that are null or shorter than `window` words match nothing, and a very long text
+    is searched to its end. Tied matches are all listed. Null ids pass through, repeated rows each
+    get their result, and repeated items count once. Other columns are ignored. An empty benchmark
+    flags nothing, and an empty table gives no rows.
     """
     match = F.struct("coverage", "n_words", "n_changed", "item_id")
     found = stored(

@@ -47,7 +47,8 @@ _POOLED_WEIGHT = 0.01
 _UNIFORM_WEIGHT = 0.001
 _LEAST_LOG_RATIO = -30.0
 
-_VERDICT = "struct<lang: string, score: double, mixture: array<struct<lang: string, share: double>>>"
+_MIXTURE = "array<struct<lang: string, share: double>>"
+_VERDICT = f"struct<lang: string, score: double, mixture: {_MIXTURE}>"
 
 
 @dataclass(frozen=True)
@@ -202,8 +203,9 @@ def has_letter(text: Column) -> Column:
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(`doc_id`, `lang`, `score`, `mixture`) for each row, from its `text` alone.
 
-    Null ids and repeated rows pass through, other columns are ignored, and an empty table gives no
-    rows. See `LanguageModel.identify` for the values.
+    Every word of a very long text counts. Null ids and repeated rows pass through, other columns
+    are ignored, and an empty table gives no rows. See `LanguageModel.identify` for the values, also
+    on ties and for null and empty texts.
     """
     found = docs.select("doc_id", model.identify(F.col("text")).alias("found"))
     return found.select("doc_id", "found.*")
@@ -247,4 +249,5 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 totals[lang.as_py()] += np.bincount(bucket, np.bincount(codes)[word], _BUCKETS)
     for lang, counts in totals.items():
         used = np.flatnonzero(counts)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(used)), "bucket": used, "n": counts[used]})
+        langs = pa.repeat(lang, len(used))
+        yield pa.record_batch({"lang": langs, "bucket": used, "n": counts[used]})

@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -54,11 +55,12 @@ def scan_licenses(
     Words are runs of ASCII letters, digits and non-ASCII characters, compared without the case of
     A-Z; `n_words` counts them. `phrases` lists every place of a base phrase. `notices` lists every
     place where `min_coverage` of a notice's words and all its [key phrases] stand. A place is
-    (`start` word from 0, `length`, `label`, `score`), and a notice's score is its coverage. `labels`
-    are the distinct labels of both, sorted, and `score` is the best of them or 0.
+    (`start` word from 0, `length`, `label`, `score`), and a notice's score is its coverage.
+    `labels` are the distinct labels of both, sorted, and `score` is the best of them or 0.
 
-    A null text is empty. Null ids and repeated rows pass through, other columns are ignored, and
-    an empty table gives no rows.
+    A null text is empty, a very long one is scanned to its end, and places that tie or overlap are
+    all listed. Null ids and repeated rows pass through, other columns are ignored, and an empty
+    table gives no rows.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError(f"the coverage must be above 0 and at most 1, not {min_coverage}")
@@ -70,7 +72,10 @@ def scan_licenses(
 
     def scan(texts: Texts) -> pa.Array:
         coded = _CodedTexts.of(texts, vocabulary)
-        base = [(label, len(words), coded.places(words), BASE_PHRASE_SCORE) for label, words in phrases]
+        base = [
+            _Places(label, len(words), *coded.places(words), BASE_PHRASE_SCORE)
+            for label, words in phrases
+        ]
         return struct_array(
             n_words=np.diff(coded.offsets),
             phrases=coded.listed(base),
@@ -90,9 +95,19 @@ def scan_licenses(
     )
 
 
+class _Places(NamedTuple):
+    """Where one phrase or notice stands in a slice: in which `text`, and from which word on."""
+
+    label: str
+    length: int
+    text: np.ndarray
+    start: np.ndarray
+    score: np.ndarray | float
+
+
 @dataclass(frozen=True)
 class _CodedTexts:
-    """The words of a slice as numbers in the licence vocabulary, and where its licence words are."""
+    """A slice's words as numbers in the licence vocabulary, and where its licence words are."""
 
     codes: np.ndarray
     offsets: np.ndarray
@@ -122,12 +137,11 @@ class _CodedTexts:
         whole = self.n_matching(text, starts, words) == len(words)
         return text[whole], starts[whole]
 
-    def listed(self, found: Sequence[tuple]) -> pa.Array:
-        """Per text and by start, the places of (label, length, (text, start), score) findings."""
-        nothing = ("", 0, (np.zeros(0, np.int64),) * 2, 0.0)
-        labels, lengths, places, scores = zip(nothing, *found)
-        sizes = [len(text) for text, _ in places]
-        text, start = (np.concatenate(side) for side in zip(*places))
+    def listed(self, found: Sequence[_Places]) -> pa.Array:
+        """Each text's places, by start and cut to the text."""
+        nowhere = np.zeros(0, np.int64)
+        labels, lengths, texts, starts, scores = zip(_Places("", 0, nowhere, nowhere, 0.0), *found)
+        sizes, text, start = list(map(len, texts)), np.concatenate(texts), np.concatenate(starts)
         kind, first = owners(sizes), np.maximum(start, self.offsets[text])
         items = struct_array(
             start=first - self.offsets[text],
@@ -155,7 +169,7 @@ class _Notice:
         key_phrases = tuple(map(slice, borders[1:-1:2], borders[2::2]))
         return cls(label, words, max(_AGREEING_HITS, ceil(min_coverage * len(words))), key_phrases)
 
-    def verify(self, coded: _CodedTexts, text: np.ndarray, starts: np.ndarray) -> tuple:
+    def verify(self, coded: _CodedTexts, text: np.ndarray, starts: np.ndarray) -> _Places:
         n_matching = coded.n_matching(text, starts, self.words)
         holds = n_matching >= self.n_required
         shifts = np.arange(-_PHRASE_SLACK, _PHRASE_SLACK + 1)
@@ -164,7 +178,7 @@ class _Notice:
             whole = coded.n_matching(np.repeat(text, len(shifts)), tried, words) == len(words)
             holds &= whole.reshape(-1, len(shifts)).any(1)
         length = len(self.words)
-        return self.label, length, (text[holds], starts[holds]), n_matching[holds] / length
+        return _Places(self.label, length, text[holds], starts[holds], n_matching[holds] / length)
 
 
 @dataclass(frozen=True)
@@ -186,7 +200,7 @@ class _Index:
         word, notice, position = np.array(sorted(postings), np.int64).reshape(-1, 3).T
         return cls(notices, offsets_of(np.bincount(word, minlength=len(idf))), notice, position)
 
-    def matches(self, coded: _CodedTexts) -> Iterator[tuple]:
+    def matches(self, coded: _CodedTexts) -> Iterator[_Places]:
         n_postings = np.diff(self.offsets)[coded.known]
         at = np.repeat(coded.known_at, n_postings)
         posting = ranges(self.offsets[coded.known], n_postings)

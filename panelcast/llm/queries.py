@@ -54,11 +54,11 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity and worst sentence, by a model that never saw a third of the labels."""
+    """Each document's toxicity and worst sentence; a third of the labels is held out."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = _in_fold(1, of=3)
     model = ToxicityModel.fit(docs, labels.where(~held_out))
-    by_score = F.transform("offending", lambda one: F.struct(one["score"], one["text"].alias("text")))
+    by_score = F.expr("transform(offending, one -> struct(one.score AS score, one.text AS text))")
     return score_toxicity(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

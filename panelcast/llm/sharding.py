@@ -27,7 +27,7 @@ MAX_SHARDS = 1 << 17
 # Copies of a text are inseparable up to this share of a shard; more would spoil the balance.
 MAX_INSEPARABLE_SHARE = 0.05
 
-# A row's key along a dimension: its coordinate, then a hash of its text, then its part of the copies.
+# A row's key along a dimension: its coordinate, a hash of its text, and its part of the copies.
 _COORDINATE_BITS, _TEXT_BITS, _PART_BITS = 16, 24, 22
 _TIE_BITS = _TEXT_BITS + _PART_BITS
 
@@ -55,9 +55,9 @@ def plan_shards(
     their first document and share a shard, unless they outweigh a twentieth of one and a median
     falls among them.
 
-    A null text has no bytes, and null or non-finite metadata sorts first. Null ids pass through,
-    and repeated rows get a slot each. Other columns are ignored. With few rows some shards stay
-    empty, and an empty table gives no rows.
+    A null text has no bytes, and a very long one stays whole even if it overfills its shard. Null
+    or non-finite metadata sorts first. Null ids pass through, and repeated rows get a slot each.
+    Other columns are ignored. With few rows some shards stay empty; an empty table gives no rows.
     """
     if (n_shards is None) == (target_bytes is None) or not dimensions:
         raise ValueError("name at least one dimension, and either n_shards or target_bytes")

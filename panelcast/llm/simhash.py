@@ -65,9 +65,10 @@ def simhash_components(
     id that links lead to. Ids may be of any type that has an order. Equal fingerprints are searched
     once, and a shard above `block_rows` is cut into tiles, which changes no result.
 
-    Null and empty texts have the fingerprint 0 and link like any other. Repeated rows each get a
-    row. A null id links but never names a component, so `component_id` is null where all ids are.
-    Other columns are ignored, and an empty table gives no rows.
+    Null and empty texts have the fingerprint 0 and link like any other. In a very long text every
+    shingle votes, and a tied bit is 0. Repeated rows each get a row. A null id links but never
+    names a component, so `component_id` is null where all ids are. Other columns are ignored, and
+    an empty table gives no rows.
     """
     if not 0 <= max_distance < _BYTES:
         raise ValueError(f"the distance must be from 0 to {_BYTES - 1} bits, not {max_distance}")

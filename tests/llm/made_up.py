@@ -1,4 +1,4 @@
-"""Documents that are made up for the tests: invented languages, and rows that are odd on purpose."""
+"""Documents made up for the tests: invented languages, and rows that are odd on purpose."""
 
 import random
 from collections import Counter
@@ -63,7 +63,7 @@ def odd_documents():
         document(9, prose(rng, 30, "cc"), "cc"),
         document(10, prose(rng, 40_000)),
         document(11, "ta" * 20_000),
-        document(12, "\0 12,5 € 😀   <|endoftext|> ﻿"),
+        document(12, "\0 12,5 € 😀\xa0\u2028 <|endoftext|> \ufeff"),
         document(-(2**63), prose(rng, 20)),
         document(2**62, prose(rng, 20)),
         document(None, prose(rng, 20)),

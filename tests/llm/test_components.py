@@ -29,4 +29,4 @@ def test_a_long_chain_a_star_and_lone_nodes_get_their_smallest_ids(spark):
         small_table(spark, nodes, "node bigint, first_id bigint"),
         small_table(spark, pairs, "node bigint, other bigint"),
     )
-    assert [row.component_id for row in found.orderBy("node").collect()] == component_ids(ids, links)
+    assert [row.component_id for row in sorted(found.collect())] == component_ids(ids, links)

@@ -95,7 +95,7 @@ def test_a_window_longer_than_a_match_is_refused(no_docs):
         benchmark_matches(no_docs, no_docs, window=14)
 
 
-def test_the_job_flags_the_documents_that_share_a_passage_with_an_item(spark, data_dir, sample_rows):
+def test_the_job_flags_what_shares_a_passage_with_an_item(spark, data_dir, sample_rows):
     def passages(text, n_words):
         said = re.findall(r"\w+", text.lower())
         return set(zip(*(said[at:] for at in range(n_words))))

@@ -85,7 +85,7 @@ def test_a_notice_is_found_at_the_end_of_a_very_long_text(spark):
 
 def test_other_notices_can_be_named(spark):
     house = {"house": ["shared [with partners only] until further notice"]}
-    texts = ["Shared with partners only, until later notice.", "Shared with all until further notice"]
+    texts = ["Shared with partners only, until new notice", "Shared with all until further notice"]
     assert [row["labels"] for row in scanned(spark, texts, notices=house)] == [["house"], []]
 
 

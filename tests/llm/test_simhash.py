@@ -46,7 +46,7 @@ def test_the_index_loses_no_link_wherever_the_bits_differ(spark, max_distance, b
 def test_of_exact_and_near_copies_the_smallest_id_stays(spark, tiny_groups):
     rng = random.Random(1)
     text = prose(rng, 5_000)
-    originals = [document(n, prose(rng, 50)) for n in range(100, 200)] + [document(7, text + " More")]
+    originals = [document(7, text + " So"), *(document(n, prose(rng, 50)) for n in range(100, 200))]
     copies = [document(n, text) for n in range(8, 70)] + [document(70, text.upper())]
     kept = drop_near_duplicates(corpus(spark, copies + originals))
     assert tally(records(kept)) == tally(originals)
