@@ -110,8 +110,9 @@ def pack_documents(
                 .append_column("offset", pa.array(offsets))
             )
 
+    text = text_bytes(F.make_valid_utf8("text")).alias("text")
     return (
-        docs.select(F.col("doc_id").cast("long"), text_bytes(F.col("text")).alias("text"))
+        docs.select(F.col("doc_id").cast("long"), text)
         .mapInArrow(cut, _PIECE)
         .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), n_pools))
         .repartition("pool")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import per_text
+from panelcast.llm.batches import Texts, per_text
 from panelcast.llm.tables import stored
 from panelcast.llm.tokenizing import ENCODER_SLICE_BYTES, Encoder
 from panelcast.operators.ordered import with_previous, with_running_totals
@@ -23,9 +23,11 @@ QUANTILES = (0.0, 0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 0.999, 1.0)
 def token_count(text: Column, tokenizer_file: str | None = None) -> Column:
     """The number of token ids of a whole text, without special tokens; 0 for a null text."""
     encoder = Encoder(tokenizer_file)
-    return per_text(
-        text, lambda texts: pa.array(encoder.lengths(texts)), "bigint", ENCODER_SLICE_BYTES
-    )
+
+    def count(texts: Texts) -> pa.Array:
+        return pa.array(encoder.lengths(texts))
+
+    return per_text(F.make_valid_utf8(text), count, "bigint", ENCODER_SLICE_BYTES)
 
 
 def length_histogram(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -35,8 +37,9 @@ def length_histogram(docs: DataFrame, tokenizer_file: str | None = None) -> Data
     greater lengths, the least of which is `next_length`. Every row has `total_docs` and
     `total_tokens`.
 
-    Null and empty texts have length 0, and repeated rows count each time. Other columns are
-    ignored. An empty table gives the row for length 0, with zeros.
+    Null and empty texts have length 0, and very long ones are encoded whole. Documents of equal
+    length share a row, and repeated rows count each time. Other columns are ignored. An empty table
+    gives the row for length 0, with zeros.
     """
     lengths = docs.select(token_count(F.col("text"), tokenizer_file).alias("length"), F.lit(1))
     counts = stored(

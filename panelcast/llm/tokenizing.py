@@ -2,13 +2,16 @@
 
 import json
 import os
+import re
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from panelcast.llm.arrays import bounded_slices, offsets_of, ranges
+from panelcast.llm.arrays import offsets_of, ranges
 from panelcast.llm.batches import Texts
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -16,6 +19,7 @@ ENCODER_SLICE_BYTES = 1 << 22
 
 _MAX_REMEMBERED_BYTES = 1 << 24
 _NEW_BYTES_AT_ONCE = 1 << 16
+_WORDS_PER_STRING = 64
 
 # The first bytes of ASCII letters and digits, and of the UTF-8 blocks that hold no white space.
 _OPENS_A_WORD = np.array(
@@ -33,13 +37,13 @@ class Encoder:
 
     A byte-level BPE never merges across the start of a word, so texts are cut there and each task
     encodes a distinct word only once. Other tokenizers get whole texts. The file is read where the
-    job is submitted and travels with the tasks.
+    job is submitted and travels with the tasks. Texts must be valid UTF-8.
     """
 
     def __init__(self, tokenizer_file: str | None = None):
         self._definition = Path(tokenizer_file or default_tokenizer()).read_text("utf-8")
         self._by_word = _splits_at_words(json.loads(self._definition))
-        self._tokenizer = None
+        self._tokenizer = self._token_bytes = None
         self._forget()
 
     def lengths(self, texts: Texts) -> np.ndarray:
@@ -54,6 +58,16 @@ class Encoder:
         ids = self._ids[ranges(offsets_of(self._lengths)[words], lengths)]
         return ids, offsets_of(lengths)[offsets]
 
+    def _load(self) -> None:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(self._definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        # A byte-level vocabulary spells each byte as one character.
+        tokens = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount([*tokens.values()], [*map(len, tokens)]).astype(np.int64)
+
     def _forget(self) -> None:
         self._known = pa.array([], pa.large_binary())
         self._lengths = np.zeros(0, np.int64)
@@ -63,7 +77,11 @@ class Encoder:
         """Each word's number among the known words, and the offsets of the texts' words."""
         if self._known.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        cuts = _word_cuts(texts) if self._by_word else texts.offsets
+        cuts = texts.offsets
+        if self._by_word:
+            is_cut = _can_be_cut(texts.data)
+            is_cut[texts.offsets] = True
+            cuts = np.flatnonzero(is_cut)
         n_known = len(self._known)
         words = pa.concat_arrays([self._known, Texts(texts.data, cuts).to_arrow()])
         encoded = words.dictionary_encode()
@@ -73,38 +91,44 @@ class Encoder:
 
     def _learn(self, words: pa.Array) -> None:
         if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        lengths, ids = [self._lengths], [self._ids]
-        for some in bounded_slices(Texts.of(words).offsets, _NEW_BYTES_AT_ONCE):
-            raw = words[some].to_numpy(zero_copy_only=False)
-            strings = [word.decode(errors="replace") for word in raw]
-            found = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-            lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(strings)))
-            ids.append(np.array(found.ids, "<u4"))
-        self._lengths, self._ids = np.concatenate(lengths), np.concatenate(ids)
+            self._load()
+        encode = self._encode_words if self._by_word else self._encode_strings
+        found = map(encode, Texts.of(words).slices(_NEW_BYTES_AT_ONCE))
+        self._ids, self._lengths = map(np.concatenate, zip((self._ids, self._lengths), *found))
+
+    def _encode_strings(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        strings = [text.decode() for text in texts]
+        ids = [e.ids for e in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), np.int64)
+
+    def _encode_words(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """A string costs more than a word, so words stay joined wherever a text could be cut."""
+        apart = ~_can_be_cut(words.data)[words.offsets]
+        apart[:-1] |= np.diff(words.offsets) == 1
+        apart[::_WORDS_PER_STRING] = True
+        ids, _ = self._encode_strings(Texts(words.data, words.offsets[apart]))
+        return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), words.offsets))
 
 
 def _splits_at_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         not definition.get("normalizer")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and "merges" in model
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and all(
-            token["content"].startswith("<")
-            and token["content"].split() == [token["content"]]
-            and not (token["lstrip"] or token["rstrip"])
+            re.fullmatch("<[!-~]+", token["content"]) and not (token["lstrip"] or token["rstrip"])
             for token in definition.get("added_tokens", ())
         )
     )
 
 
-def _word_cuts(texts: Texts) -> np.ndarray:
-    """Text borders, blanks that end a visible character, and spaces that open a word."""
-    data = texts.data
+def _can_be_cut(data: np.ndarray) -> np.ndarray:
+    """True before each blank that ends a visible character and each space that opens a word."""
     inner = data[1:-1]
     blanks = np.flatnonzero((inner == ord(" ")) | (inner == ord("\n"))) + 1
     before = data[blanks - 1]
@@ -112,5 +136,4 @@ def _word_cuts(texts: Texts) -> np.ndarray:
     opens_a_word = (data[blanks] == ord(" ")) & _OPENS_A_WORD[data[blanks + 1]]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[blanks] = ends_a_word | opens_a_word
-    is_cut[texts.offsets] = True
-    return np.flatnonzero(is_cut)
+    return is_cut

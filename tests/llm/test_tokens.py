@@ -18,12 +18,17 @@ from tokenizers import Tokenizer
 from panelcast.llm import queries
 from panelcast.llm.batches import Texts
 from panelcast.llm.packing import BestFit, assemble_sequences, pack_documents
-from panelcast.llm.token_counts import length_histogram, length_quantiles, truncated_totals
+from panelcast.llm.token_counts import (
+    length_histogram,
+    length_quantiles,
+    token_count,
+    truncated_totals,
+)
 from panelcast.llm.tokenizing import DEFAULT_TOKENIZER, Encoder
 from tests.checks import records
 from tests.llm.made_up import corpus, numbered, prose, tally
 
-FRAGMENTS = [*"aZ1'.é中😀 \n\t\r\0\x1c\x85\xa0 　", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ1'.é中😀 \n\t\r\0\x1c\x85\xa0\u2003\u3000", "  ", "'s", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join)
 EXAMPLES = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
@@ -76,6 +81,13 @@ def test_the_histogram_of_odd_rows_answers_every_limit_and_quantile(odd_docs, od
     ]
 
 
+def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark):
+    broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    expected = len(ids_of("a\ufffdb"))
+    assert broken.select(token_count(broken.text)).first()[0] == expected
+    assert pack_documents(broken).first().doc_tokens == expected + 1
+
+
 def test_the_histogram_of_an_empty_table_has_zero_totals_and_no_quantiles(no_docs):
     histogram = length_histogram(no_docs)
     assert truncated_totals(histogram, [8]).collect() == [(8, 0, 0, 0, 0, 0)]
@@ -146,7 +158,7 @@ def test_odd_rows_make_a_round_trip_through_padded_sequences(odd_docs, odd_rows,
 def test_packing_does_not_depend_on_the_partitioning(spark):
     rng = random.Random(1)
     docs = corpus(spark, numbered(prose(rng, rng.randint(1, 40)) for _ in range(200)))
-    one, many = (pack_documents(docs.repartition(n), capacity=64, pool_documents=50) for n in (1, 7))
+    one, many = (pack_documents(docs.repartition(n), pool_documents=50) for n in (1, 7))
     assert tally(records(one)) == tally(records(many))
 
 
