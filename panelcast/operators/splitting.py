@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.hashing import DIGEST_BUCKETS, digest_bucket, uniform_draw
 from panelcast.operators.ordered import with_rank
-from panelcast.runtime import materialized
-from panelcast.schema import KEYS, STATIONS
+from panelcast.runtime import materialize, materialized
+from panelcast.schema import KEYS, STATIONS, Panel, lagged
 
 TRAIN, TEST = "train", "test"
 TRAIN_SHARE = 0.7
@@ -37,6 +37,21 @@ def sides(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(f"split = '{TRAIN}'"), tagged.where(f"split = '{TEST}'")
 
 
+def with_content_ids(table: DataFrame, panel: Panel = STATIONS) -> DataFrame:
+    """Replace the arbitrary row ids of a stored forecast table by ids that its values decide.
+
+    An id is a hash of the pair and of its ordinal among equal pairs, so a seed draws the same split
+    from any layout of the input, and copies still draw their sides one by one. Only pairs within
+    one day can be equal, so only those are shuffled to be numbered.
+    """
+    hashed = table.withColumn("content", F.xxhash64(*table.drop(panel.row_id).columns))
+    within_day = F.col(panel.time) == F.col(lagged(panel.time))
+    numbered = materialize(with_rank(hashed.where(within_day), ["content"], [panel.row_id]))
+    unique = hashed.where(~within_day).withColumn("rank", F.lit(1))
+    row_id = F.xxhash64("content", "rank")
+    return unique.unionByName(numbered).withColumn(panel.row_id, row_id).select(table.columns)
+
+
 def with_random_split(
     rows: DataFrame,
     train_share: float = TRAIN_SHARE,

@@ -23,7 +23,7 @@ from panelcast.models.settings import (
     QuantileClasses,
 )
 from panelcast.operators.lagging import preview
-from panelcast.operators.splitting import DEFAULT_SEED, sides, with_random_split
+from panelcast.operators.splitting import DEFAULT_SEED, sides, with_content_ids, with_random_split
 from panelcast.runtime import in_parallel, materialize, small_table
 from panelcast.sources.station_text import Paths, read_forecast_table
 
@@ -144,7 +144,7 @@ def analyse_files(
     If `verbose`, print ten rows of the forecast table and then the sections of every report.
     """
     table = materialize(read_forecast_table(spark, paths, date_format))
-    rows = with_random_split(table, seed=seed)
+    rows = with_random_split(with_content_ids(table), seed=seed)
     if verbose:
         show("forecast table: first rows", preview(table).drop("obs_id"))
 

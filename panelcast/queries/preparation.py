@@ -17,8 +17,7 @@ from panelcast.runtime import materialize
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast table divided at random into 70% train and 30% test."""
     rows = feed_table(spark, data_dir).select("obs_id", "stn", "obs_date", "rh")
-    train, test = splitting.train_test_split(rows)
-    return train.unionByName(test)
+    return splitting.with_random_split(rows)
 
 
 def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,26 +13,30 @@ Paths = str | list[str]
 
 COMMENT_MARK = "#"
 SEPARATOR = ","
-RAW_SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
+BYTE_ORDER_MARK = "\ufeff"
 
-CSV_OPTIONS = {
-    "header": False,
-    "sep": SEPARATOR,
-    "comment": COMMENT_MARK,
-    # The format knows no quoting, so the quote is a character that no line can hold.
-    "quote": "\n",
-    # Lets a line through even when thousands of records have run together on it.
-    "maxColumns": 200_000,
-}
 
-
-def scan_station_text(spark: SparkSession, paths: Paths, mode: str = "PERMISSIVE") -> DataFrame:
+def scan_station_text(spark: SparkSession, paths: Paths, strict: bool = False) -> DataFrame:
     """The data lines of one or more files, folders or globs, as 41 untrimmed string columns.
 
-    Comments and blank lines are skipped. By default a short line is filled up with nulls and extra
-    fields are ignored; with `mode="FAILFAST"` a line of another width fails the read.
+    Only comments and lines of nothing but spaces are skipped. An empty field is null, a short line
+    is filled up with nulls and extra fields are ignored, however many. If `strict`, a line of
+    another width fails the read instead.
+    """
+    return raw_table(spark.read.text(paths), strict)
+
+
+def raw_table(text: DataFrame, strict: bool = False) -> DataFrame:
+    """Apply the 41-field schema to a batch or streaming text scan; see `scan_station_text`.
+
+    Spark's CSV reader would drop lines of control characters and fail on very wide ones.
     """
-    return spark.read.schema(RAW_SCHEMA).options(mode=mode, **CSV_OPTIONS).csv(paths)
+    lines = text.select(F.col("value").alias("line_text"))
+    if strict:
+        fits = is_comment() | is_blank() | (line_width() == len(FIELDS))
+        complaint = F.concat(F.lit(f"not {len(FIELDS)} fields: "), F.left("line_text", F.lit(200)))
+        lines = lines.where(F.isnull(F.assert_true(fits, complaint)))
+    return data_lines(lines).selectExpr(*(f"nullif({name}, '') AS {name}" for name in FIELDS))
 
 
 def read_daily_table(
@@ -48,20 +52,30 @@ def read_forecast_table(
     """The forecast table of station text files.
 
     The text is parsed once, into a typed copy in which every line gets an `obs_id`. That id tells
-    repeated lines apart but means nothing outside this read. Lines of one station day are ordered
-    by their measures, so the pairs do not depend on how the lines are spread over files.
+    repeated lines apart but means nothing outside this read; `splitting.with_content_ids` gives one
+    that does. Lines of one station day are ordered by their measures, so the pairs do not depend on
+    how the lines are spread over files.
     """
     daily = read_daily_table(spark, paths, date_format)
-    numbered = materialize(daily.withColumn("obs_id", F.monotonically_increasing_id()))
-    return forecast_table(numbered, same_day_order=MEASURES)
+    numbered = daily.withColumn("obs_id", F.monotonically_increasing_id())
+    return forecast_table(materialize(numbered.where(has_keys())), same_day_order=MEASURES)
 
 
 def write_text_files(lines: DataFrame, folder: str) -> str:
     """Write the `line_text` of a table of lines as plain text files in a new folder."""
-    lines.select("line_text").write.text(folder)
+    lines.select(as_written("line_text")).write.text(folder)
     return folder
 
 
+def as_written(line: str) -> Column:
+    """What to write so that the line reads back the same wherever it lands in a file.
+
+    Readers drop a byte-order mark that opens a file, so such a line gets a comment before it.
+    """
+    shielded = F.concat(F.lit(f"{COMMENT_MARK}\n"), line)
+    return F.when(F.startswith(line, F.lit(BYTE_ORDER_MARK)), shielded).otherwise(F.col(line))
+
+
 def is_comment() -> Column:
     return F.startswith("line_text", F.lit(COMMENT_MARK))
 

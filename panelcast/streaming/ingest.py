@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from panelcast.functions.parsing import DATE_FORMAT
 from panelcast.operators.cleaning import daily_table, has_keys
-from panelcast.sources.station_text import CSV_OPTIONS, RAW_SCHEMA, bad_key_lines
+from panelcast.sources.station_text import bad_key_lines, raw_table
 
 
 def inbox_reader(spark: SparkSession) -> DataStreamReader:
@@ -17,7 +17,7 @@ def append_daily_rows(
     spark: SparkSession, inbox: str, table_path: str, date_format: str = DATE_FORMAT
 ) -> DataStreamWriter:
     """Append the typed rows of station text files that have both keys to a Parquet table."""
-    raw = inbox_reader(spark).schema(RAW_SCHEMA).options(**CSV_OPTIONS).csv(inbox)
+    raw = raw_table(inbox_reader(spark).text(inbox))
     rows = daily_table(raw, date_format=date_format).where(has_keys())
     return rows.writeStream.format("parquet").option("path", table_path)
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelcast.files import Files
+from panelcast.files import ScratchFolder
 from panelcast.functions.labels import class_of
 from panelcast.operators.quantiles import even_shares, sketched_quantiles
-from panelcast.runtime import new_folder
+from panelcast.runtime import shared_folder
+from panelcast.sources.station_text import as_written
 from panelcast.streaming.ingest import inbox_reader
 
 
@@ -31,14 +32,15 @@ class Replay:
     """A table cut by `arrival` time into deliveries of about equal size, to enter `inbox` in turn.
 
     With `text_column`, the deliveries are text files of that column; otherwise they are Parquet.
+    They and the jobs' checkpoints lie in `folder`, which goes at the end of a `with` block.
     """
 
     def __init__(
         self, rows: DataFrame, arrival: str, n_deliveries: int = 3, text_column: str | None = None
     ):
         self._rows = rows
-        self._files = Files(rows.sparkSession)
-        self.folder = new_folder(rows.sparkSession, "replay")
+        self._files = ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+        self.folder = self._files.path
         self.inbox = f"{self.folder}/inbox"
         self._waiting = f"{self.folder}/waiting"
         self._files.make_folder(self.inbox)
@@ -47,13 +49,20 @@ class Replay:
         timed = rows.withColumn("_second", second)
         cuts = sketched_quantiles(timed, "_second", even_shares(n_deliveries))
         delivery = class_of("_second", cuts).cast("int").alias("delivery")
-        columns, kind = ([text_column], "text") if text_column else (rows.columns, "parquet")
+        columns = [as_written(text_column)] if text_column else rows.columns
+        kind = "text" if text_column else "parquet"
         if cuts:
             timed.select(*columns, delivery).write.save(self._waiting, kind, partitionBy="delivery")
         else:
             # Even an empty table makes one delivery, so that the jobs create their empty outputs.
             rows.select(*columns).write.save(f"{self._waiting}/delivery=0", kind)
 
+    def __enter__(self) -> "Replay":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._files.remove()
+
     def stream(self) -> DataFrame:
         """The Parquet deliveries in the inbox, as a stream."""
         return inbox_reader(self._rows.sparkSession).schema(self._rows.schema).parquet(self.inbox)

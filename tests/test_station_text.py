@@ -1,15 +1,19 @@
 """Reading and typing export lines. All lines here, the corrupted ones too, are made up."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
 
 from panelcast.functions.parsing import parse_date, parse_decimal, parse_integer
-from panelcast.runtime import small_table
+from panelcast.operators.splitting import with_content_ids, with_random_split
+from panelcast.runtime import materialize, small_table
 from panelcast.schema import FIELDS
 from panelcast.sources import station_text
-from tests.checks import assert_same_rows, plan_of, records
-from tests.made_up import text_line
+from panelcast.streaming import ingest
+from panelcast.streaming.replay import Replay
+from tests.checks import assert_same_rows, assert_share, plan_of, records
+from tests.made_up import export_line, frame, text_line
 
 
 def write(path, *lines, ending="\n"):
@@ -69,10 +73,32 @@ def test_scan_keeps_fields_exactly_as_written(spark, tmp_path):
     }
 
 
+def test_lines_of_control_characters_and_of_any_width_each_give_a_row(spark, tmp_path):
+    path = write(tmp_path / "export.txt", "\t", "\x01\x1f", "   ", "260" + ",7" * 300_000)
+    rows = station_text.scan_station_text(spark, path).select("stn", "ev24").collect()
+    assert sorted(rows) == [("\x01\x1f", None), ("\t", None), ("260", "7")]
+
+
+@pytest.mark.parametrize("direction", [1, -1])
+def test_a_byte_order_mark_stays_wherever_its_line_stands(spark, tmp_path, direction):
+    texts = ["\ufeff" + text_line(260, 20180101), "\t", text_line(270, 20180101) + "," * 300_000]
+    rows = [export_line(*numbered) for numbered in enumerate(texts[::direction])]
+    lines = frame(spark, "export_lines", rows).coalesce(1)
+    files = station_text.write_text_files(lines, f"{tmp_path}/files")
+    stations = station_text.scan_station_text(spark, files).select("stn").collect()
+    assert sorted(row.stn for row in stations) == ["\t", "270", "\ufeff260"]
+
+    with Replay(lines, "received_at", text_column="line_text") as replay:
+        replay.run(ingest.append_daily_rows(spark, replay.inbox, f"{tmp_path}/daily"))
+    assert [row.stn for row in spark.read.parquet(f"{tmp_path}/daily").collect()] == [270]
+
+
 def test_strict_scan_refuses_a_line_of_another_width(spark, tmp_path):
-    path = write(tmp_path / "export.txt", "260,20180103,3")
-    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
-        station_text.scan_station_text(spark, path, mode="FAILFAST").collect()
+    good = write(tmp_path / "good.txt", "# note", "", text_line(260, 20180103))
+    assert station_text.scan_station_text(spark, good, strict=True).count() == 1
+    short = write(tmp_path / "short.txt", "260,20180103,3")
+    with pytest.raises(Exception, match="not 41 fields: 260,20180103,3"):
+        station_text.scan_station_text(spark, short, strict=True).collect()
 
 
 def test_another_date_format_can_be_named(spark, tmp_path):
@@ -90,6 +116,20 @@ def test_pairs_do_not_depend_on_the_division_into_files(spark, tmp_path):
     assert sorted(row.lag_tg for row in one.collect()) == [-7, -5, -4, -3, -2, -1, 0]
 
 
+def test_a_seed_draws_the_same_split_from_one_file_or_many(spark, tmp_path, tiny_groups):
+    lines = [text_line(stn, 20180101 + number) for stn in range(20) for number in range(20)]
+    lines += [text_line(999, 20180101)] * 401
+
+    def split(paths):
+        table = with_content_ids(materialize(station_text.read_forecast_table(spark, paths)))
+        return Counter(with_random_split(table, seed=3).collect())
+
+    parts = [write(tmp_path / f"{part}.txt", *lines[::-1][part::3]) for part in range(3)]
+    whole = split(write(tmp_path / "whole.txt", *lines))
+    assert whole == split(parts) and len(whole) == 380 + 400
+    assert_share(sum(row.split == "train" for row in whole if row.stn == 999), 400, 0.7)
+
+
 def test_the_parser_reads_only_the_kept_fields_and_stays_in_the_jvm(spark, tmp_path):
     path = write(tmp_path / "export.txt", text_line(260, 20180101))
     plan = plan_of(station_text.read_daily_table(spark, path))
