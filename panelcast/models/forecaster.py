@@ -1,6 +1,7 @@
 """Fitting, applying and saving one MLlib tree model together with its preparation."""
 
 import json
+import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -24,7 +25,7 @@ from panelcast.models.registry import ModelRegistry
 from panelcast.models.settings import TERCILES, TREE, Classes, ModelSettings
 from panelcast.models.trees import Ensemble
 from panelcast.operators.splitting import DEFAULT_SEED, TEST, TRAIN
-from panelcast.runtime import scratch_path, small_table
+from panelcast.runtime import fit_slot, scratch_path, small_table, temporary_path
 from panelcast.schema import TARGET
 
 _MODEL_CLASSES = {
@@ -60,6 +61,12 @@ def estimator(settings: ModelSettings, seed: int) -> Estimator:
     return GBTClassifier(maxIter=settings.num_trees, stepSize=settings.step_size, **common)
 
 
+def _setting_name(param: str) -> str:
+    if param == "minInstancesPerNode":
+        return "min_child_rows"
+    return re.sub("(?<=[a-z])(?=[A-Z])", "_", param).lower()
+
+
 @dataclass(frozen=True)
 class Forecaster:
     """A fitted classifier with the cuts and the feature order that it was trained with."""
@@ -96,7 +103,8 @@ class Forecaster:
         settings.check_class_count(preparation.n_labels)
         if train.isEmpty():
             raise ValueError("there are no training rows")
-        classifier = estimator(settings, seed).fit(preparation.transform(train))
+        with fit_slot(train.sparkSession):
+            classifier = estimator(settings, seed).fit(preparation.transform(train, bounded=True))
         return cls(train.sparkSession, preparation, settings, classifier)
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -106,7 +114,7 @@ class Forecaster:
         """
         kind = self.settings.kind
         scored = self.classifier.transform(
-            self.preparation.transform(rows),
+            self.preparation.transform(rows, bounded=True),
             {self.classifier.leafCol: "leaf_no"} if kind == "tree" else None,
         )
         columns = {"probability": vector_to_array(F.col("probability"))}
@@ -119,8 +127,8 @@ class Forecaster:
     def classify(self, rows: DataFrame) -> DataFrame:
         """Like `predict`, but quicker, because it adds only `prediction` and `label`."""
         unwanted = {self.classifier.rawPredictionCol: "", self.classifier.probabilityCol: ""}
-        scored = self.classifier.transform(self.preparation.transform(rows), unwanted)
-        return scored.drop("features")
+        prepared = self.preparation.transform(rows, bounded=True)
+        return self.classifier.transform(prepared, unwanted).drop("features")
 
     def evaluate(self, rows: DataFrame) -> Confusion:
         return Confusion.of(self.classify(rows), self.preparation.n_labels)
@@ -148,8 +156,9 @@ class Forecaster:
         )
 
     def parameter_table(self) -> DataFrame:
-        """Every MLlib parameter of the model, defaults included."""
-        values = {param.name: value for param, value in self.classifier.extractParamMap().items()}
+        """Every MLlib parameter of the model, defaults included, named in snake case."""
+        given = self.classifier.extractParamMap()
+        values = {_setting_name(param.name): value for param, value in given.items()}
         rows = ({"param": name, "value": str(values[name])} for name in sorted(values))
         return small_table(self.spark, rows, "param string, value string")
 
@@ -174,6 +183,10 @@ class Forecaster:
             nodes = self._registry(path, model_id=0).nodes.toArrow()
         return Ensemble.all_from(nodes)[0]
 
+    def registry(self, model_id: int = 0) -> ModelRegistry:
+        """The model in table form, to explain or publish while the application runs."""
+        return self.save(temporary_path(self.spark), model_id)
+
     def save(self, path: str, model_id: int = 0) -> ModelRegistry:
         """Save to a new folder, and return the saved model in the table form of a registry.
 

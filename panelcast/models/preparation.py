@@ -18,8 +18,8 @@ from panelcast.schema import LAG_PREFIX, TARGET
 
 log = logging.getLogger(__name__)
 
-# The learners refuse infinite features and take midpoints of values, so huge ones are held at this.
-# Every learned threshold lies inside the bound, so no row changes its side of a split.
+# MLlib's learners refuse infinite features and take midpoints of values, so they get huge ones held
+# at this. Every learned threshold lies inside the bound, so no row changes its side of a split.
 FEATURE_BOUND = 1e300
 
 
@@ -73,19 +73,20 @@ class Preparation:
         """Set `label`. Its metadata holds the class count, which saves the learners a pass."""
         return self._labeller.transform(rows.drop("label"))
 
-    def with_vector(self, rows: DataFrame) -> DataFrame:
-        """Set `features` as an ML vector."""
-        bounded = ", ".join(
-            f"if(abs(`{name}`) > {FEATURE_BOUND}, sign(`{name}`) * {FEATURE_BOUND}, `{name}`)"
-            for name in self.features
-        )
-        vector = array_to_vector(F.expr(f"array({bounded})"))
+    def with_vector(self, rows: DataFrame, bounded: bool = False) -> DataFrame:
+        """Set `features` as an ML vector: the values as they are, or `bounded` for a learner."""
+        values = [f"`{name}`" for name in self.features]
+        if bounded:
+            bound = FEATURE_BOUND
+            values = [f"if(abs({it}) > {bound}, sign({it}) * {bound}, {it})" for it in values]
+        vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
         size = {"ml_attr": {"num_attrs": len(self.features)}}
         return rows.drop("features").select("*", vector.alias("features", metadata=size))
 
-    def transform(self, rows: DataFrame) -> DataFrame:
+    def transform(self, rows: DataFrame, bounded: bool = False) -> DataFrame:
         """Set `features`, and `label` too if the rows have the target."""
-        return self.with_vector(self.with_label(rows) if self.target in rows.columns else rows)
+        labelled = self.with_label(rows) if self.target in rows.columns else rows
+        return self.with_vector(labelled, bounded)
 
 
 def _chosen(table: DataFrame, features: Sequence[str] | None) -> tuple[str, ...]:

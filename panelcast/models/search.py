@@ -1,9 +1,9 @@
 """Choosing tree or forest settings by accuracy on one holdout, with few passes over the data.
 
-Candidates that differ only in depth, least gain or number of trees form a *family*. Its most
-permissive member contains all the others: a stricter tree is the same tree stopped sooner, and a
-smaller forest is the first trees of a larger one. So one model is fitted per family, 6 in place of
-54 or 96 for the standard grids, and one pass over the holdout scores every candidate.
+Candidates that differ only in depth or least gain form a *family*. Its most permissive member
+contains all the others exactly, since a stricter tree is the same tree stopped sooner. So one model
+is fitted per family, 6 in place of 54 and 12 in place of 96 for the standard grids, and one pass
+over the holdout scores every candidate.
 """
 
 from collections import defaultdict
@@ -90,7 +90,7 @@ def families(candidates: Candidates) -> list[dict[int, ModelSettings]]:
     """The candidates, grouped so that one fit serves each group."""
     grouped = defaultdict(dict)
     for number, settings in candidates.items():
-        grouped[replace(settings, max_depth=0, min_info_gain=0.0, num_trees=0)][number] = settings
+        grouped[replace(settings, max_depth=0, min_info_gain=0.0)][number] = settings
     return list(grouped.values())
 
 
@@ -100,7 +100,6 @@ def _most_permissive(family: Candidates) -> ModelSettings:
         members[0],
         max_depth=max(member.max_depth for member in members),
         min_info_gain=min(member.min_info_gain for member in members),
-        num_trees=max(member.num_trees for member in members),
     )
 
 
@@ -116,14 +115,13 @@ class FittedFamily:
     @classmethod
     def of(cls, family: Candidates, model: Ensemble) -> "FittedFamily":
         votes, n_leaves = [], dict.fromkeys(family, 0)
-        for tree_no, tree in enumerate(model.trees):
-            shares = tree.shares
+        for tree in model.trees:
+            shares = tree.shares / len(model.trees)
             table = np.zeros((len(shares), len(family), len(tree.right)))
             for at, (number, member) in enumerate(family.items()):
-                if tree_no < member.num_trees:
-                    ends = tree.cut_back(member.max_depth, member.min_info_gain)
-                    table[:, at] = shares[:, ends] / member.num_trees
-                    n_leaves[number] += len(set(ends[tree.leaves]))
+                ends = tree.cut_back(member.max_depth, member.min_info_gain)
+                table[:, at] = shares[:, ends]
+                n_leaves[number] += len(set(ends[tree.leaves]))
             votes.append(table)
         return cls(tuple(family), model, tuple(votes), n_leaves)
 

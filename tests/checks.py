@@ -39,6 +39,10 @@ def table_of(frame):
     return frame.toArrow().to_pandas()
 
 
+def ids_of(frame):
+    return frozenset(frame.select("obs_id").toArrow()["obs_id"].to_pylist())
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -1,8 +1,10 @@
 import os
 
 import pytest
+from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import SparkSession
 
+from panelcast.models import preparation
 from panelcast.operators.skew import LARGE_GROUP_SETTING
 from tests import made_up
 
@@ -61,3 +63,19 @@ def tiny_groups(spark):
     spark.conf.set(LARGE_GROUP_SETTING, "40")
     yield 40
     spark.conf.unset(LARGE_GROUP_SETTING)
+
+
+@pytest.fixture
+def learned_from(monkeypatch):
+    """For each set of quantile cuts and each MLlib model, the `obs_id`s that it is learned from."""
+    seen, find_cuts, fit = [], preparation.sketched_quantiles, JavaEstimator._fit
+
+    def noted(rows):
+        seen.append(frozenset(rows.select("obs_id").toArrow()["obs_id"].to_pylist()))
+        return rows
+
+    monkeypatch.setattr(
+        preparation, "sketched_quantiles", lambda rows, *args: find_cuts(noted(rows), *args)
+    )
+    monkeypatch.setattr(JavaEstimator, "_fit", lambda learner, rows: fit(learner, noted(rows)))
+    return seen

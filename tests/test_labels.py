@@ -19,6 +19,7 @@ from tests.checks import (
     labels_of,
     table_of,
 )
+from tests.made_up import observation, write_tables
 
 
 def amounts(spark, values):
@@ -82,17 +83,28 @@ def test_quantile_labels_of_the_whole_table(spark, any_dir):
     assert list(table.label) == list(labels_of(table.rh, cuts))
 
 
-def test_cuts_come_from_train_alone_and_label_both_sides(spark, any_dir):
+def test_cuts_come_from_train_alone_and_label_both_sides(spark, any_dir, learned_from):
     table = table_of(preparation.prepare_features_and_labels(spark, any_dir)).sort_values("obs_id")
     expected = feed_pairs(any_dir).sort_values("obs_id")
     assert np.array_equal(np.stack(table.features), expected[list(FEATURES)])
     train = table[table.split == "train"]
     assert_share(len(train), len(table), 0.7)
+    assert learned_from == [set(train.obs_id)]
     (cuts,) = set(table.cuts.map(tuple))
     assert_quantile_cuts(train.rh, cuts, 3)
     assert list(table.label) == list(labels_of(table.rh, cuts))
 
 
+@pytest.mark.parametrize(
+    "job", [preparation.assemble_features, preparation.prepare_features_and_labels]
+)
+def test_huge_and_infinite_features_are_returned_as_they_are(spark, tmp_path, job):
+    values = [1e305, -1.7e308, inf, -inf] * 3
+    feed = [observation(at, 260, at, ddvec=value) for at, value in enumerate(values)]
+    rows = job(spark, write_tables(tmp_path, {"daily_obs": feed})).orderBy("obs_id").collect()
+    assert [row.features[0] for row in rows] == values[:-1]
+
+
 def test_station_cuts_hold_their_ranks(spark, any_dir):
     rows = {row.stn: row for row in preparation.station_quantile_cuts(spark, any_dir).collect()}
     stations = feed_pairs(any_dir).groupby("stn").rh

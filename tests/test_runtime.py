@@ -1,10 +1,15 @@
 import os
+import time
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
 from panelcast import runtime
 from panelcast.files import Files
+from panelcast.models import forecaster
+from panelcast.models.settings import TREE, WET_DRY
+from panelcast.queries.inputs import export_folder
 
 
 class SessionWithoutSharedFolder:
@@ -41,6 +46,28 @@ def test_parallel_actions_keep_their_order_and_the_job_properties(spark):
     assert results == [(n, "tests") for n in range(9)]
 
 
+def test_nested_pools_share_one_limit_on_fits(spark, monkeypatch):
+    running, counts = [], []
+
+    def fit(_):
+        running.append(True)
+        counts.append(len(running))
+        time.sleep(1)
+        running.pop()
+
+    def fit_four(_):
+        runtime.in_parallel(spark, partial(forecaster.Forecaster.fit, row, TREE), [WET_DRY] * 4)
+
+    row = spark.sql("SELECT 1D AS lag_rh, 1D AS rh")
+    monkeypatch.setattr(forecaster, "estimator", lambda *_: SimpleNamespace(fit=fit))
+    runtime.in_parallel(spark, fit_four, range(4))
+    assert len(counts) == 16 and 1 < max(counts) <= runtime.DEFAULT_PARALLELISM
+
+
+def test_laid_out_text_is_a_temporary_copy(spark, empty_dir):
+    assert "/scratch-" in export_folder(spark, empty_dir)
+
+
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
     files, path = Files(spark), f"{tmp_path}/new/note.json"
     files.publish_text(path, "één")

@@ -1,18 +1,16 @@
-from dataclasses import replace
-
-import numpy as np
 import pytest
 
 from panelcast.models import search
 from panelcast.models.forecaster import Forecaster
 from panelcast.models.preparation import Preparation
-from panelcast.models.search import FOREST_GRID, TREE_GRID, FittedFamily, Grid
+from panelcast.models.search import FOREST_GRID, TREE_GRID, Grid
 from panelcast.models.settings import FOREST, TREE
-from panelcast.models.trees import feature_matrix
 from panelcast.plans.resumable_search import ResumableSearch
 from panelcast.queries.inputs import stored_feed_table
 from panelcast.runtime import in_parallel
-from panelcast.schema import FEATURES
+from tests.checks import ids_of
+
+FOREST_AXES = {"max_depth": (2, 3), "min_info_gain": (0.001, 0.005, 0.02), "num_trees": (20, 50)}
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +23,7 @@ def test_the_standard_grids_count_with_the_last_axis_fastest():
     assert (len(trees), len(forests)) == (54, 96)
     assert list(TREE_GRID.point(trees[28]).values()) == ["entropy", 1, 0.01, 50]
     assert list(FOREST_GRID.point(forests[7]).values()) == ["gini", 2, 0.005, 20, 50]
-    assert len(search.families(trees)) == len(search.families(forests)) == 6
+    assert (len(search.families(trees)), len(search.families(forests))) == (6, 12)
 
 
 @pytest.mark.parametrize(
@@ -33,7 +31,7 @@ def test_the_standard_grids_count_with_the_last_axis_fastest():
     [
         TREE_GRID,
         Grid(TREE, {"max_depth": (0, 2, 5, 7, 10)}, 0.3),
-        Grid(FOREST, {"max_depth": (2, 3), "min_info_gain": (0.001, 0.005, 0.02)}, 0.3),
+        Grid(FOREST, FOREST_AXES, 0.3),
     ],
     ids=["trees", "depths", "forests"],
 )
@@ -54,13 +52,11 @@ def test_shared_fits_score_exactly_like_one_fit_per_candidate(spark, table, grid
     assert [(shared[n].counts.tolist(), n_leaves[n]) for n in candidates] == expected
 
 
-def test_a_smaller_forest_is_the_first_trees_of_the_larger_one(table):
-    family = {size: replace(FOREST, num_trees=size) for size in (2, 7)}
-    model = Forecaster.fit(table, family[7]).ensemble()
-    rows = feature_matrix(table.toArrow(), FEATURES)
-    for size, predictions in zip(family, FittedFamily.of(family, model).predictions(rows)):
-        first = replace(model, trees=model.trees[:size])
-        assert np.array_equal(predictions, first.predictions(first.score(rows)))
+def test_candidates_never_see_the_holdout_and_the_winner_sees_all_rows(table, learned_from):
+    grid = Grid(TREE, {"min_child_rows": (20, 50)}, 0.3)
+    search.tune(table, grid, seed=3)
+    inner = ids_of(table) - ids_of(grid.divide(table, seed=3)[1])
+    assert learned_from == [inner] * 3 + [ids_of(table)] * 2
 
 
 def test_a_resumed_search_fits_only_what_is_missing(table, tmp_path, monkeypatch):
