@@ -7,6 +7,7 @@ number of trees, one per group, grow in the same passes.
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, Window
@@ -16,7 +17,7 @@ from panelcast.functions.labels import class_of, wet_label
 from panelcast.models.explain import commonest_class, feature_name
 from panelcast.models.preparation import feature_columns
 from panelcast.models.settings import TREE, ModelSettings
-from panelcast.operators.ordered import with_count_below, with_running_totals
+from panelcast.operators.ordered import with_running_totals
 from panelcast.operators.quantiles import exact_classes
 from panelcast.operators.skew import join_lookup, large_groups
 from panelcast.runtime import materialize, materialized, small_table
@@ -26,27 +27,28 @@ from panelcast.schema import TARGET
 GAIN_TOLERANCE = 1e-12
 
 
+def check_exact_settings(settings: ModelSettings) -> None:
+    if (settings.kind, settings.impurity) != ("tree", "gini") or settings.max_depth < 1:
+        raise ValueError("exact trees are single Gini trees with a depth of at least 1")
+
+
 def grow_trees(
     labelled: DataFrame,
     by: Sequence[str],
     features: Sequence[str],
     n_labels: int,
     settings: ModelSettings = TREE,
-    borders: DataFrame | None = None,
 ) -> DataFrame:
     """The nodes of one unpruned tree per group of `by`, or of a single tree if `by` is empty.
 
-    The root is `node_no` 1. Rows at or below a node's `threshold` go to node 2 * node_no and others
-    to the node after it. `feature`, `threshold` and `gain` are null on leaves. Among equal gains
-    the first feature wins, then the lowest threshold.
-
-    `borders` may limit the thresholds. It holds, per group and `feature_no`, the rising `borders`
-    of at most `max_bins` bins, of which the last is the greatest value.
+    The rows need `obs_id`, `label` and the features. The root is `node_no` 1. Rows at or below a
+    node's `threshold` go to node 2 * node_no and others to the node after it. `feature_no`,
+    `threshold` and `gain` are null on leaves. Among equal gains the first feature wins, then the
+    lowest threshold.
     """
-    if settings.impurity != "gini" or settings.max_depth < 1:
-        raise ValueError("exact trees need Gini impurity and a depth of at least 1")
+    check_exact_settings(settings)
     node = [*by, "node_no"]
-    at_root = labelled.select(*by, F.lit(1).alias("node_no"), "label", *features)
+    at_root = labelled.select("obs_id", *by, F.lit(1).alias("node_no"), "label", *features)
     counts = F.array(*(F.expr(f"count_if(label = {label})") for label in range(n_labels)))
 
     def choose_splits(values: DataFrame, large: Sequence[Row]) -> DataFrame:
@@ -54,13 +56,17 @@ def grow_trees(
         useful = candidates.where(f"gain > 0 AND gain >= {settings.min_info_gain}D")
         return materialize(_best(useful, node).where(F.col("greatest") > GAIN_TOLERANCE))
 
-    with materialized(at_root) as rows:
+    with ExitStack() as copy:
+        rows = copy.enter_context(materialized(at_root))
         roots = materialize(rows.groupBy(*node).agg(counts.alias("class_counts")))
         levels, large = [], []
         for _ in range(settings.max_depth):
             if levels:
-                rows = _descend(rows, levels[-1], node, features)
-            values = _value_counts(rows, node, features, n_labels, borders, settings.max_bins)
+                # The copy of the level above is released once the rows have moved on.
+                with copy.pop_all():
+                    moved = _descend(rows, levels[-1], node, features)
+                    rows = copy.enter_context(materialized(moved))
+            values = _value_counts(rows, node, features, n_labels)
             if levels and not large:
                 # No parent had many distinct values, so no child has, and the check is left out.
                 levels.append(choose_splits(values, large))
@@ -68,7 +74,7 @@ def grow_trees(
                 with materialized(values) as stored:
                     large = large_groups(stored, [*node, "feature_no"])
                     levels.append(choose_splits(stored, large))
-    return _list_nodes(roots, reduce(DataFrame.unionByName, levels), by, features)
+    return _list_nodes(roots, reduce(DataFrame.unionByName, levels), by)
 
 
 def reproducible_tree(
@@ -77,7 +83,10 @@ def reproducible_tree(
     """The nodes of a forecast table's tree in which the class cuts are exact too."""
     cuts = exact_classes(table, [num_classes])[num_classes].cuts
     labelled = table.withColumn("label", class_of(TARGET, cuts))
-    return grow_trees(labelled, [], feature_columns(table), len(cuts) + 1, settings)
+    features = feature_columns(table)
+    nodes = grow_trees(labelled, [], features, len(cuts) + 1, settings)
+    named = nodes.withColumn("feature_no", feature_name(features))
+    return named.withColumnRenamed("feature_no", "feature")
 
 
 def best_wet_dry_splits(table: DataFrame, min_child_rows: int = TREE.min_child_rows) -> DataFrame:
@@ -105,20 +114,11 @@ def best_wet_dry_splits(table: DataFrame, min_child_rows: int = TREE.min_child_r
 
 
 def _value_counts(
-    rows: DataFrame,
-    node: Sequence[str],
-    features: Sequence[str],
-    n_labels: int,
-    borders: DataFrame | None = None,
-    max_bins: int = TREE.max_bins,
+    rows: DataFrame, node: Sequence[str], features: Sequence[str], n_labels: int
 ) -> DataFrame:
-    """`n_<label>` per node, feature and `threshold`: a value, or the upper border of its bin."""
+    """`n_<label>` per node, feature and value, which is a candidate `threshold`."""
     spread = F.posexplode(F.array(*features)).alias("feature_no", "threshold")
     values = rows.select(*node, "label", spread)
-    if borders is not None:
-        values = join_lookup(values, borders, borders.drop("borders").columns)
-        values = with_count_below(values, "threshold", F.col("borders"), max_bins - 1, "bin")
-        values = values.withColumn("threshold", F.get("borders", "bin"))
     return values.groupBy(*node, "feature_no", "threshold").agg(
         *(F.expr(f"count_if(label = {label}) AS n_{label}") for label in range(n_labels))
     )
@@ -186,9 +186,7 @@ def _descend(
     return join_lookup(rows, tests, node).withColumn("node_no", child).select(*rows.columns)
 
 
-def _list_nodes(
-    roots: DataFrame, splits: DataFrame, by: Sequence[str], features: Sequence[str]
-) -> DataFrame:
+def _list_nodes(roots: DataFrame, splits: DataFrame, by: Sequence[str]) -> DataFrame:
     """The roots and the children of all splits, each with its own split if it has one."""
     children = splits.selectExpr(
         *by, "stack(2, 2 * node_no, left_counts, 2 * node_no + 1, right_counts)"
@@ -200,7 +198,7 @@ def _list_nodes(
             *by,
             "node_no",
             F.expr("length(bin(node_no)) - 1 AS depth"),
-            feature_name(features).alias("feature"),
+            "feature_no",
             "threshold",
             "gain",
             "class_counts",

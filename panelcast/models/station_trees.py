@@ -1,8 +1,9 @@
 """A separate wet/dry tree for every station, however few or many rows it has.
 
 An ordinary station fits easily in one task, so those are grown side by side after a single shuffle.
-Stations above the large-group limit never meet in one task: they are grown level by level from
-distributed counts. Both ways follow the same splitting rule.
+Stations above the large-group limit never meet in one task: they are binned once and then grown
+level by level from distributed counts. Both ways use the same exact bins and the same splitting
+rule, so the limit changes no tree.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,38 +12,42 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.functions.labels import wet_label
-from panelcast.models.exact_trees import GAIN_TOLERANCE, grow_trees
+from panelcast.models.exact_trees import GAIN_TOLERANCE, check_exact_settings, grow_trees
+from panelcast.models.explain import feature_name
 from panelcast.models.preparation import feature_columns
 from panelcast.models.settings import TREE, ModelSettings
 from panelcast.models.trees import feature_matrix
-from panelcast.operators.quantiles import even_shares, sketch
+from panelcast.operators.ordered import with_counts_below
+from panelcast.operators.quantiles import exact_borders
 from panelcast.operators.skew import join_lookup, large_group_rows
 from panelcast.runtime import materialize
 
-_NODE_COLUMNS = (
-    "stn bigint, node_no int, feature string, threshold double, n_rows bigint, wet_rows bigint"
-)
 _NODE_SCHEMA = pa.schema(
     {
         "stn": pa.int64(),
         "node_no": pa.int32(),
-        "feature": pa.string(),
+        "feature_no": pa.int32(),
         "threshold": pa.float64(),
+        "gain": pa.float64(),
         "n_rows": pa.int64(),
         "wet_rows": pa.int64(),
     }
 )
 
 
-def station_trees(table: DataFrame, settings: ModelSettings = TREE) -> DataFrame:
+def station_trees(table: DataFrame, settings: ModelSettings = TREE, by: str = "stn") -> DataFrame:
     """One row per station and node of its Gini tree on a forecast table. Roots are `node_no` 0.
 
-    Thresholds are the borders of each station's own `max_bins` equally filled bins.
+    Thresholds are the borders of each station's own `max_bins` equally filled bins. `by` may name
+    another whole-number column to group the rows by.
     """
+    check_exact_settings(settings)
     features = feature_columns(table)
-    rows = materialize(table.select("stn", wet_label().alias("label"), *features))
+    station = F.col(by).cast("bigint").alias("stn")
+    rows = materialize(table.select("obs_id", station, wet_label().alias("label"), *features))
     sizes = rows.groupBy("stn").count()
     large = materialize(sizes.where(F.col("count") > large_group_rows(rows)).select("stn"))
 
@@ -54,13 +59,15 @@ def station_trees(table: DataFrame, settings: ModelSettings = TREE) -> DataFrame
         nodes = _grow_in_tasks(of_ordinary, features, settings)
         nodes = nodes.unionByName(_grow_by_levels(of_large, features, settings))
     # The growers number nodes from 1, with the children of n at 2n and 2n + 1.
-    return nodes.selectExpr(
-        "stn",
+    return nodes.withColumn("feature", feature_name(features)).selectExpr(
+        f"stn AS `{by}`",
         "node_no - 1 AS node_no",
         "if(feature IS NULL, NULL, 2 * node_no - 1) AS left_no",
         "if(feature IS NULL, NULL, 2 * node_no) AS right_no",
+        "feature_no",
         "feature",
         "threshold",
+        "gain",
         "n_rows",
         "wet_rows",
         "double(2 * wet_rows > n_rows) AS prediction",
@@ -68,47 +75,47 @@ def station_trees(table: DataFrame, settings: ModelSettings = TREE) -> DataFrame
 
 
 def _grow_by_levels(rows: DataFrame, features: Sequence[str], settings: ModelSettings) -> DataFrame:
-    shares = [*even_shares(settings.max_bins), 1.0]
-    borders = materialize(
-        rows.groupBy("stn")
-        .agg(F.array(*(sketch(name, shares) for name in features)).alias("sketches"))
-        .select("stn", F.posexplode("sketches").alias("feature_no", "borders"))
-    )
-    return grow_trees(rows, ["stn"], features, 2, settings, borders).selectExpr(
-        "stn", "node_no", "feature", "threshold", "n_rows", "class_counts[1] AS wet_rows"
+    borders = exact_borders(rows, "stn", features, settings.max_bins)
+    beside_borders = join_lookup(rows, borders, ["stn"], width=len(features) * settings.max_bins)
+    rising = {name: F.col("borders")[number] for number, name in enumerate(features)}
+    binned = with_counts_below(beside_borders, rising, settings.max_bins - 1)
+    return (
+        grow_trees(binned, ["stn"], [f"{name}_below" for name in features], 2, settings)
+        .join(borders, "stn")
+        .withColumn("threshold", F.expr("borders[feature_no][threshold]"))
+        .withColumn("wet_rows", F.expr("class_counts[1]"))
+        .select(_NODE_SCHEMA.names)
     )
 
 
 def _grow_in_tasks(rows: DataFrame, features: Sequence[str], settings: ModelSettings) -> DataFrame:
     def grow(station: pa.Table) -> pa.Table:
         wet = np.asarray(station.column("label")).astype(np.intp)
-        nodes = _grow_one(feature_matrix(station, features), wet, features, settings)
+        nodes = _grow_one(feature_matrix(station, features), wet, settings)
         stn = station.column("stn")[0].as_py()
         return pa.Table.from_pylist([{"stn": stn, **node} for node in nodes], _NODE_SCHEMA)
 
-    return rows.groupBy("stn").applyInArrow(grow, _NODE_COLUMNS)
+    return rows.drop("obs_id").groupBy("stn").applyInArrow(grow, from_arrow_schema(_NODE_SCHEMA))
 
 
-def _grow_one(
-    values: np.ndarray, wet: np.ndarray, features: Sequence[str], settings: ModelSettings
-) -> Iterator[dict]:
-    n_bins = settings.max_bins
+def _grow_one(values: np.ndarray, wet: np.ndarray, settings: ModelSettings) -> Iterator[dict]:
+    n_features, n_bins = len(values), settings.max_bins
     positions = -(-np.arange(1, n_bins + 1) * len(wet) // n_bins) - 1
     borders = np.sort(values, axis=1)[:, positions]
     bins = np.stack([np.searchsorted(*pair) for pair in zip(borders, values)], axis=1)
-    cells = (np.arange(len(features)) * n_bins + bins) * 2 + wet[:, None]
+    cells = (np.arange(n_features) * n_bins + bins) * 2 + wet[:, None]
 
     pending = [(1, np.arange(len(wet)))]
     while pending:
         node_no, members = pending.pop()
         node = {"node_no": node_no, "n_rows": len(members), "wet_rows": int(wet[members].sum())}
         if node_no.bit_length() <= settings.max_depth:
-            counts = np.bincount(cells[members].ravel(), minlength=len(features) * n_bins * 2)
-            gains = _gini_gains(counts.reshape(len(features), n_bins, 2), settings.min_child_rows)
+            counts = np.bincount(cells[members].ravel(), minlength=n_features * n_bins * 2)
+            gains = _gini_gains(counts.reshape(n_features, n_bins, 2), settings.min_child_rows)
             feature, border = divmod(np.argmax(gains >= gains.max() - GAIN_TOLERANCE), n_bins)
             gain = gains[feature, border]
             if gain > GAIN_TOLERANCE and gain >= settings.min_info_gain:
-                node |= {"feature": features[feature], "threshold": borders[feature, border]}
+                node |= {"feature_no": feature, "threshold": borders[feature, border], "gain": gain}
                 left = bins[members, feature] <= border
                 pending += [(2 * node_no, members[left]), (2 * node_no + 1, members[~left])]
         yield node

@@ -86,18 +86,22 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Da
     return counted.select(*rows.columns, F.col("_one_so_far").alias("rank"))
 
 
-def with_count_below(
-    rows: DataFrame, column: str, rising: Column, max_length: int, name: str
-) -> DataFrame:
-    """Add `name`: how many entries of the sorted array `rising` lie below the column's value.
+def with_counts_below(rows: DataFrame, rising: Mapping[str, Column], max_length: int) -> DataFrame:
+    """Add `<column>_below`: how many entries of that column's sorted array lie below its value.
 
-    A binary search, unrolled into one projection per step so that it stays in generated code.
+    A binary search, unrolled into one projection per step so that it stays in generated code. A
+    null value has none below it and is not searched for.
     """
-    rows = rows.withColumn(name, F.lit(0))
+
+    def step(column: str, bit: int) -> Column:
+        so_far = F.col(f"{column}_below")
+        probe = so_far.bitwiseOR(1 << bit)
+        passed = F.col(column) > F.try_element_at(rising[column], probe)
+        return F.when(passed, probe).otherwise(so_far)
+
+    rows = rows.withColumns({f"{column}_below": F.lit(0) for column in rising})
     for bit in reversed(range(max_length.bit_length())):
-        probe = F.col(name).bitwiseOR(1 << bit)
-        passed = F.try_element_at(rising, probe) < F.col(column)
-        rows = rows.withColumn(name, F.when(passed, probe).otherwise(F.col(name)))
+        rows = rows.withColumns({f"{column}_below": step(column, bit) for column in rising})
     return rows
 
 
@@ -118,7 +122,8 @@ class _Fences:
         at_most = min(tasks_to_fill * _SLICES_PER_TASK - 1, MAX_FENCES)
         n_draws = at_most * _DRAWS_PER_FENCE
         share = min(n_draws / large_rows, 1.0)
-        drawn = rows.where(_among(large, group)).sample(share, seed=0).limit(2 * n_draws)
+        is_large = _among(large, group)
+        drawn = rows.where(is_large).sample(share, seed=0).limit(2 * n_draws)
 
         key = F.struct(*group, *order)
         fence = F.struct(key.alias("key"), F.struct("*").alias("row"))
@@ -126,13 +131,13 @@ class _Fences:
             f"filter(drawn, (fence, at) -> (at + 1) % ceil(size(drawn) / {at_most}) = 0) AS fences"
         )
         # Written down, so that a task that is run again sees the same fences as the others did.
-        return cls(materialize(table), key, at_most)
+        return cls(materialize(table), F.when(is_large, key), at_most)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice, which is the number of fences before it."""
+        """Add each row's slice: the number of fences before it, or 0 outside the large groups."""
         keys = self.table.select("fences.key").scalar()
-        keyed = rows.withColumn("_key", self.key)
-        return with_count_below(keyed, "_key", keys, self.at_most, _SLICE).drop("_key")
+        counted = with_counts_below(rows.withColumn("_key", self.key), {"_key": keys}, self.at_most)
+        return counted.drop("_key").withColumnRenamed("_key_below", _SLICE)
 
     def rows(self) -> DataFrame:
         """The fences as table rows, each in the slice that follows it."""

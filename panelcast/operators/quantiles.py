@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.ordered import with_running_totals
-from panelcast.runtime import materialized, small_table
+from panelcast.runtime import materialize, materialized, small_table
 from panelcast.schema import TARGET
 
 # Sketched quantiles are promised within a thousandth of the asked rank. The sketches are twice as
@@ -50,6 +50,27 @@ def bin_borders(table: DataFrame, columns: Sequence[str], n_bins: int = 32) -> D
     )
 
 
+def exact_borders(table: DataFrame, by: str, columns: Sequence[str], n_bins: int) -> DataFrame:
+    """Per group, `borders[column]`: the distinct values in positions i * N / n_bins, rounded up.
+
+    Works on the counts of the distinct values, so no group has to fit in a task.
+    """
+    values = table.select(by, F.posexplode(F.array(*columns)).alias("column_no", "value"))
+    bins_filled = f"count_so_far * {n_bins} DIV count_total"
+    filled_before = f"(count_so_far - count) * {n_bins} DIV count_total"
+    lists = (
+        F.expr(f"sort_array(collect_list(if(column_no = {number}, value, NULL)))")
+        for number in range(len(columns))
+    )
+    with materialized(values.groupBy(by, "column_no", "value").count()) as counts:
+        return materialize(
+            with_running_totals(counts, [by, "column_no"], ["value"], ["count"])
+            .where(f"{bins_filled} > {filled_before}")
+            .groupBy(by)
+            .agg(F.array(*lists).alias("borders"))
+        )
+
+
 def terciles_by(table: DataFrame, by: Sequence[str], column: str = TARGET) -> DataFrame:
     """Sketched terciles per group. Sketches are built before the shuffle, so size does not skew."""
     return (

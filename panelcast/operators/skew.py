@@ -38,15 +38,17 @@ def large_groups(rows: DataFrame, group: Sequence[str]) -> list[Row]:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", width: int = 1
 ) -> DataFrame:
-    """Join rows, however skewed their keys, with a narrow stored table that has one row per key.
+    """Join rows, however skewed their keys, with a stored table that has one row per key.
 
-    A small lookup is broadcast. Otherwise the rows of each large key are salted over many tasks,
-    and that key's lookup row is copied to each of them. `how` may be inner or any left join.
+    A small lookup is broadcast; each of its rows counts as `width` narrow ones. Otherwise the rows
+    of each large key are salted over many tasks, and that key's lookup row is copied to each of
+    them. The salt is a hash of the row, so the rows should carry an id. `how` may be inner or any
+    left join.
     """
     keys = list(keys)
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if lookup.count() * width <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), keys, how)
 
     limit, n_tasks = large_group_rows(rows), shuffle_tasks(rows)

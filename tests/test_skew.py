@@ -1,5 +1,6 @@
 """Sliced windows and salted joins give the results of plain ones, and do spread a large group."""
 
+from dataclasses import replace
 from itertools import accumulate, groupby
 
 import pytest
@@ -7,9 +8,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from panelcast.models import exact_trees, station_trees
+from panelcast.models.settings import TREE
 from panelcast.operators import skew
 from panelcast.operators.ordered import with_previous, with_rank, with_running_totals
-from panelcast.runtime import small_table
+from panelcast.runtime import session_settings, small_table
 from tests.checks import assert_same_rows, plan_of, records
 
 GROUPS = st.sampled_from([None, "a", "a", "a", "b"])
@@ -73,3 +76,26 @@ def test_a_lookup_too_large_to_broadcast_is_joined_with_salt(spark, tiny_groups,
     salted = skew.join_lookup(rows, lookup, ["key"], how)
     assert "_salt" in plan_of(salted)
     assert_same_rows(records(salted), records(rows.join(lookup, "key", how)))
+
+
+def test_equal_rows_of_a_large_station_spread_over_the_salts(spark, tiny_groups, monkeypatch):
+    shares = []
+
+    def noting_largest_task(rows, *args, **options):
+        joined = skew.join_lookup(rows, *args, **options)
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        shares.append(max(sizes, default=0) / 4_000)
+        return joined
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    for module in (exact_trees, station_trees):
+        monkeypatch.setattr(module, "join_lookup", noting_largest_task)
+    values = [f"double(id < 100) AS {name}" for name in ("lag_rh", "rh")]
+    table = spark.range(4_000).selectExpr("id AS obs_id", "999L AS stn", *values)
+    plain_shuffles = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, plain_shuffles):
+        assert station_trees.station_trees(table, replace(TREE, max_depth=2)).count() == 3
+    assert len(shares) == 4 and max(shares) < 0.6
