@@ -1,24 +1,22 @@
 """Jobs on delivered station exports: checking them, archiving them and merging their revisions."""
 
 import hashlib
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.parsing import DATE_FORMAT, is_decimal, parse_date, parse_integer
 from panelcast.operators.cleaning import cast_fields, daily_table, has_keys
-from panelcast.operators.versions import newest_per_key
-from panelcast.runtime import materialize, materialized
+from panelcast.plans.upserts import upsert_newest
+from panelcast.runtime import materialize
 from panelcast.schema import FIELDS, KEYS, MEASURES
 from panelcast.sources import station_text
-from panelcast.sources.stored_table import BY_YEAR, Partitioning, StoredTable
+from panelcast.sources.partition_folders import replacing_partitions
+from panelcast.sources.stored_table import StoredTable
 
 FAULTS = ("wrong_width", "bad_key", "bad_measure")
 LINE_KINDS = ("comment", "blank", *FAULTS, "good")
 
-BY_LOAD = Partitioning("load_id", "load_id")
-
 
 def classify_lines(lines: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
     """Add each line's `width` and its `kind`, the first of `LINE_KINDS` that fits.
@@ -68,23 +66,24 @@ def load_archive(
     archive_path: str,
     quarantine_path: str,
     date_format: str = DATE_FORMAT,
-) -> StoredTable:
-    """Convert text files into the typed, unmasked 41-field archive, stored by `obs_year`.
+) -> DataFrame:
+    """Convert text files into the typed, unmasked 41-field archive, and return all of the archive.
 
-    A load replaces the years that it brings, all at once, and leaves other years alone. Lines with
-    a bad key go to the quarantine table, where they replace those of an earlier load of the same
-    paths.
+    It is a plain Parquet table with one folder per `obs_year`. A load replaces the years that it
+    brings and leaves other years alone. Lines with a bad key go to the quarantine table, where they
+    replace those of an earlier load of the same paths.
     """
+    text = spark.read.text(paths)
     load_id = int(hashlib.sha256(repr(paths).encode()).hexdigest()[:15], 16)
-    rejected = station_text.bad_key_lines(spark.read.text(paths), date_format)
-    StoredTable(spark, quarantine_path, BY_LOAD).replace_partitions(
-        rejected.withColumn("load_id", F.lit(load_id).cast("bigint")), also=[load_id]
-    )
+    with replacing_partitions(spark, quarantine_path) as staged:
+        station_text.bad_key_lines(text, date_format).write.parquet(f"{staged}/load_id={load_id}")
 
-    typed = cast_fields(station_text.scan_station_text(spark, paths), date_format)
-    archive = StoredTable(spark, archive_path, BY_YEAR)
-    archive.replace_partitions(typed.where(has_keys()).withColumn("obs_year", F.year("obs_date")))
-    return archive
+    typed = cast_fields(station_text.raw_table(text), date_format)
+    rows = typed.where(has_keys()).withColumn("obs_year", F.year("obs_date"))
+    with replacing_partitions(spark, archive_path) as staged:
+        # Rebalancing gathers each year into few files and still splits a large one.
+        rows.hint("rebalance", "obs_year").write.partitionBy("obs_year").parquet(staged)
+    return spark.read.schema(rows.schema).parquet(archive_path)
 
 
 def merge_delivery(table: StoredTable, lines: DataFrame, date_format: str = DATE_FORMAT) -> None:
@@ -95,10 +94,4 @@ def merge_delivery(table: StoredTable, lines: DataFrame, date_format: str = DATE
     """
     version = ["received_at", "line_id"]
     typed = daily_table(station_text.data_lines(lines), ["file_name", *version], date_format)
-    rows = typed.where(has_keys())
-    newest = partial(newest_per_key, keys=KEYS, order=version)
-    if table.exists():
-        with materialized(rows) as delivery:
-            table.merge(delivery, KEYS, lambda stored: newest(stored.unionByName(delivery)))
-    else:
-        table.replace(newest(rows))
+    upsert_newest(table, typed.where(has_keys()), KEYS, version)

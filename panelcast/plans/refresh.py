@@ -1,35 +1,73 @@
 """Bringing a stored forecast table up to date without rebuilding it.
 
 A new observation, however late, can affect only two pairs: its own and that of the row after it.
-So only the months around new rows are shuffled and paired again, and only the files that hold an
-outdated pair are rewritten.
+So only the months around new rows are read and paired again, and only the files that hold an
+outdated pair are rewritten. The work follows the new rows, not the length of the history.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.cleaning import has_keys
-from panelcast.operators.lagging import pair_with_previous
+from panelcast.operators.cleaning import usable_observations
+from panelcast.operators.lagging import forecast_table, pair_with_previous
 from panelcast.operators.skew import join_lookup
 from panelcast.runtime import materialize, materialized
 from panelcast.schema import KEYS, MEASURES, STATIONS
-from panelcast.sources.stored_table import StoredTable
+from panelcast.sources.stored_table import BY_MONTH, Partitioning, StoredTable
 
 _VALUES = [name for name in STATIONS.forecast_columns if name != "obs_id"]
 
 
-def refresh(table: StoredTable, observations: DataFrame, is_new: Column) -> DataFrame:
-    """Make the table equal to a full rebuild from `observations`, and return the changes.
+class History:
+    """The observations so far, stored by month, and one row per station that lists its months."""
 
-    `observations` holds all rows, old and new. `is_new` must mark at least those that the table
-    does not reflect yet. Marking more is harmless, so repeating a refresh changes nothing.
+    def __init__(self, spark: SparkSession, folder: str):
+        self._rows = StoredTable(spark, f"{folder}/rows", BY_MONTH)
+        self._index = StoredTable(spark, f"{folder}/months", Partitioning(order=("stn",)))
 
-    A `delete` holds the values that were stored; an `insert` or `update` holds the new ones.
+    def add(self, new: DataFrame) -> None:
+        """Store those of the rows whose `obs_id` is not there yet."""
+        months = _months_by_station(new)
+
+        def extended(known: DataFrame) -> DataFrame:
+            merged = F.expr("sort_array(array_distinct(flatten(collect_list(months)))) AS months")
+            return known.union(months).groupBy("stn").agg(merged)
+
+        self._index.merge(months, ["stn"], extended)
+        if self._rows.exists():
+            new = new.join(self._rows.read(self._rows.partitions_of(new)), "obs_id", "left_anti")
+        self._rows.append(new)
+
+    @contextmanager
+    def around(self, new: DataFrame) -> Iterator[DataFrame]:
+        """Added rows, flagged `is_new`, among their stations' rows of the same and adjacent months.
+
+        Months without rows are skipped over, so both neighbours of every new row are there.
+        """
+        beside = "array(get(months, at - 1), month, get(months, at + 1))"
+        near = f"filter(months, (month, at) -> arrays_overlap(touched, {beside}))"
+        touched = _months_by_station(new).withColumnRenamed("months", "touched")
+        listed = self._index.read().join(touched, "stn")
+        with materialized(listed.selectExpr("stn", f"explode({near}) AS month")) as wanted:
+            months = {row.month for row in wanted.select("month").distinct().collect()}
+            rows = self._rows.read(months).withColumn("month", F.expr(BY_MONTH.expression))
+            nearby = join_lookup(rows, wanted, ["stn", "month"], "left_semi")
+            flagged = nearby.join(new.selectExpr("obs_id", "true AS is_new"), "obs_id", "left")
+            with materialized(flagged.fillna({"is_new": False})) as stored:
+                yield stored
+
+
+def refresh(table: StoredTable, history: History, observations: DataFrame) -> DataFrame:
+    """Add observations to a table that `add_batch` has begun, and return the changes.
+
+    Afterwards the table equals a full rebuild. Rows that it reflects already are harmless, so
+    repeating a refresh changes nothing. A `delete` holds the values that were stored; an `insert`
+    or `update` holds the new ones.
     """
-    with affected_pairs(observations, is_new) as affected:
+    with _recorded(history, observations) as new, affected_pairs(history, new) as affected:
         stored = table.read(table.partitions_of(affected))
         changes = materialize(_compare(stored, affected))
     outdated = changes.where("change_type != 'insert'")
@@ -37,23 +75,22 @@ def refresh(table: StoredTable, observations: DataFrame, is_new: Column) -> Data
     return changes
 
 
-def add_batch(table: StoredTable, observations: DataFrame, in_batch: Column, batch_id: int) -> None:
-    """Like `refresh` for rows known to be new, which need not be compared with the stored ones."""
-    with affected_pairs(observations, in_batch) as affected:
-        _exchange(table, affected.where("NOT is_new"), affected.where("is_pair"), batch_id)
+def add_batch(table: StoredTable, history: History, observations: DataFrame, batch_id: int) -> None:
+    """Begin or extend the table with rows known to be new, which need no comparison with it."""
+    if table.has_batch(batch_id):
+        return
+    with _recorded(history, observations) as new:
+        if not table.exists():
+            table.replace(forecast_table(new), batch_id)
+            return
+        with affected_pairs(history, new) as affected:
+            _exchange(table, affected.where("NOT is_new"), affected.where("is_pair"), batch_id)
 
 
 @contextmanager
-def affected_pairs(observations: DataFrame, is_new: Column) -> Iterator[DataFrame]:
-    """The new rows and the rows just after them, lagged, with the flags `is_new` and `is_pair`."""
-    month = F.trunc("obs_date", "month").alias("month")
-    keyed = observations.where(has_keys())
-    rows = keyed.select("obs_id", *KEYS, *MEASURES, month, is_new.alias("is_new"))
-    with materialized(months_near_new(rows)) as months:
-        # The span of the months lets the scan skip files that the join would only read and drop.
-        span = months.selectExpr("min(month)", "last_day(max(month))").first()
-        in_span = rows.where(F.col("obs_date").between(*span))
-        nearby = join_lookup(in_span, months, ["stn", "month"], "left_semi")
+def affected_pairs(history: History, new: DataFrame) -> Iterator[DataFrame]:
+    """Added rows and the rows just after them, lagged, with the flags `is_new` and `is_pair`."""
+    with history.around(new) as nearby:
         affected = (
             pair_with_previous(nearby, also_lag=["is_new"])
             .where("is_new OR lag_is_new")
@@ -63,19 +100,16 @@ def affected_pairs(observations: DataFrame, is_new: Column) -> Iterator[DataFram
             yield stored
 
 
-def months_near_new(rows: DataFrame) -> DataFrame:
-    """Each `stn` and `month` that has a new row, and the station's months just beside it.
+@contextmanager
+def _recorded(history: History, observations: DataFrame) -> Iterator[DataFrame]:
+    """The usable observations, read once and added to the history."""
+    with materialized(usable_observations(observations).select("obs_id", *KEYS, *MEASURES)) as new:
+        history.add(new)
+        yield new
 
-    Months without rows are skipped over, so both neighbours of every new row are covered.
-    """
-    beside = Window.partitionBy("stn").orderBy("month").rowsBetween(-1, 1)
-    return (
-        rows.groupBy("stn", "month")
-        .agg(F.max("is_new").alias("has_new"))
-        .withColumn("near_new", F.max("has_new").over(beside))
-        .where("near_new")
-        .select("stn", "month")
-    )
+
+def _months_by_station(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("stn").agg(F.expr(f"collect_set({BY_MONTH.expression}) AS months"))
 
 
 def _compare(stored: DataFrame, affected: DataFrame) -> DataFrame:

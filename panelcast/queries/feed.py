@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import cleaning, lagging, quality
-from panelcast.plans.refresh import refresh
+from panelcast.plans.refresh import History, add_batch, refresh
 from panelcast.queries.inputs import after_first_load, feed_table, observations
 from panelcast.runtime import new_folder
-from panelcast.sources.stored_table import BY_YEAR, StoredTable
+from panelcast.sources.stored_table import BY_MONTH, StoredTable
 
 
 def repeated_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,8 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that bring a first load's forecast table up to date."""
-    rows = observations(spark, data_dir)
-    table = StoredTable(spark, new_folder(spark, "forecast-table"), BY_YEAR)
-    table.replace(lagging.forecast_table(rows.where(~after_first_load())))
-    return refresh(table, rows, is_new=after_first_load())
+    rows, folder = observations(spark, data_dir), new_folder(spark, "forecast-table")
+    table = StoredTable(spark, f"{folder}/pairs", BY_MONTH)
+    history = History(spark, f"{folder}/history")
+    add_batch(table, history, rows.where(~after_first_load()), batch_id=0)
+    return refresh(table, history, rows.where(after_first_load()))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.models.registry import ModelRegistry
+from panelcast.plans.refresh import History
 from panelcast.queries.inputs import observations
-from panelcast.sources.stored_table import BY_YEAR, StoredTable
+from panelcast.runtime import new_folder
+from panelcast.sources.stored_table import BY_MONTH, StoredTable
 from panelcast.sources.tables import read_table
 from panelcast.streaming import forecasting, ingest, monitoring, tables
 from panelcast.streaming.replay import Replay
@@ -12,71 +14,71 @@ from panelcast.streaming.replay import Replay
 
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table that arriving text files are appended to; bad keys go to a quarantine."""
-    lines = read_table(spark, data_dir, "export_lines")
-    replay = Replay(lines, "received_at", text_column="line_text")
-    replay.run(
-        ingest.append_daily_rows(spark, replay.inbox, f"{replay.folder}/daily"),
-        ingest.quarantine_bad_keys(spark, replay.inbox, f"{replay.folder}/quarantine"),
-    )
-    return spark.read.parquet(f"{replay.folder}/daily")
+    lines, folder = read_table(spark, data_dir, "export_lines"), new_folder(spark, "ingested")
+    with Replay(lines, "received_at", text_column="line_text") as replay:
+        replay.run(
+            ingest.append_daily_rows(spark, replay.inbox, f"{folder}/daily"),
+            ingest.quarantine_bad_keys(spark, replay.inbox, f"{folder}/quarantine"),
+        )
+    return spark.read.parquet(f"{folder}/daily")
 
 
 def stream_latest_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every station day, kept current while revisions stream in."""
-    replay = _feed(spark, data_dir)
-    table = StoredTable(spark, f"{replay.folder}/latest", BY_YEAR)
-    replay.run(tables.keep_latest_station_days(replay.stream(), table))
+    table = StoredTable(spark, new_folder(spark, "latest-days"), BY_MONTH)
+    with _feed(spark, data_dir) as replay:
+        replay.run(tables.keep_latest_station_days(replay.stream(), table))
     return table.read().drop("received_at")
 
 
 def stream_forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast table, kept current while late rows slip in between earlier ones."""
-    replay = _feed(spark, data_dir)
-    history = StoredTable(spark, f"{replay.folder}/history", BY_YEAR)
-    table = StoredTable(spark, f"{replay.folder}/forecast-table", BY_YEAR)
-    replay.run(tables.keep_forecast_table(replay.stream(), history, table))
+    table = StoredTable(spark, new_folder(spark, "forecast-table"), BY_MONTH)
+    with _feed(spark, data_dir) as replay:
+        history = History(spark, f"{replay.folder}/history")
+        replay.run(tables.keep_forecast_table(replay.stream(), history, table))
     return table.read()
 
 
 def stream_score_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model's next-day forecast, issued as each observation arrives."""
-    replay = _feed(spark, data_dir)
-    table = StoredTable(spark, f"{replay.folder}/forecasts")
+    table = StoredTable(spark, new_folder(spark, "forecasts"))
     models = ModelRegistry.read(spark, data_dir)
-    replay.run(forecasting.append_forecasts(replay.stream(), models, table))
+    with _feed(spark, data_dir) as replay:
+        replay.run(forecasting.append_forecasts(replay.stream(), models, table))
     return table.read()
 
 
 def stream_retrain_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wet/dry forecasts from a tree that is retrained each new year on all that has arrived."""
-    replay = _feed(spark, data_dir)
-    table = StoredTable(spark, f"{replay.folder}/forecasts")
-    replay.run(forecasting.append_retrained_forecasts(replay.stream(), replay.folder, table))
+    table = StoredTable(spark, new_folder(spark, "forecasts"))
+    with _feed(spark, data_dir) as replay:
+        replay.run(forecasting.append_retrained_forecasts(replay.stream(), replay.folder, table))
     return table.read()
 
 
 def stream_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly counts of dry, wet and unusable observations, updated after each batch."""
-    replay = _feed(spark, data_dir)
-    table = StoredTable(spark, f"{replay.folder}/weekly-counts")
-    replay.run(monitoring.keep_summary(monitoring.weekly_class_counts(replay.stream()), table))
+    table = StoredTable(spark, new_folder(spark, "weekly-counts"))
+    with _feed(spark, data_dir) as replay:
+        replay.run(monitoring.keep_summary(monitoring.weekly_class_counts(replay.stream()), table))
     return table.read()
 
 
 def stream_label_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and terciles of precipitation, updated after each batch from a running sketch."""
-    replay = _feed(spark, data_dir)
-    table = StoredTable(spark, f"{replay.folder}/cuts")
-    replay.run(monitoring.keep_summary(monitoring.label_cuts(replay.stream()), table))
+    table = StoredTable(spark, new_folder(spark, "label-cuts"))
+    with _feed(spark, data_dir) as replay:
+        replay.run(monitoring.keep_summary(monitoring.label_cuts(replay.stream()), table))
     return table.read()
 
 
 def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged model's monthly metrics over a stream that may deliver a row twice."""
-    replay = Replay(read_table(spark, data_dir, "forecast_log"), "logged_at")
-    table = StoredTable(spark, f"{replay.folder}/monthly-metrics")
-    cells = StoredTable(spark, f"{replay.folder}/monthly-cells")
-    replay.run(monitoring.keep_monthly_metrics(replay.stream(), cells, table))
+    table = StoredTable(spark, new_folder(spark, "monthly-metrics"))
+    with Replay(read_table(spark, data_dir, "forecast_log"), "logged_at") as replay:
+        cells = StoredTable(spark, f"{replay.folder}/monthly-cells")
+        replay.run(monitoring.keep_monthly_metrics(replay.stream(), cells, table))
     return table.read()
 
 

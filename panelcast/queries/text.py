@@ -7,7 +7,7 @@ from panelcast.plans import exports
 from panelcast.queries.inputs import after_first_load, export_folder
 from panelcast.runtime import new_folder
 from panelcast.sources import station_text
-from panelcast.sources.stored_table import BY_YEAR, StoredTable
+from panelcast.sources.stored_table import BY_MONTH, StoredTable
 from panelcast.sources.tables import read_table
 
 
@@ -47,13 +47,13 @@ def load_station_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     files, folder = export_folder(spark, data_dir), new_folder(spark, "archive")
     for _ in range(2):
         archive = exports.load_archive(spark, files, f"{folder}/table", f"{folder}/quarantine")
-    return archive.read()
+    return archive
 
 
 def upsert_export_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each station day, after merging later deliveries into a first load."""
     lines = read_table(spark, data_dir, "export_lines")
-    table = StoredTable(spark, new_folder(spark, "daily-table"), BY_YEAR)
+    table = StoredTable(spark, new_folder(spark, "daily-table"), BY_MONTH)
     exports.merge_delivery(table, lines.where(~after_first_load()))
     exports.merge_delivery(table, lines.where(after_first_load()))
     return table.read().drop("received_at")

@@ -1,41 +1,59 @@
 """Parquet tables that a stopped or repeated job cannot corrupt.
 
 Overwriting Parquet in place is not atomic. So a change writes its rows to a new `commit=...` folder
-and then publishes one small record that lists the files of the table. Readers follow the newest
-record, and a job that stops before publishing has changed nothing. Files are never overwritten or
-removed; `unused_files` names the ones that a retention job may clear. One writer at a time.
+and then publishes one small record that lists the files of the partitions it has changed. Readers
+follow the newest record, and a job that stops before publishing has changed nothing. Files are
+never overwritten or removed; `unused_files` names the ones that a retention job may clear. One
+writer at a time.
 """
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.files import Files
+from panelcast.schema import KEYS
+
+# Once more commits than this have left small files in a partition, the next one merges them.
+MAX_SMALL_COMMITS = 8
+SMALL_FILE_BYTES = 32 << 20
+MERGED_FILE_BYTES = 128 << 20
+
+# Sizes in bytes by name, which is `commit=.../<partition folder>/<file>`.
+FileSizes = dict[str, int]
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """One folder `column=value` per value of an integer SQL expression."""
+    """One folder `column=value` per value of an integer SQL expression.
+
+    Within a folder each file holds one range of the `order` columns, so a key touches few files.
+    """
 
-    column: str
-    expression: str
+    column: str = "part"
+    expression: str = "0"
+    order: tuple[str, ...] = ()
 
 
-BY_YEAR = Partitioning("obs_year", "year(obs_date)")
-BY_MONTH = Partitioning("obs_month", "year(obs_date) * 100 + month(obs_date)")
+BY_MONTH = Partitioning("obs_month", "year(obs_date) * 100 + month(obs_date)", KEYS)
 
 
 @dataclass(frozen=True)
 class _Commit:
+    """`files` are those of the partitions that it changed; `listed_in` leads to the others'."""
+
     number: int = 0
     schema: StructType | None = None
-    files: tuple[str, ...] = ()
     batch_id: int = -1
+    files: FileSizes = field(default_factory=dict)
+    listed_in: dict[int, int] = field(default_factory=dict)
 
 
 class StoredTable:
@@ -45,7 +63,7 @@ class StoredTable:
     the table, which turns a stream's replays into exactly-once results.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
+    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning = Partitioning()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partitioning = partitioning
@@ -66,33 +84,22 @@ class StoredTable:
         head = self._head()
         if head.schema is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return self._scan(self._within(head.files, partitions), head.schema)
+        return self._scan(self._listed(head, partitions), head.schema)
 
-    def partitions_of(self, rows: DataFrame) -> set[int] | None:
-        """The partitions that the rows fall in; None, meaning everything, without partitioning."""
-        if self.partitioning is None:
-            return None
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that the rows fall in."""
         values = rows.selectExpr(self.partitioning.expression).distinct()
         return {row[0] for row in values.collect()}
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         if not self.has_batch(batch_id):
-            head = self._head()
-            self._commit(head, [*head.files, *self._write(rows)], rows.schema, batch_id)
+            self._commit(self._head(), (), rows, batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make the rows the whole table."""
         if not self.has_batch(batch_id):
             head = self._head()
-            self._commit(head, self._write(rows), rows.schema, batch_id)
-
-    def replace_partitions(self, rows: DataFrame, also: Collection[int] = ()) -> None:
-        """Replace the partitions that the rows fall in, and those in `also`; keep the others."""
-        head = self._head()
-        written = self._write(rows)
-        replaced = set(self._within(head.files, {*also, *map(self._partition, written)}))
-        kept = [file for file in head.files if file not in replaced]
-        self._commit(head, kept + written, rows.schema, None)
+            self._commit(head, self._listed(head), rows, batch_id)
 
     def merge(
         self,
@@ -104,79 +111,72 @@ class StoredTable:
         """Rewrite only the files that hold one of the incoming keys.
 
         `resolve` gets the rows of those files and returns what takes their place, new rows
-        included. A key must always fall in the same partition. `incoming` is read several times.
+        included. A key must always fall in the same partition. `incoming` has one row per key and
+        is read several times.
         """
-        if self.has_batch(batch_id):
-            return
-        head = self._head()
-        schema = head.schema or incoming.schema
-        matched = self._files_holding(head, incoming, keys)
-        resolved = resolve(self._scan(sorted(matched), schema)).select(*schema.names)
-        kept = [file for file in head.files if file not in matched]
-        self._commit(head, kept + self._write(resolved), schema, batch_id)
-
-    def compact(self, partitions: Collection[int] | None = None) -> None:
-        """Rewrite the small files that many appends leave behind as fewer, larger ones."""
-        self.replace_partitions(self.read(partitions))
+        if not self.has_batch(batch_id):
+            head = self._head()
+            schema = head.schema or incoming.schema
+            matched = self._files_holding(head, incoming, keys)
+            resolved = resolve(self._scan(matched, schema)).select(schema.names)
+            self._commit(head, matched, resolved, batch_id)
 
     def unused_files(self) -> list[str]:
         """Data files outside the current table: replaced ones, and those of stopped writes."""
-        used = set(self._head().files)
-        return [
-            f"{self.path}/{file}"
-            for folder in self._files.names(self.path)
-            for file in self._data_files(folder)
-            if file not in used
-        ]
+        unused = self._files_under(self.path).keys() - self._listed(self._head()).keys()
+        return [f"{self.path}/{file}" for file in sorted(unused)]
 
     def _files_holding(self, head: _Commit, incoming: DataFrame, keys: Sequence[str]) -> set[str]:
-        nearby = self._within(head.files, self.partitions_of(incoming)) if head.files else []
+        nearby = self._listed(head, self.partitions_of(incoming)) if head.listed_in else {}
         if not nearby:
             return set()
-        depth = nearby[0].count("/") + 1
         holders = (
-            self._reader(head.schema)
-            .parquet(*(f"{self.path}/{file}" for file in nearby))
-            .select(*keys, F.col("_metadata.file_path").alias("_file"))
-            .join(incoming.select(*keys).distinct(), list(keys), "left_semi")
-            .select(F.substring_index("_file", "/", -depth))
+            self._scan(nearby, head.schema)
+            .select(*keys, F.substring_index("_metadata.file_path", "/", -3).alias("_file"))
+            .join(incoming, list(keys), "left_semi")
         )
-        return {row[0] for row in holders.distinct().collect()}
-
-    def _partition(self, file: str) -> int | None:
-        return int(file.split("/")[1].partition("=")[2]) if self.partitioning else None
-
-    def _within(self, files: Sequence[str], partitions: Collection[int | None] | None) -> list[str]:
-        return [file for file in files if partitions is None or self._partition(file) in partitions]
-
-    def _reader(self, schema: StructType):
-        return self.spark.read.schema(schema).option("basePath", self.path)
+        return {row[0] for row in holders.select("_file").distinct().collect()}
 
-    def _scan(self, files: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, files: Collection[str], schema: StructType) -> DataFrame:
         if not files:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(0).select(*nulls)
-        paths = (f"{self.path}/{file}" for file in files)
-        return self._reader(schema).parquet(*paths).select(*schema.names)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"commit=c{uuid.uuid4().hex}"
-        if self.partitioning is None:
-            writer = rows.write
-        else:
-            column = self.partitioning.column
-            # Rebalancing gathers each partition into few files and still splits a large one.
-            rows = rows.withColumn(column, F.expr(self.partitioning.expression))
-            writer = rows.hint("rebalance", column).write.partitionBy(column)
-        writer.parquet(f"{self.path}/{folder}")
-        return self._data_files(folder)
-
-    def _data_files(self, folder: str) -> list[str]:
-        found = []
-        for name in self._files.names(f"{self.path}/{folder}"):
-            inner = f"{folder}/{name}"
-            found += [inner] if name.endswith(".parquet") else self._data_files(inner)
-        return found
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in sorted(files)))
+
+    def _write(self, rows: DataFrame, n_ranges: int | None = None) -> FileSizes:
+        column, order = self.partitioning.column, self.partitioning.order
+        placed = rows.withColumn(column, F.expr(self.partitioning.expression))
+        if order:
+            # The hash lets a range end within a key that has very many rows.
+            ranges = [*filter(None, [n_ranges]), column, *order, F.hash(*rows.columns)]
+            placed = placed.repartitionByRange(*ranges).sortWithinPartitions(column, *order)
+        elif n_ranges:
+            placed = placed.coalesce(n_ranges)
+        folder = f"{self.path}/commit=c{uuid.uuid4().hex}"
+        placed.write.partitionBy(column).parquet(folder)
+        return self._files_under(folder)
+
+    def _files_under(self, folder: str) -> FileSizes:
+        listing = self.spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        return dict(listing.select(F.substring_index("path", "/", -3), "length").collect())
+
+    def _compacted(self, files: FileSizes, schema: StructType) -> FileSizes:
+        small = [file for file, size in files.items() if size < SMALL_FILE_BYTES]
+        n_commits = Counter(map(_partition, {file.rpartition("/")[0] for file in small}))
+        crowded = {file for file in small if n_commits[_partition(file)] > MAX_SMALL_COMMITS}
+        if not crowded:
+            return files
+        n_ranges = ceil(sum(map(files.get, crowded)) / MERGED_FILE_BYTES)
+        return _without(files, crowded) | self._write(self._scan(crowded, schema), n_ranges)
+
+    def _listed(self, head: _Commit, partitions: Collection[int] | None = None) -> FileSizes:
+        wanted = {p: n for p, n in head.listed_in.items() if partitions is None or p in partitions}
+        return {
+            file: size
+            for number in set(wanted.values())
+            for file, size in (head if number == head.number else self._load(number)).files.items()
+            if wanted.get(_partition(file)) == number
+        }
 
     def _record(self, number: int) -> str:
         return f"{self.path}/_commits/{number:012d}.json"
@@ -190,14 +190,29 @@ class StoredTable:
 
     def _load(self, number: int) -> _Commit:
         record = json.loads(self._files.read_text(self._record(number)))
-        schema = StructType.fromJson(record["schema"])
-        return _Commit(number, schema, tuple(record["files"]), record["batch_id"])
+        schema, listed_in = StructType.fromJson(record["schema"]), dict(record["listed_in"])
+        return _Commit(number, schema, record["batch_id"], record["files"], listed_in)
 
     def _commit(
-        self, head: _Commit, files: Sequence[str], schema: StructType, batch_id: int | None
+        self, head: _Commit, removed: Collection[str], rows: DataFrame, batch_id: int | None
     ) -> None:
-        """Publish the commit after `head`. Fails if another writer has published it meanwhile."""
-        batch_id = head.batch_id if batch_id is None else batch_id
-        record = {"schema": schema.jsonValue(), "files": list(files), "batch_id": batch_id}
-        self._files.publish_text(self._record(head.number + 1), json.dumps(record))
-        self._known = _Commit(head.number + 1, schema, tuple(files), batch_id)
+        """Exchange files for rows after `head`. Fails if another writer has committed meanwhile."""
+        number, added = head.number + 1, self._write(rows)
+        changed = set(map(_partition, [*removed, *added]))
+        files = _without(self._listed(head, changed), removed) | added
+        record = {
+            "schema": rows.schema.jsonValue(),
+            "batch_id": head.batch_id if batch_id is None else batch_id,
+            "files": self._compacted(files, rows.schema),
+            "listed_in": sorted((head.listed_in | dict.fromkeys(changed, number)).items()),
+        }
+        self._files.publish_text(self._record(number), json.dumps(record))
+        self._known = self._load(number)
+
+
+def _partition(file: str) -> int:
+    return int(file.split("/")[1].partition("=")[2])
+
+
+def _without(files: FileSizes, removed: Collection[str]) -> FileSizes:
+    return {file: size for file, size in files.items() if file not in removed}

@@ -21,7 +21,7 @@ from panelcast.runtime import in_parallel, materialized
 from panelcast.schema import KEYS, MEASURES
 from panelcast.sources.stored_table import Partitioning, StoredTable
 
-BY_ARRIVAL_YEAR = Partitioning("model_year", "model_year")
+BY_ARRIVAL_YEAR = Partitioning("model_year", "model_year", KEYS)
 
 
 def append_forecasts(

@@ -4,16 +4,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panelcast.functions.labels import wet_label
 from panelcast.functions.missing import negative_to_null
 from panelcast.operators.cleaning import drop_incomplete, usable_observations
 from panelcast.operators.metrics import weighted_metrics
 from panelcast.operators.quantiles import sketch
+from panelcast.runtime import session_settings
 from panelcast.schema import TARGET
 from panelcast.sources.stored_table import StoredTable
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+class _WriterWithStateOnDisk(DataStreamWriter):
+    """A stream keeps the settings that it starts with, so other streams are not affected."""
+
+    def start(self, *args, **options) -> StreamingQuery:
+        with session_settings(self._spark, STATE_ON_DISK):
+            return super().start(*args, **options)
+
 
 def weekly_class_counts(observations: DataFrame) -> DataFrame:
     """Dry, wet and unusable rows per week of observation, Monday to Sunday."""
@@ -56,8 +71,7 @@ def keep_monthly_metrics(
     """Keep each model's metrics per month in `table`, and the counts behind them in `cells`.
 
     Rows with the same `forecast_id` count once. A copy may come at any later time, so every id
-    stays in the state. For a large log, set `spark.sql.streaming.stateStore.providerClass` to the
-    RocksDB provider, which keeps the state on disk.
+    stays in the state, which is therefore kept on the executors' disks and not in their heaps.
     """
     group = ["model_name", "month_start"]
     cell = [*group, "label", "prediction"]
@@ -82,4 +96,4 @@ def keep_monthly_metrics(
         .groupBy("forecast_id", *cell)
         .agg(F.expr("min(batch_time) = max(batch_time) AS is_first"))
     )
-    return arrivals.writeStream.outputMode("update").foreachBatch(update)
+    return _WriterWithStateOnDisk(arrivals).outputMode("update").foreachBatch(update)

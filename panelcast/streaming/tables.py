@@ -1,13 +1,11 @@
 """Stored tables that follow a stream of observations."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelcast.operators.cleaning import usable_observations
-from panelcast.operators.lagging import forecast_table
-from panelcast.operators.versions import newest_per_key
-from panelcast.plans.refresh import add_batch
+from panelcast.plans.refresh import History, add_batch
+from panelcast.plans.upserts import upsert_newest
 from panelcast.schema import KEYS, MEASURES
 from panelcast.sources.stored_table import StoredTable
 
@@ -19,11 +17,7 @@ def keep_latest_station_days(observations: DataFrame, table: StoredTable) -> Dat
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        def resolve(stored: DataFrame) -> DataFrame:
-            versions = stored.unionByName(batch)
-            return newest_per_key(versions, KEYS, ["received_at", "obs_id"], summed=["n_reports"])
-
-        table.merge(batch, KEYS, resolve, batch_id)
+        upsert_newest(table, batch, KEYS, ["received_at", "obs_id"], ["n_reports"], batch_id)
 
     reports = usable_observations(observations).selectExpr(
         *KEYS, "obs_id", *MEASURES, "1L AS n_reports", "received_at"
@@ -32,21 +26,12 @@ def keep_latest_station_days(observations: DataFrame, table: StoredTable) -> Dat
 
 
 def keep_forecast_table(
-    observations: DataFrame, history: StoredTable, table: StoredTable
+    observations: DataFrame, history: History, table: StoredTable
 ) -> DataStreamWriter:
     """Keep `table` equal to the forecast table of all rows so far, repairing pairs for late rows.
 
     `history` collects the observations, since a late row may belong between any two earlier ones.
     """
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            return
-        history.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        if table.exists():
-            add_batch(table, history.read(), F.col("batch_id") == batch_id, batch_id)
-        else:
-            table.replace(forecast_table(history.read()), batch_id)
-
-    rows = usable_observations(observations).select("obs_id", *KEYS, *MEASURES)
-    return rows.writeStream.foreachBatch(update)
+    return observations.writeStream.foreachBatch(
+        lambda batch, batch_id: add_batch(table, history, batch, batch_id)
+    )

@@ -1,16 +1,21 @@
 """Stored tables and the jobs that keep them. All lines here, the bad ones too, are made up."""
 
+import os
+import re
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from panelcast.files import Files
 from panelcast.operators.lagging import forecast_table
 from panelcast.plans import exports
-from panelcast.plans.refresh import affected_pairs, refresh
+from panelcast.plans.refresh import History, add_batch, affected_pairs, refresh
+from panelcast.plans.upserts import upsert_newest
 from panelcast.queries.inputs import after_first_load, observations
-from panelcast.sources.stored_table import BY_MONTH, BY_YEAR, StoredTable
+from panelcast.runtime import session_settings
+from panelcast.schema import KEYS
+from panelcast.sources import stored_table
+from panelcast.sources.stored_table import BY_MONTH, StoredTable
 from panelcast.sources.tables import read_table
 from tests.checks import assert_matches_sql, assert_same_rows, records
 from tests.made_up import day, export_line, frame, observation, text_line
@@ -18,7 +23,25 @@ from tests.made_up import day, export_line, frame, observation, text_line
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "a table"), BY_YEAR)
+    return StoredTable(spark, str(tmp_path / "a table"), BY_MONTH)
+
+
+@pytest.fixture
+def history(spark, tmp_path):
+    return History(spark, str(tmp_path / "history"))
+
+
+@pytest.fixture
+def months_read(monkeypatch):
+    """The month partitions whose files are opened."""
+    months, scan = set(), StoredTable._scan
+
+    def noting(table, files, schema):
+        months.update(map(int, re.findall(r"obs_month=(\d+)", " ".join(files))))
+        return scan(table, files, schema)
+
+    monkeypatch.setattr(StoredTable, "_scan", noting)
+    return months
 
 
 @pytest.fixture
@@ -51,13 +74,14 @@ def test_a_batch_is_applied_once_and_seen_by_other_handles(spark, tmp_path):
     assert reader.read().count() == 6 and reader.has_batch(1) and not reader.has_batch(2)
 
 
-def test_compaction_keeps_the_rows_and_names_the_old_files(spark, table):
-    for number in range(3):
-        table.append(frame(spark, "daily_obs", [observation(number, 260, number + 1)]))
-    before = table.read()
-    table.compact()
-    assert len(table.read().inputFiles()) == 1 and len(table.unused_files()) == 3
-    assert_same_rows(records(table.read()), records(before))
+def test_many_appends_leave_few_files_and_name_the_old_ones(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_SMALL_COMMITS", 3)
+    rows = [observation(0, 260, 400), *(observation(n, 260, n) for n in range(1, 11))]
+    for row in rows:
+        table.append(frame(spark, "daily_obs", [row]))
+        assert len(table.read([202201]).inputFiles()) <= 3
+    assert len(table.read().inputFiles()) == 2 and len(table.unused_files()) == 12
+    assert_same_rows(records(StoredTable(spark, table.path, BY_MONTH).read()), rows)
 
 
 def test_a_merge_rewrites_only_the_files_with_a_revised_day(spark, table):
@@ -66,7 +90,7 @@ def test_a_merge_rewrites_only_the_files_with_a_revised_day(spark, table):
     later = delivery(spark, text_line(1, 20210101, tg=""), text_line(1, 20200102), year=2024)
     exports.merge_delivery(table, later)
     (replaced,) = before - set(table.read().inputFiles())
-    assert "obs_year=2021" in replaced
+    assert "obs_month=202101" in replaced
     assert [row.tg for row in table.read().orderBy("obs_date").collect()] == [12, 12, None]
 
 
@@ -89,14 +113,39 @@ def test_deliveries_merge_in_any_order_twice_and_after_a_stop(
     assert_matches_sql(table.read().drop("received_at"), "upsert_export_deliveries", awkward_dir)
 
 
-def test_a_load_replaces_its_own_years_and_bad_lines(spark, tmp_path):
-    def load(name, *lines):
+@pytest.fixture
+def load(spark, tmp_path):
+    """Loads a file; gives the archive's rows and the quarantine's size as any reader sees them."""
+
+    def load_file(name, *lines):
         (tmp_path / name).write_text("\n".join(lines))
         folders = f"{tmp_path}/a", f"{tmp_path}/q"
-        archive = exports.load_archive(spark, f"{tmp_path}/{name}", *folders)
-        rejected = StoredTable(spark, f"{tmp_path}/q", exports.BY_LOAD).read()
-        return sorted(archive.read().select("obs_year", "rh").collect()), rejected.count()
+        returned = exports.load_archive(spark, f"{tmp_path}/{name}", *folders)
+        archive, rejected = map(spark.read.parquet, folders)
+        assert returned.count() == archive.count()
+        return sorted(archive.select("obs_year", "rh").collect()), rejected.count()
+
+    return load_file
+
 
+@pytest.mark.parametrize("step", ["/complete", "/replaced/obs_year", "/a/obs_year", "/q/load_id"])
+def test_a_load_that_is_stopped_and_rerun_doubles_nothing(load, tmp_path, monkeypatch, step):
+    lines, move = (text_line(1, 20200101), text_line(1, 20210101), "S1,20210101"), Files.move
+
+    def stop_at_step(files, source, target):
+        if step in target:
+            raise InterruptedError
+        move(files, source, target)
+
+    once = load("daily.txt", *lines)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Files, "move", stop_at_step)
+        load("daily.txt", *lines)
+    assert load("other.txt", "# no rows") == load("daily.txt", *lines) == once
+    assert sorted(os.listdir(tmp_path / "a")) == ["_loads", "obs_year=2020", "obs_year=2021"]
+
+
+def test_a_load_replaces_its_own_years_and_bad_lines(load):
     first = (text_line(1, 20200101, rh=-1), text_line(1, 20210101), "S1,20210101")
     assert load("first.txt", *first) == load("first.txt", *first) == ([(2020, -1), (2021, 23)], 1)
     assert load("second.txt", text_line(2, 20210505, rh=5), "1,x") == ([(2020, -1), (2021, 5)], 2)
@@ -115,23 +164,66 @@ def test_validation_quarantines_each_faulty_line_with_its_reason(spark, tmp_path
 
 
 def test_a_refresh_equals_a_rebuild_also_after_a_stop_and_when_repeated(
-    spark, awkward_dir, table, stop_at_next_commit
+    spark, awkward_dir, table, history, monkeypatch
 ):
     rows = observations(spark, awkward_dir)
-    table.replace(forecast_table(rows.where(~after_first_load())))
-    stop_at_next_commit()
-    with pytest.raises(InterruptedError):
-        refresh(table, rows, after_first_load())
+    add_batch(table, history, rows.where(~after_first_load()), batch_id=0)
+    later, publish = rows.where(after_first_load()), Files.publish_text
+    stops = ["/history/rows/", table.path]
 
-    changes = refresh(table, rows, after_first_load())
+    def stop_once_at_each(files, path, text):
+        if stops and stops[0] in path:
+            raise InterruptedError(stops.pop(0))
+        publish(files, path, text)
+
+    monkeypatch.setattr(Files, "publish_text", stop_once_at_each)
+    while stops:
+        with pytest.raises(InterruptedError):
+            refresh(table, history, later)
+
+    changes = refresh(table, history, later)
     assert {row.change_type for row in changes.collect()} == {"insert", "update", "delete"}
-    assert refresh(table, rows, after_first_load()).isEmpty()
+    assert refresh(table, history, later).isEmpty()
     assert_matches_sql(table.read(), "forecast_table", awkward_dir)
 
 
-def test_a_new_row_affects_itself_and_its_successor_across_any_gap(spark):
+def test_a_new_row_affects_itself_and_its_successor_across_any_gap(spark, history):
     days = {1: (260, 1), 2: (260, 100), 3: (260, 400), 4: (260, 800), 5: (260, 900), 6: (270, 400)}
     rows = frame(spark, "daily_obs", [observation(obs_id, *key) for obs_id, key in days.items()])
-    with affected_pairs(rows, F.col("obs_id") == 3) as affected:
+    history.add(rows)
+    with affected_pairs(history, rows.where("obs_id = 3")) as affected:
         previous_days = dict(affected.select("obs_id", "lag_obs_date").collect())
     assert previous_days == {3: day(100), 4: day(400)}
+
+
+@pytest.mark.parametrize("job", ["refresh", "add_batch", "upsert"])
+def test_a_current_and_a_years_late_row_touch_only_their_neighbourhood(
+    spark, table, history, months_read, job
+):
+    days = [(stn, day_no) for stn in range(40) for day_no in range(1, 1_096, 91)]
+    old = frame(spark, "daily_obs", [observation(at, *key) for at, key in enumerate(days)])
+    new = frame(spark, "daily_obs", [observation(9_000, 7, 183), observation(9_001, 30, 1_093)])
+
+    def add(rows, batch_id):
+        if job == "upsert":
+            upsert_newest(table, rows, KEYS, ["obs_id"], batch_id=batch_id)
+        elif job == "refresh" and batch_id:
+            refresh(table, history, rows)
+        else:
+            add_batch(table, history, rows, batch_id)
+
+    many_files = {
+        "spark.sql.shuffle.partitions": "36",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, many_files):
+        add(old, 0)
+    before = set(table.read().inputFiles())
+    months_read.clear()
+    add(new, 1)
+
+    nearby = {202207, 202412} if job == "upsert" else {202204, 202207, 202210, 202409, 202412}
+    assert months_read == nearby
+    assert len(before) > 30 and len(before - set(table.read().inputFiles())) <= 2
+    if job != "upsert":
+        assert_same_rows(records(table.read()), records(forecast_table(old.union(new))))

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -6,10 +8,11 @@ from pyspark.sql import functions as F
 
 from panelcast.files import Files
 from panelcast.models.registry import ModelRegistry
+from panelcast.plans.refresh import History
 from panelcast.queries import streams
 from panelcast.queries.inputs import observations
 from panelcast.schema import MEASURES
-from panelcast.sources.stored_table import BY_YEAR, StoredTable
+from panelcast.sources.stored_table import BY_MONTH, StoredTable
 from panelcast.sources.tables import read_table
 from panelcast.streaming import forecasting, ingest, monitoring, tables
 from panelcast.streaming.replay import Replay, catch_up
@@ -23,12 +26,13 @@ def shuffled(rows, **options):
 
 
 def latest_days(spark, data_dir, replay):
-    table = StoredTable(spark, f"{replay.folder}/out", BY_YEAR)
+    table = StoredTable(spark, f"{replay.folder}/out", BY_MONTH)
     return table, tables.keep_latest_station_days(replay.stream(), table)
 
 
 def pairs(spark, data_dir, replay):
-    history, table = (StoredTable(spark, f"{replay.folder}/{n}", BY_YEAR) for n in ("all", "out"))
+    history = History(spark, f"{replay.folder}/all")
+    table = StoredTable(spark, f"{replay.folder}/out", BY_MONTH)
     return table, tables.keep_forecast_table(replay.stream(), history, table)
 
 
@@ -80,6 +84,15 @@ def test_any_order_and_failures_around_a_commit_lose_and_double_nothing(
     assert_matches_sql(table.read().drop("received_at"), expected, awkward_dir)
 
 
+def test_seen_ids_are_kept_on_disk_and_a_replay_leaves_no_copy(spark, awkward_dir):
+    settings = {name: spark.conf.get(name) for name in monitoring.STATE_ON_DISK}
+    with Replay(read_table(spark, awkward_dir, "forecast_log"), "logged_at", 2) as replay:
+        replay.run(monthly_metrics(spark, awkward_dir, replay)[1])
+        assert "RocksDB" in Path(replay.folder, "checkpoints/0/offsets/1").read_text()
+    assert not Path(replay.folder).exists()
+    assert settings == {name: spark.conf.get(name) for name in settings} != monitoring.STATE_ON_DISK
+
+
 def test_every_data_line_is_ingested_or_quarantined_once(spark, awkward_dir):
     replay = shuffled(read_table(spark, awkward_dir, "export_lines"), text_column="line_text")
     daily, quarantine = f"{replay.folder}/daily", f"{replay.folder}/quarantine"
