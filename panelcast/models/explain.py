@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.models.registry import ModelRegistry
 from panelcast.models.trees import Ensemble, Tree
@@ -65,16 +66,21 @@ def feature_importance(registry: ModelRegistry) -> DataFrame:
 
 
 def leaf_rules(registry: ModelRegistry) -> DataFrame:
-    """One row per leaf of every tree and forest, with its depth, rule and predicted class."""
+    """One row per leaf of every tree and forest, with its depth, rule and predicted class.
+
+    `leaf_no` counts a tree's leaves from the left, and `class_counts` their training rows.
+    """
     features = registry.features
     schema = pa.schema(
         {
             "model_id": pa.int64(),
             "tree_no": pa.int32(),
             "node_no": pa.int32(),
+            "leaf_no": pa.int32(),
             "depth": pa.int32(),
             "rule": pa.string(),
             "prediction": pa.float64(),
+            "class_counts": pa.list_(pa.int64()),
         }
     )
 
@@ -86,10 +92,7 @@ def leaf_rules(registry: ModelRegistry) -> DataFrame:
     return (
         registry.of_kind("tree", "forest")
         .nodes.groupBy("model_id", "tree_no")
-        .applyInArrow(
-            rules_of_tree,
-            "model_id bigint, tree_no int, node_no int, depth int, rule string, prediction double",
-        )
+        .applyInArrow(rules_of_tree, from_arrow_schema(schema))
     )
 
 

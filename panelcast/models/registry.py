@@ -11,26 +11,27 @@ thousand nodes already exceed the JVM's method size and take seconds to plan.
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from math import ceil
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.files import Files
 from panelcast.models.trees import Ensemble, feature_matrix
+from panelcast.operators.skew import join_lookup
+from panelcast.runtime import materialize
 from panelcast.schema import FEATURES
-from panelcast.sources.tables import read_table, table_path
+from panelcast.sources.tables import read_table
 
 # Gets a model, a batch of rows and their feature matrix; gives the output columns in schema order.
 Kernel = Callable[[Ensemble, pa.RecordBatch, np.ndarray], Mapping[str, Any]]
 
 MAX_BROADCAST_NODES = 200_000
-ROWS_PER_BLOCK = 500_000
+ROWS_PER_BLOCK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -55,32 +56,13 @@ class ModelRegistry:
         models = read_table(spark, data_dir, "tree_models")
         return cls.from_tables(models, read_table(spark, data_dir, "tree_nodes"))
 
-    def publish(self, data_dir: str, name: str) -> None:
-        """Add these models, under a name, to the two tables of a folder. Their ids must be new.
-
-        The nodes go first, so readers see a model only once all of it is there.
-        """
-        spark = self.nodes.sparkSession
-        nodes_path, models_path = (table_path(data_dir, t) for t in ("tree_nodes", "tree_models"))
-        if Files(spark).exists(nodes_path):
-            known = read_table(spark, data_dir, "tree_nodes")
-            ids = [row.model_id for row in self.model_ids().collect()]
-            if not known.where(F.col("model_id").isin(ids)).isEmpty():
-                raise ValueError(f"one of the model ids {ids} is already in use in {data_dir}")
-
-        node_id = F.xxhash64("model_id", "tree_no", "node_no").alias("node_id")
-        nodes = self.nodes.select(node_id, "*").drop("kind", "cuts", "weight")
-        nodes.write.mode("append").parquet(nodes_path)
-        models = (
-            self.nodes.where("node_no = 0")
-            .groupBy("model_id", F.lit(name).alias("model_name"), "kind", "cuts")
-            .agg(F.expr("sort_array(collect_list((tree_no, weight))).weight AS tree_weights"))
-        )
-        models.write.mode("append").parquet(models_path)
-
     def of_kind(self, *kinds: str) -> "ModelRegistry":
         return replace(self, nodes=self.nodes.where(F.col("kind").isin(*kinds)))
 
+    def only(self, models: DataFrame) -> "ModelRegistry":
+        """The models whose `model_id` is in the given table."""
+        return replace(self, nodes=self.nodes.join(models, "model_id", "left_semi"))
+
     def model_ids(self) -> DataFrame:
         return self.nodes.where("tree_no = 0 AND node_no = 0").select("model_id")
 
@@ -90,29 +72,50 @@ class ModelRegistry:
         """Run `kernel` for every model on every batch of rows; the result starts with `model_id`.
 
         The batches hold `columns` and the features. Models within the node limit are broadcast and
-        the rows do not move. Beyond it, each model meets each block of rows through a shuffle.
+        the rows do not move. Beyond it, the models are dealt into groups of about that size, and
+        each group meets each block of rows through a shuffle.
         """
-        features = self.features
-        needed = list(dict.fromkeys([*columns, *features]))
-        schema = f"model_id bigint, {schema}"
-
-        def run(nodes: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            models = Ensemble.all_from(nodes)
-            for batch in batches:
-                matrix = feature_matrix(batch, features)
-                for model in models:
-                    result = pa.record_batch(dict(kernel(model, batch, matrix)))
-                    yield result.add_column(0, "model_id", pa.repeat(model.model_id, len(result)))
-
-        shared = self._broadcast
+        needed = list(dict.fromkeys([*columns, *self.features]))
+        shared, run = self._broadcast, partial(_run_models, kernel, self.features)
         if shared is not None:
-            return rows.select(*needed).mapInArrow(lambda part: run(shared.value, part), schema)
+            return rows.select(needed).mapInArrow(
+                lambda part: run(shared.value, part), f"model_id bigint, {schema}"
+            )
+
+        n_groups = ceil(self.nodes.count() / self.max_broadcast_nodes)
+        # A task holds a block's results, which are its rows times the models of a group.
+        n_results = rows.count() * ceil(self.model_ids().count() / n_groups)
+        n_blocks = max(ceil(n_results / ROWS_PER_BLOCK), 1)
+        row_side = rows.select(
+            *needed,
+            F.pmod(F.hash(*rows.columns), n_blocks).alias("block"),
+            _each_below(F.lit(n_groups)).alias("group"),
+        )
+        node_side = self.nodes.select(
+            "*",
+            F.pmod(F.hash("model_id"), n_groups).alias("group"),
+            _each_below(F.lit(n_blocks)).alias("block"),
+        )
+        return self._meet(row_side, node_side, ["group", "block"], kernel, schema)
 
-        def run_block(block: pa.Table, model: pa.Table) -> pa.Table:
-            results = list(run(model, block.to_batches()))
-            return pa.Table.from_batches(results) if results else pa.table({})
+    def apply_own(
+        self, rows: DataFrame, columns: Sequence[str], kernel: Kernel, schema: str
+    ) -> DataFrame:
+        """Like `apply`, but each row meets only the model that its `model_id` names.
 
-        return self._blocks_with_models(rows, needed).applyInArrow(run_block, schema)
+        Rows and nodes are shuffled once, so there can be any number of models. The rows of a busy
+        model are dealt into blocks, each of which gets a copy of it.
+        """
+        blocks = materialize(
+            rows.groupBy("model_id").agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("n_blocks"))
+        )
+        block = F.pmod(F.xxhash64(*rows.columns), F.coalesce("n_blocks", F.lit(1)))
+        row_side = join_lookup(rows, blocks.where("n_blocks > 1"), ["model_id"], "left").select(
+            *dict.fromkeys(["model_id", *columns, *self.features]), block.alias("block")
+        )
+        in_use = self.nodes.join(blocks, "model_id")
+        node_side = in_use.withColumn("block", _each_below(F.col("n_blocks")))
+        return self._meet(row_side, node_side, ["model_id", "block"], kernel, schema)
 
     @cached_property
     def _broadcast(self) -> Broadcast | None:
@@ -122,15 +125,29 @@ class ModelRegistry:
             return None
         return self.nodes.sparkSession.sparkContext.broadcast(nodes)
 
-    def _blocks_with_models(self, rows: DataFrame, needed: Sequence[str]):
-        """Groups that each hold one model's nodes and one block of rows."""
-        n_blocks = max(ceil(rows.count() / ROWS_PER_BLOCK), 1)
-        block = F.pmod(F.hash(*rows.columns), F.lit(n_blocks)).alias("block")
-        model_ids = self.model_ids().agg(F.collect_list("model_id")).scalar().alias("model_ids")
-        row_side = rows.select(*needed, block, model_ids).select(
-            *needed, "block", F.explode("model_ids").alias("model_id")
-        )
-        node_side = self.nodes.withColumn(
-            "block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-        )
-        return row_side.groupBy("model_id", "block").cogroup(node_side.groupBy("model_id", "block"))
+    def _meet(
+        self, rows: DataFrame, nodes: DataFrame, keys: list[str], kernel: Kernel, schema: str
+    ) -> DataFrame:
+        features = self.features
+
+        def run_block(block: pa.Table, models: pa.Table) -> pa.Table:
+            results = list(_run_models(kernel, features, models, block.to_batches()))
+            return pa.Table.from_batches(results) if results else pa.table({})
+
+        pairs = rows.groupBy(keys).cogroup(nodes.groupBy(keys))
+        return pairs.applyInArrow(run_block, f"model_id bigint, {schema}")
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _run_models(
+    kernel: Kernel, features: Sequence[str], nodes: pa.Table, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    models = Ensemble.all_from(nodes)
+    for batch in batches:
+        matrix = feature_matrix(batch, features)
+        for model in models:
+            result = pa.record_batch(dict(kernel(model, batch, matrix)))
+            yield result.add_column(0, "model_id", pa.repeat(model.model_id, len(result)))

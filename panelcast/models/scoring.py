@@ -13,7 +13,9 @@ from panelcast.models.trees import Ensemble
 from panelcast.operators.cleaning import usable_observations
 from panelcast.operators.lagging import as_next_day_features
 from panelcast.operators.metrics import weighted_metrics
+from panelcast.operators.skew import join_lookup
 from panelcast.operators.versions import newest_per_key
+from panelcast.runtime import materialize
 from panelcast.schema import KEYS, MEASURES, TARGET
 
 
@@ -72,6 +74,37 @@ def forecast_next_day(registry: ModelRegistry, observations: DataFrame) -> DataF
     )
 
 
+def verify_forecasts(registry: ModelRegistry, observations: DataFrame) -> DataFrame:
+    """The forecasts of `forecast_observations`, each beside what was finally reported for its day.
+
+    The truth is the station's newest report of exactly that date, by `received_at` and then
+    `obs_id`. `outcome` is `unobserved` without one, `missing_rh` if it has no usable precipitation,
+    and otherwise `right` or `wrong`. Truths are joined before the models multiply the rows.
+    """
+    rows = usable_observations(observations)
+    reports = rows.select(*KEYS, "received_at", "obs_id", TARGET)
+    truths = newest_per_key(reports, KEYS, ["received_at", "obs_id"]).selectExpr(
+        "stn", "obs_date AS forecast_date", "obs_id AS truth_obs_id", TARGET
+    )
+    issuing = as_next_day_features(rows.where(all_present(MEASURES)))
+    matched = join_lookup(issuing, materialize(truths), ["stn", "forecast_date"], "left")
+    outcome = (
+        F.when(F.isnull("truth_obs_id"), "unobserved")
+        .when(F.isnull(TARGET), f"missing_{TARGET}")
+        .when(F.col("prediction") == F.col("label"), "right")
+        .otherwise("wrong")
+    )
+    forecast = ["obs_id", "stn", "forecast_date"]
+    return score_table(registry, matched, [*forecast, "truth_obs_id", TARGET]).select(
+        "model_id",
+        *forecast,
+        "prediction",
+        "truth_obs_id",
+        F.when(F.isnotnull(TARGET), F.col("label")).alias("label"),
+        outcome.alias("outcome"),
+    )
+
+
 def yearly_metrics(registry: ModelRegistry, table: DataFrame) -> DataFrame:
     """How well each model predicts each year of a forecast table, by the model's own cuts."""
 

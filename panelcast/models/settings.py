@@ -73,3 +73,4 @@ FOREST = ModelSettings("forest", num_trees=20, sample_rate=0.75)
 BOOSTED = ModelSettings("boosted", num_trees=20, sample_rate=0.75)
 
 DEFAULT_SETTINGS = {settings.kind: settings for settings in (TREE, FOREST, BOOSTED)}
+DEFAULT_CLASSES = {"tree": TERCILES, "forest": TERCILES, "boosted": HALVES}

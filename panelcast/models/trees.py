@@ -141,6 +141,7 @@ class Tree:
                 "rule": " AND ".join(paths[leaf]),
                 "prediction": float(self.class_counts[leaf].argmax()),
                 "n_rows": int(self.class_counts[leaf].sum()),
+                "class_counts": self.class_counts[leaf].tolist(),
             }
             for leaf_no, leaf in enumerate(self.leaves)
         ]

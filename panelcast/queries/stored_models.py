@@ -1,11 +1,16 @@
 """Jobs that apply and explain the models kept in `tree_models` and `tree_nodes`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.models import explain, scoring
+from panelcast.models.forecaster import Forecaster
+from panelcast.models.publishing import publish
 from panelcast.models.registry import ModelRegistry
-from panelcast.queries.inputs import feed_table, observations
-from panelcast.runtime import new_folder, write_and_read
+from panelcast.models.settings import DEFAULT_CLASSES, DEFAULT_SETTINGS, KINDS
+from panelcast.queries.inputs import feed_table, observations, stored_feed_table
+from panelcast.runtime import in_parallel, new_folder, write_and_read
+from panelcast.sources.tables import read_table, table_path
 
 
 def score_stored_forests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +37,35 @@ def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.forecast_next_day(models, observations(spark, data_dir))
 
 
+def verify_issued_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written log of every issued forecast beside what was finally reported for its day."""
+    models = ModelRegistry.read(spark, data_dir)
+    verified = scoring.verify_forecasts(models, observations(spark, data_dir))
+    return write_and_read(verified, new_folder(spark, "verified-forecasts"))
+
+
+def publish_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast table scored by three new models, from copies of the tables that they joined."""
+    table, folder = stored_feed_table(spark, data_dir), new_folder(spark, "models")
+    for name in ("tree_models", "tree_nodes"):
+        read_table(spark, data_dir, name).write.parquet(table_path(folder, name))
+
+    def fit(kind: str) -> Forecaster:
+        return Forecaster.fit(table, DEFAULT_SETTINGS[kind], DEFAULT_CLASSES[kind])
+
+    fitted = dict(zip(KINDS, in_parallel(spark, fit, KINDS)))
+    for _ in range(2):
+        published = publish(fitted, folder)
+    n_stored = F.lit(read_table(spark, folder, "tree_models").count()).cast("bigint")
+    verdict = ("cuts", "label", "probability", "prediction")
+    models = ModelRegistry.read(spark, folder).only(published)
+    return (
+        scoring.score_table(models, table, ["obs_id", "rh"])
+        .join(F.broadcast(published), "model_id")
+        .select("kind", "obs_id", "model_id", "rh", *verdict, n_stored.alias("stored_models"))
+    )
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12 features ranked by impurity-based importance in every stored model."""
     return explain.feature_importance(ModelRegistry.read(spark, data_dir))
@@ -39,7 +73,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of the stored trees and forests as a rule, with the rows that it covers."""
-    return explain.rule_coverage(ModelRegistry.read(spark, data_dir), feed_table(spark, data_dir))
+    rules = explain.rule_coverage(ModelRegistry.read(spark, data_dir), feed_table(spark, data_dir))
+    return rules.drop("leaf_no", "class_counts")
 
 
 def stored_model_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,27 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.labels import wet_label
 from panelcast.models import exact_trees
-from panelcast.models.explain import node_listing
+from panelcast.models.explain import node_listing, rule_coverage
 from panelcast.models.forecaster import Forecaster
 from panelcast.models.search import FOREST_GRID, TREE_GRID, Grid, Search, tune
-from panelcast.models.settings import (
-    BOOSTED,
-    FOREST,
-    HALVES,
-    TERCILES,
-    TREE,
-    WET_DRY,
-    Classes,
-    ModelSettings,
-)
+from panelcast.models.settings import DEFAULT_CLASSES, DEFAULT_SETTINGS, FOREST, WET_DRY
+from panelcast.models.station_models import score_by_station, store_station_models
 from panelcast.models.station_trees import station_trees
-from panelcast.operators.splitting import sides, with_random_split
+from panelcast.operators.splitting import sides, with_keyed_split, with_random_split
 from panelcast.plans.analyses import LEADERBOARD_SIZE, show
 from panelcast.plans.resumable_search import ResumableSearch
 from panelcast.plans.saved_models import score_files
 from panelcast.queries.inputs import export_folder, feed_table, stored_feed_table
-from panelcast.runtime import new_folder
+from panelcast.runtime import in_parallel, new_folder
 
 _SPLIT = ("node_no", "left_no", "right_no", "feature", "threshold")
 _ROW = ("obs_id", "split", "rh", "label")
@@ -31,37 +24,37 @@ _ROW = ("obs_id", "split", "rh", "label")
 
 def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of the three-class tree, trained on all rows and saved."""
-    nodes = _saved_nodes(spark, data_dir, TREE, TERCILES)
+    nodes = _saved_nodes(spark, data_dir, "tree")
     return nodes.select(*_SPLIT, "gain", "class_counts", "prediction", "cuts")
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of the three-class forest's 20 trees, trained on all rows and saved."""
-    nodes = _saved_nodes(spark, data_dir, FOREST, TERCILES)
+    nodes = _saved_nodes(spark, data_dir, "forest")
     return nodes.select("tree_no", *_SPLIT, "class_counts", "cuts")
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of 20 boosted trees for two classes, trained on all rows and saved."""
-    nodes = _saved_nodes(spark, data_dir, BOOSTED, HALVES)
+    nodes = _saved_nodes(spark, data_dir, "boosted")
     return nodes.selectExpr("tree_no", *_SPLIT, "leaf_value", "weight", "cuts[0] AS cut")
 
 
 def predict_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaf, probabilities and class of every train and test row, from a tree fitted on train."""
-    scored = _predictions(spark, data_dir, TREE, TERCILES)
+    scored = _predictions(spark, data_dir, "tree")
     return scored.select(*_ROW, "leaf_no", "probability", "prediction")
 
 
 def predict_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class probabilities and class of every train and test row, from a forest fitted on train."""
-    scored = _predictions(spark, data_dir, FOREST, TERCILES)
+    scored = _predictions(spark, data_dir, "forest")
     return scored.select(*_ROW, "probability", "prediction")
 
 
 def predict_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin, chance of class 1 and class of every train and test row, from boosting on train."""
-    scored = _predictions(spark, data_dir, BOOSTED, HALVES)
+    scored = _predictions(spark, data_dir, "boosted")
     return scored.selectExpr(*_ROW, "margin", "probability[1] AS probability", "prediction")
 
 
@@ -83,8 +76,29 @@ def tuning_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuned_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rule per leaf of the tree search's refitted winner, with its settings and cuts."""
     _, winner = _tuned(stored_feed_table(spark, data_dir), TREE_GRID)
-    described = {**TREE_GRID.point(winner.settings), "cuts": list(winner.preparation.cuts)}
-    return _with_constants(winner.rule_table().drop("tree_no"), described)
+    return _with_constants(winner.rule_table().drop("tree_no"), _point_and_cuts(TREE_GRID, winner))
+
+
+def tuned_tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features ranked by the tree search's refitted winner, beside the rules they rest on."""
+    table = stored_feed_table(spark, data_dir)
+    _, winner = _tuned(table, TREE_GRID)
+    described = {
+        "table_rows": F.lit(table.count()).cast("bigint"),
+        **_point_and_cuts(TREE_GRID, winner),
+        "rules": [leaf.rule for leaf in winner.rule_table().collect()],
+    }
+    return _with_constants(winner.importance_table(), described)
+
+
+def tuned_forest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rule per leaf of every tree of the forest search's refitted winner, with its rows."""
+    table = stored_feed_table(spark, data_dir)
+    _, winner = _tuned(table, FOREST_GRID)
+    rules = rule_coverage(winner.registry(), table).selectExpr(
+        "tree_no", "leaf_no", "rule", "prediction", "reached_rows AS n_rows", "class_counts"
+    )
+    return _with_constants(rules, _point_and_cuts(FOREST_GRID, winner))
 
 
 def tuned_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +114,26 @@ def tuned_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_constants(winner.importance_table(), described)
 
 
+def tuned_model_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parameter, defaults included, of the refitted winners of both searches."""
+    table = stored_feed_table(spark, data_dir)
+
+    def describe(grid: Grid) -> DataFrame:
+        search, winner = tune(table, grid)
+        accuracies = [search.results[number].accuracy for number in grid.candidates()]
+        return winner.parameter_table().select(
+            F.lit(grid.base.kind).alias("model"),
+            "*",
+            F.lit(search.ranking[0]).alias("candidate_id"),
+            F.lit(table.count()).cast("bigint").alias("table_rows"),
+            F.lit(accuracies).cast("array<double>").alias("accuracies"),
+            F.lit(search.best_result.majority_share).cast("double").alias("majority_share"),
+        )
+
+    of_tree, of_forest = in_parallel(spark, describe, (TREE_GRID, FOREST_GRID))
+    return of_tree.union(of_forest)
+
+
 def resume_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree search's recorded scores, from a run that stops halfway and one that resumes it."""
     table, folder = stored_feed_table(spark, data_dir), new_folder(spark, "tree-search")
@@ -111,7 +145,15 @@ def resume_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_station_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of a separate wet/dry tree for every station."""
-    return station_trees(feed_table(spark, data_dir))
+    return station_trees(feed_table(spark, data_dir)).drop("feature_no", "gain")
+
+
+def score_with_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row forecast by its station's stored tree, or a pooled one where history is short."""
+    rows = with_keyed_split(stored_feed_table(spark, data_dir)).withColumn("label", wet_label())
+    folder = new_folder(spark, "station-models")
+    store_station_models(sides(rows)[0], folder)
+    return score_by_station(folder, rows, keep=["obs_id", "stn", "split", "label"])
 
 
 def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,18 +166,18 @@ def reproducible_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_trees.reproducible_tree(feed_table(spark, data_dir)).drop("class_counts")
 
 
-def _saved_nodes(
-    spark: SparkSession, data_dir: str, settings: ModelSettings, classes: Classes
-) -> DataFrame:
-    model = Forecaster.fit(stored_feed_table(spark, data_dir), settings, classes)
-    return node_listing(model.save(new_folder(spark, f"{settings.kind}-model")))
+def _default_model(train: DataFrame, kind: str) -> Forecaster:
+    return Forecaster.fit(train, DEFAULT_SETTINGS[kind], DEFAULT_CLASSES[kind])
+
+
+def _saved_nodes(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    model = _default_model(stored_feed_table(spark, data_dir), kind)
+    return node_listing(model.save(new_folder(spark, f"{kind}-model")))
 
 
-def _predictions(
-    spark: SparkSession, data_dir: str, settings: ModelSettings, classes: Classes
-) -> DataFrame:
+def _predictions(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     rows = with_random_split(stored_feed_table(spark, data_dir))
-    return Forecaster.fit(sides(rows)[0], settings, classes).predict(rows)
+    return _default_model(sides(rows)[0], kind).predict(rows)
 
 
 def _tuned(table: DataFrame, grid: Grid) -> tuple[Search, Forecaster]:
@@ -144,5 +186,9 @@ def _tuned(table: DataFrame, grid: Grid) -> tuple[Search, Forecaster]:
     return search, winner
 
 
+def _point_and_cuts(grid: Grid, winner: Forecaster) -> dict:
+    return {**grid.point(winner.settings), "cuts": list(winner.preparation.cuts)}
+
+
 def _with_constants(table: DataFrame, values: dict) -> DataFrame:
     return table.withColumns({name: F.lit(value) for name, value in values.items()})

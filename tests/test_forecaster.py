@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelcast.models import explain, scoring
 from panelcast.models.forecaster import Forecaster
+from panelcast.models.publishing import publish
 from panelcast.models.registry import ModelRegistry
 from panelcast.models.settings import BOOSTED, FOREST, HALVES, TERCILES, TREE, WET_DRY
 from panelcast.queries.inputs import stored_feed_table
@@ -44,24 +45,24 @@ def test_a_lone_leaf_has_no_importances_and_an_empty_rule(obvious):
 @pytest.mark.parametrize(
     ("settings", "expected"),
     [
-        (TREE, {"minInstancesPerNode": "50", "impurity": "gini"}),
-        (FOREST, {"numTrees": "20", "subsamplingRate": "0.75", "featureSubsetStrategy": "all"}),
-        (BOOSTED, {"maxIter": "20", "subsamplingRate": "0.75", "stepSize": "0.1"}),
+        (TREE, {"min_child_rows": "50", "impurity": "gini"}),
+        (FOREST, {"num_trees": "20", "subsampling_rate": "0.75", "feature_subset_strategy": "all"}),
+        (BOOSTED, {"max_iter": "20", "subsampling_rate": "0.75", "step_size": "0.1"}),
     ],
 )
 def test_parameters_are_reported_with_their_defaults(obvious, settings, expected):
     reported = dict(Forecaster.fit(obvious, settings, WET_DRY).parameter_table().collect())
-    defaults = {"maxDepth": "5", "maxBins": "32", "maxMemoryInMB": "256"}
+    defaults = {"max_depth": "5", "max_bins": "32", "max_memory_in_mb": "256"}
     assert (expected | defaults).items() <= reported.items()
 
 
 @pytest.mark.parametrize("settings", SMALL_MODELS, ids=lambda settings: settings.kind)
 def test_saved_and_registered_models_predict_like_the_fitted_one(spark, table, tmp_path, settings):
     model = Forecaster.fit(table, settings, HALVES)
-    saved = model.save(str(tmp_path / "model"), model_id=7)
-    saved.publish(str(tmp_path), "spring")
-    with pytest.raises(ValueError, match="already in use"):
-        saved.publish(str(tmp_path), "summer")
+    model.save(str(tmp_path / "model"))
+    publish({"spring": model}, str(tmp_path))
+    (again,) = publish({"summer": model}, str(tmp_path)).collect()
+    assert again.model_name == "spring"
     registry = ModelRegistry.read(spark, str(tmp_path))
     columns = ["obs_id", "label", "probability", "prediction"]
     expected = records(model.predict(table).select(columns))

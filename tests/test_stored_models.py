@@ -39,6 +39,12 @@ def test_models_too_large_to_broadcast_give_the_same_results(models, table, job,
     assert_same_rows(records(shuffled), records(job(models, table)))
 
 
+def test_rows_are_copied_per_group_of_models_and_not_per_model(models, table, monkeypatch):
+    in_two_groups = replace(models, max_broadcast_nodes=models.nodes.count() - 1)
+    monkeypatch.setattr(ModelRegistry, "_meet", lambda _, shuffled_rows, *rest: shuffled_rows)
+    assert in_two_groups.apply(table, [], None, "").count() == 2 * table.count()
+
+
 def test_blocks_without_rows_give_no_rows(models, table):
     nothing = table.where("rh < 0")
     assert scoring.score_table(replace(models, max_broadcast_nodes=10), nothing).collect() == []
