@@ -9,13 +9,15 @@ the window's *anchor*, which equal windows share and which neighbouring windows
 1. Anchors are counted. One that occurs once is a finished group, and its text never moves.
 2. Each run of windows under another anchor travels as one excerpt to that anchor's bucket, where
    byte digits finish the sort. An anchor with many runs is salted over several buckets.
-3. The windows that were the earliest of their kind in a salted bucket meet in a second sort.
+3. The windows that were the earliest of their kind in a salted bucket are still open. They go
+   through the same steps under much longer anchors, and at last under anchors that are the whole
+   window. So a phrase that is common in many contexts never makes its windows travel one by one.
 
 Hashes only choose where windows meet. Equality is always decided on the bytes.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +28,17 @@ from panelcast.llm.arrays import offsets_of, owner_at, ranges, run_heads, run_of
 from panelcast.llm.batches import Texts, per_bucket, text_bytes, with_texts
 from panelcast.llm.suffix_sort import MAX_WINDOW, anchor_runs, radix_sort
 from panelcast.llm.tables import ROW_KEY, row_key, stored
+from panelcast.runtime import scratch_path
 
 WINDOW_BYTES = 100
 BUCKET_RUNS = 2_048
 
 _RUNS_AT_ONCE = 2_048
-_RUN = "row_id bigint, row_hash int, start int"
+_FIRST_ANCHOR_BYTES = 32
+
+# A piece is a text, or a stretch of its open windows that begins at the byte `origin`.
+_PIECE_KEY = [*ROW_KEY, "origin"]
+_RUN = "row_id bigint, row_hash int, origin int, start int"
 _CUT = "struct<spans: array<struct<start: bigint, length: bigint>>, kept: binary, text: string>"
 _SPAN_ARROW = pa.struct({"start": pa.int64(), "length": pa.int64()})
 _CUT_ARROW = pa.struct({"spans": pa.list_(_SPAN_ARROW), "kept": pa.binary(), "text": pa.string()})
@@ -47,9 +54,9 @@ def repeated_spans(
     (`start`, `length`) in UTF-8 bytes, and `kept` is the remaining bytes. Anchors with more than
     `bucket_runs` runs are salted, which changes no result.
 
-    A null text is empty. A null id comes after all others, and different texts under one id are
-    ordered by a hash. Repeated rows are one document, and each gets its result. Other columns are
-    ignored, and an empty table gives no rows.
+    A null text is empty, and a very long one is searched to its end. A null id comes after all
+    others, and different texts under one id are ordered by a hash. Repeated rows are one document,
+    and each gets its result. Other columns are ignored, and an empty table gives no rows.
     """
     text = text_bytes(F.col("row.text"))
     return _with_cuts(docs.select("doc_id", "text"), window, bucket_runs).select(
@@ -81,26 +88,53 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
 def _with_cuts(docs: DataFrame, window: int, bucket_runs: int) -> DataFrame:
     if not 1 <= window <= MAX_WINDOW:
         raise ValueError(f"the window must be from 1 to {MAX_WINDOW} bytes, not {window}")
-    texts = docs.select(*row_key(), text_bytes(F.col("text")).alias("text"))
-    suspects = _runs_under_shared_anchors(texts, window, bucket_runs)
-    repeats = _repeated_runs(texts.join(suspects, ROW_KEY), window)
+    repeats = _repeated_runs(docs, window, bucket_runs)
     rows = docs.select(*row_key(), F.struct("*").alias("row")).join(repeats, ROW_KEY, "left")
     return rows.select("row", _cut(F.col("row.text"), F.col("runs"), window).alias("cut"))
 
 
-def _runs_under_shared_anchors(texts: DataFrame, window: int, bucket_runs: int) -> DataFrame:
-    """Per document, the `runs` of windows that may be repeated, each with its bucket."""
+def _repeated_runs(docs: DataFrame, window: int, bucket_runs: int) -> DataFrame:
+    """Per document, the `runs` of windows that also start earlier."""
+    # Beyond the square root, more salts would only enlarge the buckets of the next pass.
+    salts = F.ceil(F.least(F.col("count") / bucket_runs, F.sqrt("count")))
+    passes = [
+        (min(_FIRST_ANCHOR_BYTES, max(1, window // 3)), salts),
+        (window - window // 8, salts),
+        (window, F.lit(1)),
+    ]
+    text = text_bytes(F.col("text")).alias("text")
+    pieces, repeated = docs.select(*row_key(), F.lit(0).alias("origin"), text), []
+    for anchor_bytes, n_salts in passes:
+        with scratch_path(docs.sparkSession) as path:
+            suspects = _runs_under_shared_anchors(pieces, window, anchor_bytes, n_salts)
+            with_text = pieces.join(stored(suspects, f"{path}/suspects"), _PIECE_KEY)
+            runs = _sorted_runs(stored(with_text.dropDuplicates(_PIECE_KEY), f"{path}/all"), window)
+        repeated.append(runs.where("open_text IS NULL"))
+        pieces = runs.selectExpr(*ROW_KEY, "start AS origin", "open_text AS text").dropna()
+        if pieces.isEmpty():
+            break
+    return stored(
+        reduce(DataFrame.union, repeated)
+        .groupBy(ROW_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("start", "n_windows"))).alias("runs"))
+    )
+
+
+def _runs_under_shared_anchors(
+    pieces: DataFrame, window: int, anchor_bytes: int, n_salts: Column
+) -> DataFrame:
+    """Per piece, the `runs` of windows that may be repeated, each with its bucket."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, own in with_texts(batches):
-            text, start, n_windows, anchor = anchor_runs(own, window)
+            piece, shift, n_windows, anchor = anchor_runs(own, window, anchor_bytes)
+            start = rows["origin"].to_numpy()[piece] + shift
             found = {"n_windows": n_windows.astype(np.int32), "anchor": anchor}
-            yield pa.record_batch(_run_columns(rows, text, start) | found)
+            yield pa.record_batch(_run_columns(rows, piece, start) | found)
 
-    runs = texts.mapInArrow(scan, f"{_RUN}, n_windows int, anchor bigint")
-    # Beyond the square root, more salts would only enlarge the buckets of the second sort.
-    n_salts = F.ceil(F.least(F.col("count") / bucket_runs, F.sqrt("count"))).alias("n_salts")
-    shared = stored(runs.groupBy("anchor").count().where("count > 1").select("anchor", n_salts))
+    runs = pieces.mapInArrow(scan, f"{_RUN}, n_windows int, anchor bigint")
+    counts = runs.groupBy("anchor").count().where("count > 1")
+    shared = stored(counts.select("anchor", n_salts.alias("n_salts")))
     salt = F.pmod(F.xxhash64(*ROW_KEY, "start"), "n_salts")
     run = F.struct(
         "start",
@@ -109,45 +143,25 @@ def _runs_under_shared_anchors(texts: DataFrame, window: int, bucket_runs: int)
         (F.col("n_salts") > 1).alias("salted"),
     )
     found = runs.join(shared, "anchor")
-    return stored(found.groupBy(ROW_KEY).agg(F.collect_set(run).alias("runs")))
+    return stored(found.groupBy(_PIECE_KEY).agg(F.collect_set(run).alias("runs")))
 
 
-def _repeated_runs(suspects: DataFrame, window: int) -> DataFrame:
-    """Per document, the `runs` of windows that also start earlier."""
+def _sorted_runs(suspects: DataFrame, window: int) -> DataFrame:
+    """Send the excerpt of each run to its bucket, and sort the buckets."""
 
     def excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, own in with_texts(batches):
-            text = rows["runs"].value_parent_indices().to_numpy()
+            piece = rows["runs"].value_parent_indices().to_numpy()
             start, n_windows, bucket, salted = rows["runs"].flatten().flatten()
-            first = own.offsets[text] + start.to_numpy()
+            first = own.offsets[piece] + start.to_numpy() - rows["origin"].to_numpy()[piece]
             cut_out = own.excerpts(first, first + n_windows.to_numpy() + window - 1)
             found = {"bucket": bucket, "salted": salted, "text": pa.array(cut_out, pa.binary())}
-            yield pa.record_batch(_run_columns(rows, text, start.to_numpy()) | found)
-
-    def sort(runs: DataFrame) -> DataFrame:
-        kernel = partial(_sort_buckets, window=window)
-        return per_bucket(runs, kernel, f"{_RUN}, n_windows int, open_text binary", _RUNS_AT_ONCE)
+            yield pa.record_batch(_run_columns(rows, piece, start.to_numpy()) | found)
 
-    first_sort = stored(
-        sort(suspects.mapInArrow(excerpts, f"{_RUN}, bucket bigint, salted boolean, text binary"))
-    )
-    open_windows = (
-        first_sort.where("open_text IS NOT NULL")
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("n_windows") - 1)))
-        .select(
-            *ROW_KEY,
-            (F.col("start") + F.col("shift")).alias("start"),
-            F.lit(False).alias("salted"),
-            F.substring("open_text", F.col("shift") + 1, window).alias("text"),
-        )
-    )
-    second_sort = sort(open_windows.withColumn("bucket", F.xxhash64("text")))
-    return stored(
-        first_sort.where("open_text IS NULL")
-        .unionByName(second_sort)
-        .groupBy(ROW_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "n_windows"))).alias("runs"))
-    )
+    runs = suspects.mapInArrow(excerpts, f"{_RUN}, bucket bigint, salted boolean, text binary")
+    kernel = partial(_sort_buckets, window=window)
+    result = f"{_RUN}, n_windows int, open_text binary"
+    return stored(per_bucket(runs, kernel, result, _RUNS_AT_ONCE))
 
 
 def _sort_buckets(
@@ -190,7 +204,7 @@ def _document_ranks(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def _run_columns(rows: pa.RecordBatch, row: np.ndarray, start: np.ndarray) -> dict:
-    return {name: rows[name].take(row) for name in ROW_KEY} | {"start": start.astype(np.int32)}
+    return {name: rows[name].take(row) for name in _PIECE_KEY} | {"start": start.astype(np.int32)}
 
 
 def _cut(text: Column, runs: Column, window: int) -> Column:

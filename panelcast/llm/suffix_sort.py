@@ -8,21 +8,19 @@ from panelcast.llm.batches import Texts
 MAX_WINDOW = 1 << 16
 
 _DIGIT = 8
-_MAX_ANCHOR = 32
 _WINDOWS_AT_ONCE = 1 << 15
 _POSITION_BITS = np.uint64((1 << 17) - 1)
 
 
-def anchor_runs(texts: Texts, window: int) -> tuple[np.ndarray, ...]:
+def anchor_runs(texts: Texts, window: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
     """Divide all windows into runs that share an anchor: text, start, window count and anchor.
 
-    A window's anchor is the least hash among its substrings of a fixed shorter length, the leftmost
-    on a tie. Equal windows have equal anchors at equal offsets, so they never lie in the same run.
+    A window's anchor is the least hash among its substrings of `anchor_bytes`, the leftmost on a
+    tie. Equal windows have equal anchors at equal offsets, so they never lie in the same run.
     """
     n_windows = len(texts.data) - window + 1
     if n_windows < 1:
         return (np.zeros(0, np.int64),) * 4
-    anchor_bytes = min(_MAX_ANCHOR, max(1, window // 3))
     digits = _digit_view(texts.data, "<u8")
     starts, anchors = [], []
     for first in range(0, n_windows, _WINDOWS_AT_ONCE):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.batches import text_bytes
-from panelcast.runtime import materialize, session_settings
+from panelcast.runtime import session_settings, temporary_path, write_and_read
 
 ROW_KEY = ["row_id", "row_hash"]
 
@@ -16,17 +16,19 @@ _PHASE_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Run a phase: write its rows to the shared folder and have Spark drop its shuffle files.
 
     Later phases survive lost executors, and a job needs the shuffle space of one phase at a time.
     Whatever the session's settings, a hot key of any join in the phase is split over many tasks.
+    Without a new `path` for them, the rows are kept until the application ends.
     """
     with session_settings(rows.sparkSession, _PHASE_SETTINGS):
-        return materialize(rows)
+        return write_and_read(rows, path or temporary_path(rows.sparkSession))
 
 
 def row_key() -> list[Column]:
