@@ -148,8 +148,9 @@ class StoredTable:
         placed = rows.withColumn(column, F.expr(self.partitioning.expression))
         if order:
             # The hash lets a range end within a key that has very many rows.
-            ranges = [*filter(None, [n_ranges]), column, *order, F.hash(*rows.columns)]
-            placed = placed.repartitionByRange(*ranges).sortWithinPartitions(column, *order)
+            keys = [column, *order, F.hash(*rows.columns)]
+            how_many = [n_ranges] if n_ranges else []
+            placed = placed.repartitionByRange(*how_many, *keys).sortWithinPartitions(*keys[:-1])
         elif n_ranges:
             placed = placed.coalesce(n_ranges)
         folder = f"{self.path}/commit=c{uuid.uuid4().hex}"
