@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.hashing import DIGEST_BUCKETS, digest_bucket, uniform_draw
 from panelcast.operators.ordered import with_rank
-from panelcast.runtime import materialize, materialized
+from panelcast.runtime import materialized
 from panelcast.schema import KEYS, STATIONS, Panel, lagged
 
 TRAIN, TEST = "train", "test"
@@ -46,7 +46,7 @@ def with_content_ids(table: DataFrame, panel: Panel = STATIONS) -> DataFrame:
     """
     hashed = table.withColumn("content", F.xxhash64(*table.drop(panel.row_id).columns))
     within_day = F.col(panel.time) == F.col(lagged(panel.time))
-    numbered = materialize(with_rank(hashed.where(within_day), ["content"], [panel.row_id]))
+    numbered = with_rank(hashed.where(within_day), ["content"], [panel.row_id])
     unique = hashed.where(~within_day).withColumn("rank", F.lit(1))
     row_id = F.xxhash64("content", "rank")
     return unique.unionByName(numbered).withColumn(panel.row_id, row_id).select(table.columns)

@@ -24,7 +24,7 @@ from panelcast.models.settings import (
 )
 from panelcast.operators.lagging import preview
 from panelcast.operators.splitting import DEFAULT_SEED, sides, with_content_ids, with_random_split
-from panelcast.runtime import in_parallel, materialize, small_table
+from panelcast.runtime import in_parallel, materialize, materialized, small_table
 from panelcast.sources.station_text import Paths, read_forecast_table
 
 LEADERBOARD_SIZE = 10
@@ -143,8 +143,9 @@ def analyse_files(
 
     If `verbose`, print ten rows of the forecast table and then the sections of every report.
     """
-    table = materialize(read_forecast_table(spark, paths, date_format))
-    rows = with_random_split(with_content_ids(table), seed=seed)
+    with materialized(read_forecast_table(spark, paths, date_format)) as pairs:
+        table = materialize(with_content_ids(pairs))
+    rows = with_random_split(table, seed=seed)
     if verbose:
         show("forecast table: first rows", preview(table).drop("obs_id"))
 
