@@ -5,6 +5,9 @@ number, unit, name and personal pronoun. Windows of the templates meet in a hash
 that lie at one shift between an item and a document form an alignment, which counts only if its
 slots are filled consistently: what is one value in the item is one value in the document, and
 different names stay different. Everything here is DataFrame functions.
+
+Benchmarks repeat their wording, and so do corpora. Windows that many items have in common therefore
+do not pair each document with each of those items; they join the pairs that rarer windows find.
 """
 
 from functools import reduce
@@ -18,6 +21,9 @@ from panelcast.llm.tables import ROW_KEY, row_key, stored
 WINDOW_WORDS = 8
 MIN_WORDS = 13
 
+# A window is common if more items than this have it.
+COMMON_ITEMS = 16
+
 # A template holds the hash of each ordinary word, and one of these for each slot.
 NUMBER, UNIT, NAME, PRONOUN = range(4)
 
@@ -28,21 +34,24 @@ NUMBER_WORDS = """
     hundred thousand million billion dozen
 """.split()
 
-# Units of length, mass, volume, time, money and proportion.
-UNIT_WORDS = """
-    mm cm m km inch inches foot feet ft yard yards mile miles mph meter meters metre metres
-    centimeter centimeters centimetre centimetres kilometer kilometers kilometre kilometres
-    mg g kg gram grams kilogram kilograms ounce ounces oz pound pounds lb lbs ton tons tonne tonnes
-    ml l liter liters litre litres cup cups pint pints quart quarts gallon gallons
-    second seconds minute minutes hour hours day days week weeks month months year years
-    $ € £ ¥ cent cents dollar dollars euro euros yen rupee rupees
-    % ° percent degree degrees
-""".split()
+# Units of length, mass, volume, time, money and proportion, each with its spellings.
+UNITS = """
+    mm, cm centimeter centimeters centimetre centimetres, m meter meters metre metres,
+    km kilometer kilometers kilometre kilometres, inch inches, ft foot feet, yard yards, mile miles,
+    mph, mg, g gram grams, kg kilogram kilograms, oz ounce ounces, lb lbs pound pounds, ton tons,
+    tonne tonnes, ml, l liter liters litre litres, cup cups, pint pints, quart quarts,
+    gallon gallons, second seconds, minute minutes, hour hours, day days, week weeks, month months,
+    year years, $ dollar dollars, € euro euros, £, ¥ yen, cent cents, rupee rupees,
+    % percent, ° degree degrees
+""".split(",")
+UNIT_WORDS = {word: unit.split()[0] for unit in UNITS for word in unit.split()}
 
 # The English pronouns that change along with a name.
 PRONOUN_WORDS = "he she they him her them his hers their theirs himself herself themselves".split()
 
-_WORD = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,6}|\p{N}++|[%°\p{Sc}]"
+_DIGITS = "[0-9]++(?:[.,/:][0-9]++){0,6}"
+_WORD = r"[\p{L}\p{M}]++|" + _DIGITS + r"|\p{N}++|[%°\p{Sc}]"
+_SIGN_BEFORE_AMOUNT = f"([$€£¥])({_DIGITS})"
 _CAPITALISED = r"^\p{Lu}.*\p{Ll}"
 _LOWER_CASE_WORD = r"(?<![\p{L}\p{M}'’])\p{Ll}"
 
@@ -56,9 +65,11 @@ def benchmark_matches(
     """One row for each row of (`doc_id`, `text`), with the items of (`item_id`, `text`) it holds.
 
     A document holds an item if `min_words` of the item's words, or all of a shorter item, lie in
-    consistent alignments or in windows that it repeats word for word. Case and punctuation do not
-    matter. `contaminated` says whether it holds any, and `matches` lists them, best first, as
-    (`coverage` of the item, `n_words` matched, `n_changed` slots, `item_id`).
+    consistent alignments or in windows that it repeats word for word, and take up as many of its
+    own words. Case and punctuation do not matter. `contaminated` says whether it holds any, and
+    `matches` lists them, best first, as (`coverage` of the item, `n_words` matched, `n_changed`
+    slots, `item_id`). Where all that it holds is wording that over `COMMON_ITEMS` items share word
+    for word, such as an instruction, the first of them stands for the rest.
 
     Texts and items that are null or shorter than `window` words match nothing, and a very long text
     is searched to its end. Tied matches are all listed. Null ids pass through, repeated rows each
@@ -95,7 +106,7 @@ def with_template(rows: DataFrame) -> DataFrame:
     """Replace `text` by its lower-case `words` and their `template`.
 
     A name is a capitalised word. Where no word begins in lower case, capitals tell nothing, and the
-    text has no names.
+    text has no names. A currency sign is put after its amount, where other units stand.
     """
 
     def placeholder_or_hash(written: Column, word: Column) -> Column:
@@ -113,6 +124,7 @@ def with_template(rows: DataFrame) -> DataFrame:
 
     text = F.col("text").cast("string")
     text = F.when(text.rlike(_LOWER_CASE_WORD), text).otherwise(F.lower(text))
+    text = F.regexp_replace(text, _SIGN_BEFORE_AMOUNT, " $2$1")
     return (
         rows.withColumn("written", F.regexp_extract_all(text, F.lit(_WORD), 0))
         .withColumn("words", F.transform("written", lambda word: F.lower(word)))
@@ -145,27 +157,58 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of each item as written, and without names for copies that lost their case."""
+def _item_windows(benchmark: DataFrame, window: int, min_words: int) -> DataFrame:
+    """The windows of each item as written, and without names for copies that lost their case.
+
+    Each is also keyed by its words, for copies in which every word is capitalised like a name.
+    """
     text = F.col("text").cast("string")
     items = benchmark.select("item_id", text).distinct()
     forms = items.select(
         "item_id",
-        F.xxhash64("text").alias("item_hash"),
+        F.xxhash64("item_id", "text").alias("item_hash"),
         F.posexplode(F.array("text", F.lower("text"))).alias("form", "text"),
     )
     return _windows(forms, window).select(
-        "key",
+        F.explode(F.array_distinct(F.array("key", F.xxhash64("filled")))).alias("key"),
         "item_id",
         "item_hash",
         "form",
         F.size("words").alias("item_words"),
+        F.least(F.size("words"), F.lit(min_words)).alias("n_needed"),
         F.col("at").alias("item_at"),
         F.col("filled").alias("original"),
         F.slice("template", F.col("at") + 1, window).alias("entry"),
     )
 
 
+def _with_leads(items: DataFrame, window: int) -> DataFrame:
+    """Mark as `leads` the stored item windows that may pair a document with their item.
+
+    Every window leads that is not common. An item's common windows lead only if they could make a
+    match by themselves, and then only for the first of the items in which they are the same.
+    """
+    common = (F.count_distinct("item_hash") > COMMON_ITEMS).alias("common")
+    items = items.join(items.groupBy("key").agg(common), "key")
+
+    starts = F.col("wording.item_at")
+    covered = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + window - 1)))
+    layout = F.transform(starts, lambda at: at - starts[0])
+    part = F.struct("item_at", F.xxhash64("form", "key", "original", "entry").alias("content"))
+    firsts = (
+        items.where("common")
+        .groupBy("item_id", "item_hash", "n_needed")
+        .agg(F.sort_array(F.collect_list(part)).alias("wording"))
+        .where(F.size(F.array_distinct(covered)) >= F.col("n_needed"))
+        .groupBy(F.xxhash64("n_needed", layout, "wording.content"))
+        .agg(F.min(F.struct("item_id", "item_hash")).alias("first"))
+        .select("first.item_hash", F.lit(True).alias("is_first"))
+    )
+    leads = ~F.col("common") | F.col("is_first").isNotNull()
+    marked = items.join(firsts, "item_hash", "left").withColumn("leads", leads)
+    return marked.drop("common", "is_first")
+
+
 def _maybe_among(windows: DataFrame, items: DataFrame) -> DataFrame:
     """Drop nearly all windows that no item has, by a bitmap of fixed size, before any shuffle."""
     word = F.shiftrightunsigned("key", 6).bitwiseAND(_FILTER_WORDS - 1).alias("filter_word")
@@ -175,15 +218,24 @@ def _maybe_among(windows: DataFrame, items: DataFrame) -> DataFrame:
     return probed.where(bit.bitwiseAND(F.col("filter_bits")) != 0).select(windows.columns)
 
 
+def _hits(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """All windows with equal keys of each document and item that a leading window pairs."""
+    windows = stored(_maybe_among(windows, items))
+    led = windows.join(items.where("leads"), "key")
+    pairs = led.select(*ROW_KEY, "item_hash").distinct()
+    wanted = pairs.join(items.where("NOT leads"), "item_hash")
+    return led.unionByName(wanted.join(windows, [*ROW_KEY, "key"]))
+
+
 def _held_items(docs: DataFrame, benchmark: DataFrame, window: int, min_words: int) -> DataFrame:
     if not 1 <= window <= min_words:
         raise ValueError(f"the window must be from 1 to {min_words} words, not {window}")
-    items = stored(_item_windows(benchmark, window))
+    items = stored(_with_leads(stored(_item_windows(benchmark, window, min_words)), window))
     windows = _windows(docs.select(*row_key(), "text"), window)
-    hits = _maybe_among(windows.select(*ROW_KEY, "at", "key", "filled"), items).join(items, "key")
+    hits = _hits(windows.select(*ROW_KEY, "at", "key", "filled"), items)
 
     # Every set below holds each word of one item at most twice.
-    pair = [*ROW_KEY, "item_id", "item_hash", "item_words"]
+    pair = [*ROW_KEY, "item_id", "item_hash", "item_words", "n_needed"]
     alignments = (
         hits.select(
             *pair,
@@ -203,24 +255,33 @@ def _held_items(docs: DataFrame, benchmark: DataFrame, window: int, min_words: i
     )
     unchanged = F.when(F.col("original") == F.col("filled"), F.col("at"))
     return (
-        alignments.select(*pair, F.inline(counted))
+        alignments.select(*pair, "shift", F.inline(counted))
         .groupBy(pair)
         .agg(
             F.size(F.collect_set("at")).alias("n_words"),
             F.size(F.collect_set(unchanged)).alias("n_unchanged"),
+            F.count_distinct(F.col("at") + F.col("shift")).alias("n_own_words"),
         )
-        .where(F.col("n_words") >= F.least("item_words", F.lit(min_words)))
+        .where(F.least("n_words", "n_own_words") >= F.col("n_needed"))
         .withColumn("n_changed", F.col("n_words") - F.col("n_unchanged"))
         .withColumn("coverage", F.col("n_words") / F.col("item_words"))
     )
 
 
 def _slots_agree(aligned: Column) -> Column:
-    """Whether each original value has one replacement, and no two names share theirs."""
+    """Whether each original value has one replacement, and no two names share theirs.
+
+    The spellings of a unit are one value, since a new number may call for the singular.
+    """
+    units = F.str_to_map(F.lit(",".join(map(":".join, UNIT_WORDS.items()))))
+
+    def replacement(slot: Column) -> Column:
+        value = F.coalesce(F.try_element_at(units, slot["filled"]), slot["filled"])
+        return F.concat_ws(" ", slot["original"], value)
 
     def decided_by(side: str, *kinds: int) -> Column:
         slots = F.filter(aligned, lambda word: word["entry"].isin(*kinds))
-        pairs = F.transform(slots, lambda slot: F.concat_ws(" ", slot["original"], slot["filled"]))
+        pairs = F.transform(slots, replacement)
         return F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(slots[side]))
 
     return decided_by("original", NUMBER, UNIT, NAME) & decided_by("filled", NAME)

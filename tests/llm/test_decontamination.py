@@ -10,7 +10,7 @@ from panelcast.llm import decontamination, queries
 from panelcast.llm.decontamination import benchmark_matches, drop_contaminated
 from panelcast.runtime import small_table
 from tests.checks import plan_of, records
-from tests.llm.made_up import corpus, document, numbered, prose, tally, with_clashing_columns
+from tests.llm.made_up import corpus, document, numbered, prose, tally, with_clashing_columns, words
 
 QUESTION = (
     "{0} walks {2} {4} to the market and {1} walks {3} {4} to the lake. If {5} rests after "
@@ -18,6 +18,8 @@ QUESTION = (
 )
 ITEM = QUESTION.format("Ada", "Bram", 12, 7, "miles", "Ada", "Bram", 12, "she")
 SHORT_ITEM = "which gas do green plants take from the air"
+PHRASE = "which of the following statements is not true"
+INSTRUCTION = "give your answer as a whole number and show all your working in the box below"
 
 
 def benchmark(spark, *items):
@@ -40,6 +42,57 @@ def test_items_are_caught_as_written_and_with_other_values(spark):
     assert matches(spark, texts, ITEM, SHORT_ITEM) == expected
 
 
+def test_a_copy_in_title_case_is_not_taken_for_a_list_of_names(spark):
+    ((match,),) = matches(spark, [f"{prose(random.Random(1), 30)} {ITEM.title()}"], ITEM)
+    assert (match["coverage"], match["n_changed"]) == (1, 0)
+
+
+def test_amounts_match_however_they_are_written(spark):
+    question = "{0} buys pens for {1} and a book for {2} at {3}. How much does {0} pay in all?"
+    item = question.format("Ada", "$5", "$20.50", "9")
+    texts = [question.format("Chen", "1/2 euro", price, "10:45") for price in ("30€", "30 yen")]
+    (match,), in_two_currencies = matches(spark, texts, item)
+    assert (match["coverage"], match["n_changed"]) == (1, 7) and in_two_currencies == []
+
+
+def test_a_phrase_counts_once_however_often_an_item_repeats_it(spark):
+    item = f"{PHRASE} {PHRASE}"
+    assert list(map(len, matches(spark, [PHRASE, item], item))) == [0, 1]
+
+
+def test_common_wording_adds_to_a_match_and_alone_names_its_first_item(spark, monkeypatch):
+    rng = random.Random(3)
+    own = [words(rng, rng.randint(10, 20)) for _ in range(40)]
+    items = [" ".join([PHRASE, *said]) for said in own[:20]]
+    items += [" ".join([*said, INSTRUCTION]) for said in own[20:]]
+    apart = " ".join([PHRASE, "zz", *own[5][2:10]])
+    texts = [PHRASE, items[3], apart, " ".join([PHRASE, *own[7][:4]]), INSTRUCTION, items[31]]
+    found = matches(spark, texts, *items)
+    ids = [[match["item_id"] for match in held] for held in found]
+    assert ids == [[], [3], [5], [], [20], [31, 20]]
+
+    monkeypatch.setattr(decontamination, "COMMON_ITEMS", len(items))
+    of_all_pairs = matches(spark, texts, *items)
+    assert found[:4] == of_all_pairs[:4] and list(map(len, of_all_pairs[4:])) == [20, 20]
+    assert all(match in every for held, every in zip(found, of_all_pairs) for match in held)
+
+
+def test_the_work_on_common_wording_does_not_grow_with_the_benchmark(spark, monkeypatch):
+    rng, counts, hits = random.Random(4), [], decontamination._hits
+
+    def counted(*sides):
+        found = hits(*sides)
+        counts.append(found.count())
+        return found
+
+    monkeypatch.setattr(decontamination, "_hits", counted)
+    for n_items in (20, 400):
+        items = [f"{PHRASE} x{'y' * n} {prose(rng, 20)}" for n in range(n_items)]
+        items += [f"{prose(rng, 20)} x{'y' * n} {INSTRUCTION}" for n in range(n_items)]
+        assert all(matches(spark, [f"{PHRASE}? {INSTRUCTION}"] * 50, *items))
+    assert counts[0] == counts[1]
+
+
 def test_slots_that_are_filled_inconsistently_make_another_question(spark):
     texts = [
         QUESTION.format("Chen", "Dara", 3, 40, "km", "Emil", "Dara", 3, "he"),
