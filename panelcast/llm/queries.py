@@ -57,7 +57,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and worst sentence; a third of the labels is held out."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = _in_fold(1, of=3)
-    model = ToxicityModel.fit(docs, labels.where(~held_out))
+    miss_cost = TOXIC_SCORE / (1 - TOXIC_SCORE)
+    model = ToxicityModel.fit(docs, labels.where(~held_out), miss_cost=miss_cost)
     by_score = F.expr("transform(offending, one -> struct(one.score AS score, one.text AS text))")
     return score_toxicity(docs, model).select(
         "doc_id",

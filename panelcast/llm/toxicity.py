@@ -1,8 +1,8 @@
 """Toxicity by multiple-instance learning: a document is toxic if any of its sentences is.
 
-A sentence's chance of being toxic is logistic in the word stems that it holds, and a document's is
-the noisy-or of its sentences: one minus the product of their chances of being clean. Training sees
-only document labels. It has to put the blame somewhere, and so learns to locate the sentences.
+A sentence's chance of being toxic is logistic in the stems of its distinct words, and a document's
+is the noisy-or of its sentences: one minus the product of their chances of being clean. Training
+sees only document labels. It has to put the blame somewhere, and so learns to locate the sentences.
 
 Labels that no sentence explains go to one *leak* per document. A sentence without a telling stem
 adds nothing, so a clean text does not become toxic by being long.
@@ -11,6 +11,7 @@ adds nothing, so a clean text does not become toxic by being long.
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -46,13 +47,22 @@ _SENTENCE_ENDS = b".!?\n"
 _MAX_SENTENCE_WORDS = 64
 _STEM_LETTERS = range(3, 13)
 
-# A stem is a candidate if it is this many times as common in toxic documents as in clean ones.
+# Every word begins with this stem, so it counts the words.
+_EMPTY_STEM = 0
+
+# A stem is a candidate if it is this many times as common among the words of toxic documents as
+# among those of clean ones.
 _MIN_LIFT = 3.0
 
 # The first fit drops the stems that explain little beside the others. The second one frees the rest
 # from most of that penalty, so that a single offending word can flag a document.
 _SELECTING_PENALTY = 1.5
 _FINAL_PENALTY = 0.01
+
+# Chance evidence grows with the root of the number of toxic examples. So does the first penalty, up
+# to this many of them.
+_AMPLE_EXAMPLES = 225
+
 _FIRST_WEIGHT = 1.0
 _STEPS = 400
 _STEP_SIZE = 0.3
@@ -128,6 +138,7 @@ class ToxicityModel:
         labels: DataFrame,
         max_rows_per_class: int = MAX_ROWS_PER_CLASS,
         max_stems: int = MAX_STEMS,
+        miss_cost: float = 1.0,
     ) -> "ToxicityModel":
         """Learn from the whole texts of (`doc_id`, `text`) that (`doc_id`, `toxic`) labels.
 
@@ -136,9 +147,14 @@ class ToxicityModel:
         stems among them and reduces each document to the places of those stems; only these are
         gathered for the fit.
 
+        A missed toxic document costs as much as `miss_cost` false alarms. At 1 a score is a chance,
+        and at t / (1 - t) it reaches t about where a document is as likely toxic as clean.
+
         Null ids and null labels are left out. An id with several labels is toxic if any says so,
         and repeated rows count once. Without toxic examples, every score is close to 0.
         """
+        if not miss_cost > 0:
+            raise ValueError(f"the cost of a miss must be positive, not {miss_cost}")
         known = stored(
             labels.groupBy("doc_id")
             .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -148,8 +164,9 @@ class ToxicityModel:
         stems = _telling_stems(sample, max_stems)
         bags, toxic = _gather_bags(sample, stems)
         per_toxic, per_clean = (max(1, n / max_rows_per_class) for n in _class_sizes(known))
-        fit = partial(fit_noisy_or, bags, toxic, clean_weight=per_clean / per_toxic)
-        weights, _ = fit(np.ones(len(stems), bool), _SELECTING_PENALTY)
+        fit = partial(fit_noisy_or, bags, toxic, clean_weight=per_clean / per_toxic / miss_cost)
+        penalty = _SELECTING_PENALTY * sqrt(min(1, toxic.sum() / _AMPLE_EXAMPLES))
+        weights, _ = fit(np.ones(len(stems), bool), penalty)
         weights, leak = fit(weights > 0, _FINAL_PENALTY)
         leak = leak if toxic.any() else _LEAK_RANGE[0]
         return cls(stems[weights > 0], weights[weights > 0], leak)
@@ -207,30 +224,35 @@ def _labelled_sample(docs: DataFrame, known: DataFrame, max_rows_per_class: int)
 
 
 def _telling_stems(sample: DataFrame, max_stems: int) -> np.ndarray:
-    """The stems that toxic documents hold most unexpectedly often, by likelihood ratio."""
-    n_toxic, n_clean = _class_sizes(sample)
-    expected = (F.col("clean") + 0.5) * (max(n_toxic, 1) / (n_clean + 1))
-    surprise = F.col("toxic") * (F.log(F.col("toxic") / expected) - 1) + expected
-    telling = (
+    """The stems that begin the words of toxic documents most unexpectedly, by likelihood ratio.
+
+    Expectations go by words, so a stem does not look toxic because toxic documents are long.
+    """
+    counts = stored(
         sample.mapInArrow(_count_stems, "stem bigint, toxic double, clean double")
         .groupBy("stem")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((F.col("toxic") > 1) & (F.col("toxic") >= _MIN_LIFT * expected))
-        .orderBy(surprise.desc(), "stem")
-        .take(max_stems)
+        .where("toxic > 1")
     )
-    return np.sort(np.array([row.stem for row in telling], np.int64))
+    n_words = counts.where(F.col("stem") == _EMPTY_STEM).first()
+    if n_words is None:
+        return np.zeros(0, np.int64)
+    expected = (F.col("clean") + 0.5) * (n_words.toxic / (n_words.clean + 1))
+    surprise = F.col("toxic") * (F.log(F.col("toxic") / expected) - 1) + expected
+    telling = counts.where(F.col("toxic") >= _MIN_LIFT * expected).orderBy(surprise.desc(), "stem")
+    return np.sort(np.array([row.stem for row in telling.take(max_stems)], np.int64))
 
 
 def _count_stems(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each stem of a slice, the numbers of its toxic and clean documents that hold it."""
+    """For each stem of a slice, how many distinct words of toxic and clean documents it begins."""
     for rows, texts in with_texts(batches):
         words = Words.of(texts)
         vocabulary, codes = words.distinct()
         word, hashes = _stems(vocabulary)
+        word = np.append(word, np.arange(len(vocabulary)))
+        hashes = np.append(hashes, np.full(len(vocabulary), _EMPTY_STEM))
         stems, stem = np.unique(hashes, return_inverse=True)
-        use, stem = _uses(codes, word, stem)
-        doc, stem = _distinct_pairs(owner_at(words.offsets, use), stem)
+        doc, stem = _uses(words.offsets, codes, word, stem)
         is_toxic = rows["toxic"].to_numpy(zero_copy_only=False)[doc]
         toxic, clean = (np.bincount(stem, side).astype(float) for side in (is_toxic, ~is_toxic))
         yield pa.record_batch({"stem": stems, "toxic": toxic, "clean": clean})
@@ -262,8 +284,7 @@ def _read_bags(texts: Texts, stems: np.ndarray) -> tuple[Bags, np.ndarray, np.nd
     word, hashes = _stems(vocabulary)
     stem = np.searchsorted(stems, hashes)
     listed = np.append(stems, 0)[stem] == hashes
-    use, stem = _uses(codes, word[listed], stem[listed])
-    sentence, stem = _distinct_pairs(owner_at(sentences, use), stem)
+    sentence, stem = _uses(sentences, codes, word[listed], stem[listed])
     heads = run_heads(sentence)
     first, last = sentences[sentence[heads]], sentences[sentence[heads] + 1] - 1
     bags = Bags(len(texts), owner_at(words.offsets, first), np.cumsum(heads) - 1, stem)
@@ -296,15 +317,16 @@ def _stems(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(words), np.concatenate(stems).view(np.int64)
 
 
-def _uses(codes: np.ndarray, word: np.ndarray, stem: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Carry the (word, stem) pairs of a vocabulary over to every place where the word is used."""
+def _uses(
+    offsets: np.ndarray, codes: np.ndarray, word: np.ndarray, stem: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Turn a vocabulary's (word, stem) into (part, stem), once for each distinct word of a part.
+
+    The parts are documents or sentences, and begin at the `offsets` of the words' `codes`.
+    """
     n_stems = np.bincount(word, minlength=codes.max(initial=0) + 1)
-    use = np.flatnonzero(n_stems[codes])
-    counts = n_stems[codes[use]]
+    at = np.flatnonzero(n_stems[codes])
+    pairs = np.sort((owner_at(offsets, at) << 32) | codes[at])
+    part, code = np.divmod(pairs[run_heads(pairs)], 1 << 32)
     by_word = stem[np.argsort(word, kind="stable")]
-    return np.repeat(use, counts), by_word[ranges(offsets_of(n_stems)[codes[use]], counts)]
-
-
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort((first << 32) | second)
-    return np.divmod(pairs[run_heads(pairs)], 1 << 32)
+    return np.repeat(part, n_stems[code]), by_word[ranges(offsets_of(n_stems)[code], n_stems[code])]

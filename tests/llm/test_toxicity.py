@@ -74,6 +74,26 @@ def test_sampling_the_clean_documents_does_not_raise_the_scores(spark, max_rows_
     assert row["score"] == pytest.approx(0.2, abs=0.04)
 
 
+def test_the_cost_of_a_miss_moves_an_even_chance_to_the_threshold(spark):
+    rows = spark.range(2_000).selectExpr(
+        "id AS doc_id", "if(id < 400, 'A quorf.', 'A day.') AS text", "id < 200 AS toxic"
+    )
+    even, clean = scored(spark, ToxicityModel.fit(rows, rows, miss_cost=4), "A quorf.", "A day.")
+    assert even["score"] == pytest.approx(0.8, abs=0.02) and clean["score"] < 0.01
+    with pytest.raises(ValueError, match="cost"):
+        ToxicityModel.fit(rows, rows, miss_cost=0)
+
+
+def test_a_few_examples_teach_forms_of_a_word_that_they_lack(spark):
+    rng = random.Random(3)
+    rude = ["Zwixeler zwixelt, zwixelo!", "Zwixela zwixelik zwixelum!"]
+    texts = [f"{prose(rng, 60)} {sentence}" for sentence in [*rude, *[""] * 30]]
+    known = labels(spark, ((doc_id, int(doc_id < len(rude))) for doc_id in range(len(texts))))
+    model = ToxicityModel.fit(corpus(spark, numbered(texts)), known)
+    unseen, clean = scored(spark, model, "Zwixelb zwixelc zwixeld.", prose(rng, 60))
+    assert unseen["score"] > 0.7 and clean["score"] < 0.3
+
+
 def test_odd_rows_and_odd_labels_have_defined_results(spark, training, odd_docs, odd_rows):
     docs, known = (table.withColumn("doc_id", F.col("doc_id") + 100) for table in training)
     odd_labels = [(None, 1), (1, 1), (2, 0), (4, None), (6, 0), (6, 0), (10, 0), (99, 1), (100, 0)]
