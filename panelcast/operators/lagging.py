@@ -29,11 +29,13 @@ def pair_with_previous(
     panel: Panel = STATIONS,
     same_day_order: Sequence[str] = (),
     also_lag: Sequence[str] = (),
+    ranked: bool = False,
 ) -> DataFrame:
     """Lagged observations with `is_pair`: whether both this row and the one before are complete.
 
     Completeness is settled before the shuffle and lagged as one flag, so measures that the caller
     does not select are never shuffled. Rows of one day are ordered by `same_day_order`, then by id.
+    If `ranked`, `rank` is the row's position among all rows of its entity.
     """
     rows = usable_observations(observations, panel).select(
         panel.row_id,
@@ -48,20 +50,30 @@ def pair_with_previous(
         group=[panel.entity],
         order=[panel.time, *same_day_order, panel.row_id],
         columns=[panel.time, *panel.measures, *also_lag, "complete"],
+        ranked=ranked,
     )
     return pairs.withColumn("is_pair", F.expr("complete AND lag_complete IS TRUE"))
 
 
-def forecast_table(
-    observations: DataFrame, panel: Panel = STATIONS, same_day_order: Sequence[str] = ()
-) -> DataFrame:
+def forecast_table(observations: DataFrame, panel: Panel = STATIONS) -> DataFrame:
     """Each row's target beside the previous row's measures, for pairs of complete rows.
 
     Rows are paired first and dropped afterwards, so an incomplete row removes itself and the next
     one. Dropping first would pair rows that were never neighbours.
     """
-    pairs = pair_with_previous(observations, panel, same_day_order)
-    return pairs.where("is_pair").select(*panel.forecast_columns)
+    return pair_with_previous(observations, panel).where("is_pair").select(*panel.forecast_columns)
+
+
+def forecast_table_by_content(observations: DataFrame, panel: Panel = STATIONS) -> DataFrame:
+    """The forecast table of rows whose ids are arbitrary, with pairs and ids that values decide.
+
+    Rows of one day are ordered by their measures, and the new id is a hash of the entity and the
+    row's position in it. So a seed draws the same split from any layout of the input, and copies
+    still draw their sides one by one.
+    """
+    pairs = pair_with_previous(observations, panel, same_day_order=panel.measures, ranked=True)
+    renamed = pairs.withColumn(panel.row_id, F.xxhash64(panel.entity, "rank"))
+    return renamed.where("is_pair").select(*panel.forecast_columns)
 
 
 def as_next_day_features(observations: DataFrame, panel: Panel = STATIONS) -> DataFrame:

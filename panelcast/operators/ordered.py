@@ -25,22 +25,34 @@ MAX_FENCES = 32_767
 
 _SLICES_PER_TASK = 8
 _DRAWS_PER_FENCE = 4
-_SLICE, _LEAD_IN = "_slice", "_lead_in"
+_SLICE, _LEAD_IN, _FENCE_RANK = "_slice", "_lead_in", "_fence_rank"
 
 
 def with_previous(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    ranked: bool = False,
 ) -> DataFrame:
-    """Add `lag_<column>`: its value on the row just before in the group, null on the first row."""
+    """Add `lag_<column>`: its value on the row just before in the group, null on the first row.
 
-    def lags(window: WindowSpec) -> dict[str, Column]:
-        return {lagged(name): F.lag(name).over(window) for name in columns}
+    If `ranked`, the same shuffle also adds `rank`, as `with_rank` does.
+    """
+
+    def added(window: WindowSpec, stands_for: Column) -> dict[str, Column]:
+        lags = {lagged(name): F.lag(name).over(window) for name in columns}
+        rank = F.sum(stands_for).over(window.rowsBetween(Window.unboundedPreceding, 0))
+        return lags | {"rank": rank} if ranked else lags
 
     large = large_groups(rows, group)
     if not large:
-        return rows.withColumns(lags(Window.partitionBy(*group).orderBy(*order)))
+        return rows.withColumns(added(Window.partitionBy(*group).orderBy(*order), F.lit(1)))
     fences = _Fences.draw(rows, group, order, large)
-    return _over_slices(fences.assign(rows), fences.rows(), lags(_slice_window(group, order)))
+    in_large = rows.where(_among(large, group))
+    lead_ins = fences.ranked_rows(in_large, group) if ranked else fences.rows()
+    columns_added = added(_slice_window(group, order), F.coalesce(_FENCE_RANK, F.lit(1)))
+    return _over_slices(fences.assign(rows), lead_ins, columns_added).drop(_FENCE_RANK)
 
 
 def with_running_totals(
@@ -144,6 +156,14 @@ class _Fences:
         numbered = self.table.select(F.posexplode("fences.row"))
         return numbered.select("col.*", (F.col("pos") + 1).alias(_SLICE))
 
+    def ranked_rows(self, in_large: DataFrame, group: Sequence[str]) -> DataFrame:
+        """The same with each fence's rank: its group's rows through the slice that it closes."""
+        sizes = self.assign(in_large).groupBy(F.struct(*group, _SLICE).alias("_part")).count()
+        slices = Window.partitionBy(*(F.col("_part")[name] for name in group)).orderBy("_part")
+        ranks = sizes.select("_part", F.sum("count").over(slices).alias(_FENCE_RANK))
+        closed = F.struct(*group, (F.col(_SLICE) - 1).alias(_SLICE))
+        return self.rows().withColumn("_part", closed).join(ranks, "_part", "left").drop("_part")
+
 
 def _among(groups: Sequence[Row], group: Sequence[str]) -> Column:
     """A filter that keeps at least the given groups and that a scan can push down."""

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.parsing import DATE_FORMAT
 from panelcast.operators.cleaning import cast_fields, daily_table, has_keys
-from panelcast.operators.lagging import forecast_table
+from panelcast.operators.lagging import forecast_table_by_content
 from panelcast.runtime import materialize
-from panelcast.schema import FIELDS, KEYS, MEASURES
+from panelcast.schema import FIELDS, KEYS
 
 Paths = str | list[str]
 
@@ -51,14 +51,13 @@ def read_forecast_table(
 ) -> DataFrame:
     """The forecast table of station text files.
 
-    The text is parsed once, into a typed copy in which every line gets an `obs_id`. That id tells
-    repeated lines apart but means nothing outside this read; `splitting.with_content_ids` gives one
-    that does. Lines of one station day are ordered by their measures, so the pairs do not depend on
-    how the lines are spread over files.
+    The text is parsed once, into a typed copy. Lines of one station day are ordered by their
+    measures, and `obs_id` follows a line's position in its station. So neither the pairs nor a
+    seeded split of them depend on how the lines are spread over files.
     """
     daily = read_daily_table(spark, paths, date_format)
     numbered = daily.withColumn("obs_id", F.monotonically_increasing_id())
-    return forecast_table(materialize(numbered.where(has_keys())), same_day_order=MEASURES)
+    return forecast_table_by_content(materialize(numbered.where(has_keys())))
 
 
 def write_text_files(lines: DataFrame, folder: str) -> str:

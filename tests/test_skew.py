@@ -34,16 +34,19 @@ def test_slicing_is_exact_for_any_rows_and_limit(spark, tiny_groups, values, cop
     table = small_table(spark, rows, "id int, key string, time double, value bigint")
 
     rows.sort(key=lambda r: (r["key"] or "", r["time"] is not None, r["time"] or 0, r["id"]))
-    previous, totals = {}, []
+    previous, totals, ranks = {}, [], []
     for _, group in groupby(rows, lambda row: row["key"]):
         ids, amounts = zip(*((row["id"], row["value"]) for row in group))
         previous |= zip(ids, (None, *ids))
         totals += [(*pair, sum(amounts)) for pair in zip(ids, accumulate(amounts))]
+        ranks += [(row_id, previous[row_id], rank) for rank, row_id in enumerate(ids, 1)]
 
     lagged = with_previous(table, ["key"], ["time", "id"], ["id"])
     summed = with_running_totals(table, ["key"], ["time", "id"], ["value"])
     assert sorted(lagged.select("id", "lag_id").collect()) == sorted(previous.items())
     assert sorted(summed.select("id", "value_so_far", "value_total").collect()) == sorted(totals)
+    ranked = with_previous(table, ["key"], ["time", "id"], ["id"], ranked=True)
+    assert sorted(ranked.drop("key", "time", "value").collect()) == sorted(ranks)
 
 
 def test_a_whole_table_can_be_ranked(spark, tiny_groups):
@@ -51,6 +54,12 @@ def test_a_whole_table_can_be_ranked(spark, tiny_groups):
     assert ranked.count() == ranked.where("rank = 500 - id").count() == 500
 
 
+def test_ranks_that_nobody_reads_are_not_counted(spark, tiny_groups):
+    ranked = with_previous(spark.range(500), [], ["id"], ["id"], ranked=True)
+    assert ranked.where("rank = id + 1").count() == 500
+    assert "Aggregate" in plan_of(ranked) and "Aggregate" not in plan_of(ranked.drop("rank"))
+
+
 def test_one_day_of_one_key_is_spread_over_all_tasks(spark):
     rows = spark.range(400_000).selectExpr("id", "999 AS stn", "DATE'2020-01-01' AS obs_date")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -6,8 +6,9 @@ from datetime import date
 import pytest
 
 from panelcast.functions.parsing import parse_date, parse_decimal, parse_integer
-from panelcast.operators.splitting import with_content_ids, with_random_split
-from panelcast.runtime import materialize, small_table
+from panelcast.operators.skew import LARGE_GROUP_SETTING
+from panelcast.operators.splitting import with_random_split
+from panelcast.runtime import small_table
 from panelcast.schema import FIELDS
 from panelcast.sources import station_text
 from panelcast.streaming import ingest
@@ -121,7 +122,7 @@ def test_a_seed_draws_the_same_split_from_one_file_or_many(spark, tmp_path, tiny
     lines += [text_line(999, 20180101)] * 401
 
     def split(paths):
-        table = with_content_ids(materialize(station_text.read_forecast_table(spark, paths)))
+        table = station_text.read_forecast_table(spark, paths)
         return Counter(with_random_split(table, seed=3).collect())
 
     parts = [write(tmp_path / f"{part}.txt", *lines[::-1][part::3]) for part in range(3)]
@@ -129,6 +130,9 @@ def test_a_seed_draws_the_same_split_from_one_file_or_many(spark, tmp_path, tiny
     assert whole == split(parts) and len(whole) == 380 + 400
     assert_share(sum(row.split == "train" for row in whole if row.stn == 999), 400, 0.7)
 
+    spark.conf.set(LARGE_GROUP_SETTING, str(len(lines)))
+    assert split(parts) == whole
+
 
 def test_the_parser_reads_only_the_kept_fields_and_stays_in_the_jvm(spark, tmp_path):
     path = write(tmp_path / "export.txt", text_line(260, 20180101))
