@@ -1,12 +1,15 @@
 """Table steps that the operators share: storing a phase, naming a row, tiling a crowded group."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.batches import text_bytes
-from panelcast.runtime import session_settings, temporary_path, write_and_read
+from panelcast.runtime import scratch_path, session_settings, temporary_path, write_and_read
 
 ROW_KEY = ["row_id", "row_hash"]
 
@@ -18,6 +21,7 @@ _PHASE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_phase_folder: ContextVar[str | None] = ContextVar("phase_folder", default=None)
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -25,10 +29,25 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
 
     Later phases survive lost executors, and a job needs the shuffle space of one phase at a time.
     Whatever the session's settings, a hot key of any join in the phase is split over many tasks.
-    Without a new `path` for them, the rows are kept until the application ends.
+    Without a new `path` for them, the rows are kept until the application ends, or until the end of
+    the `transient_phases` block that is open.
     """
-    with session_settings(rows.sparkSession, _PHASE_SETTINGS):
-        return write_and_read(rows, path or temporary_path(rows.sparkSession))
+    spark, folder = rows.sparkSession, _phase_folder.get()
+    if path is None:
+        path = f"{folder}/{uuid4().hex}" if folder else temporary_path(spark)
+    with session_settings(spark, _PHASE_SETTINGS):
+        return write_and_read(rows, path)
+
+
+@contextmanager
+def transient_phases(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables of the operators called in the block when it ends; write results in it."""
+    with scratch_path(spark) as folder:
+        outer = _phase_folder.set(folder)
+        try:
+            yield
+        finally:
+            _phase_folder.reset(outer)
 
 
 def row_key() -> list[Column]:
