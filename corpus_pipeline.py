@@ -3,17 +3,26 @@
 Each stage takes (spark, docs, sf_dir), where the folder holds `documents` and `benchmark`. All but
 the last return the columns that they were given. The operators' docstrings say what becomes of
 nulls, empty texts and repeated rows; an empty table passes through every stage.
+
+As a script, `spark-submit corpus_pipeline.py CORPUS OUTPUT` also writes the padded sequences.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.llm.decontamination import drop_contaminated
 from panelcast.llm.language import LanguageModel, keep_identified
-from panelcast.llm.packing import pack_documents
+from panelcast.llm.packing import assemble_sequences, pack_documents
 from panelcast.llm.queries import piece_digests, read_corpus_table
 from panelcast.llm.repeats import remove_repeats
+from panelcast.llm.runs import RunFolder, corpus_sizes
 from panelcast.llm.simhash import drop_near_duplicates
-from panelcast.llm.tables import stored
+from panelcast.runtime import temporary_path
+
+SEQUENCE_TOKENS = 1_024
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +47,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into sequences of 1,024 tokens: one row per piece, with its token `ids`."""
-    return piece_digests(pack_documents(docs, capacity=1_024), "ids")
+    return piece_digests(pack_documents(docs, capacity=SEQUENCE_TOKENS), "ids")
 
 
 STAGES = [
@@ -52,7 +61,41 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, writing each result as Parquet to the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    _, tables = _run_stages(spark, sf_dir, temporary_path(spark))
+    return tables[STAGES[-1][0]]
+
+
+def prepare_corpus(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Keep each stage's result, the padded `sequences` and a table of `sizes` in a folder.
+
+    Returns the sizes: the documents and bytes that go in, and that each filtering stage leaves.
+    Called again after a stop, it goes on after the last table that was finished.
+    """
+    folder, tables = _run_stages(spark, sf_dir, output)
+    _, pieces = tables.popitem()
+    folder.table("sequences", partial(assemble_sequences, pieces, SEQUENCE_TOKENS))
+    return folder.table("sizes", partial(corpus_sizes, tables))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, or that of a stopped run on the same files")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    prepare_corpus(spark, options.corpus, options.output).orderBy("step").show(truncate=False)
+
+
+def _run_stages(
+    spark: SparkSession, sf_dir: str, output: str
+) -> tuple[RunFolder, dict[str, DataFrame]]:
+    inputs = {name: read_corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark")}
+    folder, docs = RunFolder(spark, output, inputs), inputs["documents"]
+    tables = {"input": docs}
+    for step, (name, stage) in enumerate(STAGES, start=1):
+        docs = tables[name] = folder.table(f"{step}-{name}", partial(stage, spark, docs, sf_dir))
+    return folder, tables
+
+
+if __name__ == "__main__":
+    main()
