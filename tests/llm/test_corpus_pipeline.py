@@ -1,6 +1,8 @@
 import random
+from functools import partial
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -44,6 +46,37 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_whole(spark,
     assert unpacked(records(corpus_pipeline.run(spark, folder))) == expected
 
 
+def test_the_script_goes_on_after_a_stop_and_writes_the_sequences(
+    spark, data_dir, sample_rows, tmp_path, monkeypatch
+):
+    started, stops = [], {"suffix_dedup"}
+
+    def watched(name, stage, *arguments):
+        started.append(name)
+        if name in stops:
+            raise InterruptedError(stops.pop())
+        return stage(*arguments)
+
+    stages = [(name, partial(watched, name, stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.main([data_dir, str(tmp_path)])
+    corpus_pipeline.main([data_dir, str(tmp_path)])
+    names = [name for name, _ in stages]
+    assert started == names[:3] + names[2:]
+
+    kept, pieces, sequences, sizes = (
+        pq.read_table(tmp_path / name).to_pylist()
+        for name in ("4-benchmark_decontamination", "5-sequence_packing", "sequences", "sizes")
+    )
+    assert unpacked(pieces) == {doc["doc_id"]: doc["text"] for doc in kept}
+    assert sum(row["n_tokens"] for row in sequences) == sum(piece["length"] for piece in pieces)
+    counted = {row["stage"]: (row["n_docs"], row["n_bytes"]) for row in sizes}
+    assert counted.keys() == {"input", *names[:4]}
+    for stage, docs in (("input", sample_rows), (names[3], kept)):
+        assert counted[stage] == (len(docs), sum(len(doc["text"].encode()) for doc in docs))
+
+
 @pytest.mark.parametrize(
     ("name", "n_rows"),
     [
