@@ -3,14 +3,18 @@
 A document longer than a sequence is first cut into full windows and one remainder; nothing else is
 cut. The pieces are dealt by a hash into pools of bounded size. Spark sorts each pool from the
 longest piece to the shortest, and each piece goes into the open sequence that it fills best.
+
+Pools come in layers, and a layer takes only a few windows of each document; all remainders lie in
+the first. So a pool stays small however long the documents are.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import offsets_of, owners, ranges
@@ -22,6 +26,11 @@ END_OF_DOCUMENT = 0
 POOL_DOCUMENTS = 8_192
 
 _ID_BYTES = 4
+_WINDOWS_PER_LAYER = 4
+
+# A layer's number is the top of the 63 bits of its pool and sequence ids.
+_LAYER_BITS = 19
+
 _PIECE = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
 
 
@@ -37,7 +46,7 @@ class BestFit:
         self.n_sequences = 0
         self._n_leaves = 1 << capacity.bit_length()
         self._largest = [0] * (2 * self._n_leaves)
-        self._with_room = [[] for _ in range(capacity)]
+        self._with_room = defaultdict(list)
 
     def place(self, length: int) -> tuple[int, int]:
         """The sequence that takes a piece of 1 to `capacity` tokens, and its offset there."""
@@ -114,7 +123,7 @@ def pack_documents(
     return (
         docs.select(F.col("doc_id").cast("long"), text)
         .mapInArrow(cut, _PIECE)
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), n_pools))
+        .withColumn("pool", _pool(capacity, n_pools))
         .repartition("pool")
         .sortWithinPartitions("pool", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
         .mapInArrow(place, f"{_PIECE}, sequence_id bigint, offset bigint")
@@ -150,6 +159,13 @@ def assemble_sequences(
     )
 
 
+def _pool(capacity: int, n_pools: int) -> Column:
+    """A piece's pool: its layer, and one of the `n_pools` there."""
+    layer = F.expr(f"IF(length < {capacity}, 0, start DIV {_WINDOWS_PER_LAYER * capacity})")
+    first = F.shiftleft(layer % (1 << _LAYER_BITS), 63 - _LAYER_BITS)
+    return first + F.pmod(F.xxhash64("doc_id", "start", "ids"), n_pools)
+
+
 def _pieces(
     doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, capacity: int
 ) -> pa.RecordBatch:

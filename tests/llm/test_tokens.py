@@ -25,6 +25,7 @@ from panelcast.llm.token_counts import (
     truncated_totals,
 )
 from panelcast.llm.tokenizing import DEFAULT_TOKENIZER, Encoder
+from panelcast.runtime import session_settings
 from tests.checks import records
 from tests.llm.made_up import corpus, numbered, prose, tally
 
@@ -162,6 +163,15 @@ def test_packing_does_not_depend_on_the_partitioning(spark):
     assert tally(records(one)) == tally(records(many))
 
 
+def test_a_few_very_long_documents_are_spread_over_all_tasks(spark):
+    docs = corpus(spark, numbered([" a" * 20_001] * 3))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        packed = pack_documents(docs, capacity=8)
+        pieces = records(packed.selectExpr("*", "spark_partition_id() AS task"))
+    assert assert_gapless(pieces, 8) == 3 * 2_500 + 1
+    assert max(tally(pieces, "task").values()) < len(pieces) / 5
+
+
 def test_the_packing_job_places_every_id_once_with_little_padding(spark, data_dir, sample_rows):
     pieces = records(queries.sequence_packing(spark, data_dir))
     ids = {doc["doc_id"]: np.array([*ids_of(doc["text"]), 0], "<u4") for doc in sample_rows}
