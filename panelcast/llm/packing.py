@@ -97,11 +97,13 @@ def pack_documents(
         raise ValueError(f"a sequence must hold at least one token, not {capacity}")
     encoder = Encoder(tokenizer_file)
     n_pools = max(1, ceil(docs.count() / pool_documents))
+    # The ids are nearly all of the shuffle, so they travel in as few bytes as they need.
+    narrow = np.min_scalar_type(max(encoder.largest_id(), end_id))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in with_texts(batches, ENCODER_SLICE_BYTES):
             ids, offsets = encoder.encode(texts)
-            ended = np.insert(ids, offsets[1:], end_id)
+            ended = np.insert(ids.astype(narrow), offsets[1:], end_id)
             yield _pieces(rows["doc_id"], ended, np.diff(offsets) + 1, capacity)
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,8 +115,11 @@ def pack_documents(
                     current, packer = pool, BestFit(capacity)
                 places.append(packer.place(length))
             sequences, offsets = np.array(places, np.int64).T
+            ids = Texts.of(pieces["ids"]).data.view(narrow).astype("<u4")
+            widened = _as_binary(ids, pieces["length"].to_numpy())
             yield (
-                pieces.drop_columns("pool")
+                pieces.set_column(pieces.schema.get_field_index("ids"), "ids", widened)
+                .drop_columns("pool")
                 .append_column("sequence_id", pa.array(sequences * n_pools + pools))
                 .append_column("offset", pa.array(offsets))
             )
@@ -173,13 +178,17 @@ def _pieces(
     doc = owners(n_pieces)
     start = ranges(np.zeros_like(n_pieces), n_pieces) * capacity
     length = np.minimum(capacity, doc_tokens[doc] - start)
-    as_bytes = Texts(ids.view(np.uint8), offsets_of(length) * _ID_BYTES)
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(doc),
             "start": start,
             "length": length,
-            "ids": as_bytes.to_arrow().cast(pa.binary()),
+            "ids": _as_binary(ids, length),
             "doc_tokens": doc_tokens[doc],
         }
     )
+
+
+def _as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    parts = Texts(ids.view(np.uint8), offsets_of(lengths) * ids.itemsize)
+    return parts.to_arrow().cast(pa.binary())

@@ -46,6 +46,9 @@ class Encoder:
         self._tokenizer = self._token_bytes = None
         self._forget()
 
+    def largest_id(self) -> int:
+        return max(Tokenizer.from_str(self._definition).get_vocab().values())
+
     def lengths(self, texts: Texts) -> np.ndarray:
         """The number of ids of each text."""
         words, offsets = self._look_up(texts)

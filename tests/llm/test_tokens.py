@@ -163,6 +163,12 @@ def test_packing_does_not_depend_on_the_partitioning(spark):
     assert tally(records(one)) == tally(records(many))
 
 
+@pytest.mark.parametrize("end_id", [65_535, 65_536])
+def test_ids_beyond_two_bytes_come_through_whole(spark, end_id):
+    (piece,) = records(pack_documents(corpus(spark, numbered([" gazed"])), end_id=end_id))
+    assert np.frombuffer(piece["ids"], "<u4").tolist() == [*ids_of(" gazed"), end_id]
+
+
 def test_a_few_very_long_documents_are_spread_over_all_tasks(spark):
     docs = corpus(spark, numbered([" a" * 20_001] * 3))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
