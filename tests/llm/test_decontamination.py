@@ -42,6 +42,14 @@ def test_items_are_caught_as_written_and_with_other_values(spark):
     assert matches(spark, texts, ITEM, SHORT_ITEM) == expected
 
 
+def test_new_values_may_be_longer_than_the_old_ones(spark):
+    def asked(first, second, amount):
+        return QUESTION.format(first, second, amount, 9, "km", first, second, amount, "he")
+
+    texts = [asked("Mary Jane", "Li Wei", 3), asked("Chen", "Dara", "twenty-five")]
+    assert list(map(len, matches(spark, texts, ITEM))) == [1, 1]
+
+
 def test_a_copy_in_title_case_is_not_taken_for_a_list_of_names(spark):
     ((match,),) = matches(spark, [f"{prose(random.Random(1), 30)} {ITEM.title()}"], ITEM)
     assert (match["coverage"], match["n_changed"]) == (1, 0)
