@@ -3,7 +3,7 @@
 Candidates that differ only in depth or least gain form a *family*. Its most permissive member
 contains all the others exactly, since a stricter tree is the same tree stopped sooner. So one model
 is fitted per family, 6 in place of 54 and 12 in place of 96 for the standard grids, and one pass
-over the holdout scores every candidate.
+over the holdout scores every candidate. On a large table the families share their passes too.
 """
 
 from collections import defaultdict
@@ -21,6 +21,7 @@ from panelcast.models.evaluation import Confusion
 from panelcast.models.forecaster import Forecaster
 from panelcast.models.preparation import Preparation
 from panelcast.models.settings import FOREST, TERCILES, TREE, Classes, ModelSettings
+from panelcast.models.shared_growth import grow_together
 from panelcast.models.trees import Ensemble, feature_matrix, likeliest
 from panelcast.operators.splitting import DEFAULT_SEED, train_test_split
 from panelcast.runtime import in_parallel, small_table
@@ -28,6 +29,9 @@ from panelcast.runtime import in_parallel, small_table
 # Settings by candidate id.
 Candidates = Mapping[int, ModelSettings]
 
+LARGE_SEARCH_SETTING = "spark.panelcast.largeSearchRows"
+DEFAULT_LARGE_SEARCH_ROWS = 400_000
+
 _SQL_TYPES = {str: "string", int: "int", float: "double"}
 
 
@@ -136,13 +140,21 @@ class FittedFamily:
 def fit_families(
     train: DataFrame, candidates: Candidates, preparation: Preparation, seed: int = DEFAULT_SEED
 ) -> list[FittedFamily]:
-    """Fit what is needed to stand for all the candidates, the families side by side."""
+    """Fit what is needed to stand for all the candidates.
+
+    The families are fitted side by side, unless there are too many rows for each to cache them.
+    """
+    spark, grouped = train.sparkSession, families(candidates)
+    limit = int(spark.conf.get(LARGE_SEARCH_SETTING, str(DEFAULT_LARGE_SEARCH_ROWS)))
+    if train.count() > limit:
+        models = grow_together(train, list(map(_most_permissive, grouped)), preparation, seed)
+        return list(map(FittedFamily.of, grouped, models))
 
     def fit(family: Candidates) -> FittedFamily:
         largest = Forecaster.fit_with(train, _most_permissive(family), preparation, seed)
         return FittedFamily.of(family, largest.ensemble())
 
-    return in_parallel(train.sparkSession, fit, families(candidates))
+    return in_parallel(spark, fit, grouped)
 
 
 def evaluate_families(
