@@ -6,7 +6,7 @@ outdated pair are rewritten. The work follows the new rows, not the length of th
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,27 +37,43 @@ class History:
             return known.union(months).groupBy("stn").agg(merged)
 
         self._index.merge(months, ["stn"], extended)
-        if self._rows.exists():
-            new = new.join(self._rows.read(self._rows.partitions_of(new)), "obs_id", "left_anti")
-        self._rows.append(new)
+        if not self._rows.exists():
+            self._rows.append(new)
+            return
+        with self._known_ids(new) as known:
+            self._rows.append(join_lookup(new, known, ["obs_id"], "left_anti"))
 
     @contextmanager
     def around(self, new: DataFrame) -> Iterator[DataFrame]:
-        """Added rows, flagged `is_new`, among their stations' rows of the same and adjacent months.
+        """New rows, flagged `is_new`, among their stations' rows of the same and adjacent months.
 
-        Months without rows are skipped over, so both neighbours of every new row are there.
+        Months without rows are skipped over, so both neighbours of every new row are there. Only
+        stored rows are searched and copied, so this is cheapest before the new ones are added.
         """
-        beside = "array(get(months, at - 1), month, get(months, at + 1))"
-        near = f"filter(months, (month, at) -> arrays_overlap(touched, {beside}))"
+        if not self._rows.exists():
+            yield _as_new(new)
+            return
+        beside = "array(get(merged, at - 1), month, get(merged, at + 1))"
+        near = f"filter(merged, (month, at) -> arrays_overlap(touched, {beside}))"
         touched = _months_by_station(new).withColumnRenamed("months", "touched")
-        listed = self._index.read().join(touched, "stn")
-        with materialized(listed.selectExpr("stn", f"explode({near}) AS month")) as wanted:
-            months = {row.month for row in wanted.select("month").distinct().collect()}
-            rows = self._rows.read(months).withColumn("month", F.expr(BY_MONTH.expression))
-            nearby = join_lookup(rows, wanted, ["stn", "month"], "left_semi")
-            flagged = nearby.join(new.selectExpr("obs_id", "true AS is_new"), "obs_id", "left")
+        listed = (
+            self._index.read()
+            .join(touched, "stn")
+            .withColumn("merged", F.sort_array(F.array_union("months", "touched")))
+            .selectExpr("stn", f"array_intersect(months, {near}) AS months")
+        )
+        with materialized(listed) as wanted, self._known_ids(new) as known:
+            months = {row[0] for row in wanted.select(F.explode("months")).distinct().collect()}
+            nearby, _ = _divide_by_months(self._rows.read(months), wanted)
+            flagged = join_lookup(nearby, _as_new(known), ["obs_id"], "left")
+            missing = join_lookup(new, known, ["obs_id"], "left_anti")
             with materialized(flagged.fillna({"is_new": False})) as stored:
-                yield stored
+                yield stored.unionByName(_as_new(missing))
+
+    def _known_ids(self, new: DataFrame) -> AbstractContextManager[DataFrame]:
+        """The rows' `obs_id`s that are stored already, found by shuffling nothing but ids."""
+        stored = self._rows.read(self._rows.partitions_of(new))
+        return materialized(stored.select("obs_id").join(new, "obs_id", "left_semi").distinct())
 
 
 def refresh(table: StoredTable, history: History, observations: DataFrame) -> DataFrame:
@@ -67,7 +83,8 @@ def refresh(table: StoredTable, history: History, observations: DataFrame) -> Da
     repeating a refresh changes nothing. A `delete` holds the values that were stored; an `insert`
     or `update` holds the new ones.
     """
-    with _recorded(history, observations) as new, affected_pairs(history, new) as affected:
+    with _read_once(observations) as new, affected_pairs(history, new) as affected:
+        history.add(new)
         stored = table.read(table.partitions_of(affected))
         changes = materialize(_compare(stored, affected))
     outdated = changes.where("change_type != 'insert'")
@@ -79,17 +96,19 @@ def add_batch(table: StoredTable, history: History, observations: DataFrame, bat
     """Begin or extend the table with rows known to be new, which need no comparison with it."""
     if table.has_batch(batch_id):
         return
-    with _recorded(history, observations) as new:
+    with _read_once(observations) as new:
         if not table.exists():
+            history.add(new)
             table.replace(forecast_table(new), batch_id)
             return
         with affected_pairs(history, new) as affected:
+            history.add(new)
             _exchange(table, affected.where("NOT is_new"), affected.where("is_pair"), batch_id)
 
 
 @contextmanager
 def affected_pairs(history: History, new: DataFrame) -> Iterator[DataFrame]:
-    """Added rows and the rows just after them, lagged, with the flags `is_new` and `is_pair`."""
+    """New rows and the rows just after them, lagged, with the flags `is_new` and `is_pair`."""
     with history.around(new) as nearby:
         affected = (
             pair_with_previous(nearby, also_lag=["is_new"])
@@ -101,10 +120,9 @@ def affected_pairs(history: History, new: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _recorded(history: History, observations: DataFrame) -> Iterator[DataFrame]:
-    """The usable observations, read once and added to the history."""
+def _read_once(observations: DataFrame) -> Iterator[DataFrame]:
+    """A copy of the usable observations."""
     with materialized(usable_observations(observations).select("obs_id", *KEYS, *MEASURES)) as new:
-        history.add(new)
         yield new
 
 
@@ -112,6 +130,17 @@ def _months_by_station(rows: DataFrame) -> DataFrame:
     return rows.groupBy("stn").agg(F.expr(f"collect_set({BY_MONTH.expression}) AS months"))
 
 
+def _divide_by_months(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows in the `months` that a stored table lists for their station, and the other rows."""
+    joined = join_lookup(rows, listed, ["stn"], "left", width=2)
+    inside = F.expr(f"array_contains(months, {BY_MONTH.expression}) IS TRUE")
+    return joined.where(inside).select(rows.columns), joined.where(~inside).select(rows.columns)
+
+
+def _as_new(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("is_new", F.lit(True))
+
+
 def _compare(stored: DataFrame, affected: DataFrame) -> DataFrame:
     # Narrowed by a semi-join first, so that a small refresh does not shuffle the stored table.
     narrowed = stored.join(affected, "obs_id", "left_semi")
@@ -134,7 +163,10 @@ def _exchange(
     """Remove the pairs with an outdated `obs_id` and add the current ones, in one commit."""
 
     def resolve(stored: DataFrame) -> DataFrame:
-        kept = stored.join(outdated, "obs_id", "left_anti")
+        # Most pairs of a rewritten file lie in station months without a change and skip the join.
+        doubtful, untouched = _divide_by_months(stored, changed)
+        kept = untouched.unionByName(doubtful.join(outdated, "obs_id", "left_anti"))
         return kept.unionByName(current.select(stored.columns))
 
-    table.merge(outdated, ["obs_id"], resolve, batch_id)
+    with materialized(_months_by_station(outdated)) as changed:
+        table.merge(outdated, ["obs_id"], resolve, batch_id)

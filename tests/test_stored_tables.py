@@ -8,6 +8,7 @@ import pytest
 
 from panelcast.files import Files
 from panelcast.operators.lagging import forecast_table
+from panelcast.operators.skew import join_lookup
 from panelcast.plans import exports
 from panelcast.plans.refresh import History, add_batch, affected_pairs, refresh
 from panelcast.plans.upserts import upsert_newest
@@ -227,3 +228,22 @@ def test_a_current_and_a_years_late_row_touch_only_their_neighbourhood(
     assert len(before) > 30 and len(before - set(table.read().inputFiles())) <= 2
     if job != "upsert":
         assert_same_rows(records(table.read()), records(forecast_table(old.union(new))))
+
+
+def test_only_earlier_rows_are_joined_to_find_a_batch_its_neighbours(
+    spark, table, history, monkeypatch
+):
+    joined = []
+
+    def noting(rows, lookup, keys, *rest, **options):
+        if "stn" in keys and "lag_rh" not in rows.columns:
+            joined.extend(row.obs_id for row in rows.collect())
+        return join_lookup(rows, lookup, keys, *rest, **options)
+
+    days = [1, 40, 70, 71, 100, 130, 160]
+    rows = frame(spark, "daily_obs", [observation(at, 260, n) for at, n in enumerate(days)])
+    add_batch(table, history, rows.where("obs_id < 3"), 0)
+    monkeypatch.setattr("panelcast.plans.refresh.join_lookup", noting)
+    add_batch(table, history, rows.where("obs_id >= 3"), 1)
+    assert sorted(joined) == [1, 2]
+    assert_same_rows(records(table.read()), records(forecast_table(rows)))
