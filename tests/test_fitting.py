@@ -1,12 +1,15 @@
 """How much a fit holds in memory. All rows here are made up for the tests."""
 
+import time
+
 import pytest
 from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import functions as F
 
 from panelcast.models.fitting import TASK_ROWS_SETTING
 from panelcast.models.forecaster import Forecaster
-from panelcast.models.settings import KINDS, WET_DRY, ModelSettings
+from panelcast.models.settings import KINDS, TREE, WET_DRY, ModelSettings
+from panelcast.plans.cross_validation import cross_validate
 
 
 @pytest.fixture
@@ -22,6 +25,23 @@ def pairs(spark, n_rows):
     )
 
 
+def test_fits_that_fill_the_cluster_run_one_at_a_time(spark, task_rows, monkeypatch):
+    running, counts, fit = [], [], JavaEstimator._fit
+
+    def noting(learner, rows):
+        running.append(True)
+        counts.append(len(running))
+        time.sleep(1)
+        model = fit(learner, rows)
+        running.pop()
+        return model
+
+    monkeypatch.setattr(JavaEstimator, "_fit", noting)
+    table = pairs(spark, 2 * task_rows * spark.sparkContext.defaultParallelism)
+    cross_validate(table, {"tree": TREE}, WET_DRY, n_folds=2)
+    assert counts == [1, 1, 1]
+
+
 @pytest.mark.parametrize("kind", KINDS)
 def test_a_learner_gets_every_row_once_in_bounded_tasks(spark, task_rows, monkeypatch, kind):
     tasks, fit = [], JavaEstimator._fit
