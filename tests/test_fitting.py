@@ -10,6 +10,7 @@ from panelcast.models.fitting import TASK_ROWS_SETTING
 from panelcast.models.forecaster import Forecaster
 from panelcast.models.settings import KINDS, TREE, WET_DRY, ModelSettings
 from panelcast.plans.cross_validation import cross_validate
+from panelcast.queries import stored_models
 
 
 @pytest.fixture
@@ -56,3 +57,23 @@ def test_a_learner_gets_every_row_once_in_bounded_tasks(spark, task_rows, monkey
     model = Forecaster.fit(table, ModelSettings(kind, max_depth=1, num_trees=2), WET_DRY)
     assert max(map(len, tasks)) <= task_rows and sorted(sum(tasks, [])) == list(range(350))
     assert model.evaluate(table).n_rows == 350 and spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        stored_models.publish_trained_model,
+    ],
+)
+def test_a_job_hands_its_learners_bounded_tasks(spark, awkward_dir, task_rows, monkeypatch, job):
+    sizes = []
+
+    def measure_and_stop(_, rows):
+        tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        sizes.extend(size for _, size in tasks.collect())
+        raise InterruptedError
+
+    monkeypatch.setattr(JavaEstimator, "_fit", measure_and_stop)
+    with pytest.raises(InterruptedError):
+        job(spark, awkward_dir)
+    assert max(sizes) <= task_rows < sum(sizes)
