@@ -10,7 +10,7 @@ from panelcast.models.fitting import TASK_ROWS_SETTING
 from panelcast.models.forecaster import Forecaster
 from panelcast.models.settings import KINDS, TREE, WET_DRY, ModelSettings
 from panelcast.plans.cross_validation import cross_validate
-from panelcast.queries import stored_models
+from panelcast.queries import stored_models, training
 
 
 @pytest.fixture
@@ -63,6 +63,7 @@ def test_a_learner_gets_every_row_once_in_bounded_tasks(spark, task_rows, monkey
     "job",
     [
         stored_models.publish_trained_model,
+        training.predict_boosted_trees,
     ],
 )
 def test_a_job_hands_its_learners_bounded_tasks(spark, awkward_dir, task_rows, monkeypatch, job):
