@@ -10,7 +10,7 @@ from panelcast.models.fitting import TASK_ROWS_SETTING
 from panelcast.models.forecaster import Forecaster
 from panelcast.models.settings import KINDS, TREE, WET_DRY, ModelSettings
 from panelcast.plans.cross_validation import cross_validate
-from panelcast.queries import stored_models, training
+from panelcast.queries import evaluation, stored_models, training
 
 
 @pytest.fixture
@@ -66,6 +66,7 @@ def test_a_learner_gets_every_row_once_in_bounded_tasks(spark, task_rows, monkey
         training.predict_boosted_trees,
         training.fit_random_forest,
         training.train_save_and_score,
+        evaluation.unseen_station_report,
     ],
 )
 def test_a_job_hands_its_learners_bounded_tasks(spark, awkward_dir, task_rows, monkeypatch, job):
