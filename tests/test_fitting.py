@@ -67,6 +67,7 @@ def test_a_learner_gets_every_row_once_in_bounded_tasks(spark, task_rows, monkey
         training.fit_random_forest,
         training.train_save_and_score,
         evaluation.unseen_station_report,
+        training.predict_random_forest,
     ],
 )
 def test_a_job_hands_its_learners_bounded_tasks(spark, awkward_dir, task_rows, monkeypatch, job):
