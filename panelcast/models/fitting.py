@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.runtime import fit_slot, scratch_path
@@ -12,23 +12,39 @@ from panelcast.runtime import fit_slot, scratch_path
 TASK_ROWS_SETTING = "spark.panelcast.fitTaskRows"
 DEFAULT_TASK_ROWS = 400_000
 
+CACHED_ROWS_SETTING = "spark.panelcast.cachedFitRows"
+DEFAULT_CACHED_ROWS = 4_000_000
+
 _ONE_FILE_PER_TASK = {
     "spark.sql.files.maxPartitionBytes": "1g",
     "spark.sql.files.openCostInBytes": "1g",
 }
 
 
+def task_sizes(train: DataFrame) -> list[int]:
+    """The number of rows in each task that has any."""
+    tasks = train.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return [size for _, size in tasks.collect()]
+
+
+def max_cached_rows(spark: SparkSession) -> int:
+    """The number of rows above which a tree or forest is grown without caching them."""
+    return int(spark.conf.get(CACHED_ROWS_SETTING, str(DEFAULT_CACHED_ROWS)))
+
+
 @contextmanager
-def training_rows(train: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
+def training_rows(
+    train: DataFrame, columns: Sequence[str], sizes: Sequence[int] | None = None
+) -> Iterator[DataFrame]:
     """Wait until there is room for a fit, and give it all the rows, in tasks of bounded size.
 
     Fits overlap only while together they have at most one full task of rows per core. Rows in
-    larger tasks are given as a copy of `columns` that lasts for the block.
+    larger tasks are given as a copy of `columns` that lasts for the block. A caller that already
+    knows the `task_sizes` can pass them as `sizes` to save that pass.
     """
     spark = train.sparkSession
     limit = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    tasks = train.select(F.spark_partition_id().alias("task")).groupBy("task").count()
-    sizes = [size for _, size in tasks.collect()]
+    sizes = task_sizes(train) if sizes is None else sizes
     if not sizes:
         raise ValueError("there are no training rows")
     with fit_slot(spark, load=sum(sizes) / (limit * spark.sparkContext.defaultParallelism)):

@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.files import Files
+from panelcast.models.conversion import as_classifier
 from panelcast.models.evaluation import Confusion
-from panelcast.models.fitting import training_rows
+from panelcast.models.fitting import max_cached_rows, task_sizes, training_rows
 from panelcast.models.preparation import Preparation
 from panelcast.models.registry import ModelRegistry
 from panelcast.models.settings import TERCILES, TREE, Classes, ModelSettings
+from panelcast.models.shared_growth import grow_together
 from panelcast.models.trees import Ensemble
 from panelcast.operators.splitting import DEFAULT_SEED, TEST, TRAIN
 from panelcast.runtime import scratch_path, small_table, temporary_path
@@ -100,11 +102,19 @@ class Forecaster:
         preparation: Preparation,
         seed: int = DEFAULT_SEED,
     ) -> "Forecaster":
-        """Learn only the model, so that several models can share one preparation."""
+        """Learn only the model, so that several models can share one preparation.
+
+        A tree or forest with too many rows to cache is grown from counts, by the same rules.
+        """
         settings.check_class_count(preparation.n_labels)
-        with training_rows(train, [*preparation.features, preparation.target]) as rows:
-            classifier = estimator(settings, seed).fit(preparation.transform(rows, bounded=True))
-        return cls(train.sparkSession, preparation, settings, classifier)
+        spark, learner, sizes = train.sparkSession, estimator(settings, seed), task_sizes(train)
+        if settings.kind != "boosted" and sum(sizes) > max_cached_rows(spark):
+            (grown,) = grow_together(train, [settings], preparation, seed)
+            classifier = as_classifier(spark, grown, learner, preparation)
+        else:
+            with training_rows(train, [*preparation.features, preparation.target], sizes) as rows:
+                classifier = learner.fit(preparation.transform(rows, bounded=True))
+        return cls(spark, preparation, settings, classifier)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `probability` (one entry per class), `prediction` and, given the target, `label`.

@@ -10,6 +10,7 @@ come from a hash of the row, so they do not depend on the partitioning.
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -22,6 +23,7 @@ from panelcast.functions.hashing import uniform_draw
 from panelcast.models.preparation import FEATURE_BOUND, Preparation
 from panelcast.models.settings import ModelSettings
 from panelcast.models.trees import Ensemble, Tree, feature_matrix
+from panelcast.runtime import materialized
 
 # Bin borders are placed by as many rows as MLlib uses for it. All rows are counted in the bins.
 BORDER_ROWS = 10_000
@@ -29,6 +31,7 @@ BORDER_ROWS = 10_000
 # These bound the memory of a task and never affect a result.
 MAX_NODES_PER_PASS = 2_048
 _BLOCK_ROWS = 50_000
+_PACK_ROWS = 100
 
 _DRAW_BITS = 16
 
@@ -83,10 +86,10 @@ class _Node:
             return
         left = self.histogram.cumsum(axis=1)
         sides = (left, whole - left)
-        gains = _impurity(whole, settings.impurity)
+        gains = impurity(whole, settings.impurity)
         for side in sides:
             size = side.sum(axis=-1)
-            gains = gains - size / whole.sum() * _impurity(side, settings.impurity)
+            gains = gains - size / whole.sum() * impurity(side, settings.impurity)
             gains[size < max(settings.min_child_rows, 1)] = -np.inf
         best = divmod(int(gains.argmax()), gains.shape[1])
         if gains[best] > 0 and gains[best] >= settings.min_info_gain:
@@ -114,9 +117,50 @@ class _Node:
             yield from child.listed(borders, 2 * number + side)
 
 
+@dataclass(frozen=True, eq=False)
+class _BinnedRows:
+    """The training rows as a `record` each of hash, class and bins, packed many to a table row.
+
+    Parsing, hashing and binning a row costs more than counting it, so it is done once for all
+    levels.
+    """
+
+    table: DataFrame
+    record: np.dtype
+    n_bins: int
+    n_labels: int
+
+    @classmethod
+    @contextmanager
+    def of(
+        cls, rows: DataFrame, preparation: Preparation, borders: Sequence[np.ndarray]
+    ) -> Iterator["_BinnedRows"]:
+        """A binned copy of the rows that lasts for the block."""
+        features, target, cuts = preparation.features, preparation.target, preparation.cuts
+        n_labels, n_bins = preparation.n_labels, 1 + max(map(len, borders))
+        code = np.min_scalar_type(max(n_bins, n_labels))
+        record = np.dtype([("hash", np.int64), ("label", code), ("bins", code, (len(features),))])
+
+        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values = feature_matrix(batch, [target, *features])
+                if np.isnan(values).any():
+                    raise ValueError("the target and the features must not be null or NaN")
+                records = np.empty(len(batch), record)
+                records["hash"] = batch["row_hash"].to_numpy()
+                records["label"] = np.searchsorted(cuts, values[0], side="right")
+                records["bins"] = np.stack(list(map(np.searchsorted, borders, values[1:]))).T
+                packs = np.split(records, range(_PACK_ROWS, len(records), _PACK_ROWS))
+                yield pa.record_batch({"records": [it.tobytes() for it in packs]})
+
+        with materialized(rows.mapInArrow(pack, "records binary")) as table:
+            yield cls(table, record, n_bins, n_labels)
+
+
 def with_row_hash(rows: DataFrame, seed: int) -> DataFrame:
     """Add `row_hash`, from which all draws follow. Rows without an id draw as their copies do."""
-    return rows.withColumn("row_hash", F.xxhash64(F.lit(f"sample {seed}"), F.struct("*")))
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
+    return rows.withColumn("row_hash", F.xxhash64(F.lit(f"sample {seed}"), *hashable))
 
 
 def grow_together(
@@ -126,14 +170,16 @@ def grow_together(
     for settings in models:
         if settings.kind == "boosted" or settings.impurity.lower() not in ("gini", "entropy"):
             raise ValueError(f"only Gini or entropy trees and forests grow together: {settings}")
-    rows = with_row_hash(train, seed).select("row_hash", preparation.target, *preparation.features)
+    used = dict.fromkeys(["row_hash", preparation.target, *preparation.features])
+    rows = with_row_hash(train, seed).select(*(f"`{name}`" for name in used))
     roots = {it: [_Node(it, sample) for sample in Sample.per_tree(it)] for it in models}
     borders = {n: _borders(rows, preparation.features, n) for n in {it.max_bins for it in models}}
     for max_bins, between in borders.items():
         level = [root for it in roots if it.max_bins == max_bins for root in roots[it]]
-        _count(level, rows, preparation, between)
-        while level:
-            level = _next_level(level, rows, preparation, between)
+        with _BinnedRows.of(rows, preparation, between) as binned:
+            _count(level, binned)
+            while level:
+                level = _next_level(level, binned)
 
     def trees(settings: ModelSettings) -> tuple[Tree, ...]:
         between = borders[settings.max_bins]
@@ -142,15 +188,13 @@ def grow_together(
     return [Ensemble(0, False, np.array(preparation.cuts), trees(it)) for it in models]
 
 
-def _next_level(
-    level: Sequence[_Node], rows: DataFrame, preparation: Preparation, borders: Sequence[np.ndarray]
-) -> list[_Node]:
+def _next_level(level: Sequence[_Node], rows: _BinnedRows) -> list[_Node]:
     """Split the nodes, and return those of their children that may be split in turn."""
     for node in level:
         node.split()
     parents = [it for it in level if it.children and len(it.path) + 1 < it.settings.max_depth]
     siblings = [sorted(it.children, key=lambda child: child.class_counts.sum()) for it in parents]
-    _count([smaller for smaller, _ in siblings], rows, preparation, borders)
+    _count([smaller for smaller, _ in siblings], rows)
     for parent, (smaller, larger) in zip(parents, siblings):
         larger.histogram = parent.histogram - smaller.histogram
     for node in level:
@@ -158,7 +202,7 @@ def _next_level(
     return [child for parent in parents for child in parent.children]
 
 
-def _impurity(counts: np.ndarray, kind: str) -> np.ndarray:
+def impurity(counts: np.ndarray, kind: str) -> np.ndarray:
     shares = counts / np.maximum(counts.sum(axis=-1, keepdims=True), 1)
     if kind.lower() == "gini":
         return 1 - (shares**2).sum(axis=-1)
@@ -169,7 +213,7 @@ def _borders(rows: DataFrame, features: Sequence[str], max_bins: int) -> list[np
     """Per feature, the thresholds between at most `max_bins` bins of about equal size."""
     wanted = max(BORDER_ROWS, max_bins**2)
     drawn = rows.where(uniform_draw(["row_hash"], "borders") < wanted / max(rows.count(), 1))
-    matrix = feature_matrix(drawn.select(*features).toArrow(), features)
+    matrix = feature_matrix(drawn.toArrow(), features)
 
     def of(values: np.ndarray) -> np.ndarray:
         distinct, counts = np.unique(values, return_counts=True)
@@ -185,45 +229,36 @@ def _borders(rows: DataFrame, features: Sequence[str], max_bins: int) -> list[np
     return [of(values) for values in matrix.clip(-FEATURE_BOUND, FEATURE_BOUND)]
 
 
-def _count(
-    nodes: Sequence[_Node], rows: DataFrame, preparation: Preparation, borders: Sequence[np.ndarray]
-) -> None:
+def _count(nodes: Sequence[_Node], rows: _BinnedRows) -> None:
     """Set the nodes' histograms."""
     distinct, found = list(dict.fromkeys((node.sample, node.path) for node in nodes)), {}
     for start in range(0, len(distinct), MAX_NODES_PER_PASS):
         some = distinct[start : start + MAX_NODES_PER_PASS]
-        found.update(zip(some, _histograms(some, rows, preparation, borders)))
+        found.update(zip(some, _histograms(some, rows)))
     for node in nodes:
         node.histogram = found[node.sample, node.path]
 
 
-def _histograms(
-    nodes: Sequence[tuple[Sample, Path]],
-    rows: DataFrame,
-    preparation: Preparation,
-    borders: Sequence[np.ndarray],
-) -> np.ndarray:
+def _histograms(nodes: Sequence[tuple[Sample, Path]], rows: _BinnedRows) -> np.ndarray:
     """The sampled rows by node, feature, bin and class, from one pass."""
-    features, target, cuts = preparation.features, preparation.target, preparation.cuts
-    n_labels, n_bins = preparation.n_labels, 1 + max(map(len, borders))
-    shape = (len(nodes), len(features), n_bins * n_labels)
+    record, n_bins, n_labels = rows.record, rows.n_bins, rows.n_labels
+    shape = (len(nodes), *record["bins"].shape, n_bins * n_labels)
     samples, by_path = {sample for sample, _ in nodes}, defaultdict(list)
     for at, (sample, path) in enumerate(nodes):
         by_path[path].append((at, sample))
 
     def count_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape)
-        for block in _blocks(batches):
-            bins = np.stack(list(map(np.searchsorted, borders, feature_matrix(block, features))))
-            cells = bins * n_labels + np.searchsorted(cuts, block[target].to_numpy(), side="right")
-            hashes = block["row_hash"].to_numpy()
+        for block in _blocks(batches, record):
+            bins, hashes = block["bins"].T.copy(), block["hash"].copy()
+            cells = bins.astype(np.min_scalar_type(shape[-1])) * n_labels + block["label"].copy()
             repeats = {sample: sample.repeats(hashes) for sample in samples}
             for path, sampled in by_path.items():
                 reached = np.ones(len(block), dtype=bool)
                 for feature, last_bin, right in path:
                     reached &= (bins[feature] > last_bin) == right
                 inside = np.flatnonzero(reached)
-                cells_inside = cells.take(inside, axis=1)
+                cells_inside = cells.take(inside, axis=1).astype(np.intp)
                 for at, sample in sampled:
                     weights = repeats[sample].take(inside).astype(np.float64)
                     for total, column in zip(counts[at], cells_inside):
@@ -232,7 +267,7 @@ def _histograms(
         yield pa.record_batch({"cell": filled, "n_rows": counts.flat[filled].astype(np.int64)})
 
     totals = (
-        rows.mapInArrow(count_cells, "cell bigint, n_rows bigint")
+        rows.table.mapInArrow(count_cells, "cell bigint, n_rows bigint")
         .groupBy("cell")
         .agg(F.sum("n_rows").alias("n_rows"))
         .toArrow()
@@ -242,14 +277,10 @@ def _histograms(
     return histograms
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The batches joined up, so that even a small node has many rows per NumPy call."""
-    held, n_rows = [], 0
+def _blocks(batches: Iterable[pa.RecordBatch], record: np.dtype) -> Iterator[np.ndarray]:
+    """The packs joined up, so that even a small node has many rows per NumPy call."""
+    n_packs = _BLOCK_ROWS // _PACK_ROWS
     for batch in batches:
-        held.append(batch)
-        n_rows += len(batch)
-        if n_rows >= _BLOCK_ROWS:
-            yield pa.Table.from_batches(held)
-            held, n_rows = [], 0
-    if n_rows:
-        yield pa.Table.from_batches(held)
+        for start in range(0, len(batch), n_packs):
+            packs = batch["records"].slice(start, n_packs).to_pylist()
+            yield np.frombuffer(b"".join(packs), record)
