@@ -248,7 +248,7 @@ def _histograms(nodes: Sequence[tuple[Sample, Path]], rows: _BinnedRows) -> np.n
         by_path[path].append((at, sample))
 
     def count_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape)
+        counts = np.zeros(shape, dtype=np.uint64)
         for block in _blocks(batches, record):
             bins, hashes = block["bins"].T.copy(), block["hash"].copy()
             cells = bins.astype(np.min_scalar_type(shape[-1])) * n_labels + block["label"].copy()
@@ -259,10 +259,9 @@ def _histograms(nodes: Sequence[tuple[Sample, Path]], rows: _BinnedRows) -> np.n
                     reached &= (bins[feature] > last_bin) == right
                 inside = np.flatnonzero(reached)
                 cells_inside = cells.take(inside, axis=1).astype(np.intp)
-                for at, sample in sampled:
-                    weights = repeats[sample].take(inside).astype(np.float64)
-                    for total, column in zip(counts[at], cells_inside):
-                        total += np.bincount(column, weights, len(total))
+                weights = [repeats[sample].take(inside) for _, sample in sampled]
+                for (at, _), sums in zip(sampled, _cell_sums(cells_inside, weights, shape[-1])):
+                    counts[at] += sums
         filled = np.flatnonzero(counts)
         yield pa.record_batch({"cell": filled, "n_rows": counts.flat[filled].astype(np.int64)})
 
@@ -277,6 +276,25 @@ def _histograms(nodes: Sequence[tuple[Sample, Path]], rows: _BinnedRows) -> np.n
     return histograms
 
 
+def _cell_sums(
+    cells: np.ndarray, weights: Sequence[np.ndarray], n_cells: int
+) -> Iterator[np.ndarray]:
+    """`sums[feature][cell]` for each of the rows' weightings, given `cells[feature][row]`.
+
+    Several weightings are added at once, each in its own bits of one 64-bit number. No sum exceeds
+    the total of its weighting, so none carries over into the next.
+    """
+    bits = max(1, *(int(it.sum()).bit_length() for it in weights))
+    for start in range(0, len(weights), 64 // bits):
+        shifted = list(zip(range(0, 65 - bits, bits), weights[start:]))
+        joint = sum(it.astype(np.uint64) << shift for shift, it in shifted)
+        sums = np.zeros((len(cells), n_cells), dtype=np.uint64)
+        for total, column in zip(sums, cells):
+            np.add.at(total, column, joint)
+        for shift, _ in shifted:
+            yield (sums >> shift) & (2**bits - 1)
+
+
 def _blocks(batches: Iterable[pa.RecordBatch], record: np.dtype) -> Iterator[np.ndarray]:
     """The packs joined up, so that even a small node has many rows per NumPy call."""
     n_packs = _BLOCK_ROWS // _PACK_ROWS

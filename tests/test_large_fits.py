@@ -12,7 +12,7 @@ from panelcast.models.forecaster import Forecaster
 from panelcast.models.preparation import Preparation
 from panelcast.models.search import LARGE_SEARCH_SETTING
 from panelcast.models.settings import FOREST, TREE
-from panelcast.models.shared_growth import grow_together
+from panelcast.models.shared_growth import _cell_sums, grow_together
 from panelcast.queries import training
 from panelcast.runtime import materialize
 
@@ -102,3 +102,19 @@ def test_large_searches_refit_their_winners_without_caching(spark, awkward_dir,
     assert {(row.model, len(row.accuracies)) for row in rows} == {("tree", 54), ("forest", 96)}
     assert all(row.candidate_id == np.argmax(row.accuracies) for row in rows)
     assert [row.value for row in rows if row.param == "max_bins"] == ["32", "32"]
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 4_369, 50_000])
+def test_samples_counted_at_once_equal_separate_counts(n_rows):
+    random = np.random.default_rng(0)
+    cells = np.stack([np.zeros(n_rows, dtype=np.intp), random.integers(0, 6, n_rows)])
+    weights = random.integers(0, 16, (9, n_rows), dtype=np.uint8)
+    weights[::2] = 15
+    expected = [[np.bincount(column, it, 6) for column in cells] for it in weights]
+    assert np.array_equal(list(_cell_sums(cells, weights, 6)), expected)
+
+
+def test_features_are_ranked_by_a_forest_that_cached_nothing(spark, awkward_dir, cached_fits):
+    rows = training.tuned_forest_importance(spark, awkward_dir).collect()
+    assert cached_fits == [] and [row.rank for row in rows] == list(range(1, 13))
+    assert sum(row.importance for row in rows) == pytest.approx(1)
