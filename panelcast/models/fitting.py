@@ -13,7 +13,7 @@ TASK_ROWS_SETTING = "spark.panelcast.fitTaskRows"
 DEFAULT_TASK_ROWS = 400_000
 
 CACHED_ROWS_SETTING = "spark.panelcast.cachedFitRows"
-DEFAULT_CACHED_ROWS = 4_000_000
+DEFAULT_CACHED_ROWS = 2_000_000
 
 _ONE_FILE_PER_TASK = {
     "spark.sql.files.maxPartitionBytes": "1g",

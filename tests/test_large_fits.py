@@ -118,3 +118,10 @@ def test_features_are_ranked_by_a_forest_that_cached_nothing(spark, awkward_dir,
     rows = training.tuned_forest_importance(spark, awkward_dir).collect()
     assert cached_fits == [] and [row.rank for row in rows] == list(range(1, 13))
     assert sum(row.importance for row in rows) == pytest.approx(1)
+
+
+def test_a_few_million_rows_are_not_cached_by_default(spark, monkeypatch):
+    monkeypatch.setattr(JavaEstimator, "_fit", lambda *_: pytest.fail("the rows were cached"))
+    rows = spark.range(2_100_000).selectExpr("id", "id % 2D AS lag_rh", "id % 2D AS rh")
+    model = Forecaster.fit_with(rows, TREE, Preparation(("lag_rh",), cuts=(0.5,)))
+    assert [leaf.n_rows for leaf in model.rule_table().collect()] == [1_050_000] * 2
