@@ -13,7 +13,7 @@ from panelcast.models.preparation import Preparation
 from panelcast.models.search import LARGE_SEARCH_SETTING
 from panelcast.models.settings import FOREST, TREE
 from panelcast.models.shared_growth import _cell_sums, grow_together
-from panelcast.queries import training
+from panelcast.queries import stored_models, training
 from panelcast.runtime import materialize
 
 PREPARATION = Preparation(("lag_pg", "lag_ug", "lag_ng"), cuts=(-1.0, 25.0, 40.0))
@@ -125,3 +125,12 @@ def test_a_few_million_rows_are_not_cached_by_default(spark, monkeypatch):
     rows = spark.range(2_100_000).selectExpr("id", "id % 2D AS lag_rh", "id % 2D AS rh")
     model = Forecaster.fit_with(rows, TREE, Preparation(("lag_rh",), cuts=(0.5,)))
     assert [leaf.n_rows for leaf in model.rule_table().collect()] == [1_050_000] * 2
+
+
+def test_large_models_are_published_with_only_boosting_cached(spark, awkward_dir, cached_fits):
+    scored = stored_models.publish_trained_model(spark, awkward_dir)
+    assert cached_fits == ["GBTClassifier"]
+    leaves = scored.where("kind = 'tree'").groupBy("probability").agg(F.collect_list("label"))
+    for shares, labels in leaves.collect():
+        found = [labels.count(label) / len(labels) for label in range(len(shares))]
+        assert shares == pytest.approx(found)
