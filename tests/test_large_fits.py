@@ -14,6 +14,7 @@ from panelcast.models.search import LARGE_SEARCH_SETTING
 from panelcast.models.settings import FOREST, TREE
 from panelcast.models.shared_growth import _cell_sums, grow_together
 from panelcast.queries import stored_models, training
+from panelcast.queries.inputs import feed_table
 from panelcast.runtime import materialize
 
 PREPARATION = Preparation(("lag_pg", "lag_ug", "lag_ng"), cuts=(-1.0, 25.0, 40.0))
@@ -134,3 +135,15 @@ def test_large_models_are_published_with_only_boosting_cached(spark, awkward_dir
     for shares, labels in leaves.collect():
         found = [labels.count(label) / len(labels) for label in range(len(shares))]
         assert shares == pytest.approx(found)
+
+
+def test_a_large_forest_lists_whole_trees_on_full_samples(spark, awkward_dir, cached_fits):
+    nodes = training.fit_random_forest(spark, awkward_dir).collect()
+    counts = {(node.tree_no, node.node_no): np.array(node.class_counts) for node in nodes}
+    n_rows = feed_table(spark, awkward_dir).count()
+    assert cached_fits == [] and len(nodes) > 20
+    for tree_no in range(20):
+        assert abs(counts[tree_no, 0].sum() - 0.75 * n_rows) <= 5 * n_rows**0.5
+    for node in (it for it in nodes if it.left_no is not None):
+        below = counts[node.tree_no, node.left_no] + counts[node.tree_no, node.right_no]
+        assert below.tolist() == node.class_counts
