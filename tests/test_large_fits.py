@@ -13,6 +13,7 @@ from panelcast.models.preparation import Preparation
 from panelcast.models.search import LARGE_SEARCH_SETTING
 from panelcast.models.settings import FOREST, TREE
 from panelcast.models.shared_growth import _cell_sums, grow_together
+from panelcast.models.trees import feature_matrix
 from panelcast.queries import stored_models, training
 from panelcast.queries.inputs import feed_table
 from panelcast.runtime import materialize
@@ -147,3 +148,12 @@ def test_a_large_forest_lists_whole_trees_on_full_samples(spark, awkward_dir, ca
     for node in (it for it in nodes if it.left_no is not None):
         below = counts[node.tree_no, node.left_no] + counts[node.tree_no, node.right_no]
         assert below.tolist() == node.class_counts
+
+
+def test_a_large_forest_scores_the_same_after_loading(spark, table, cached_fits, tmp_path):
+    model = Forecaster.fit_with(table, SMALL_FOREST, PREPARATION)
+    model.save(str(tmp_path / "model"))
+    scored = Forecaster.load(spark, str(tmp_path / "model")).predict(table).toArrow()
+    expected = model.ensemble().score(feature_matrix(scored, PREPARATION.features))
+    assert cached_fits == [] and scored.to_pylist() == model.predict(table).toArrow().to_pylist()
+    assert np.allclose(scored["probability"].to_pylist(), expected.T)
