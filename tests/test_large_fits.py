@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import functions as F
 
+from panelcast.models import forecaster
 from panelcast.models.fitting import CACHED_ROWS_SETTING
 from panelcast.models.forecaster import Forecaster
 from panelcast.models.preparation import Preparation
@@ -14,7 +15,7 @@ from panelcast.models.search import LARGE_SEARCH_SETTING
 from panelcast.models.settings import FOREST, TREE
 from panelcast.models.shared_growth import _cell_sums, grow_together
 from panelcast.models.trees import feature_matrix
-from panelcast.queries import stored_models, training
+from panelcast.queries import evaluation, stored_models, training
 from panelcast.queries.inputs import feed_table
 from panelcast.runtime import materialize
 
@@ -157,3 +158,16 @@ def test_a_large_forest_scores_the_same_after_loading(spark, table, cached_fits,
     expected = model.ensemble().score(feature_matrix(scored, PREPARATION.features))
     assert cached_fits == [] and scored.to_pylist() == model.predict(table).toArrow().to_pylist()
     assert np.allclose(scored["probability"].to_pylist(), expected.T)
+
+
+def test_a_large_forest_never_sees_held_out_stations(spark, awkward_dir, cached_fits, monkeypatch):
+    seen = {}
+
+    def noting(rows, *rest):
+        seen.update(rows.groupBy("stn").count().collect())
+        return grow_together(rows, *rest)
+
+    monkeypatch.setattr(forecaster, "grow_together", noting)
+    report = evaluation.unseen_station_report(spark, awkward_dir).collect()
+    assert cached_fits == [] and len(seen) < len(report)
+    assert seen == {row.stn: row.n_rows for row in report if row.split == "train"}
