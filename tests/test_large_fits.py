@@ -171,3 +171,12 @@ def test_a_large_forest_never_sees_held_out_stations(spark, awkward_dir, cached_
     report = evaluation.unseen_station_report(spark, awkward_dir).collect()
     assert cached_fits == [] and len(seen) < len(report)
     assert seen == {row.stn: row.n_rows for row in report if row.split == "train"}
+
+
+def test_a_large_forest_scores_every_row_once(spark, awkward_dir, cached_fits):
+    rows = training.predict_random_forest(spark, awkward_dir).collect()
+    given = feed_table(spark, awkward_dir).select("obs_id").collect()
+    assert cached_fits == []
+    assert sorted(row.obs_id for row in rows) == sorted(row.obs_id for row in given)
+    assert np.allclose([sum(row.probability) for row in rows], 1)
+    assert all(row.prediction == np.argmax(row.probability) for row in rows)
